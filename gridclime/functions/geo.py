@@ -84,13 +84,14 @@ def metres_for(squared_chord: Column | str, earth_radius_m: float = EARTH_RADIUS
 
 
 def great_circle_distance(a: Column, b: Column, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Metres over the sphere between two `geo_point` values."""
-    chord = squared_distance(unit_vector(a["lon"], a["lat"]), unit_vector(b["lon"], b["lat"]))
-    return metres_for(chord, earth_radius_m)
+    """Metres over the sphere between two `struct<lon, lat>` values; null unless both are on the globe."""
+    here, there = (a["lon"], a["lat"]), (b["lon"], b["lat"])
+    chord = squared_distance(unit_vector(*here), unit_vector(*there))
+    return F.when(on_globe(*here) & on_globe(*there), metres_for(chord, earth_radius_m))
 
 
 def within_distance(a: Column, b: Column, metres: float) -> Column:
-    """True if two `geo_point` values are at most `metres` apart. To join on this, use `radius_join`."""
+    """True if two points are at most `metres` apart. To join on this, use `radius_join`."""
     return great_circle_distance(a, b) <= metres
 
 

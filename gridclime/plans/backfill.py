@@ -113,7 +113,7 @@ class ResumableBackfill:
 
     def _complete(self, in_doubt: ProductDays) -> None:
         def complete(product: Product) -> None:
-            wanted = fact_rows(product, self.lake.read(product, in_doubt[product]))
+            wanted = fact_rows(product, self.lake.read(product, in_doubt[product], product.grid_schema))
             first, last = wanted.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).collect()[0]
             span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
             stored = self.warehouse.read(product.fact_table)
@@ -138,7 +138,8 @@ def reconciliation(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Per product and month, the rows in the lake beside those in the fact table. After a backfill they are equal."""
 
     def compare(product: Product) -> DataFrame:
-        in_lake = lake.read(product).groupBy(month_start().alias("dt")).agg(F.count("*").alias("lake_rows"))
+        in_lake = lake.read(product, schema="time timestamp").groupBy(month_start().alias("dt"))
+        in_lake = in_lake.agg(F.count("*").alias("lake_rows"))
         facts = warehouse.read(product.fact_table).groupBy("dt")
         facts = facts.agg(
             F.count("*").alias("fact_rows"),
@@ -153,7 +154,7 @@ def reconciliation(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
 def _append_from_lake(lake: Lake, warehouse: Warehouse, days: ProductDays) -> None:
     def append(product: Product) -> None:
-        append_facts(warehouse, product, lake.read(product, days[product]))
+        append_facts(warehouse, product, lake.read(product, days[product], product.grid_schema))
 
     concurrently(lake.spark, *(partial(append, product) for product in days if days[product]))
 

@@ -14,14 +14,14 @@ from datetime import date
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.periods import Day, day_range, parse_day
-from gridclime.plans.load import DayReport, SchemaMismatch
+from gridclime.plans.load import LACKED_MEASURES, DayReport, SchemaMismatch
 from gridclime.products import PRODUCTS, Product, product_named
 from gridclime.session import checkpointed, concurrently
 from gridclime.sources import netcdf
@@ -154,10 +154,8 @@ def lake_calendar(lake: Lake, start: Day, end: Day) -> DataFrame:
 
 def lake_tiles(lake: Lake, product: Product, days: Collection[date] | None = None) -> DataFrame:
     """One row per ingested file in the lake: its `lake_rows` and the count and sum of the lead measure."""
-    expected = lake.spark.range(0).selectExpr("'' AS tile", "id AS file_id", f"0D AS {product.lead_measure}")
     return (
-        lake.read(product, days)
-        .unionByName(expected, allowMissingColumns=True)
+        lake.read(product, days, f"tile string, file_id long, {product.lead_measure} double")
         .groupBy("file_date", "tile", "file_id")
         .agg(
             F.count("*").alias("lake_rows"),
@@ -167,11 +165,11 @@ def lake_tiles(lake: Lake, product: Product, days: Collection[date] | None = Non
     )
 
 
-def _is_known_product():
+def _is_known_product() -> Column:
     return F.col("product").isin([product.name for product in PRODUCTS])
 
 
-def _files_of(product: Product, days: Collection[date]):
+def _files_of(product: Product, days: Collection[date]) -> Column:
     return (F.col("product") == product.name) & is_among("file_date", days)
 
 
@@ -197,5 +195,7 @@ def _check_measures(found: dict[Product, DayVariables]) -> None:
 
 def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: DayVariables) -> DataFrame:
     own = _files_of(product, days)
-    files = with_content(chosen.where(own).select(_FILE[1:]), downloads.where(own))
+    lacked = F.array_except(F.lit(list(product.measures)), F.transform("variables", F.lower))
+    labels = chosen.where(own).select(*_FILE[1:], F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES))
+    files = with_content(labels, downloads.where(own))
     return netcdf.scan_cells(files, sorted(set().union(*days.values())))

@@ -22,6 +22,9 @@ from gridclime.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A lake column, usually null. Files share the lake's columns, so nulls alone do not show that a measure was absent.
+LACKED_MEASURES = "lacked_measures"
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a column of their fact table, or hold it in an unusable type."""
@@ -52,7 +55,7 @@ def initialize_tables(warehouse: Warehouse) -> None:
 def fact_rows(product: Product, rows: DataFrame, *also: str) -> DataFrame:
     """Project rows onto the fact schema, with NaN as null and the month in `dt`. `also` names columns to keep too."""
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    stored = [field for field in product.fact_schema if field.name != "dt"]
+    stored = product.grid_schema
     for field in stored:
         if field.name not in types:
             raise SchemaMismatch(f"The {product.name} rows have no column {field.name}")
@@ -68,12 +71,17 @@ def append_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> Non
 
 
 def load_days(lake: Lake | FlatLake, warehouse: Warehouse, product: Product, days: Collection[date]) -> DayReport:
-    """Append days of one product from the lake to its fact table, all in one job. Absent days are skipped."""
+    """Append days of one product from the lake to its fact table, all in one job. Absent days are skipped.
+
+    If the source file of any of the days lacked a measure, nothing is loaded.
+    """
     rows = lake.read(product, days)
-    found, _ = concurrently(
-        warehouse.spark, rows.select("file_date").distinct().collect, partial(append_facts, warehouse, product, rows)
-    )
-    return DayReport.of(product, days, [row.file_date for row in found], "it is not in the lake")
+    found = rows.select(*{"file_date", LACKED_MEASURES}.intersection(rows.columns)).distinct().collect()
+    for day in found:
+        if lacked := day.asDict().get(LACKED_MEASURES):
+            raise SchemaMismatch(f"A {product.name} file of {day.file_date} lacks the measures {lacked}")
+    append_facts(warehouse, product, rows)
+    return DayReport.of(product, days, [day.file_date for day in found], "it is not in the lake")
 
 
 def load_range(

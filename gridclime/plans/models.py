@@ -15,6 +15,7 @@ from gridclime.functions.dates import month_name, month_start
 from gridclime.functions.geo import wrap_longitude
 from gridclime.functions.text import reading_key
 from gridclime.functions.values import all_present, kelvin_to_celsius
+from gridclime.operators.evaluation import once_per_row, spread
 from gridclime.operators.totals import mean_of, totals_of, weighted_mean_of
 from gridclime.plans.cities import CITIES_TABLE, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_readings
 from gridclime.plans.quality import check_key
@@ -48,6 +49,11 @@ def in_celsius(geos: DataFrame) -> DataFrame:
     return geos.withColumns({"t2m_celcius": kelvin_to_celsius("t2m"), "t10m_celcius": kelvin_to_celsius("t10m")})
 
 
+def trial_cities(cities: DataFrame) -> DataFrame:
+    """The city rows of a test run: those with the lowest ids, so that both models get the same ones."""
+    return cities.orderBy(F.asc_nulls_last("id")).limit(TEST_RUN_CITIES)
+
+
 def city_flux_model(
     cities: DataFrame, flux: DataFrame, join_radius: float = DEFAULT_RADIUS_M, is_test_run: bool = True
 ) -> DataFrame:
@@ -70,8 +76,8 @@ def _city_model(
     cities: DataFrame, grid: DataFrame, measures: Sequence[str], join_radius: float, is_test_run: bool
 ) -> DataFrame:
     if is_test_run:
-        cities = cities.orderBy(F.asc_nulls_last("id")).limit(TEST_RUN_CITIES)
-    keyed = grid.select("lon", "lat", "time", *measures, reading_key().alias("geo_id"))
+        cities = trial_cities(cities)
+    keyed = spread(grid.select(*GRID_KEY, *measures), "time").withColumn("geo_id", once_per_row(reading_key()))
     return city_readings(cities, keyed, join_radius).select(
         "city_id",
         "city_name",
@@ -104,7 +110,7 @@ def climate_readings(
     cities: DataFrame, geos: DataFrame, flux: DataFrame, join_radius: float = PRODUCTION_RADIUS_M
 ) -> DataFrame:
     """The same as `stacked_models`, straight from the grids with a single distance join."""
-    return city_readings(cities, stacked(in_celsius(geos), flux, GRID_KEY), join_radius)
+    return city_readings(cities, spread(stacked(in_celsius(geos), flux, GRID_KEY), "time"), join_radius)
 
 
 def climate_totals(readings: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.values import all_present, without_nan
-from gridclime.session import checkpointed, concurrently
+from gridclime.session import checkpointed, concurrently, local_table
 
 ZONE_MEASURES = ("t2m", "prectotcorr", "ws2m")
 
@@ -25,10 +25,12 @@ def climate_zones(geos: DataFrame, zones: int = 6, measures: Sequence[str] = ZON
     means = (F.avg(measure).alias(measure) for measure in measures)
     points = without_nan(geos).groupBy("lon", "lat").agg(*means).where(all_present(["lon", "lat", *measures]))
     points = checkpointed(points)
-    scales = points.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).collect()[0]
-    if scales[0][0] is None:
-        return points.withColumn("zone", F.lit(0))
+    if len(climates := points.select(*measures).distinct().take(zones + 1)) <= zones:
+        own_zones = [(*climate, zone) for zone, climate in enumerate(sorted(climates))]
+        own_zones = local_table(geos.sparkSession, own_zones, ", ".join([*(f"{m} double" for m in measures), "zone int"]))
+        return points.join(F.broadcast(own_zones), list(measures)).select(*points.columns, "zone")
 
+    scales = points.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).collect()[0]
     standard = [(F.col(m) - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(measures, scales)]
     features = points.withColumn("features", array_to_vector(F.array(*standard)))
 

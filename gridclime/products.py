@@ -25,18 +25,16 @@ class Product:
     def fact_table(self) -> str:
         return f"{self.name}_table_partitioned"
 
+    @property
+    def grid_schema(self) -> StructType:
+        """The grid key and the measures."""
+        types = dict.fromkeys([*GRID_KEY, *self.measures], DoubleType()) | {"time": TimestampType()}
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
     @property
     def fact_schema(self) -> StructType:
-        """Grid key, measures and the partition column `dt`, the first day of the month."""
-        return StructType(
-            [
-                StructField("lon", DoubleType()),
-                StructField("lat", DoubleType()),
-                StructField("time", TimestampType()),
-                *(StructField(measure, DoubleType()) for measure in self.measures),
-                StructField("dt", DateType()),
-            ]
-        )
+        """The grid schema and the partition column `dt`, the first day of the month."""
+        return self.grid_schema.add("dt", DateType())
 
 
 # Downward irradiance in W/m² on a 1° grid: top of atmosphere, then clear-sky and all-sky, longwave and shortwave.

@@ -29,11 +29,6 @@ def _two_loads(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return deliveries.where(F.col("landed_at") < MORNING_LOAD), deliveries.where(F.col("landed_at") >= MORNING_LOAD)
 
 
-def facts_sql(product: Product) -> str:
-    """The fact rows of a product's deliveries, open for a further clause."""
-    return f"SELECT lon, lat, time, {', '.join(product.measures)}, {sql.DT} AS dt FROM {sql.clean(f'{product.name}_daily')}"
-
-
 def initialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact tables, fill them and create them again. Returns their columns and row counts."""
     warehouse = Warehouse.temporary(spark)
@@ -88,9 +83,9 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather deliveries as a lake, and read one day back with all its variables."""
-    lake = Lake.temporary(spark)
-    lake.write(GEOS, read_deliveries(spark, data_dir, GEOS).withColumn("file_date", F.to_date("time")))
-    return lake.read(GEOS, [parse_day(RUN_DAY)]).drop("file_date")
+    lake, deliveries = Lake.temporary(spark), read_deliveries(spark, data_dir, GEOS)
+    lake.write(GEOS, deliveries.withColumn("file_date", F.to_date("time")))
+    return lake.read(GEOS, [parse_day(RUN_DAY)], deliveries.schema).drop("file_date")
 
 
 LAKE_READ_SQL = f"SELECT * FROM {sql.GEOS_ROWS} WHERE time::DATE = '{RUN_DAY}'"
@@ -112,8 +107,8 @@ def load_geos_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_history(spark, data_dir, GEOS)
 
 
-LOAD_FLUX_FROM_LAKE_SQL = f"{facts_sql(FLUX)} WHERE time::DATE BETWEEN '{HISTORY[0]}' AND '{HISTORY[1]}'"
-LOAD_GEOS_FROM_LAKE_SQL = f"{facts_sql(GEOS)} WHERE time::DATE BETWEEN '{HISTORY[0]}' AND '{HISTORY[1]}'"
+LOAD_FLUX_FROM_LAKE_SQL = f"{sql.facts(FLUX)} WHERE time::DATE BETWEEN '{HISTORY[0]}' AND '{HISTORY[1]}'"
+LOAD_GEOS_FROM_LAKE_SQL = f"{sql.facts(GEOS)} WHERE time::DATE BETWEEN '{HISTORY[0]}' AND '{HISTORY[1]}'"
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +159,7 @@ def replace_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLACE_DAYS_LOAD_SQL = f"""
-    {facts_sql(GEOS)} WHERE time IS NOT NULL QUALIFY landed_at = max(landed_at) OVER (PARTITION BY time::DATE)"""
+    {sql.facts(GEOS)} WHERE time IS NOT NULL QUALIFY landed_at = max(landed_at) OVER (PARTITION BY time::DATE)"""
 
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,20 +230,10 @@ def hourly_geo_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def _little_endian_sql(number: str) -> str:
-    return f"array_to_string(list_reverse(regexp_extract_all(hex({number}::BIT::BLOB), '..')), '')"
-
-
-def _json_number_sql(number: str) -> str:
-    return f"{sql.decimal_text(number)} || if({number} = floor({number}), '.0', '')"
-
-
 HOURLY_GEO_EXPORT_SQL = f"""
     SELECT row_number() OVER (ORDER BY time, lat NULLS FIRST, lon NULLS FIRST, allsky_sfc_par_tot NULLS FIRST,
                airmass NULLS FIRST, toa_sw_dni NULLS FIRST, h.clrsky_days NULLS FIRST) - 1 AS geo_id,
            lon, lat, time, allsky_sfc_par_tot::DOUBLE AS allsky_sfc_par_tot, airmass::DOUBLE AS airmass,
            toa_sw_dni::DOUBLE AS toa_sw_dni, clrsky_days::VARCHAR AS clrsky_days,
-           '0101000000' || {_little_endian_sql("x")} || {_little_endian_sql("y")} AS coords_wkb,
-           '{{"type":"Point","coordinates":[' || {_json_number_sql("x")} || ',' || {_json_number_sql("y")} || ']}}'
-               AS coords_geojson
-    FROM (SELECT *, {sql.wrapped("lon")} AS x, if(abs(lat) <= 90, lat, NULL) AS y FROM {sql.HOURLY_ROWS}) h"""
+           {sql.point_wkb("lon", "lat")} AS coords_wkb, {sql.point_geojson("lon", "lat")} AS coords_geojson
+    FROM {sql.HOURLY_ROWS} h"""

@@ -15,10 +15,6 @@ from gridclime.storage.warehouse import Warehouse
 CUBE_VARIABLES = ("AIRMASS", "ALLSKY_SFC_PAR_TOT")
 
 
-def strict_date_sql(text: str) -> str:
-    return rf"if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d'), try_cast({text} AS DATE), NULL)"
-
-
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source address and lake path of every file that the run requests ask for. Refused requests are reported."""
     requests = read_table(spark, data_dir, "run_requests")
@@ -27,20 +23,12 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOURCE_MANIFEST_SQL = f"""
-    WITH single AS (
-        SELECT *, start_date IS NULL AND end_date IS NULL AS is_single,
-               if(run_date IS NULL, requested_at::DATE, {strict_date_sql("run_date")}) AS single_day
-        FROM {sql.clean("run_requests")}),
-    days AS (
-        SELECT run_id, unnest(generate_series(if(is_single, single_day, {strict_date_sql("start_date")}),
-            if(is_single, single_day, {strict_date_sql("end_date")}), INTERVAL 1 DAY))::DATE AS file_date
-        FROM single)
     SELECT run_id, product, file_date,
            strftime(file_date, 'https://grids.example/daily/%Y/%m/daily_%Y%m%d_')
                || if(product = 'flux', 'flux_lst.nc', 'geos_utc.nc') AS uri,
            product || strftime(file_date, '/%Y/%m/') || product || strftime(file_date, '_%Y_%m_%d.parquet') AS lake_path,
            date_trunc('month', file_date)::DATE AS dt
-    FROM (SELECT *, unnest(['flux', 'geos']) AS product FROM days)"""
+    FROM (SELECT *, unnest(['flux', 'geos']) AS product FROM {sql.REQUESTED_DAYS})"""
 
 
 def netcdf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +59,7 @@ def json_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _good_replies_sql(kind: str) -> str:
     return f"""replies AS MATERIALIZED (
-        SELECT * FROM point_replies WHERE kind = '{kind}' AND status = 200 AND json_valid(body))"""
+        SELECT * FROM {sql.clean("point_replies")} WHERE kind = '{kind}' AND status = 200 AND json_valid(body))"""
 
 
 _HOURLY_VALUES_SQL = rf"""
@@ -96,7 +84,7 @@ def point_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 POINT_SERIES_MERGE_SQL = f"""
     SELECT latitude, longitude, parameter, time, first(value ORDER BY requested_at DESC, request_id DESC) AS value,
            first(request_id ORDER BY requested_at DESC, request_id DESC) AS request_id, count(*) AS versions
-    FROM ({_HOURLY_VALUES_SQL}) v WHERE v.value IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    FROM ({_HOURLY_VALUES_SQL}) v WHERE v.value + latitude + longitude IS NOT NULL
     GROUP BY 1, 2, 3, 4"""
 
 
@@ -112,6 +100,6 @@ AVAILABILITY_SCAN_SQL = f"""
                generate_subscripts(body -> '$.sources[*]', 1) AS place
         FROM replies)
     SELECT request_id, (place - 1)::INTEGER AS position, source ->> 'product' AS product,
-           source ->> 'cadence' AS cadence, {strict_date_sql("(source ->> 'latest')")} AS latest,
+           source ->> 'cadence' AS cadence, {sql.strict_date("(source ->> 'latest')")} AS latest,
            ((requested_at AT TIME ZONE 'UTC')::DATE - latest)::INTEGER AS lag_days
     FROM listed"""

@@ -1,14 +1,15 @@
 """Subqueries that the `_SQL` statements share, in DuckDB's dialect."""
 
+from gridclime.products import Product
 from gridclime.sources.tables import SCHEMAS
 
 
 def clean(table: str) -> str:
     """A table with NaN as null and its times as UTC wall-clock times.
 
-    Parquet statistics leave NaN out, so DuckDB folds a comparison with NaN to false. `isnan` is safe.
+    Parquet statistics leave NaN out, so DuckDB may fold a numeric test for it to false. A test on text is safe.
     """
-    number = "if(isnan({0}), NULL, {0})"
+    number = "if({0}::VARCHAR LIKE '%nan', NULL, {0})"
     forms = {"double": number, "float": number, "timestamp": "{0} AT TIME ZONE 'UTC'"}
     columns = (column.split() for column in SCHEMAS[table].split(", "))
     selected = ", ".join(f"{forms.get(kind, '{0}').format(name)} AS {name}" for name, kind in columns)
@@ -23,6 +24,7 @@ def metres(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
 
 
 def wrapped(lon: str) -> str:
+    """A longitude brought within ±180."""
     return f"CASE WHEN abs({lon}) <= 180 THEN {lon} ELSE {lon} - 360 * floor(({lon} + 180) / 360) END"
 
 
@@ -33,6 +35,26 @@ def decimal_text(number: str) -> str:
     return rf"regexp_replace(regexp_replace({plain}, '\.?0*$', ''), '^-0$', '0')"
 
 
+def point_wkb(lon: str, lat: str) -> str:
+    """The hex of a point's well-known binary; null if it is not on the globe."""
+    x, y = (
+        f"array_to_string(list_reverse(regexp_extract_all(hex(({number})::BIT::BLOB), '..')), '')"
+        for number in (wrapped(lon), lat)
+    )
+    return f"if(abs({lat}) <= 90, '0101000000' || {x} || {y}, NULL)"
+
+
+def point_geojson(lon: str, lat: str) -> str:
+    """A point's GeoJSON; null if it is not on the globe."""
+    x, y = (f"{decimal_text(number)} || if({number} = floor({number}), '.0', '')" for number in (wrapped(lon), lat))
+    return f"""if(abs({lat}) <= 90, '{{"type":"Point","coordinates":[' || {x} || ',' || {y} || ']}}', NULL)"""
+
+
+def strict_date(text: str) -> str:
+    """The date of text written exactly `yyyy-MM-dd`, otherwise null."""
+    return rf"if(regexp_full_match({text}, '\d{{4}}-\d\d-\d\d'), try_cast({text} AS DATE), NULL)"
+
+
 CITIES = clean("cities")
 GEOS_ROWS = clean("geos_daily")
 FLUX_ROWS = clean("flux_daily")
@@ -42,6 +64,21 @@ MONTHLY_ROWS = clean("radiation_monthly")
 DT = "date_trunc('month', time)::DATE"
 READING_KEY = f"""md5(concat({decimal_text("lon")}, '-', {decimal_text("lat")}, '-', time::VARCHAR || '+00'))"""
 
+REQUESTED_RANGES = f"""(
+    SELECT run_id, if(is_single, single_day, {strict_date("start_date")}) AS first_day,
+           if(is_single, single_day, {strict_date("end_date")}) AS last_day
+    FROM (SELECT *, start_date IS NULL AND end_date IS NULL AS is_single,
+                 if(run_date IS NULL, requested_at::DATE, {strict_date("run_date")}) AS single_day
+          FROM {clean("run_requests")}))"""
+REQUESTED_DAYS = f"""(
+    SELECT run_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS file_date
+    FROM {REQUESTED_RANGES})"""
+
+
+def facts(product: Product) -> str:
+    """The fact rows of a product's deliveries, open for a further clause."""
+    return f"SELECT lon, lat, time, {', '.join(product.measures)}, {DT} AS dt FROM {clean(f'{product.name}_daily')}"
+
 
 def pairs(grid: str, radius_m: int = 70_000, cities: str = CITIES) -> str:
     """Every city with every grid row within the radius, by testing all cities against all distinct points."""

@@ -13,7 +13,6 @@ from gridclime.plans.ingest import lake_tiles
 from gridclime.plans.models import MONTHLY_SOLAR, MONTHLY_WEATHER
 from gridclime.products import FLUX, GEOS, PRODUCTS, Product
 from gridclime.queries import sql_parts as sql
-from gridclime.queries.loading import facts_sql
 from gridclime.queries.models import CITY_MONTHLY_AGG_SQL
 from gridclime.queries.parameters import MORNING_LOAD
 from gridclime.session import concurrently
@@ -35,7 +34,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GEOS.fact_table)
 
 
-INCREMENTAL_LOAD_SQL = f"{facts_sql(GEOS)} WHERE time IS NOT NULL"
+INCREMENTAL_LOAD_SQL = f"{sql.facts(GEOS)} WHERE time IS NOT NULL"
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A grid's `time` is a day label. In a zone west of UTC the first of a month would fall in the month before.
 _REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
-# Applied only where the session has no value of its own.
-_PREFERRED_SETTINGS = {
-    # The default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def build_session(
     app_name: str = "gridclime", master: str | None = None, settings: dict[str, Any] | None = None
@@ -41,12 +35,24 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that someone else created. Calling it again changes nothing."""
     for key, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in _PREFERRED_SETTINGS.items():
+    for key, value in _preferred_settings(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _preferred_settings(spark: SparkSession) -> dict[str, Any]:
+    """Applied only where the session has no value of its own."""
+    return {
+        # The default, INT96, carries no statistics, so time filters could not skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Grids compress so well that a megabyte of shuffle can be hundreds of days to write.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # By default every day folder would be listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 

@@ -53,27 +53,31 @@ def with_addresses(days: DataFrame, addresses: Mapping[str, str] | None = None,
 
 
 def source_manifest(requests: DataFrame, addresses: Mapping[str, str] | None = None) -> DataFrame:
-    """One row for every product and day that each of the run requests asks for.
+    """One row for every product and day that each of the run requests asks for."""
+    files = with_addresses(requested_days(requests), addresses)
+    return files.select("run_id", "product", "file_date", "uri", "lake_path", month_start("file_date").alias("dt"))
 
-    A request gives `start_date` and `end_date`, or else `run_date`, or else nothing, which means the day it was made.
-    """
-    accepted = _resolved(requests).where(F.isnull("reason"))
+
+def requested_days(requests: DataFrame) -> DataFrame:
+    """One row per `run_id` and `file_date` that it asks for."""
+    accepted = resolve_requests(requests).where(F.isnull("reason")).select("run_id", "first_day", "last_day")
     # A request is one small row but may stand for decades, so it is spread by year before it becomes days.
-    years = accepted.select("*", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))).alias("year"))
+    years = accepted.withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
     first = F.greatest("first_day", F.make_date("year", F.lit(1), F.lit(1)))
     last = F.least("last_day", F.make_date("year", F.lit(12), F.lit(31)))
-    days = years.repartition("run_id", "year").select("run_id", F.explode(days_between(first, last)).alias("file_date"))
-    return with_addresses(days, addresses).select(
-        "run_id", "product", "file_date", "uri", "lake_path", month_start("file_date").alias("dt")
-    )
+    return years.repartition("run_id", "year").select("run_id", F.explode(days_between(first, last)).alias("file_date"))
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
     """The run requests that ask for no day, each with its `reason`."""
-    return _resolved(requests).where(F.isnotnull("reason")).drop("first_day", "last_day")
+    return resolve_requests(requests).where(F.isnotnull("reason")).drop("first_day", "last_day")
 
 
-def _resolved(requests: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame) -> DataFrame:
+    """Add the `first_day` and `last_day` that each run request asks for, or the `reason` why it is refused.
+
+    A request gives `start_date` and `end_date`, or else `run_date`, or else nothing, which means the day it was made.
+    """
     is_range = F.isnotnull("start_date") | F.isnotnull("end_date")
     single_day = F.when(F.isnull("run_date"), F.to_date("requested_at")).otherwise(parse_date("run_date"))
     reason = (

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridclime.functions.values import quoted
+from gridclime.operators.evaluation import spread
 from gridclime.session import configure, ship_with_tasks
 from gridclime.sources.formats.cells import ROWS_PER_BATCH, Block, cell_batches
 from gridclime.sources.formats.cf import UnreadableGrid
@@ -33,7 +34,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file, from its header and axes: its `variables` and number of `cells`, or else its `problem`."""
     ship_with_tasks()
-    return files.mapInArrow(_inspect, _schema(files, "problem string", "variables array<string>", "cells long"))
+    return spread(files).mapInArrow(_inspect, _schema(files, "problem string", "variables array<string>", "cells long"))
 
 
 def scan_cells(files: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -43,14 +44,14 @@ def scan_cells(files: DataFrame, variables: Sequence[str]) -> DataFrame:
     """
     ship_with_tasks()
     schema = _schema(files, *_CELL, *(f"{quoted(name)} double" for name in variables))
-    return files.mapInArrow(partial(_flatten, [name.lower() for name in variables], schema.names), schema)
+    return spread(files).mapInArrow(partial(_flatten, [name.lower() for name in variables], schema.names), schema)
 
 
 def scan_values(files: DataFrame) -> DataFrame:
     """One row per file, `variable`, time, lat and lon, with its `value`: for files whose variables are unknown."""
     ship_with_tasks()
     schema = _schema(files, "variable string", *_CELL, "value double")
-    return files.mapInArrow(partial(_flatten, None, schema.names), schema)
+    return spread(files).mapInArrow(partial(_flatten, None, schema.names), schema)
 
 
 def _schema(files: DataFrame, *added: str) -> StructType:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.dates import parse_date, parse_hour
 from gridclime.functions.values import all_present, without_nan
+from gridclime.operators.evaluation import once_per_row, spread
 from gridclime.sources.download import OK, Client, download, web_client
 
 # Numbers are parsed as text and cast later, so that one odd value does not spoil its whole reply.
@@ -96,8 +97,8 @@ def failed_requests(replies: DataFrame) -> DataFrame:
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
-    """The generator keeps Catalyst from copying `from_json` into each filter, so a body is parsed once."""
-    return replies.select("*", F.inline_outer(F.array(F.from_json("body", _BODY, _STRICT_JSON))))
+    parsed = spread(replies, "request_id").withColumn("parsed", once_per_row(F.from_json("body", _BODY, _STRICT_JSON)))
+    return parsed.select(*replies.columns, "parsed.*")
 
 
 def _is_complete() -> Column:

@@ -138,14 +138,18 @@ def _readable_stores(axis_pieces: DataFrame, bounds: list[float], steps_per_bloc
         own = F.col("array") == axis
         return F.sum(F.when(own, F.size("cells"))) == F.max(F.when(own, F.col("array_cells")))
 
-    wanted = (F.col("array") == "time") & F.exists("cells", lambda time: (time >= bounds[0]) & (time < bounds[1]))
-    first_step = F.col("time_block") * steps_per_block + F.col("start")[0]
+    in_period = F.transform("cells", lambda time: (time >= bounds[0]) & (time < bounds[1]))
+    wanted = F.array_contains("in_period", True)
+    own_start = F.col("time_block") * steps_per_block + F.col("start")[0]
+    first_step = own_start + F.array_position("in_period", True) - 1
+    last_step = own_start + F.size("cells") - F.array_position(F.reverse("in_period"), True)
     return (
-        axis_pieces.groupBy("store")
+        axis_pieces.withColumn("in_period", F.when(F.col("array") == "time", in_period))
+        .groupBy("store")
         .agg(
             reduce(and_, map(is_whole, AXES)).alias("is_whole"),
             F.min(F.when(wanted, first_step)).alias("first_step"),
-            F.max(F.when(wanted, first_step + F.size("cells") - 1)).alias("last_step"),
+            F.max(F.when(wanted, last_step)).alias("last_step"),
             F.min(F.when(wanted, F.col("time_block"))).alias("first_time_block"),
             F.max(F.when(wanted, F.col("time_block"))).alias("last_time_block"),
             F.max("lat_block").alias("last_lat_block"),

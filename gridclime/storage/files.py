@@ -6,8 +6,13 @@ from contextlib import closing
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path. The catalog would resolve a relative one against its own folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -23,15 +28,17 @@ def read_small_file(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def read_if_present(spark: SparkSession, pattern: str, **options: str) -> DataFrame | None:
+def read_if_present(
+    spark: SparkSession, pattern: str, schema: StructType | str | None = None, **options: str
+) -> DataFrame | None:
     """Read the Parquet data that a path or glob pattern names, or return None if there is none."""
     paths = matching_paths(spark, pattern)
     if not paths:
         return None
     try:
-        return spark.read.options(**options).parquet(*paths)
+        return spark.read.load(paths, "parquet", schema, **options)
     except AnalysisException as error:
-        if error.getCondition() in _NOTHING_THERE:
+        if "Unable to infer schema" in str(error):
             return None
         raise
 

@@ -14,7 +14,7 @@ from gridclime.functions.dates import date_parts, is_among
 from gridclime.functions.values import without_nan
 from gridclime.periods import end_of, start_of
 from gridclime.products import Product
-from gridclime.session import configure, new_workspace
+from gridclime.session import configure, local_table, new_workspace
 from gridclime.storage.files import read_if_present
 
 _PARTITIONS = ("year", "month", "day")
@@ -50,15 +50,20 @@ class Lake:
             .parquet(self.location(product), partitionBy=list(_PARTITIONS), compression="gzip")
         )
 
-    def read(self, product: Product, days: Collection[date] | None = None) -> DataFrame:
-        """The given days, or all. Only their folders are listed and opened; days that are absent give no rows."""
+    def read(
+        self, product: Product, days: Collection[date] | None = None, schema: StructType | str | None = None
+    ) -> DataFrame:
+        """The given days, or all. Only their folders are listed and opened; days that are absent give no rows.
+
+        With a `schema`, exactly its columns are returned, and no job is spent on merging those of the files.
+        """
         location = self.location(product)
         stored = None
         if days is None or days:
             folders = "year=*" if days is None else "{" + ",".join(_covering_folders(days)) + "}"
-            stored = read_if_present(self.spark, f"{location}/{folders}", basePath=location, mergeSchema="true")
+            stored = read_if_present(self.spark, f"{location}/{folders}", schema, basePath=location, mergeSchema="true")
         if stored is None:
-            return _no_rows(self.spark, product)
+            return _no_rows(self.spark, schema or product.grid_schema)
         return stored.withColumn("file_date", F.make_date(*_PARTITIONS)).drop(*_PARTITIONS)
 
 
@@ -76,7 +81,7 @@ class FlatLake:
         """The given days, or all. Row groups outside their span are skipped."""
         stored = read_if_present(self.spark, self.pattern.replace("{product}", product.name), mergeSchema="true")
         if stored is None or (days is not None and not days):
-            return _no_rows(self.spark, product)
+            return _no_rows(self.spark, product.grid_schema)
         rows = stored.where(F.isnotnull("time")).withColumn("file_date", F.to_date("time"))
         if days is not None:
             span = (F.col("time") >= start_of(min(days))) & (F.col("time") < end_of(max(days)))
@@ -84,9 +89,8 @@ class FlatLake:
         return without_nan(rows)
 
 
-def _no_rows(spark: SparkSession, product: Product) -> DataFrame:
-    empty = spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in product.fact_schema))
-    return empty.withColumnRenamed("dt", "file_date")
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return local_table(spark, [], schema).withColumn("file_date", F.lit(None).cast("date"))
 
 
 def _covering_folders(days: Collection[date]) -> list[str]:

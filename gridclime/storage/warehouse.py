@@ -9,12 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import quoted
 from gridclime.session import configure, new_workspace
-from gridclime.storage.files import matching_paths, read_if_present
+from gridclime.storage.files import matching_paths, qualified, read_if_present
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.database = database or "gridclime_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.root)}")
 
@@ -53,8 +54,7 @@ class Warehouse:
         stored = read_if_present(self.spark, self.location(name))
         if stored is None:
             return False
-        if matching_paths(self.spark, f"{self.location(name)}/_spark_metadata"):
-            # A streaming sink lists its files in a log, and rows written by anything else would go unseen.
+        if self._is_stream_sink(name):
             self.link(name, self.location(name))
         else:
             folders = stored.inputFiles()[0].rpartition(f"/{name}/")[2].split("/")[:-1]
@@ -112,6 +112,16 @@ class Warehouse:
         writer.saveAsTable(self.identifier(name))
         return self.spark.table(self.identifier(name))
 
+    def stream_writer(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+        """A writer that appends a stream to a table exactly once.
+
+        It lists its files in a log that readers trust, so a table takes either a stream or batch writes, never both.
+        """
+        self.create(name, rows.schema, partition_by)
+        if not self._is_stream_sink(name) and not self.read(name).isEmpty():
+            raise ValueError(f"{name} holds rows from batch loads, which a stream's log of files would hide")
+        return rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.location(name))
+
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store all `findings` as a table, and log a warning with their number and the first few."""
         stored = self.rebuild(name, findings)
@@ -126,6 +136,9 @@ class Warehouse:
         if not self.exists(name):
             raise LookupError(f"There is no table {name!r} in {self.root}")
 
+    def _is_stream_sink(self, name: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self.location(name)}/_spark_metadata"))
+
     def _register(self, name: str, schema: StructType, partition_by: Sequence[str], has_rows: bool = True) -> None:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
@@ -137,6 +150,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.identifier(name))
 
     def _insert(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool) -> None:
+        if self._is_stream_sink(name):
+            raise ValueError(f"{name} is written by a stream, and readers would not see rows added in any other way")
         self.create(name, rows.schema, partition_by)
         columns = self.spark.table(self.identifier(name)).columns
         if {column.lower() for column in columns} != {column.lower() for column in rows.columns}:

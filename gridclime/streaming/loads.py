@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridclime.functions.dates import is_among
 from gridclime.functions.text import reading_key
 from gridclime.functions.values import all_present
+from gridclime.operators.evaluation import once_per_row
 from gridclime.periods import end_of, start_of
 from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings
 from gridclime.plans.ingest import merge_downloads
@@ -27,13 +28,9 @@ LIVE_FLUX_MODEL = "city_flux_model_live"
 
 
 def load_facts(warehouse: Warehouse, product: Product, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream of lake rows to their fact table, each to the month of its own time.
-
-    Readers trust the sink's log of files, so the stream must be that table's only writer.
-    """
+    """Append a stream of lake rows to their fact table, each to the month of its own time."""
     facts = fact_rows(product, rows).where(F.isnotnull("time"))
-    writer = facts.writeStream.format("parquet").partitionBy("dt").option("path", warehouse.location(product.fact_table))
-    return start(writer, warehouse, product.fact_table, every)
+    return start(warehouse.stream_writer(product.fact_table, facts, ["dt"]), warehouse, product.fact_table, every)
 
 
 def ingest_downloads(lake: Lake, warehouse: Warehouse, downloads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -54,10 +51,9 @@ def extend_city_flux_model(
     every: str | None = None,
 ) -> StreamingQuery:
     """Join a stream of solar rows to the cities by distance, and append the pairs to a table."""
-    pairs = city_readings(cities, flux.withColumn("geo_id", reading_key()), join_radius)
+    pairs = city_readings(cities, flux.withColumn("geo_id", once_per_row(reading_key())), join_radius)
     model = pairs.select("city_id", "city_name", "country", "geo_id", *GRID_KEY, *FLUX.measures)
-    writer = model.writeStream.format("parquet").option("path", warehouse.location(LIVE_FLUX_MODEL))
-    return start(writer, warehouse, LIVE_FLUX_MODEL, every)
+    return start(warehouse.stream_writer(LIVE_FLUX_MODEL, model), warehouse, LIVE_FLUX_MODEL, every)
 
 
 def distinct_table(product: Product) -> str:
