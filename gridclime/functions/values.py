@@ -1,4 +1,4 @@
-"""Missing values and units."""
+"""Column names, literals, missing values and units."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A literal array of integers. Unlike `lit`, it makes one call to the JVM, not one per number."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column.
 

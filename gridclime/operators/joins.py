@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_PAIRS_PER_TASK = 2_000_000
 
 # Only the heaviest keys are split, which bounds the broadcast list of them. Lighter keys join unsplit.
-_MAX_SPLIT_KEYS = 100_000
+_MAX_SPLIT_KEYS = 20_000
+_SAMPLED_ROWS_OF_HOT_KEY = 50
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,7 +58,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """A shuffled join in which each hot key is spread over as many tasks as its pairs call for.
 
     Adaptive execution splits partitions by their input bytes, so it misses a key with few bytes and very
-    many pairs. Here both sides are counted first. A hot key's larger side is cut into parts and its smaller
+    many pairs. Here the keys of both sides are sampled first. A hot key's larger side is cut into parts and its smaller
     side is copied to each part, so every pair still meets exactly once. Outer, semi and anti joins always
     cut the left side.
     """
@@ -93,12 +95,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, ma
     spark = left.sparkSession
     pairs_per_task = int(spark.conf.get(PAIRS_PER_TASK, str(_DEFAULT_PAIRS_PER_TASK)))
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    # A key worth splitting has at least the square root of that many rows on one side, enough to show in a sample.
+    share = min(_SAMPLED_ROWS_OF_HOT_KEY / math.sqrt(pairs_per_task), 1.0)
     counts = (
         sides.where(all_present(keys))
+        .sample(share, seed=0)
         .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     )
-    work = F.greatest(F.col("_left").cast("double"), F.lit(1)) * F.greatest("_right", F.lit(1))
+    work = (F.greatest("_left", F.lit(1)) / share) * (F.greatest("_right", F.lit(1)) / share)
     heaviest = (
         counts.where(work > pairs_per_task)
         .orderBy(work.desc())

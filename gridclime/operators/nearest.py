@@ -1,41 +1,43 @@
 """Exact nearest-neighbour joins between two tables of any size.
 
-The targets are summarised as a pyramid of ever finer grid cells, each with the bounding box of its points.
-Every search walks down the pyramid with one equi-join per level, and keeps only the cells that can still
-hold its nearest target (branch and bound: Roussopoulos, Kelley and Vincent, SIGMOD 1995). A cell has a
-bounded number of children, so neither a dense cluster nor a stray point far from everything makes the work
+The targets are cut into compact tiles of bounded size, by their nearest pivot from a sample (Lu et al., VLDB
+2012). Each search is routed to the few tiles whose bounding boxes show that they may hold its answer, and a
+tile that draws many searches is copied to several tasks. There a k-d tree finds the tile's best, and a window
+keeps the best of all tiles. So neither a dense cluster nor a stray point far from everything makes the work
 quadratic, and no candidate is ever cut off.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridclime.functions.geo import (
-    EARTH_RADIUS_M,
-    chord_for,
-    metres_for,
-    on_globe,
-    squared_distance,
-    sum_of_squares,
-    unit_vector,
-)
-from gridclime.functions.values import is_finite, quoted
+from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, metres_for, on_globe, unit_vector
+from gridclime.functions.values import is_finite, long_array, quoted
+from gridclime.operators.box_tree import BoxTree
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
-from gridclime.session import checkpointed
+from gridclime.session import checkpointed, ship_with_tasks
 
 Coords = tuple[str, str]
 
-# The pyramid spans ±512° on both axes. Its finest cells are 2**-20 degrees wide, about 10 cm.
-_SPAN_DEGREES = 512.0
-_FINEST_BITS = 30
-_BITS_PER_LEVEL = 3
-_LEAF_SIZE = 64
+# A session setting: about how many targets, and at most how many searches, meet in one group.
+POINTS_PER_TILE = "spark.gridclime.nearest.pointsPerTile"
+_DEFAULT_POINTS_PER_TILE = 120_000
+
+# Only the pivots and their boxes are collected and sent to all tasks: at most this many, about 25 MB.
+_MAX_PIVOTS = 1 << 19
+_PIVOTS_PER_TILE = 128
 
 _SEARCH = ("_search_lon", "_search_lat")
 _TARGET = ("_target_lon", "_target_lat")
@@ -112,16 +114,13 @@ def nearest_join(
     searches = _located(left, left_coords, metric, _SEARCH).withColumnsRenamed(left_names)
     targets = _located(right, right_coords, metric, _TARGET).withColumnsRenamed(right_names)
     order = [right_names[name] for name in tie_break]
-    if order:
-        targets = first_per_group(targets, _TARGET, order)
 
-    # Grids repeat their points daily, so search once per location and join the answers back.
-    links = _nearest_locations(
-        searches.select(*_SEARCH).distinct(), targets.select(*_TARGET).distinct(), metric, max_distance, tolerance
-    )
-    matches = balanced_join(targets, checkpointed(links), _TARGET)
+    # Grids repeat their points daily and any location may be hot, so each side searches with one row per location.
+    find = partial(_nearest_rows, searches.select(*_SEARCH).distinct(), metric, max_distance, tolerance)
     if order:
-        matches = first_per_group(matches, _SEARCH, order)
+        matches = checkpointed(first_per_group(find(first_per_group(targets, _TARGET, order)), _SEARCH, order))
+    else:
+        matches = balanced_join(targets, checkpointed(find(targets.select(*_TARGET).distinct())), _TARGET)
     joined = balanced_join(searches, matches, _SEARCH, how)
 
     distance = [F.col("_distance").alias(distance_col)] if distance_col else []
@@ -137,103 +136,98 @@ def _located(rows: DataFrame, coords: Coords, metric: Metric, location: Coords)
     return rows.where(metric.accepts(*coords)).withColumns(columns)
 
 
-def _nearest_locations(
-    searches: DataFrame, targets: DataFrame, metric: Metric, max_distance: float, tolerance: float
+def _nearest_rows(
+    searches: DataFrame, metric: Metric, max_distance: float, tolerance: float, targets: DataFrame
 ) -> DataFrame:
-    """Link each distinct search location to its nearest distinct target locations, with `_distance`."""
-    target_axes = metric.embed(*_TARGET)
-    targets = checkpointed(targets.select("*", _finest(_TARGET[0]).alias("_x"), _finest(_TARGET[1]).alias("_y")))
-    pyramid = checkpointed(_pyramid(targets, target_axes))
-    depth = _depth(pyramid)
-
-    position = [f"_position_{axis}" for axis in range(len(target_axes))]
-    nearest_side, surely_within = _box_bounds(position)
-    per_search = Window.partitionBy(*_SEARCH)
-    slack = metric.length(tolerance)
-
-    frontier = searches.withColumns(
-        {
-            **dict(zip(position, metric.embed(*_SEARCH), strict=True)),
-            "_parent": F.lit(0).cast("long"),
-            "_reach": _widened(F.lit(metric.length(max_distance))),
-        }
-    )
-    for level in range(1, depth + 1):
-        best = _widened(F.sqrt(F.min(surely_within).over(per_search)) + slack)
-        frontier = (
-            frontier.join(pyramid.where(F.col("_level") == level), "_parent")
-            .where(nearest_side <= F.col("_reach"))
-            .select(*_SEARCH, *position, "_cell", nearest_side.alias("_gap"), F.least("_reach", best).alias("_reach"))
-            .where(F.col("_gap") <= F.col("_reach"))
-            .select(*_SEARCH, *position, F.col("_cell").alias("_parent"), "_reach")
-        )
-
-    leaves = targets.select(*_TARGET, _cell(F.lit(depth)).alias("_parent"), F.array(*target_axes).alias("_at"))
+    """Each search location with its nearest target rows and their `_distance`. No location repeats on either side."""
+    ship_with_tasks()
+    tile_size = int(searches.sparkSession.conf.get(POINTS_PER_TILE, str(_DEFAULT_POINTS_PER_TILE)))
+    bounds = {"slack": metric.length(tolerance), "limit": metric.length(max_distance)}
+
+    searches = searches.withColumn("_at", F.array(*metric.embed(*_SEARCH)))
+    targets = checkpointed(targets).withColumn("_at", F.array(*metric.embed(*_TARGET)))
+    if (count := targets.count()) > tile_size:
+        searches, targets = _tiled(searches, targets, count, math.ceil(count / tile_size), bounds)
+    else:
+        searches, targets = (side.withColumn("_tile", F.lit(0)) for side in (searches, targets))
+
     squared = F.col("_squared")
-    least = F.min(squared).over(per_search)
+    least = F.min(squared).over(Window.partitionBy(*_SEARCH))
     tied = metric.distance(squared) <= metric.distance(least) + tolerance if tolerance else squared == least
-    at = [F.col("_at")[axis] for axis in range(len(position))]
     return (
-        frontier.join(leaves, "_parent")
-        .withColumn("_squared", squared_distance(position, at))
-        .where((squared <= F.col("_reach")) & (metric.distance(squared) <= max_distance))
-        .select(*_SEARCH, *_TARGET, metric.distance(squared).alias("_distance"), tied.alias("_tied"))
-        .where("_tied")
-        .drop("_tied")
+        _best_per_tile(checkpointed(searches), targets, tile_size, bounds)
+        .withColumns({"_distance": metric.distance(squared), "_tied": tied})
+        .where(F.col("_tied") & (F.col("_distance") <= max_distance))
+        .drop("_squared", "_tied")
     )
 
 
-def _widened(length: Column) -> Column:
-    """The square of a length, a hair too large, so that pruning errs on the side of keeping a cell."""
-    return F.pow(length * (1.0 + 1e-12), 2)
-
+def _tiled(
+    searches: DataFrame, targets: DataFrame, count: int, tiles: int, bounds: dict
+) -> tuple[DataFrame, DataFrame]:
+    """Give each target its one `_tile`, and repeat each search for every tile that may hold its answer."""
+    share = min(tiles * _PIVOTS_PER_TILE, _MAX_PIVOTS, count) / count
+    pivots = _axes(targets.select("_at").sample(share, seed=0).limit(_MAX_PIVOTS).toArrow()["_at"])
+    pivots = pivots[:, BoxTree(pivots, pivots).order]
+    pivots_per_tile = max(pivots.shape[1] // tiles, 1)
+    pivot_tree = BoxTree(pivots, pivots)
 
-def _finest(degrees: str) -> Column:
-    """A coordinate's slot at the finest level. Outliers share the edge slots; their boxes keep the search exact."""
-    slots = 1 << _FINEST_BITS
-    scaled = (F.col(degrees) + _SPAN_DEGREES) * (slots / (2 * _SPAN_DEGREES))
-    return F.floor(F.least(F.greatest(scaled, F.lit(0.0)), F.lit(slots - 1.0)))
+    @F.arrow_udf("long")
+    def nearest_pivot(at: pa.Array) -> pa.Array:
+        pivot = np.empty(len(at), np.int64)
+        for point, box in pivot_tree.candidates(_axes(at), slack=0.0, limit=math.inf):
+            pivot[point] = box
+        return pa.array(pivot)
 
+    targets = checkpointed(targets.withColumn("_pivot", nearest_pivot("_at")))
+    targets = targets.withColumn("_tile", F.floor(F.col("_pivot") / pivots_per_tile))
+    low, high = (F.array(*(side(F.col("_at")[axis]) for axis in range(len(pivots)))) for side in (F.min, F.max))
+    boxes = targets.groupBy("_pivot", "_tile").agg(low.alias("low"), high.alias("high")).toArrow()
+    box_tree, tile_of_box = BoxTree(_axes(boxes["low"]), _axes(boxes["high"])), boxes["_tile"].to_numpy()
 
-def _cell(level: Column) -> Column:
-    """The id of a target's cell at a level. Level 0 has the single cell 0."""
-    dropped_bits = _FINEST_BITS - level * _BITS_PER_LEVEL
-    x, y = (F.call_function("shiftright", F.col(axis), dropped_bits) for axis in ("_x", "_y"))
-    return F.shiftleft(x, _FINEST_BITS) + y
-
-
-def _pyramid(targets: DataFrame, axes: list[Column]) -> DataFrame:
-    """Every occupied cell of every level, with its parent, its number of points and their bounding box."""
-    level = F.col("_level")
-    levels = F.sequence(F.lit(1), F.lit(_FINEST_BITS // _BITS_PER_LEVEL))
-    return (
-        targets.select("_x", "_y", *(axis.alias(f"_at_{i}") for i, axis in enumerate(axes)))
-        .select("*", F.explode(levels).alias("_level"))
-        .groupBy(level, _cell(level - 1).alias("_parent"), _cell(level).alias("_cell"))
-        .agg(
-            F.count("*").alias("_points"),
-            *(F.min(f"_at_{i}").alias(f"_low_{i}") for i in range(len(axes))),
-            *(F.max(f"_at_{i}").alias(f"_high_{i}") for i in range(len(axes))),
-        )
-    )
-
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for point, box in box_tree.candidates(_axes(batch["_at"]), **bounds):
+                point, tile = np.divmod(np.unique(point * _MAX_PIVOTS + tile_of_box[box]), _MAX_PIVOTS)
+                yield batch.take(point).append_column("_tile", pa.array(tile))
 
-def _depth(pyramid: DataFrame) -> int:
-    """The first level at which every cell is small enough to compare its points one by one."""
-    last_crowded = pyramid.where(F.col("_points") > _LEAF_SIZE).agg(F.max("_level")).collect()[0][0] or 0
-    return min(last_crowded + 1, _FINEST_BITS // _BITS_PER_LEVEL)
+    schema = searches.withColumn("_tile", F.lit(None).cast("long")).schema
+    return searches.mapInArrow(route, schema), targets.drop("_pivot")
 
 
-def _box_bounds(position: list[str]) -> tuple[Column, Column]:
-    """Squared lengths from a position to a cell: none of its points is nearer than the first, one is within the second.
+def _best_per_tile(searches: DataFrame, targets: DataFrame, tile_size: int, bounds: dict) -> DataFrame:
+    """Each search with its nearest targets in each of its tiles, and their `_squared` length apart.
 
-    Every face of a tight box touches a point. So the far corner of the nearer face on any axis is an upper bound.
+    A tile's searches are divided into as many groups as their number calls for, and its targets go to each.
     """
-    gaps, near_faces, far_faces = [], [], []
-    for axis, name in enumerate(position):
-        below, above = F.col(f"_low_{axis}") - F.col(name), F.col(name) - F.col(f"_high_{axis}")
-        gaps.append(F.greatest(below, above, F.lit(0.0)))
-        near_faces.append(F.greatest(below, above))
-        far_faces.append(F.least(below, above))
-    corners = [sum_of_squares([*far_faces[:i], near_faces[i], *far_faces[i + 1 :]]) for i in range(len(position))]
-    return sum_of_squares(gaps), F.least(*corners)
+    counts = dict(searches.groupBy("_tile").count().collect())
+    group_size = min(sum(counts.values()) // searches.sparkSession.sparkContext.defaultParallelism + 1, tile_size)
+    sizes = (math.ceil(counts.get(tile, 0) / group_size) for tile in range(max(counts, default=0) + 1))
+    starts = list(accumulate(sizes, initial=0))
+    first, after_last = (F.get(long_array(starts), F.col("_tile").cast("int") + step) for step in (0, 1))
+
+    def grouped(rows: DataFrame, group: Column) -> GroupedData:
+        rows = rows.where(first < after_last).withColumn("_group", group).drop("_tile")
+        rows = rows.withColumn("_group", F.col("_group").cast("int"))
+        return rows.repartitionById(max(starts[-1], 1), "_group").groupBy("_group")
+
+    carried = targets.drop("_at", "_tile").schema
+    schema = StructType([*searches.select(*_SEARCH).schema, *carried]).add("_squared", "double")
+
+    def search(asking: pa.Table, tile: pa.Table) -> pa.Table:
+        asker, target, squared = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        if asking.num_rows and tile.num_rows:
+            here, there = _axes(asking["_at"]), _axes(tile["_at"])
+            asker, target = map(np.concatenate, zip(*BoxTree(there, there).candidates(here, **bounds), strict=True))
+            squared = np.square(here[:, asker] - there[:, target]).sum(axis=0)
+        columns = [*asking.select(_SEARCH).take(asker).columns, *tile.select(carried.names).take(target).columns]
+        return pa.table([*columns, squared], names=schema.names)
+
+    own_group = first + F.pmod(F.hash(*_SEARCH), after_last - first)
+    every_group = F.explode(F.sequence(first, after_last - 1))
+    return grouped(searches, own_group).cogroup(grouped(targets, every_group)).applyInArrow(search, schema)
+
+
+def _axes(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of coordinate arrays as a matrix with one row per axis."""
+    return np.ascontiguousarray(pc.list_flatten(points).to_numpy().reshape(len(points), -1).T)

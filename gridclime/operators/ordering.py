@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridclime.functions.values import as_column
+from gridclime.functions.values import as_column, long_array
 from gridclime.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -45,7 +45,7 @@ def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
     """Collects one number per partition."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_range")]
+    return long_array(offsets)[F.col("_range")]
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position") -> DataFrame:

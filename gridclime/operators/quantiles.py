@@ -1,94 +1,115 @@
 """Exact summary statistics, with quantiles that never gather a column in one task.
 
-Spark's exact `percentile` holds every distinct value in one buffer. Here a first scan takes the moments and a
-quantile sketch, whose rank error is bounded, so it brackets each wanted quantile. A second scan counts the
-values between the brackets and keeps only those inside them, a fraction of a percent, for a distributed sort.
+Spark's exact `percentile` holds every distinct value in one buffer. Here a first scan counts the values into
+narrow bins, which shows the bin of each wanted rank. A second scan keeps only the values of those bins, usually
+a fraction of a percent, and a distributed sort finds the ranks among them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gridclime.functions.values import quoted, without_nan
+from gridclime.functions.values import long_array, quoted, without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.operators.ordering import with_running_total
 from gridclime.session import local_table
 
-_SKETCH_ACCURACY = 2_000
-_BRACKET = 3 / _SKETCH_ACCURACY
-
-_MOMENTS = "column_name string, value_count long, mean_value double, std_value double, min_value double, max_value double"
+# A bin holds the values that agree in this many leading bits, so it is about a thousandth of its values wide.
+_BIN_BITS = 11
+_LARGEST_BINNED = 1e290
 
 
 def summary_statistics(rows: DataFrame, columns: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
     """One row per column: count, mean, sample deviation, least value, the named quantiles and greatest value.
 
     Nulls and NaN are skipped. Quantile `p` of `n` values lies at position `p * (n - 1)` in ascending order,
-    interpolated linearly between the two values around it.
+    interpolated linearly between the two values around it. Only a few rows per column are collected.
     """
-    values = without_nan(rows.select(*(F.col(quoted(name)).cast("double") for name in columns)))
-    sketches = values.agg(*(_sketch(F.col(quoted(name)), quantiles) for name in columns)).collect()[0]
-    moments = [(name, *sketch[:-1]) for name, sketch in zip(columns, sketches, strict=True)]
-    moments = local_table(rows.sparkSession, moments, _MOMENTS)
-
-    coarse = [_coarsened(name, sketch).alias(name) for name, sketch in zip(columns, sketches, strict=True)]
-    counts = (
-        values.select(*coarse)
-        .unpivot([], None, "column_name", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("column_name", "value")
-        .count()
-    )
-    ranked = with_running_total(counts, ["column_name", "value"], "count", "up_to")
-    positions = _positions(rows, columns, sketches, quantiles)
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("up_to") - F.col("count") <= rank) & (rank < F.col("up_to")), F.col("value")))
-
-    def interpolated(name: str) -> Column:
-        rank, share = F.col(f"{name}_rank"), F.max(f"{name}_share")
-        below, above = value_at(rank), value_at(rank + 1)
-        return F.when((share == 0) | (below == above), below).otherwise(below + (above - below) * share).alias(name)
-
-    found = ranked.join(F.broadcast(positions), "column_name").groupBy("column_name").agg(*map(interpolated, quantiles))
-    return moments.join(found, "column_name", "left").select(*moments.columns[:-1], *quantiles, "max_value")
-
-
-def _sketch(value: Column, quantiles: dict[str, float]) -> Column:
-    edges = [min(max(p + side, 0.0), 1.0) for p in sorted(quantiles.values()) for side in (-_BRACKET, _BRACKET)]
-    return F.struct(
-        F.count(value).alias("n"),
-        F.avg(value),
-        F.stddev_samp(value),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("edges"),
+    numbers = spread(without_nan(rows.select(*(F.col(quoted(name)).cast("double") for name in columns))))
+    wanted = _wanted_bins(_one_per_row(numbers, [F.col(quoted(name)) for name in columns]), quantiles.values())
+    bins = [[found for found in wanted if found.column == column] for column in range(len(columns))]
+
+    # Where each wanted rank of each column falls once only the wanted bins are left, all in one order.
+    places, kept = {}, 0
+    for found in wanted:
+        ranks = (around(share * (found.total - 1)) for share in quantiles.values() for around in (math.floor, math.ceil))
+        places |= {(found.column, rank): kept + rank - found.below for rank in ranks if 0 <= rank - found.below < found.size}
+        kept += found.size
+    remaining = _one_per_row(numbers, [_only_within(name, own) for name, own in zip(columns, bins, strict=True)])
+    value_at = _values_at(remaining, set(places.values()))
+
+    def quantile(column: int, position: float) -> float:
+        below, above = (value_at[places[column, around(position)]] for around in (math.floor, math.ceil))
+        return below if below == above else below + (above - below) * (position % 1)
+
+    def summary(column: int) -> tuple:
+        if not bins[column]:
+            return 0, *[None] * (len(quantiles) + 4)
+        whole = bins[column][0]
+        located = (quantile(column, share * (whole.total - 1)) for share in quantiles.values())
+        return whole.total, whole.mean, whole.deviation, whole.least, *located, whole.greatest
+
+    figures = ", ".join(f"{name} double" for name in ("mean_value", "std_value", "min_value", *quantiles, "max_value"))
+    table = [(name, *summary(column)) for column, name in enumerate(columns)]
+    return local_table(rows.sparkSession, table, f"column_name string, value_count long, {figures}")
+
+
+def _one_per_row(numbers: DataFrame, values: list[Column]) -> DataFrame:
+    return numbers.select(F.posexplode(F.array(*values)).alias("column", "value")).where(F.isnotnull("value"))
+
+
+def _bin() -> Column:
+    """The value to its leading bits, by Veltkamp's splitting. A greater value never gets a lesser bin."""
+    value = F.least(F.greatest("value", F.lit(-_LARGEST_BINNED)), F.lit(_LARGEST_BINNED))
+    scaled = value * (2.0 ** (53 - _BIN_BITS) + 1)
+    return scaled - (scaled - value)
+
+
+def _wanted_bins(values: DataFrame, shares: Sequence[float]) -> list[Row]:
+    """In ascending order, the bins that hold a value next to a quantile, each with the moments of its whole column."""
+    column = Window.partitionBy("column")
+    size, centre = F.col("size"), F.col("centre")
+    positions = (share * (F.col("total") - 1) - F.col("below") for share in shares)
+    scatter = F.sum(size * (F.col("variance") + F.pow(centre - F.col("mean"), 2))).over(column)
+    bins = (
+        values.groupBy("column", _bin())
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("*").alias("size"),
+            F.avg("value").alias("centre"),
+            F.var_pop("value").alias("variance"),
+        )
+        .withColumns(
+            {
+                "below": F.sum(size).over(column.orderBy("low")) - size,
+                "total": F.sum(size).over(column),
+                "mean": F.sum(size * centre).over(column) / F.sum(size).over(column),
+                "least": F.min("low").over(column),
+                "greatest": F.max("high").over(column),
+            }
+        )
+        .withColumn("deviation", F.sqrt(F.try_divide(scatter, F.col("total") - 1)))
+        .where(reduce(or_, ((position > -1) & (position < size) for position in positions)))
     )
+    return sorted(bins.collect(), key=lambda found: (found.column, found.low))
 
 
-def _coarsened(name: str, sketch: Row) -> Column:
-    """Replace each value outside the brackets by a bracket's edge. That keeps the rank of every value inside.
-
-    With so few values that a bracket could be narrower than two ranks, all are kept.
-    """
+def _only_within(name: str, bins: list[Row]) -> Column:
     value = F.col(quoted(name))
-    if sketch.n < 2 * _SKETCH_ACCURACY:
-        return value
-    coarse = F.when(F.isnull(value), value)
-    for low, high in zip(sketch.edges[::2], sketch.edges[1::2], strict=True):
-        coarse = coarse.when(value <= high, F.greatest(value, F.lit(low)))
-    return coarse.otherwise(sketch.edges[-1])
-
-
-def _positions(rows: DataFrame, columns: Sequence[str], sketches: Row, quantiles: dict[str, float]) -> DataFrame:
-    """Per column, where each quantile lies among all columns' values in order: a rank and a share of the next."""
-    table, earlier = [], 0
-    for name, sketch in sorted(zip(columns, sketches, strict=True), key=lambda pair: pair[0].encode()):
-        spots = [math.modf(p * max(sketch.n - 1, 0)) for p in quantiles.values()]
-        table.append((name, *(part for share, whole in spots for part in (earlier + int(whole), share))))
-        earlier += sketch.n
-    schema = ", ".join(["column_name string", *(f"{name}_rank long, {name}_share double" for name in quantiles)])
-    return local_table(rows.sparkSession, table, schema)
+    return F.when(reduce(or_, (value.between(found.low, found.high) for found in bins), F.lit(False)), value)
+
+
+def _values_at(values: DataFrame, places: set[int]) -> dict[int, float]:
+    """The value at each place, counted from 0 in the order of column and value."""
+    if not places:
+        return {}
+    counted = with_running_total(values.groupBy("column", "value").count(), ["column", "value"], "count", "through")
+    own = F.filter(long_array(places), lambda place: (F.col("through") - place).between(1, F.col("count")))
+    return dict(counted.select(F.explode(own), "value").collect())

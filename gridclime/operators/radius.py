@@ -89,15 +89,20 @@ def _placed(rows: DataFrame, coords: tuple[str, str], vector: tuple[str, ...]) -
     return rows.where(on_globe(*coords)).withColumns(dict(zip(vector, unit_vector(*coords), strict=True)))
 
 
+def _within_a_turn(lon: str) -> Column:
+    """The remainder of a double is slow, so it is taken only where there is one."""
+    return F.when(F.abs(lon) < 360.0, F.col(lon)).otherwise(F.col(lon) % 360.0)
+
+
 def _in_own_cell(points: DataFrame, coords: tuple[str, str], cells: _Cells) -> DataFrame:
-    lon, lat = F.col(coords[0]) % 360.0, F.col(coords[1])
+    lon, lat = _within_a_turn(coords[0]), F.col(coords[1])
     band = cells.band(lat)
     return _placed(points, coords, _POINT_VECTOR).withColumn("_cell", cells.cell(band, cells.slot(band, lon)))
 
 
 def _in_touched_cells(centres: DataFrame, coords: tuple[str, str], cells: _Cells, reach: float) -> DataFrame:
     """Each centre once per cell that the bounding box of its circle overlaps."""
-    lon, lat, band = F.col(coords[0]) % 360.0, F.col(coords[1]), F.col("_band")
+    lon, lat, band = _within_a_turn(coords[0]), F.col(coords[1]), F.col("_band")
     widest_sine = math.sin(math.radians(reach)) / F.cos(F.radians(lat))
     covers_pole = (F.abs(lat) + reach >= 90.0) | (widest_sine >= 1.0)
     half_width = F.when(covers_pole, 180.0).otherwise(F.degrees(F.asin(widest_sine)))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among
+from gridclime.operators.evaluation import spread
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.periods import Day, day_range, parse_day
@@ -197,5 +198,5 @@ def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: Da
     own = _files_of(product, days)
     lacked = F.array_except(F.lit(list(product.measures)), F.transform("variables", F.lower))
     labels = chosen.where(own).select(*_FILE[1:], F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES))
-    files = with_content(labels, downloads.where(own))
+    files = with_content(labels, spread(downloads.where(own), "file_date"))
     return netcdf.scan_cells(files, sorted(set().union(*days.values())))

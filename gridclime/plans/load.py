@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from gridclime.functions.dates import month_start
 from gridclime.functions.values import without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.periods import Day, day_range, parse_day
 from gridclime.products import PRODUCTS, Product
 from gridclime.session import concurrently
@@ -67,7 +68,7 @@ def fact_rows(product: Product, rows: DataFrame, *also: str) -> DataFrame:
 
 def append_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:
     """Append grid rows to their product's fact table. Rows appended twice are there twice."""
-    warehouse.append(product.fact_table, fact_rows(product, rows), ["dt"])
+    warehouse.append(product.fact_table, spread(fact_rows(product, rows), "dt"), ["dt"])
 
 
 def load_days(lake: Lake | FlatLake, warehouse: Warehouse, product: Product, days: Collection[date]) -> DayReport:

@@ -77,7 +77,8 @@ def _city_model(
 ) -> DataFrame:
     if is_test_run:
         cities = trial_cities(cities)
-    keyed = spread(grid.select(*GRID_KEY, *measures), "time").withColumn("geo_id", once_per_row(reading_key()))
+    grid = spread(grid.select(*GRID_KEY, *measures), month_start())
+    keyed = grid.withColumn("geo_id", once_per_row(reading_key()))
     return city_readings(cities, keyed, join_radius).select(
         "city_id",
         "city_name",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import all_present, without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.plans.cities import PRODUCTION_RADIUS_M
@@ -41,7 +42,8 @@ def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame)
         .where(F.isnull("stored_at") | (F.col("landed_at") > F.col("stored_at")))
         .drop("stored_at")
     )
-    warehouse.replace_partitions(table, balanced_join(rows, checkpointed(newer), newer.columns, "left_semi"), ["dt", "day"])
+    latest = balanced_join(spread(rows, "day"), checkpointed(newer), newer.columns, "left_semi")
+    warehouse.replace_partitions(table, latest, ["dt", "day"])
 
 
 def current_table(product: Product) -> str:
@@ -67,7 +69,8 @@ def upsert_readings(warehouse: Warehouse, product: Product, deliveries: DataFram
             months = (row.dt for row in rows.select("dt").distinct().collect())
             rows = rows.unionByName(warehouse.read_months(table, months))
         latest_first = [F.desc_nulls_last(name) for name in ("landed_at", *product.measures)]
-        warehouse.replace_partitions(table, first_per_group(rows, GRID_KEY, latest_first), ["dt"])
+        winners = first_per_group(rows, ["time", "lat", "lon"], latest_first)
+        warehouse.replace_partitions(table, winners.hint("rebalance", "dt"), ["dt"])
 
     def keep_aside() -> None:
         table, rows = keyless_table(product), deliveries.where(~has_key)
@@ -84,7 +87,7 @@ def refresh_city_model(
     """Add to the stored weather city model the deliveries in `geos` that it does not hold yet.
 
     The model is partitioned by month and by `refresh`, the number that this function returns; the first
-    build is 0. Stored partitions are never rewritten. The deliveries are recorded last, so a refresh that was
+    build is 0. Stored partitions are never rewritten. The deliveries are recorded last, in one file, so a refresh that was
     interrupted gets the same number next time and replaces what it had written.
     """
     delivery = ["delivery_day", "landed_at"]
@@ -103,5 +106,5 @@ def refresh_city_model(
     stamp = {"dt": month_start(), "refresh": F.lit(refresh)}
     warehouse.replace_partitions(REFRESHED_MODEL, added.withColumns(stamp), list(stamp))
     if earliest is not None:
-        warehouse.append(APPLIED_DELIVERIES_TABLE, pending.withColumn("refresh", F.lit(refresh)), ["refresh"])
+        warehouse.append(APPLIED_DELIVERIES_TABLE, pending.withColumn("refresh", F.lit(refresh)).coalesce(1))
     return refresh

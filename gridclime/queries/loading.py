@@ -84,7 +84,7 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather deliveries as a lake, and read one day back with all its variables."""
     lake, deliveries = Lake.temporary(spark), read_deliveries(spark, data_dir, GEOS)
-    lake.write(GEOS, deliveries.withColumn("file_date", F.to_date("time")))
+    lake.write_by_time(GEOS, deliveries)
     return lake.read(GEOS, [parse_day(RUN_DAY)], deliveries.schema).drop("file_date")
 
 

@@ -48,7 +48,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the solar deliveries as a lake, and count the rows of each day in it."""
     lake = Lake.temporary(spark)
-    lake.write(FLUX, read_deliveries(spark, data_dir, FLUX).withColumn("file_date", F.to_date("time")))
+    lake.write_by_time(FLUX, read_deliveries(spark, data_dir, FLUX))
     return _rows_per(lake.read(FLUX), "file_date")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclime.functions.values import quoted
-from gridclime.operators.evaluation import once_per_row
+from gridclime.operators.evaluation import once_per_row, spread
 from gridclime.operators.ordering import with_ordinal
 
 EXPORT_HEADER = "city,city_ascii,lat,lng,country,iso2,admin_name,population,id"
@@ -50,8 +50,8 @@ def parse_lines(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
         raise ValueError(f"The city export has no column {missing}; its header is {header!r}")
     schema = ", ".join(f"{quoted(name)} string" for name in [*columns, "_damaged"])
     fields = F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": "_damaged"})
-    records = lines.where(~F.col("line").isin("", header)).withColumn("fields", once_per_row(fields))
-    records = records.select("line_no", "line", "fields.*")
+    records = spread(lines.where(~F.col("line").isin("", header)), "line_no")
+    records = records.withColumn("fields", once_per_row(fields)).select("line_no", "line", "fields.*")
 
     problem, numbers = F.when(F.isnotnull("_damaged"), "wrong_field_count"), {}
     for name in (name for name in columns if name in _NUMBERS):

@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridclime.functions.dates import date_parts, is_among
 from gridclime.functions.values import without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.periods import end_of, start_of
 from gridclime.products import Product
 from gridclime.session import configure, local_table, new_workspace
@@ -44,12 +46,15 @@ class Lake:
         dated = without_nan(rows).where(F.isnotnull("file_date")).withColumns(date_parts("file_date"))
         (
             dated.drop("file_date")
-            .hint("rebalance", *_PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.location(product), partitionBy=list(_PARTITIONS), compression="gzip")
         )
 
+    def write_by_time(self, product: Product, rows: DataFrame) -> None:
+        """Like `write`, for rows that are already flat: each goes to the UTC date of its `time`."""
+        self.write(product, spread(rows.withColumn("file_date", F.to_date("time")), "file_date"))
+
     def read(
         self, product: Product, days: Collection[date] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:

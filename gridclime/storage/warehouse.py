@@ -28,6 +28,9 @@ class Warehouse:
     Each table is an external table in the folder `<root>/<name>`. A session whose catalog has not seen a table
     yet, as happens without a shared metastore, attaches it from that folder on first use. Plain Parquet has no
     transactions, so a table must have one writer at a time.
+
+    Writes do not shuffle. Grids arrive in order of time, so each task meets few partitions and a hot partition
+    is written by many tasks. A job that has scattered its rows asks for a `rebalance` itself.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -156,9 +159,6 @@ class Warehouse:
         columns = self.spark.table(self.identifier(name)).columns
         if {column.lower() for column in columns} != {column.lower() for column in rows.columns}:
             raise ValueError(f"{name} has the columns {columns}, but the new rows have {rows.columns}")
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a hot one over several tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.select(*map(quoted, columns)).write.insertInto(self.identifier(name), overwrite)
 
 

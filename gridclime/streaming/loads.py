@@ -77,7 +77,8 @@ def keep_distinct_readings(
             stored = stored.where(F.col("time").between(start_of(min(days)), end_of(max(days))))
             same_days = stored.withColumn("day", F.to_date("time")).where(is_among("day", days))
             unseen = unseen.subtract(same_days.select(batch.columns))
-        warehouse.replace_partitions(table, unseen.withColumn("batch", F.lit(batch_id)), ["dt", "batch"])
+        stamped = unseen.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
+        warehouse.replace_partitions(table, stamped, ["dt", "batch"])
 
     readings = fact_rows(product, rows).where(all_present(GRID_KEY))
     return start(readings.writeStream.foreachBatch(append_unseen), warehouse, table, every)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridclime.functions.dates import month_name
 from gridclime.functions.values import all_present, kelvin_to_celsius, without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.operators.totals import merged_totals
 from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings
 from gridclime.plans.models import CLIMATE_MEASURES, climate_totals, in_celsius, monthly_from_totals, stacked
@@ -40,8 +41,8 @@ def maintain_monthly_climate(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stamp = {"month_name": month_name(), "batch": F.lit(batch_id)}
-        totals = climate_totals(city_readings(cities, batch, join_radius), attributes).withColumns(stamp)
-        warehouse.replace_partitions(CITY_TOTALS_TABLE, totals, list(stamp))
+        totals = climate_totals(city_readings(cities, spread(batch, "time"), join_radius), attributes).withColumns(stamp)
+        warehouse.replace_partitions(CITY_TOTALS_TABLE, totals.hint("rebalance", "month_name"), list(stamp))
 
         stored = warehouse.read(CITY_TOTALS_TABLE)
         touched = [row[0] for row in stored.where(F.col("batch") == batch_id).select("month_name").distinct().collect()]
@@ -51,7 +52,8 @@ def maintain_monthly_climate(
             .groupBy("city_id", *attributes, "time")
             .agg(*row_counts, *merged_totals(CLIMATE_MEASURES))
         )
-        warehouse.replace_partitions(LIVE_MONTHLY_MODEL, monthly_from_totals(merged), ["month_name"])
+        months = monthly_from_totals(merged).hint("rebalance", "month_name")
+        warehouse.replace_partitions(LIVE_MONTHLY_MODEL, months, ["month_name"])
 
     both = stacked(in_celsius(geos), flux, GRID_KEY)
     return start(both.writeStream.foreachBatch(update), warehouse, LIVE_MONTHLY_MODEL, every)

@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from gridclime.operators.joins import BROADCAST_BYTES, PAIRS_PER_TASK
+from gridclime.operators.nearest import POINTS_PER_TILE
 from gridclime.session import build_session
 from gridclime.storage.lake import Lake
 from gridclime.storage.warehouse import Warehouse
@@ -72,8 +73,9 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: nothing is broadcast, and most keys count as hot."""
-    with session_settings(spark, {BROADCAST_BYTES: -1, PAIRS_PER_TASK: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Make small inputs take the paths meant for large ones: no broadcasts, many hot keys and many tiles."""
+    limits = {BROADCAST_BYTES: -1, PAIRS_PER_TASK: 20, POINTS_PER_TILE: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
         yield
 
 

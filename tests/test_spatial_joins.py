@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from gridclime.operators.lookup import first_match
-from gridclime.operators.nearest import GREAT_CIRCLE, nearest_join
+from gridclime.operators.nearest import GREAT_CIRCLE, PLANAR, POINTS_PER_TILE, nearest_join
 from gridclime.operators.radius import radius_join
 from gridclime.session import local_table
 from tests.brute_force import haversine_m
-from tests.builders import INF, NAN, plan_of
+from tests.builders import INF, NAN, plan_of, session_settings
 from tests.compare import assert_same_rows
 
 LEFT = "a long, lon double, lat double"
@@ -85,7 +85,7 @@ def _nearest_by(distance, searches, targets, tolerance=0.0, limit=INF):
 
 
 @given(seed=st.integers(0, 1_000), spread=st.sampled_from([1e-7, 1e-4, 0.05, 20.0]))
-def test_planar_nearest_equals_brute_force(spark, seed, spread):
+def test_planar_nearest_equals_brute_force(spark, either_join_path, seed, spread):
     searches = [*scatter(seed, 150, spread), *((200 + a, x, y) for a, x, y in scatter(seed, 50, 40.0)), (999, 9e8, -3e3)]
     targets = [*scatter(seed + 1, 1_500, spread), (9999, -7e5, 99.0)]
     nearest = nearest_join(local_table(spark, searches, LEFT), local_table(spark, targets, RIGHT), *COORDS, distance_col="d")
@@ -94,7 +94,7 @@ def test_planar_nearest_equals_brute_force(spark, seed, spread):
 
 
 @given(seed=st.integers(0, 1_000), spread=st.sampled_from([1e-3, 0.05, 20.0]), limit=st.sampled_from([30.0, 5e4, INF]))
-def test_great_circle_nearest_equals_brute_force(spark, seed, spread, limit):
+def test_great_circle_nearest_equals_brute_force(spark, either_join_path, seed, spread, limit):
     searches = [*scatter(seed, 150, spread), *((200 + a, x, y) for a, x, y in scatter(seed, 50, 40.0))]
     targets = scatter(seed + 1, 1_000, spread)
     sides = local_table(spark, searches, LEFT), local_table(spark, targets, RIGHT)
@@ -102,6 +102,15 @@ def test_great_circle_nearest_equals_brute_force(spark, seed, spread, limit):
     assert_same_rows(nearest.select("a", "b", "d"), _nearest_by(haversine_m, searches, targets, 0.01, limit))
 
 
+def test_tiles_with_many_points_per_pivot_find_what_one_tile_finds(spark):
+    searches = spark.range(3_000).selectExpr("id AS a", "rand(1) * 400 - 200 AS lon", "rand(2) * 180 - 90 AS lat")
+    targets = spark.range(30_000).selectExpr("id AS b", "id % 7 * 50 + randn(3) / (1 + id % 3 * 99) AS x", "randn(4) AS y")
+    for metric in (PLANAR, GREAT_CIRCLE):
+        expected = nearest_join(searches, targets, *COORDS, metric=metric, distance_col="d")
+        with session_settings(spark, {POINTS_PER_TILE: 2_500}):
+            assert_same_rows(nearest_join(searches, targets, *COORDS, metric=metric, distance_col="d"), expected)
+
+
 def test_every_cell_centre_of_a_lattice_has_four_nearest_corners(spark, either_join_path):
     corners = spark.range(41 * 41).selectExpr("id AS b", "id % 41 / 8D AS x", "(id DIV 41) / 8D AS y")
     centres = spark.range(40 * 40).selectExpr("id AS a", "(id % 40 + 0.5D) / 8 AS lon", "(id DIV 40 + 0.5D) / 8 AS lat")
