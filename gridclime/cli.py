@@ -136,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--downloads", help="Parquet log of files that were downloaded already")
-    origin.add_argument("--address", type=_address, action="append", metavar="PRODUCT=TEMPLATE", help="download from here")
+    origin.add_argument(
+        "--address", type=_address, action="append", metavar="PRODUCT=TEMPLATE", help="download a product from here"
+    )
 
     parser = argparse.ArgumentParser(prog="gridclime", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")

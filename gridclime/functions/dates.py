@@ -46,5 +46,10 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def is_among(column: str, days: Iterable[date]) -> Column:
     """True where a date column holds one of `days`. Unlike `isin`, it makes one call to the JVM, not one per day."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
-    return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    if len(days) == (days[-1] - days[0]).days + 1:
+        return F.col(quoted(column)).between(days[0], days[-1])
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{quoted(column)} IN ({listed})")

@@ -61,14 +61,10 @@ def unit_vector(lon: Column | str, lat: Column | str) -> list[Column]:
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
 
-def sum_of_squares(terms: Sequence[Column]) -> Column:
-    """`a*a + b*b + ...`, added from left to right."""
-    return reduce(add, (term * term for term in terms))
-
-
 def squared_distance(a: Sequence[Column | str], b: Sequence[Column | str]) -> Column:
     """The squared Euclidean distance between two points with any number of coordinates."""
-    return sum_of_squares([as_column(p) - as_column(q) for p, q in zip(a, b, strict=True)])
+    differences = (as_column(p) - as_column(q) for p, q in zip(a, b, strict=True))
+    return reduce(add, (difference * difference for difference in differences))
 
 
 def chord_for(metres: float, earth_radius_m: float = EARTH_RADIUS_M) -> float:
@@ -77,17 +73,18 @@ def chord_for(metres: float, earth_radius_m: float = EARTH_RADIUS_M) -> float:
     return 2.0 * math.sin(angle / 2.0) if angle < math.pi else math.inf
 
 
-def metres_for(squared_chord: Column | str, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
-    """The surface distance that a squared chord of the unit sphere spans."""
-    half_chord = F.sqrt(squared_chord) / 2.0
+def haversine_m(a: Sequence[Column | str], b: Sequence[Column | str], earth_radius_m: float = EARTH_RADIUS_M) -> Column:
+    """Metres over the sphere between two (longitude, latitude) pairs. It keeps its precision for tiny distances."""
+    (lon_a, lat_a), (lon_b, lat_b) = map(as_column, a), map(as_column, b)
+    north, east = (F.pow(F.sin(F.radians(difference) / 2.0), 2) for difference in (lat_a - lat_b, lon_a - lon_b))
+    half_chord = F.sqrt(north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east)
     return F.asin(F.when(half_chord > 1.0, 1.0).otherwise(half_chord)) * (2.0 * earth_radius_m)
 
 
 def great_circle_distance(a: Column, b: Column, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
     """Metres over the sphere between two `struct<lon, lat>` values; null unless both are on the globe."""
     here, there = (a["lon"], a["lat"]), (b["lon"], b["lat"])
-    chord = squared_distance(unit_vector(*here), unit_vector(*there))
-    return F.when(on_globe(*here) & on_globe(*there), metres_for(chord, earth_radius_m))
+    return F.when(on_globe(*here) & on_globe(*there), haversine_m(here, there, earth_radius_m))
 
 
 def within_distance(a: Column, b: Column, metres: float) -> Column:

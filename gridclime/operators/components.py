@@ -40,7 +40,7 @@ def with_component(
         tasks = math.ceil(2 * edges.count() / edges_per_task)
         if tasks == 0:
             break
-        pieces = checkpointed(_contract(edges, tasks, seed))
+        pieces = checkpointed(_pieces(edges, tasks, seed))
         mappings.append(pieces.where("is_owner").select("node", "label"))
         if tasks == 1:
             break
@@ -56,7 +56,7 @@ def with_component(
     return _relabelled(labelled, name, labels)
 
 
-def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _pieces(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """A row per node and range that it occurs in: its `piece` there, and its `label`, the piece in its own range."""
     both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.expr("named_struct('a', b, 'b', a)"))))
     pieces = both_ways.repartitionByRange(tasks, "a", "b").mapInArrow(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -22,6 +22,9 @@ _DEFAULT_PAIRS_PER_TASK = 2_000_000
 _MAX_SPLIT_KEYS = 20_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
+# How many times a core's fair share of the pairs one task may make before a shuffle is worth its cost.
+_TOLERATED_LOAD = 2.5
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` with one aggregate and compare their in-memory size with the broadcast limit.
@@ -42,18 +45,39 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", multiplies: bool = False
+) -> DataFrame:
     """`left.join(right, keys, how)`, where `right` is usually small but need not be, and any key may be hot.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. `left` may be a stream.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. `left` may be a stream. Pass `multiplies` if a left row
+    can have many partners: then even a broadcast join may leave most of the work to one task.
     """
+    keys = list(keys)
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys), how)
+        return (_evened_out(left, right, keys) if multiplies else left).join(F.broadcast(right), keys, how)
     if left.isStreaming:
-        return left.join(right, list(keys), how)
+        return left.join(right, keys, how)
     return salted_join(left, right, keys, how)
 
 
+def _evened_out(left: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows out afresh if a sample shows that one partition would make far more than its share of pairs.
+
+    Copies of a row compress to almost nothing, so a single file split can hold millions of them. A stream cannot
+    be sampled ahead, so its batches are always dealt out.
+    """
+    spark = left.sparkSession
+    if not left.isStreaming:
+        share = _sample_share(spark)
+        sample = left.select(*keys).sample(share, seed=0).withColumn("_partition", F.spark_partition_id())
+        pairs = sample.join(F.broadcast(small.select(keys)), keys).groupBy("_partition").count()
+        most, total = (number or 0 for number in pairs.agg(F.max("count"), F.sum("count")).first())
+        if most <= max(_pairs_per_task(spark) * share, _TOLERATED_LOAD * total / spark.sparkContext.defaultParallelism):
+            return left
+    return left.repartition(_tasks(spark))
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join in which each hot key is spread over as many tasks as its pairs call for.
 
@@ -65,8 +89,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot salt a {how} join")
     keys = list(keys)
-    spark = left.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = _tasks(left.sparkSession)
     hot_keys = _hot_keys(left, right, keys, tasks, may_cut_right=how == "inner")
     if hot_keys is None:
         return left.join(right, keys, how)
@@ -93,10 +116,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, may_cut_right: bool) -> DataFrame | None:
     """The keys worth splitting with their number of parts and the side to cut, or None if there are none."""
     spark = left.sparkSession
-    pairs_per_task = int(spark.conf.get(PAIRS_PER_TASK, str(_DEFAULT_PAIRS_PER_TASK)))
+    pairs_per_task, share = _pairs_per_task(spark), _sample_share(spark)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    # A key worth splitting has at least the square root of that many rows on one side, enough to show in a sample.
-    share = min(_SAMPLED_ROWS_OF_HOT_KEY / math.sqrt(pairs_per_task), 1.0)
     counts = (
         sides.where(all_present(keys))
         .sample(share, seed=0)
@@ -116,3 +137,16 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, ma
     )
     found = heaviest.toArrow()
     return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
+
+
+def _tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _pairs_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(PAIRS_PER_TASK, str(_DEFAULT_PAIRS_PER_TASK)))
+
+
+def _sample_share(spark: SparkSession) -> float:
+    """A key with a task's worth of pairs has at least the square root of that many rows on one side."""
+    return min(_SAMPLED_ROWS_OF_HOT_KEY / math.sqrt(_pairs_per_task(spark)), 1.0)

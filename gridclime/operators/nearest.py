@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, metres_for, on_globe, unit_vector
+from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, haversine_m, on_globe, squared_distance, unit_vector
 from gridclime.functions.values import is_finite, long_array, quoted
 from gridclime.operators.box_tree import BoxTree
 from gridclime.operators.joins import balanced_join
@@ -39,6 +39,9 @@ _DEFAULT_POINTS_PER_TILE = 120_000
 _MAX_PIVOTS = 1 << 19
 _PIVOTS_PER_TILE = 128
 
+# More than floating point can be off by in the chord between two unit vectors.
+_UNIT_VECTOR_ERROR = 1e-14
+
 _SEARCH = ("_search_lon", "_search_lat")
 _TARGET = ("_target_lon", "_target_lat")
 
@@ -48,21 +51,25 @@ class Planar:
     """Euclidean distance in degrees on the stored coordinates, with no wrap at ±180."""
 
     def accepts(self, lon: str, lat: str) -> Column:
+        """Whether a row takes part."""
         return is_finite(lon) & is_finite(lat)
 
     def embed(self, lon: str, lat: str) -> list[Column]:
+        """Coordinates in a Euclidean space where a greater length means a greater distance."""
         return [F.col(lon), F.col(lat)]
 
-    def distance(self, squared_length: Column) -> Column:
-        return F.sqrt(squared_length)
-
     def length(self, distance: float) -> float:
+        """The length in that space that a distance amounts to."""
         return distance
 
+    def distance(self, a: Coords, b: Coords) -> Column:
+        """The distance that is reported."""
+        return F.sqrt(squared_distance(a, b))
+
 
 @dataclass(frozen=True)
 class GreatCircle:
-    """Metres over the sphere, searched by the length of the chord."""
+    """Metres over the sphere, searched by the length of the chord. The methods are those of `Planar`."""
 
     earth_radius_m: float = EARTH_RADIUS_M
 
@@ -72,11 +79,11 @@ class GreatCircle:
     def embed(self, lon: str, lat: str) -> list[Column]:
         return unit_vector(lon, lat)
 
-    def distance(self, squared_length: Column) -> Column:
-        return metres_for(squared_length, self.earth_radius_m)
-
     def length(self, distance: float) -> float:
-        return chord_for(distance, self.earth_radius_m)
+        return chord_for(distance, self.earth_radius_m) + _UNIT_VECTOR_ERROR
+
+    def distance(self, a: Coords, b: Coords) -> Column:
+        return haversine_m(a, b, self.earth_radius_m)
 
 
 Metric = Planar | GreatCircle
@@ -151,14 +158,15 @@ def _nearest_rows(
     else:
         searches, targets = (side.withColumn("_tile", F.lit(0)) for side in (searches, targets))
 
-    squared = F.col("_squared")
-    least = F.min(squared).over(Window.partitionBy(*_SEARCH))
-    tied = metric.distance(squared) <= metric.distance(least) + tolerance if tolerance else squared == least
+    # Without a tolerance, squared lengths are compared: a square root could make two of them equal.
+    measure = F.col("_distance" if tolerance else "_squared")
     return (
         _best_per_tile(checkpointed(searches), targets, tile_size, bounds)
-        .withColumns({"_distance": metric.distance(squared), "_tied": tied})
-        .where(F.col("_tied") & (F.col("_distance") <= max_distance))
-        .drop("_squared", "_tied")
+        .withColumn("_distance", metric.distance(_SEARCH, _TARGET))
+        .where(F.col("_distance") <= max_distance)
+        .withColumn("_least", F.min(measure).over(Window.partitionBy(*_SEARCH)))
+        .where(measure <= F.col("_least") + tolerance)
+        .drop("_squared", "_least")
     )
 
 

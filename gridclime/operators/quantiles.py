@@ -8,7 +8,7 @@ a fraction of a percent, and a distributed sort finds the ranks among them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -38,8 +38,9 @@ def summary_statistics(rows: DataFrame, columns: Sequence[str], quantiles: dict[
     # Where each wanted rank of each column falls once only the wanted bins are left, all in one order.
     places, kept = {}, 0
     for found in wanted:
-        ranks = (around(share * (found.total - 1)) for share in quantiles.values() for around in (math.floor, math.ceil))
-        places |= {(found.column, rank): kept + rank - found.below for rank in ranks if 0 <= rank - found.below < found.size}
+        for rank in _ranks_around(quantiles.values(), found.total):
+            if found.below <= rank < found.below + found.size:
+                places[found.column, rank] = kept + rank - found.below
         kept += found.size
     remaining = _one_per_row(numbers, [_only_within(name, own) for name, own in zip(columns, bins, strict=True)])
     value_at = _values_at(remaining, set(places.values()))
@@ -60,6 +61,10 @@ def summary_statistics(rows: DataFrame, columns: Sequence[str], quantiles: dict[
     return local_table(rows.sparkSession, table, f"column_name string, value_count long, {figures}")
 
 
+def _ranks_around(shares: Iterable[float], total: int) -> set[int]:
+    return {around(share * (total - 1)) for share in shares for around in (math.floor, math.ceil)}
+
+
 def _one_per_row(numbers: DataFrame, values: list[Column]) -> DataFrame:
     return numbers.select(F.posexplode(F.array(*values)).alias("column", "value")).where(F.isnotnull("value"))
 
@@ -71,7 +76,7 @@ def _bin() -> Column:
     return scaled - (scaled - value)
 
 
-def _wanted_bins(values: DataFrame, shares: Sequence[float]) -> list[Row]:
+def _wanted_bins(values: DataFrame, shares: Iterable[float]) -> list[Row]:
     """In ascending order, the bins that hold a value next to a quantile, each with the moments of its whole column."""
     column = Window.partitionBy("column")
     size, centre = F.col("size"), F.col("centre")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, metres_for, on_globe, squared_distance, unit_vector
+from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, haversine_m, on_globe, squared_distance, unit_vector
 from gridclime.functions.values import quoted
 from gridclime.operators.joins import balanced_join
 
@@ -61,13 +61,15 @@ def radius_join(
     centre_coords: tuple[str, str],
     distance_col: str | None = None,
     earth_radius_m: float = EARTH_RADIUS_M,
+    even_out: bool = True,
 ) -> DataFrame:
     """One row for each row of `points` and row of `centres` at most `radius_m` metres apart.
 
     The coordinate arguments name each side's longitude and latitude columns; the sides must not share column
     names. Rows that name no place on the globe never pair, and repeated rows each pair. Pass the smaller side
     as `centres`: it is broadcast if it measures small enough, and otherwise both sides are shuffled with
-    crowded cells split. `points` may be a stream.
+    crowded cells split. `points` may be a stream. `even_out=False` skips the check that no partition of
+    `points` makes most of the pairs, for a caller that has merged its hot rows already.
     """
     if not radius_m >= 0:
         raise ValueError(f"The radius must not be negative, got {radius_m}")
@@ -76,12 +78,11 @@ def radius_join(
 
     reach = math.degrees(min(radius_m / earth_radius_m, math.pi)) + _MARGIN_DEGREES
     cells = _Cells.for_reach(reach)
-    candidates = balanced_join(
-        _in_own_cell(points, point_coords, cells), _in_touched_cells(centres, centre_coords, cells, reach), ["_cell"]
-    )
-    squared_chord = squared_distance(_POINT_VECTOR, _CENTRE_VECTOR)
-    distance = [metres_for(squared_chord, earth_radius_m).alias(distance_col)] if distance_col else []
-    pairs = candidates.where(squared_chord <= chord_for(radius_m, earth_radius_m) ** 2)
+    sides = _in_own_cell(points, point_coords, cells), _in_touched_cells(centres, centre_coords, cells, reach)
+    candidates = balanced_join(*sides, ["_cell"], multiplies=even_out)
+    longest_chord = chord_for(radius_m, earth_radius_m)
+    pairs = candidates.where(squared_distance(_POINT_VECTOR, _CENTRE_VECTOR) <= longest_chord**2)
+    distance = [haversine_m(point_coords, centre_coords, earth_radius_m).alias(distance_col)] if distance_col else []
     return pairs.select(*map(quoted, points.columns + centres.columns), *distance)
 
 

@@ -6,24 +6,51 @@ A table of totals has `readings`, the number of rows, and `<measure>_sum` and `<
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key that shows up this often in a sample of this share has some thousands of rows.
+_SAMPLE_SHARE = 0.001
+_SAMPLED_ROWS_OF_HOT_KEY = 5
 
-def totals_of(measures: Iterable[str]) -> list[Column]:
+
+def totals_of(measures: Sequence[str]) -> list[Column]:
     """Aggregates that turn rows into totals."""
-    columns = [F.count("*").alias("readings")]
-    for measure in measures:
-        columns += [F.sum(measure).alias(f"{measure}_sum"), F.count(measure).alias(f"{measure}_count")]
-    return columns
+    parts = (f"{part}({measure}) AS {measure}_{part}" for measure in measures for part in ("sum", "count"))
+    return [F.expr(aggregate) for aggregate in ("count(*) AS readings", *parts)]
 
 
-def merged_totals(measures: Iterable[str]) -> list[Column]:
+def merged_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates that turn totals into coarser totals."""
     names = ["readings", *(f"{measure}_{part}" for measure in measures for part in ("sum", "count"))]
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def as_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each row as the totals of itself. A table that holds totals already is returned as it is."""
+    if "readings" in rows.columns:
+        return rows
+    parts = (part for m in measures for part in (f"double({m}) AS {m}_sum", f"bigint({m} IS NOT NULL) AS {m}_count"))
+    return rows.selectExpr(*keys, "1L AS readings", *parts)
+
+
+def totals_without_hot_keys(rows: DataFrame, period: str, others: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Totals by `period` and the `others` in which no key has very many rows, though keys may still repeat.
+
+    Grouping a table whose keys are nearly all distinct would shuffle it for nothing. So a sample finds the
+    span of periods that have a hot key, and only that span is grouped.
+    """
+    keys = [period, *others]
+    sampled = rows.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).count()
+    hot_periods = sampled.where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).agg(F.min(period), F.max(period))
+    first, last = hot_periods.first()
+    if first is None:
+        return as_totals(rows, keys, measures)
+    in_span = F.col(period).between(first, last)
+    grouped = rows.where(in_span).groupBy(keys).agg(*totals_of(measures))
+    return as_totals(rows.where(~in_span | F.isnull(period)), keys, measures).unionByName(grouped)
 
 
 def mean_of(measure: str) -> Column:
@@ -31,6 +58,12 @@ def mean_of(measure: str) -> Column:
     return F.try_divide(f"{measure}_sum", f"{measure}_count")
 
 
+def merged_mean_of(measure: str, where: Column | None = None) -> Column:
+    """Aggregate: the mean over all the totals of a group, or over those `where` a condition holds."""
+    parts = (F.col(f"{measure}_{part}") for part in ("sum", "count"))
+    return F.try_divide(*(F.sum(part if where is None else F.when(where, part)) for part in parts))
+
+
 def weighted_mean_of(measure: str, weight: str) -> Column:
     """Aggregate: the mean over totals whose rows each count `weight` times."""
     times = F.nullif(F.col(weight), F.lit(0)).cast("double")

@@ -27,7 +27,9 @@ SKIPPED_DAYS_TABLE = "skipped_days"
 ProductDays = Mapping[Product, Collection[date]]
 
 
-def daily_run(downloads: DataFrame, lake: Lake, warehouse: Warehouse, day: Day | None = None) -> dict[Product, DayReport]:
+def daily_run(
+    downloads: DataFrame, lake: Lake, warehouse: Warehouse, day: Day | None = None
+) -> dict[Product, DayReport]:
     """The scheduled job: one day of both products, by default today, into the lake and on into the fact tables."""
     day = parse_day(day)
     return backfill(downloads, lake, warehouse, day, day)
@@ -59,8 +61,8 @@ def source_to_models(
     first, last = downloads.agg(F.min("file_date"), F.max("file_date")).collect()[0]
     reports = backfill(downloads, lake, warehouse, first or date.max, last or date.min)
     skipped = _as_rows(warehouse, {product: report.skipped for product, report in reports.items()})
-    steps = partial(build_models, warehouse, join_radius, is_test_run), partial(warehouse.rebuild, SKIPPED_DAYS_TABLE, skipped)
-    return concurrently(warehouse.spark, *steps)[0]
+    warehouse.rebuild(SKIPPED_DAYS_TABLE, skipped)
+    return build_models(warehouse, join_radius, is_test_run)
 
 
 class ResumableBackfill:
@@ -75,7 +77,7 @@ class ResumableBackfill:
         self.downloads, self.lake, self.warehouse = downloads, lake, warehouse
 
     def run(
-        self, start: Day, end: Day, days_per_step: int = 1_000, pause_at: Day | None = None
+        self, start: Day, end: Day, days_per_step: int = 2_000, pause_at: Day | None = None
     ) -> dict[Product, list[date]]:
         """Finish the range, and return the product-days that this run loaded. Days without a file stay open.
 

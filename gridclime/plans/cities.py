@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.geo import point_wkt
 from gridclime.functions.values import quoted, without_nan
+from gridclime.operators.evaluation import spread
 from gridclime.operators.ordering import with_ordinal
 from gridclime.operators.radius import radius_join
-from gridclime.operators.totals import merged_totals, totals_of
+from gridclime.operators.totals import merged_totals, totals_of, totals_without_hot_keys
 from gridclime.session import concurrently
 from gridclime.sources import city_csv
 from gridclime.storage.warehouse import Warehouse
@@ -22,6 +23,9 @@ REJECTED_LINES_TABLE = "cities_rejected_lines"
 DEFAULT_RADIUS_M = 50_000
 PRODUCTION_RADIUS_M = 70_000
 
+CITY_COORDS = ("city_lon", "city_lat")
+_POINT = ("lon", "lat")
+
 
 def load_city_export(warehouse: Warehouse, path: str) -> None:
     """Append CSV files that start with a header to the cities table. The header decides the columns."""
@@ -42,7 +46,8 @@ def load_city_lines(warehouse: Warehouse, lines: DataFrame, header: str = city_c
         warehouse.append(CITIES_TABLE, accepted.select(*columns, "geo_id", point_wkt("lng", "lat").alias("coords")))
 
     def store_rejected() -> None:
-        warehouse.append(REJECTED_LINES_TABLE, parsed.where(F.isnotnull("problem")).select("line_no", "line", "problem"))
+        rejected = parsed.where(F.isnotnull("problem"))
+        warehouse.append(REJECTED_LINES_TABLE, rejected.select("line_no", "line", "problem"))
 
     concurrently(warehouse.spark, store_accepted, store_rejected)
 
@@ -50,16 +55,44 @@ def load_city_lines(warehouse: Warehouse, lines: DataFrame, header: str = city_c
 def city_attributes(cities: DataFrame) -> DataFrame:
     """The columns of the cities table that models carry, under the models' names."""
     return without_nan(cities).selectExpr(
-        "id AS city_id", "city AS city_name", "city_ascii", "country", "population", "lng AS city_lon", "lat AS city_lat"
+        "id AS city_id",
+        "city AS city_name",
+        "city_ascii",
+        "country",
+        "population",
+        "lng AS city_lon",
+        "lat AS city_lat",
     )
 
 
-def city_readings(cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
+def city_readings(
+    cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTION_RADIUS_M, is_reduced: bool = False
+) -> DataFrame:
     """Every city row with every grid row within the radius: the grid's columns and the `city_attributes`.
 
-    A city may get no reading, one or many. There is no fallback to the nearest point.
+    A city may get no reading, one or many. There is no fallback to the nearest point. `is_reduced` says that
+    `grid` has been aggregated, so that there is no need to look for hot rows in it.
+    """
+    sides = without_nan(grid), city_attributes(cities)
+    return radius_join(*sides, radius_m, _POINT, CITY_COORDS, even_out=not is_reduced)
+
+
+def nearby_totals(
+    cities: DataFrame,
+    grid: DataFrame,
+    measures: Sequence[str],
+    radius_m: float = PRODUCTION_RADIUS_M,
+    period: str = "time",
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """`city_readings` as totals, to be averaged per time or day. Rows without a `period` are left out.
+
+    A reading that was delivered thousands of times meets the cities as a single row. `labels` are further grid
+    columns to keep.
     """
-    return radius_join(without_nan(grid), city_attributes(cities), radius_m, ("lon", "lat"), ("city_lon", "city_lat"))
+    dated = without_nan(grid.where(F.isnotnull(period)))
+    totals = totals_without_hot_keys(dated, period, [*_POINT, *labels], measures)
+    return city_readings(cities, spread(totals, period), radius_m, is_reduced=True)
 
 
 def city_totals(
@@ -74,5 +107,6 @@ def city_totals(
 
     Each grid point is reduced to totals first, so a month or a whole history meets the cities as a single row.
     """
-    per_point = without_nan(grid).groupBy("lon", "lat", *grid_keys).agg(*totals_of(measures))
-    return city_readings(cities, per_point, radius_m).groupBy(*city_keys, *grid_keys).agg(*merged_totals(measures))
+    totals = without_nan(grid).groupBy(*_POINT, *grid_keys).agg(*totals_of(measures))
+    pairs = city_readings(cities, totals, radius_m, is_reduced=True)
+    return pairs.groupBy(*city_keys, *grid_keys).agg(*merged_totals(measures))

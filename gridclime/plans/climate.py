@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from gridclime.functions.dates import month_start
 from gridclime.functions.values import kelvin_to_celsius
 from gridclime.operators.ordering import consecutive_runs, top_per_group
-from gridclime.operators.totals import mean_of
-from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings, city_totals
+from gridclime.operators.totals import mean_of, merged_mean_of
+from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings, city_totals, nearby_totals
 from gridclime.plans.dashboard import RANKING_DECIMALS
 from gridclime.plans.explore import SKETCH_ACCURACY, is_above
 from gridclime.plans.grids import WET_DAY_MM
@@ -29,9 +29,8 @@ def daily_means(
     cities: DataFrame, grid: DataFrame, measures: Sequence[str], radius_m: float = PRODUCTION_RADIUS_M
 ) -> DataFrame:
     """The mean of each measure per `city_id` and `obs_date`. A day that was loaded twice is still one day."""
-    dated = grid.where(F.isnotnull("time")).select("lon", "lat", F.to_date("time").alias("obs_date"), *measures)
-    means = (F.avg(measure).alias(measure) for measure in measures)
-    return city_readings(cities, dated, radius_m).groupBy("city_id", "obs_date").agg(*means)
+    pairs = nearby_totals(cities, grid.withColumn("obs_date", F.to_date("time")), measures, radius_m, "obs_date")
+    return pairs.groupBy("city_id", "obs_date").agg(*(merged_mean_of(measure).alias(measure) for measure in measures))
 
 
 def temperature_anomalies(cities: DataFrame, geos: DataFrame, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
@@ -43,7 +42,8 @@ def temperature_anomalies(cities: DataFrame, geos: DataFrame, radius_m: float =
         city_totals(cities, dated, ["city_id"], ["dt"], ["t2m"], radius_m)
         .where(F.col("t2m_count") > 0)
         .select("city_id", "dt", kelvin_to_celsius(mean_of("t2m")).alias("temperature"))
-        .withColumns({"normal": normal, "anomaly": F.col("temperature") - normal, "years": F.count("*").over(same_month)})
+        .withColumns({"normal": normal, "anomaly": F.col("temperature") - normal})
+        .withColumn("years", F.count("*").over(same_month))
     )
 
 
@@ -84,7 +84,7 @@ def solar_percentiles(cities: DataFrame, flux: DataFrame, radius_m: float = PROD
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketch = F.percentile_approx(IRRADIANCE, list(shares.values()), SKETCH_ACCURACY)
     return (
-        city_readings(cities, flux, radius_m)
+        city_readings(cities, flux.select("lon", "lat", IRRADIANCE), radius_m)
         .where(F.isnotnull(IRRADIANCE))
         .groupBy("city_id")
         .agg(F.count("*").alias("value_count"), *(sketch[index].alias(name) for index, name in enumerate(shares)))
@@ -108,7 +108,8 @@ def degree_days(cities: DataFrame, geos: DataFrame, radius_m: float = PRODUCTION
 def dry_spells(cities: DataFrame, geos: DataFrame, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
     """Each city's dry days, its runs of them, and the longest run, ties to the earliest. A missing day ends a run."""
     is_dry = F.round("prectotcorr", RANKING_DECIMALS) < WET_DAY_MM
-    spells = consecutive_runs(daily_means(cities, geos, ["prectotcorr"], radius_m).where(is_dry), ["city_id"], "obs_date")
+    dry_days = daily_means(cities, geos, ["prectotcorr"], radius_m).where(is_dry)
+    spells = consecutive_runs(dry_days, ["city_id"], "obs_date")
     longest = F.min(F.struct(-F.col("days"), "start_date", "end_date"))
     return spells.groupBy("city_id").agg(
         F.sum("days").alias("dry_days"),

@@ -15,12 +15,10 @@ from gridclime.operators.components import with_component
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.nearest import GREAT_CIRCLE, nearest_join
 from gridclime.operators.radius import radius_join
-from gridclime.plans.cities import DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_attributes, city_readings
+from gridclime.plans.cities import CITY_COORDS, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_attributes, city_readings
 from gridclime.products import GRID_KEY, Product
 from gridclime.session import checkpointed
 
-_CITY_COORDS = ("city_lon", "city_lat")
-
 # Grid points less than a millimetre farther than the nearest are tied with it.
 _TIE_M = 0.001
 
@@ -49,12 +47,12 @@ def nearest_grid_points(cities: DataFrame, grid: DataFrame, measure: str) -> Dat
 
     Among tied points the southernmost, then the westernmost, is taken.
     """
-    places = city_attributes(cities).select("city_id", *_CITY_COORDS).distinct()
+    places = city_attributes(cities).select("city_id", *CITY_COORDS).distinct()
     points = checkpointed(without_nan(grid).groupBy("lon", "lat").agg(F.avg(measure).alias(measure)))
     return nearest_join(
         places,
         points,
-        _CITY_COORDS,
+        CITY_COORDS,
         metric=GREAT_CIRCLE,
         tolerance=_TIE_M,
         tie_break=("lat", "lon"),
@@ -71,10 +69,10 @@ def coverage_by_radius(
 
     A city is `covered` if every product reaches it at the largest radius. One join at that radius serves all.
     """
-    places = city_attributes(cities).select("city_id", "country", *_CITY_COORDS).distinct()
+    places = city_attributes(cities).select("city_id", "country", *CITY_COORDS).distinct()
     tagged = (grid.select("lon", "lat", F.lit(product.name).alias("product")) for product, grid in grids.items())
     points = reduce(DataFrame.union, tagged).distinct()
-    pairs = radius_join(points, places.drop("country"), max(radii_m), ("lon", "lat"), _CITY_COORDS, "distance_m")
+    pairs = radius_join(points, places, max(radii_m), ("lon", "lat"), CITY_COORDS, "distance_m", even_out=False)
 
     def name(product: Product, radius: int) -> str:
         return f"{product.name}_{radius // 1000}km"
@@ -86,7 +84,8 @@ def coverage_by_radius(
     }
     reached = pairs.groupBy("city_id").agg(*(count.alias(column) for column, count in counts.items()))
     covered = reduce(and_, (F.col(name(product, max(radii_m))) > 0 for product in grids))
-    return places.drop(*_CITY_COORDS).join(reached, "city_id", "left").fillna(0, list(counts)).withColumn("covered", covered)
+    every_city = places.drop(*CITY_COORDS).join(reached, "city_id", "left")
+    return every_city.fillna(0, list(counts)).withColumn("covered", covered)
 
 
 def model_cardinalities(cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
@@ -101,7 +100,7 @@ def model_cardinalities(cities: DataFrame, grid: DataFrame, radius_m: float = PR
     )
     name_hash = F.when(F.isnotnull("city_name"), F.xxhash64("city_name"))
     return (
-        city_readings(cities, per_point, radius_m)
+        city_readings(cities, per_point, radius_m, is_reduced=True)
         .groupBy("country", "dt")
         .agg(
             F.sum("rows").alias("model_rows"),
@@ -117,7 +116,8 @@ def city_clusters(cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTI
     The cities of a point are linked to its lowest one only, so a point with `n` cities gives `n` edges, not `n²`.
     """
     point = ["lon", "lat"]
-    pairs = checkpointed(city_readings(cities, grid.select(point).distinct(), radius_m).select("city_id", *point))
+    pairs = city_readings(cities, grid.select(point).distinct(), radius_m, is_reduced=True)
+    pairs = checkpointed(pairs.select("city_id", *point))
     hubs = pairs.groupBy(point).agg(F.min("city_id").alias("hub"))
     edges = balanced_join(pairs, hubs, point).select("city_id", "hub").distinct()
 
@@ -126,6 +126,8 @@ def city_clusters(cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTI
     nodes = owned.groupBy("city_id").agg(F.sum("points").alias("points"))
     members = checkpointed(with_component(nodes, "city_id", edges))
     clusters = members.groupBy("component").agg(
-        F.min("city_id").alias("cluster_id"), F.count("*").alias("cluster_size"), F.sum("points").alias("cluster_points")
+        F.min("city_id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        F.sum("points").alias("cluster_points"),
     )
     return balanced_join(members.drop("points"), clusters, ["component"]).drop("component")

@@ -1,6 +1,6 @@
 """The data behind the dashboard's controls and charts.
 
-`model` is a stored city model, or `city_readings` computed on the fly; filters on it reach the scans either way.
+`model` is a stored city model, or `nearby_totals` computed on the fly; filters on it reach the scans either way.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.operators.ordering import top_per_group
+from gridclime.operators.totals import as_totals, merged_mean_of
 from gridclime.periods import Day, end_of, start_of
 
 # Means are compared at this precision, so that the order of a floating-point sum cannot decide a rank.
@@ -46,7 +47,8 @@ def country_time_series(model: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _time_series(model: DataFrame, region: str, measures: Sequence[str], *extras: Column) -> DataFrame:
-    return model.where(F.isnotnull("time")).groupBy(region, "time").agg(*extras, *_count_and_means(measures))
+    totals = as_totals(model.where(F.isnotnull("time")), ["city_id", region, "time"], measures)
+    return totals.groupBy(region, "time").agg(*extras, *_count_and_means(measures))
 
 
 def top_months(monthly: DataFrame, measures: Mapping[str, str], k: int = 3, region: str = "city_name") -> DataFrame:
@@ -63,18 +65,21 @@ def top_months(monthly: DataFrame, measures: Mapping[str, str], k: int = 3, regi
 
 def city_pivot(model: DataFrame, measure: str, columns: Mapping[str, str]) -> DataFrame:
     """A row per time, with the mean of one measure for each city. `columns` maps city names to column names."""
-    means = (F.avg(F.when(F.col("city_name") == city, F.col(measure))).alias(name) for city, name in columns.items())
-    return model.where(F.col("city_name").isin(list(columns)) & F.isnotnull("time")).groupBy("time").agg(*means)
+    chosen = model.where(F.col("city_name").isin(list(columns)) & F.isnotnull("time"))
+    means = (merged_mean_of(measure, F.col("city_name") == city).alias(name) for city, name in columns.items())
+    return as_totals(chosen, ["city_name", "time"], [measure]).groupBy("time").agg(*means)
 
 
 def map_snapshot(model: DataFrame, country: str, time: datetime, measures: Sequence[str]) -> DataFrame:
     """Every city of a country with its place and the mean of each measure at one time."""
+    city = ["city_id", "city_name", "city_lon", "city_lat"]
     return (
-        model.where((F.col("country") == country) & (F.col("time") == time))
-        .groupBy("city_id", "city_name", F.col("city_lon").alias("lng"), F.col("city_lat").alias("lat"))
+        as_totals(model.where((F.col("country") == country) & (F.col("time") == time)), city, measures)
+        .groupBy(city)
         .agg(*_count_and_means(measures))
+        .withColumnsRenamed({"city_lon": "lng", "city_lat": "lat"})
     )
 
 
 def _count_and_means(measures: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias("readings"), *(F.avg(measure).alias(measure) for measure in measures)]
+    return [F.sum("readings").alias("readings"), *(merged_mean_of(measure).alias(measure) for measure in measures)]

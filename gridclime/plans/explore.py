@@ -127,12 +127,11 @@ def grid_axes(tables: Mapping[str, DataFrame]) -> DataFrame:
     values = _per_table(tables, lambda rows: without_nan(rows.select(*GRID_KEY)).selectExpr(on_axes))
     values = values.where(F.isnotnull("coordinate") | F.isnotnull("instant")).distinct()
     numbered = with_ordinal(values, values.columns, "ordinal")
-    # Three rows per table.
-    axes = numbered.groupBy("table_name", "axis").agg(F.min("ordinal").alias("first"), F.count("*").alias("axis_length"))
+    axis = ["table_name", "axis"]
+    # Three rows per table, so always small enough to broadcast.
+    extents = numbered.groupBy(axis).agg(F.min("ordinal").alias("first"), F.count("*").alias("axis_length"))
     position = (F.col("ordinal") - F.col("first")).alias("position")
-    return numbered.join(F.broadcast(axes), ["table_name", "axis"]).select(
-        "table_name", "axis", position, "axis_length", "coordinate", "instant"
-    )
+    return numbered.join(F.broadcast(extents), axis).select(*axis, position, "axis_length", "coordinate", "instant")
 
 
 def grid_matrix(grid: DataFrame, variable: str, time: datetime, max_columns: int = 1_000_000) -> DataFrame:

@@ -21,6 +21,8 @@ from gridclime.session import checkpointed
 # Values outside these ranges are leftover fill values. They are scored, but not learned from.
 _CELSIUS_RANGE = (-100.0, 70.0)
 _IRRADIANCE_RANGE = (0.0, 1500.0)
+_HUMIDITY_RANGE = (0.0, 110.0)
+_RAIN_RANGE = (0.0, 2000.0)
 
 # The share of sunlight that crosses a cloudless atmosphere, and the share that does on an average day.
 _CLEAR_SKY_SHARE = 0.75
@@ -28,6 +30,9 @@ _USUAL_SHARE = 0.5
 # A point's own clearness is blended with the usual share as if by this much sunlight: about one day's.
 _PRIOR_SUNLIGHT = 400.0
 
+# A pooled regression leaves its first guess only as far as the data outweigh this: about one row's worth.
+_POOLED_PENALTY = 1e5
+
 _POINT = ["lon", "lat"]
 
 
@@ -46,7 +51,8 @@ def forecast_city_temperature(
         "half_year_cos": 0.1 * F.cos(2 * angle),
     }
     means = daily_means(cities, geos, ["t2m"], radius_m).where(F.isnotnull("t2m"))
-    days = checkpointed(means.select("city_id", "obs_date", kelvin_to_celsius("t2m").alias("actual"))).withColumns(waves)
+    days = means.select("city_id", "obs_date", kelvin_to_celsius("t2m").alias("actual"))
+    days = checkpointed(days).withColumns(waves)
     is_history = _before(cut_off)
     history = days.where(is_history).withColumn("label", _within("actual", _CELSIUS_RANGE))
     curves = fit_ridge(history, ["city_id"], list(waves), "label", 0.5, F.avg("actual").alias("baseline"))
@@ -74,7 +80,8 @@ def forecast_next_day_irradiance(flux: DataFrame, cut_off: Day) -> DataFrame:
         .withColumns({"baseline": F.lag("actual").over(in_order), "eve": F.lag("obs_date").over(in_order), **features})
         .where(F.datediff("obs_date", "eve") == 1)
     )
-    forecast = _pooled_model(days.where(_before(cut_off)), list(features)).alias("forecast")
+    halfway = (F.col("usual") + F.col("yesterday")) / 2
+    forecast = _pooled_model(days.where(_before(cut_off)), list(features), halfway).alias("forecast")
     return days.where(~_before(cut_off)).select(*_POINT, "obs_date", "actual", "baseline", forecast)
 
 
@@ -90,17 +97,23 @@ def estimate_irradiance_from_weather(geos: DataFrame, flux: DataFrame, cut_off:
         .where(all_present(GRID_KEY))
         .withColumns(cell)
         .groupBy(*cell, F.to_date("time").alias("obs_date"))
-        .agg(F.avg(_within("rh2m", (0.0, 110.0))).alias("humidity"), F.avg(_within("prectotcorr", (0.0, 2000.0))).alias("rain"))
+        .agg(
+            F.avg(_within("rh2m", _HUMIDITY_RANGE)).alias("humidity"),
+            F.avg(_within("prectotcorr", _RAIN_RANGE)).alias("rain"),
+        )
     )
     solar = checkpointed(_solar_days(flux))
     points = (
         solar.where(_before(cut_off))
         .groupBy(_POINT)
-        .agg(F.avg("actual").alias("baseline"), _clearness(F.sum("label"), F.sum(_labelled("sunlight"))).alias("clearness"))
+        .agg(
+            F.avg("actual").alias("baseline"),
+            _clearness(F.sum("label"), F.sum(_labelled("sunlight"))).alias("clearness"),
+        )
     )
     conditions = {
         "clearness": F.col("clearness"),
-        "humid": F.zeroifnull("humidity") / 100.0,
+        "humid": F.zeroifnull("humidity") / 10.0,
         "humidity_unknown": F.isnull("humidity").cast("double"),
         "rainy": F.log1p(F.zeroifnull("rain")),
         "rain_unknown": F.isnull("rain").cast("double"),
@@ -108,7 +121,8 @@ def estimate_irradiance_from_weather(geos: DataFrame, flux: DataFrame, cut_off:
     features = {f"sunlight_{name}": F.col("sunlight") * value for name, value in conditions.items()}
     with_weather = balanced_join(solar.withColumns(cell), checkpointed(weather), [*cell, "obs_date"])
     days = balanced_join(with_weather, points, _POINT).withColumns(features)
-    estimate = _pooled_model(days.where(_before(cut_off)), ["sunlight", *features]).alias("estimate")
+    usual = F.col("sunlight_clearness")
+    estimate = _pooled_model(days.where(_before(cut_off)), ["sunlight", *features], usual).alias("estimate")
     return days.where(~_before(cut_off)).select(*_POINT, "obs_date", "actual", "baseline", estimate)
 
 
@@ -135,10 +149,11 @@ def _solar_days(flux: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def _pooled_model(history: DataFrame, features: list[str]) -> Column:
-    """Fit one regression on all of `history`, and return its prediction, which is never negative."""
-    weights = fit_ridge(history, [], features, "label", penalty=1_000.0).collect()[0].weights
-    return F.greatest(prediction(features, F.lit(weights)), F.lit(0.0))
+def _pooled_model(history: DataFrame, features: list[str], first_guess: Column) -> Column:
+    """Correct a first guess by one regression on all of `history`. The result is never negative."""
+    misses = history.withColumn("miss", F.col("label") - first_guess)
+    weights = fit_ridge(misses, [], features, "miss", _POOLED_PENALTY).first().weights
+    return F.greatest(first_guess + prediction(features, F.lit(weights)), F.lit(0.0))
 
 
 def _clearness(received: Column, sunlight: Column) -> Column:

@@ -163,7 +163,8 @@ def rain_areas(geos: DataFrame, lon_step: float = WEATHER_LON_STEP, lat_step: fl
     )
     points = with_ordinal(wet, ["time", "lat", "lon"], "point")
     steps = ((0.0, lat_step), (lon_step, 0.0), (360.0 - lon_step, 0.0))
-    next_door = [F.struct((F.col("lon") + east).alias("lon"), (F.col("lat") + north).alias("lat")) for east, north in steps]
+    lon, lat = F.col("lon"), F.col("lat")
+    next_door = [F.struct((lon + east).alias("lon"), (lat + north).alias("lat")) for east, north in steps]
     edges = (
         points.select(F.col("point").alias("neighbour"), "time", F.inline(F.array(*next_door)))
         .join(points, list(GRID_KEY))

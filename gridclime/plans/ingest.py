@@ -39,7 +39,9 @@ _FILE = [*_TILE, "file_id", "landed_at"]
 DayVariables = dict[date, set[str]]
 
 
-def ingest_day(downloads: DataFrame, lake: Lake, warehouse: Warehouse, day: Day | None = None) -> dict[Product, DayReport]:
+def ingest_day(
+    downloads: DataFrame, lake: Lake, warehouse: Warehouse, day: Day | None = None
+) -> dict[Product, DayReport]:
     """Ingest one day of both products, by default today."""
     day = parse_day(day)
     return ingest_range(downloads, lake, warehouse, day, day)
@@ -136,7 +138,10 @@ def lake_calendar(lake: Lake, start: Day, end: Day) -> DataFrame:
         held = (
             lake_tiles(lake, product, day_range(start, end))
             .groupBy("file_date")
-            .agg(F.count("*").alias("tiles"), *(F.sum(name).alias(name) for name in ("lake_rows", "lead_values", "lead_sum")))
+            .agg(
+                F.count("*").alias("tiles"),
+                *(F.sum(name).alias(name) for name in ("lake_rows", "lead_values", "lead_sum")),
+            )
         )
         return (
             date_range(lake.spark, start, end)
@@ -197,6 +202,7 @@ def _check_measures(found: dict[Product, DayVariables]) -> None:
 def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: DayVariables) -> DataFrame:
     own = _files_of(product, days)
     lacked = F.array_except(F.lit(list(product.measures)), F.transform("variables", F.lower))
-    labels = chosen.where(own).select(*_FILE[1:], F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES))
+    lacked = F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES)
+    labels = chosen.where(own).select(*_FILE[1:], lacked)
     files = with_content(labels, spread(downloads.where(own), "file_date"))
     return netcdf.scan_cells(files, sorted(set().union(*days.values())))

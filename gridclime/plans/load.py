@@ -60,7 +60,8 @@ def fact_rows(product: Product, rows: DataFrame, *also: str) -> DataFrame:
     for field in stored:
         if field.name not in types:
             raise SchemaMismatch(f"The {product.name} rows have no column {field.name}")
-        if not isinstance(types[field.name], (TimestampType, TimestampNTZType) if field.name == "time" else NumericType):
+        usable = (TimestampType, TimestampNTZType) if field.name == "time" else NumericType
+        if not isinstance(types[field.name], usable):
             raise SchemaMismatch(f"The {product.name} rows hold {field.name} as {types[field.name].simpleString()}")
     typed = rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in stored), *also)
     return without_nan(typed).withColumn("dt", month_start())

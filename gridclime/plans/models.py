@@ -16,8 +16,8 @@ from gridclime.functions.geo import wrap_longitude
 from gridclime.functions.text import reading_key
 from gridclime.functions.values import all_present, kelvin_to_celsius
 from gridclime.operators.evaluation import once_per_row, spread
-from gridclime.operators.totals import mean_of, totals_of, weighted_mean_of
-from gridclime.plans.cities import CITIES_TABLE, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_readings
+from gridclime.operators.totals import as_totals, mean_of, merged_totals, weighted_mean_of
+from gridclime.plans.cities import CITIES_TABLE, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_readings, nearby_totals
 from gridclime.plans.quality import check_key
 from gridclime.products import FLUX, GEOS, GRID_KEY
 from gridclime.session import concurrently, local_table
@@ -95,7 +95,7 @@ def _city_model(
     )
 
 
-def stacked(weather: DataFrame, solar: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _stacked(weather: DataFrame, solar: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of both products in one table: `keys`, `is_weather` and the climate measures."""
     weather = weather.select(*keys, F.lit(True).alias("is_weather"), *MONTHLY_WEATHER)
     solar = solar.select(*keys, F.lit(False).alias("is_weather"), *MONTHLY_SOLAR)
@@ -103,15 +103,19 @@ def stacked(weather: DataFrame, solar: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def stacked_models(weather_model: DataFrame, solar_model: DataFrame) -> DataFrame:
-    """The climate readings of every city, from the two stored models."""
-    return stacked(weather_model, solar_model, ["city_id", "city_name", "country", "time"])
+    """The climate readings of every city, as totals, from the two stored models."""
+    keys = ["city_id", "city_name", "country", "time"]
+    return as_totals(_stacked(weather_model, solar_model, keys), [*keys, "is_weather"], CLIMATE_MEASURES)
 
 
-def climate_readings(
-    cities: DataFrame, geos: DataFrame, flux: DataFrame, join_radius: float = PRODUCTION_RADIUS_M
-) -> DataFrame:
-    """The same as `stacked_models`, straight from the grids with a single distance join."""
-    return city_readings(cities, spread(stacked(in_celsius(geos), flux, GRID_KEY), "time"), join_radius)
+def stacked_grids(geos: DataFrame, flux: DataFrame) -> DataFrame:
+    """Both grids, or streams of them, in the form that `climate_readings` takes."""
+    return _stacked(in_celsius(geos), flux, GRID_KEY)
+
+
+def climate_readings(cities: DataFrame, grids: DataFrame, join_radius: float = PRODUCTION_RADIUS_M) -> DataFrame:
+    """The same as `stacked_models`, straight from the `stacked_grids` with a single distance join."""
+    return nearby_totals(cities, grids, CLIMATE_MEASURES, join_radius, labels=["is_weather"])
 
 
 def climate_totals(readings: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -121,10 +125,11 @@ def climate_totals(readings: DataFrame, attributes: Sequence[str] = ()) -> DataF
     all that is needed to average over those matches, at the cost of one map-side aggregation and no join.
     `attributes` are city columns to carry along; rows that share a city id must agree on them.
     """
+    weather_rows = F.sum(F.when(F.col("is_weather"), F.col("readings")).otherwise(0))
     return (
         readings.where(all_present(["city_id", "time"]))
         .groupBy("city_id", *attributes, "time")
-        .agg(F.count_if("is_weather").alias("weather_rows"), *totals_of(CLIMATE_MEASURES))
+        .agg(weather_rows.alias("weather_rows"), *merged_totals(CLIMATE_MEASURES))
         .withColumn("solar_rows", F.col("readings") - F.col("weather_rows"))
     )
 
@@ -196,4 +201,5 @@ def build_models(warehouse: Warehouse, join_radius: float = DEFAULT_RADIUS_M, is
 
     checks = partial(check_key, FLUX_MODEL, solar, "geo_id"), partial(check_key, GEOS_MODEL, weather, "geo_id")
     report = [tuple(row) for row in concurrently(spark, *checks, rebuild_monthly)]
-    return local_table(spark, report, "model string, model_rows long, repeated_keys long, null_keys long, status string")
+    schema = "model string, model_rows long, repeated_keys long, null_keys long, status string"
+    return local_table(spark, report, schema)

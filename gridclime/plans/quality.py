@@ -29,6 +29,8 @@ LATE_AFTER_DAYS = 5
 
 
 class KeyCheck(NamedTuple):
+    """The outcome of `check_key`. `status` is `pass` or `warn`."""
+
     table: str
     rows: int
     repeated_keys: int
@@ -55,7 +57,7 @@ def repeated_reading_keys(cities: DataFrame, grid: DataFrame, radius_m: float =
     """
     readings = grid.groupBy(*GRID_KEY).agg(F.count("*").alias("copies"))
     return (
-        city_readings(cities, readings, radius_m)
+        city_readings(cities, readings, radius_m, is_reduced=True)
         .groupBy(*GRID_KEY)
         .agg(F.sum("copies").alias("n_records"), F.count_distinct("city_id").alias("n_cities"))
         .where(F.col("n_records") > 1)
@@ -77,6 +79,7 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def quarantine_table(product: Product) -> str:
+    """The table of the rows that `load_with_quarantine` held back."""
     return f"{product.name}_quarantine"
 
 
@@ -113,7 +116,8 @@ def missing_days(grids: Mapping[Product, DataFrame], start: Day, end: Day) -> Da
     """The maximal runs of dates from `start` to `end` on which a product has no row, ready for a backfill."""
     in_span = (F.col("time") >= start_of(start)) & (F.col("time") < end_of(end))
     # With a day on either side of the span counted as present, every gap lies between two present days.
-    fences = F.array(F.lit(parse_day(start) - timedelta(days=1)), F.lit(max(parse_day(end) + timedelta(days=1), parse_day(start))))
+    before, after = parse_day(start) - timedelta(days=1), parse_day(end) + timedelta(days=1)
+    fences = F.lit([before, max(before, after)])
 
     def present(product: Product, grid: DataFrame) -> DataFrame:
         days = grid.where(in_span).select(F.to_date("time").alias("day"))
@@ -151,7 +155,9 @@ def delivery_audit(deliveries: Mapping[Product, DataFrame]) -> DataFrame:
             F.count_if("is_revised").alias("revised_keys"),
         )
     )
-    arrivals = rows.groupBy(*day).agg(F.count_distinct("landed_at").alias("deliveries"), F.min("landed_at").alias("first"))
+    arrivals = rows.groupBy(*day).agg(
+        F.count_distinct("landed_at").alias("deliveries"), F.min("landed_at").alias("first")
+    )
     delay = F.datediff(F.to_date("first"), "obs_date")
     return keys.join(arrivals, ["product", "obs_date"]).select(
         "product",

@@ -47,10 +47,12 @@ def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame)
 
 
 def current_table(product: Product) -> str:
+    """The table that `upsert_readings` keeps current."""
     return f"{product.name}_current"
 
 
 def keyless_table(product: Product) -> str:
+    """The table of the rows that `upsert_readings` cannot merge."""
     return f"{product.name}_without_key"
 
 
@@ -75,7 +77,9 @@ def upsert_readings(warehouse: Warehouse, product: Product, deliveries: DataFram
     def keep_aside() -> None:
         table, rows = keyless_table(product), deliveries.where(~has_key)
         if warehouse.exists(table):
-            rows = checkpointed(rows.exceptAll(warehouse.read(table).select(rows.columns)))
+            fingerprint = F.md5(F.concat(F.to_json(F.struct(*rows.columns)), F.unix_micros("landed_at"))).alias("_row")
+            kept = checkpointed(warehouse.read(table).select(fingerprint).distinct())
+            rows = balanced_join(rows.select("*", fingerprint), kept, ["_row"], "left_anti").drop("_row")
         warehouse.append(table, rows)
 
     concurrently(warehouse.spark, merge, keep_aside)
@@ -87,8 +91,8 @@ def refresh_city_model(
     """Add to the stored weather city model the deliveries in `geos` that it does not hold yet.
 
     The model is partitioned by month and by `refresh`, the number that this function returns; the first
-    build is 0. Stored partitions are never rewritten. The deliveries are recorded last, in one file, so a refresh that was
-    interrupted gets the same number next time and replaces what it had written.
+    build is 0. Stored partitions are never rewritten. The deliveries are recorded last, in one file, so a
+    refresh that was interrupted gets the same number next time and replaces what it had written.
     """
     delivery = ["delivery_day", "landed_at"]
     geos = geos.withColumn("delivery_day", F.coalesce(F.to_date("time").cast("string"), F.lit("no time")))
@@ -102,7 +106,8 @@ def refresh_city_model(
     # The literal bound lets the scan skip the row groups that landed before anything pending.
     earliest = pending.agg(F.unix_micros(F.min("landed_at"))).collect()[0][0]
     recent = geos.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    added = city_geos_model(cities, balanced_join(recent, pending, delivery, "left_semi"), join_radius, is_test_run=False)
+    new_rows = balanced_join(recent, pending, delivery, "left_semi")
+    added = city_geos_model(cities, new_rows, join_radius, is_test_run=False)
     stamp = {"dt": month_start(), "refresh": F.lit(refresh)}
     warehouse.replace_partitions(REFRESHED_MODEL, added.withColumns(stamp), list(stamp))
     if earliest is not None:

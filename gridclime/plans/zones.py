@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridclime.functions.values import all_present, without_nan
@@ -16,33 +16,47 @@ from gridclime.session import checkpointed, concurrently, local_table
 ZONE_MEASURES = ("t2m", "prectotcorr", "ws2m")
 
 
-def climate_zones(geos: DataFrame, zones: int = 6, measures: Sequence[str] = ZONE_MEASURES, starts: int = 4) -> DataFrame:
+def climate_zones(
+    geos: DataFrame, zones: int = 6, measures: Sequence[str] = ZONE_MEASURES, starts: int = 4
+) -> DataFrame:
     """Every grid point that has all the measures, with their means and its `zone`, numbered from 0.
 
     Measures are standardised, so each has the same say. K-means can settle on a poor grouping, so it runs from
     several `starts`, and the tightest result that fills the most zones is kept.
     """
     means = (F.avg(measure).alias(measure) for measure in measures)
-    points = without_nan(geos).groupBy("lon", "lat").agg(*means).where(all_present(["lon", "lat", *measures]))
-    points = checkpointed(points)
+    points = without_nan(geos).groupBy("lon", "lat").agg(*means)
+    points = checkpointed(points.where(all_present(points.columns)))
     if len(climates := points.select(*measures).distinct().take(zones + 1)) <= zones:
-        own_zones = [(*climate, zone) for zone, climate in enumerate(sorted(climates))]
-        own_zones = local_table(geos.sparkSession, own_zones, ", ".join([*(f"{m} double" for m in measures), "zone int"]))
-        return points.join(F.broadcast(own_zones), list(measures)).select(*points.columns, "zone")
+        return _one_zone_each(points, measures, climates)
 
-    scales = points.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).collect()[0]
-    standard = [(F.col(m) - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(measures, scales)]
-    features = points.withColumn("features", array_to_vector(F.array(*standard)))
-
-    def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=zones, seed=seed, maxIter=100, predictionCol="zone").fit(features)
-        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost, model
-
-    fits = concurrently(geos.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-    *_, best = max(fits, key=lambda result: result[:2])
-    return best.transform(features).drop("features")
+    features = _standardised(points, measures)
+    trials = (KMeans(k=zones, seed=seed, maxIter=100, tol=1e-3, predictionCol="zone") for seed in range(starts))
+    models = concurrently(geos.sparkSession, *(partial(trial.fit, features) for trial in trials))
+    return max(models, key=_merit).transform(features).drop("features")
 
 
 def zone_centres(zoned: DataFrame, measures: Sequence[str] = ZONE_MEASURES) -> DataFrame:
     """Each zone's number of points and mean climate, in stored units."""
     return zoned.groupBy("zone").agg(F.count("*").alias("points"), *(F.avg(name).alias(name) for name in measures))
+
+
+def _one_zone_each(points: DataFrame, measures: Sequence[str], climates: list[Row]) -> DataFrame:
+    """With no more distinct climates than zones there is nothing to cluster."""
+    schema = ", ".join([*(f"{measure} double" for measure in measures), "zone int"])
+    numbered = [(*climate, zone) for zone, climate in enumerate(sorted(climates))]
+    zoned = points.join(F.broadcast(local_table(points.sparkSession, numbered, schema)), list(measures))
+    return zoned.select(*points.columns, "zone")
+
+
+def _standardised(points: DataFrame, measures: Sequence[str]) -> DataFrame:
+    scales = points.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).first()
+    scores = [
+        (F.col(measure) - mean) / deviation if deviation else F.lit(0.0)
+        for measure, (mean, deviation) in zip(measures, scales, strict=True)
+    ]
+    return points.withColumn("features", array_to_vector(F.array(*scores)))
+
+
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

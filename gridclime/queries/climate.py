@@ -107,7 +107,8 @@ def hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_STEPS_SQL = f"""
-    WITH hours AS (SELECT * REPLACE (date_trunc('hour', time) AS time) FROM {sql.HOURLY_ROWS} WHERE lon + lat IS NOT NULL),
+    WITH hours AS (
+        SELECT * REPLACE (date_trunc('hour', time) AS time) FROM {sql.HOURLY_ROWS} WHERE lon + lat IS NOT NULL),
     axis AS (
         SELECT lon, lat, min(time) AS origin, unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time
         FROM hours GROUP BY 1, 2)
@@ -153,7 +154,8 @@ RAIN_AREAS_SQL = f"""
         FROM {sql.GEOS_ROWS} WHERE prectotcorr >= 1 AND lon + lat IS NOT NULL AND time IS NOT NULL GROUP BY 1, 2, 3),
     links AS MATERIALIZED (
         SELECT a.id AS a, b.id AS b FROM wet a JOIN wet b USING (time)
-        WHERE a.lon = b.lon AND abs(a.lat - b.lat) IN (0, 0.5) OR a.lat = b.lat AND abs(a.lon - b.lon) IN (0.625, 359.375)),
+        WHERE a.lon = b.lon AND abs(a.lat - b.lat) IN (0, 0.5)
+           OR a.lat = b.lat AND abs(a.lon - b.lon) IN (0.625, 359.375)),
     reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
     SELECT time, arg_min(lon, id) AS anchor_lon, min(lat) AS anchor_lat, count(*) AS points, max(peak) AS peak
     FROM wet JOIN (SELECT a AS id, min(b) AS area FROM reach GROUP BY 1) USING (id) GROUP BY time, area"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridclime.periods import start_of
 from gridclime.plans import dashboard, grids, models
-from gridclime.plans.cities import city_readings
+from gridclime.plans.cities import city_readings, nearby_totals
 from gridclime.products import FLUX, GEOS, GRID_KEY, Product
 from gridclime.queries import sql_parts as sql
 from gridclime.queries.models import CITY_MONTHLY_AGG_SQL, read_climate
@@ -36,16 +36,13 @@ WORLD_MAP_MEASURES = {GEOS: ("t2m", "ws2m", "prectotcorr", "rh2m"), FLUX: ("alls
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     cities, geos = read_tables(spark, data_dir, "cities", "geos_daily")
-    return city_readings(cities, models.in_celsius(geos))
-
-
-def _solar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_readings(*read_tables(spark, data_dir, "cities", "flux_daily"))
+    return nearby_totals(cities, models.in_celsius(geos), models.WEATHER_MEASURES)
 
 
 def region_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solar readings of the home country and the watched cities in the reporting period."""
-    chosen = dashboard.select_region(_solar(spark, data_dir), [HOME_COUNTRY], WATCHED_CITIES, *REPORTING_PERIOD)
+    model = city_readings(*read_tables(spark, data_dir, "cities", "flux_daily"))
+    chosen = dashboard.select_region(model, [HOME_COUNTRY], WATCHED_CITIES, *REPORTING_PERIOD)
     return chosen.select("city_id", "city_name", "country", *GRID_KEY, *models.MONTHLY_SOLAR)
 
 
@@ -68,7 +65,8 @@ CITY_TIME_SERIES_SQL = f"""
 
 def region_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean irradiance around each country's cities per time."""
-    return dashboard.country_time_series(_solar(spark, data_dir), FLUX.measures)
+    solar = nearby_totals(*read_tables(spark, data_dir, "cities", "flux_daily"), FLUX.measures)
+    return dashboard.country_time_series(solar, FLUX.measures)
 
 
 REGION_TIME_SERIES_SQL = f"""

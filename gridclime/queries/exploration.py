@@ -144,7 +144,8 @@ _AXIS_VALUES_SQL = " UNION ".join(
     for table in GRID_TABLES
 )
 GRID_AXES_SQL = f"""
-    SELECT table_name, axis, row_number() OVER (PARTITION BY table_name, axis ORDER BY coordinate, instant) - 1 AS position,
+    SELECT table_name, axis,
+           row_number() OVER (PARTITION BY table_name, axis ORDER BY coordinate, instant) - 1 AS position,
            count(*) OVER (PARTITION BY table_name, axis) AS axis_length, coordinate, instant
     FROM ({_AXIS_VALUES_SQL}) WHERE coordinate IS NOT NULL OR instant IS NOT NULL"""
 

@@ -38,10 +38,11 @@ def initialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         return concurrently(spark, *(warehouse.read(product.fact_table).count for product in PRODUCTS))
 
     when_created = create_and_count()
-    concurrently(spark, *(partial(load.append_facts, warehouse, p, read_deliveries(spark, data_dir, p)) for p in PRODUCTS))
+    appends = (partial(load.append_facts, warehouse, p, read_deliveries(spark, data_dir, p)) for p in PRODUCTS)
+    concurrently(spark, *appends)
     after_rerun = create_and_count()
     columns = [
-        (product.fact_table, column.name, position, column.dataType, column.isPartition, before, after)
+        (product.fact_table, column.name, position, column.data_type, column.is_partition, before, after)
         for product, before, after in zip(PRODUCTS, when_created, after_rerun, strict=True)
         for position, column in enumerate(warehouse.columns(product.fact_table))
     ]
@@ -129,17 +130,21 @@ def backfill_period(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.backfill(downloads, lake, warehouse, *REPORTING_PERIOD)
 
     def by_month(product: Product) -> DataFrame:
-        measures = (
-            F.struct(F.lit(m).alias("measure"), F.col(f"{m}_count").alias("value_count"), mean_of(m).alias("mean_value"))
-            for m in product.measures
+        measures = F.array(
+            *(
+                F.struct(F.lit(name), F.col(f"{name}_count").alias("values"), mean_of(name))
+                for name in product.measures
+            )
         )
-        totals = warehouse.read(product.fact_table).groupBy("dt").agg(*totals_of(product.measures))
-        return totals.select(
-            F.lit(product.name).alias("product"), "dt", F.col("readings").alias("fact_rows"), F.inline(F.array(*measures))
+        return (
+            warehouse.read(product.fact_table)
+            .groupBy(F.lit(product.name).alias("product"), "dt")
+            .agg(*totals_of(product.measures))
+            .select("*", F.inline(measures).alias("measure", "value_count", "mean_value"))
+            .select("product", "dt", "measure", F.col("readings").alias("fact_rows"), "value_count", "mean_value")
         )
 
-    summary = reduce(DataFrame.union, map(by_month, PRODUCTS))
-    return summary.select("product", "dt", "measure", "fact_rows", "value_count", "mean_value")
+    return reduce(DataFrame.union, map(by_month, PRODUCTS))
 
 
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from gridclime.storage.warehouse import Warehouse
 
 def read_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather and solar readings of every city at the production radius."""
-    return models.climate_readings(*read_tables(spark, data_dir, "cities", "geos_daily", "flux_daily"))
+    cities, geos, flux = read_tables(spark, data_dir, "cities", "geos_daily", "flux_daily")
+    return models.climate_readings(cities, models.stacked_grids(geos, flux))
 
 
 def _warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -71,7 +71,8 @@ MISSING_DAYS_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{product.name}' AS product, min(day) AS start_date, max(day) AS end_date,
                count(*)::INTEGER AS missing_days
         FROM (SELECT day, day - row_number() OVER (ORDER BY day)::INTEGER AS run
-              FROM (SELECT unnest(generate_series(DATE '{HISTORY[0]}', DATE '{HISTORY[1]}', INTERVAL 1 DAY))::DATE AS day
+              FROM (SELECT generate_series::DATE AS day
+                    FROM generate_series(DATE '{HISTORY[0]}', DATE '{HISTORY[1]}', INTERVAL 1 DAY)
                     EXCEPT SELECT time::DATE FROM {sql.clean(f"{product.name}_daily")}))
         GROUP BY run"""
     for product in PRODUCTS
@@ -89,7 +90,8 @@ DELIVERY_AUDIT_SQL = " UNION ALL ".join(
                count(DISTINCT (lon, lat, time)) FILTER (copies > 1) AS repeated_keys,
                count(DISTINCT (lon, lat, time)) FILTER (versions > 1) AS revised_keys,
                (min(landed_at)::DATE - obs_date)::INTEGER AS delay_days, delay_days >= 5 AS is_late
-        FROM (SELECT *, count(*) OVER same_key AS copies, count(DISTINCT {product.lead_measure}) OVER same_key AS versions
+        FROM (SELECT *, count(*) OVER same_key AS copies,
+                     count(DISTINCT {product.lead_measure}) OVER same_key AS versions
               FROM {sql.clean(f"{product.name}_daily")} WHERE lon + lat IS NOT NULL AND time IS NOT NULL
               WINDOW same_key AS (PARTITION BY lon, lat, time))
         GROUP BY 2"""

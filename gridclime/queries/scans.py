@@ -26,7 +26,8 @@ SOURCE_MANIFEST_SQL = f"""
     SELECT run_id, product, file_date,
            strftime(file_date, 'https://grids.example/daily/%Y/%m/daily_%Y%m%d_')
                || if(product = 'flux', 'flux_lst.nc', 'geos_utc.nc') AS uri,
-           product || strftime(file_date, '/%Y/%m/') || product || strftime(file_date, '_%Y_%m_%d.parquet') AS lake_path,
+           product || strftime(file_date, '/%Y/%m/')
+               || product || strftime(file_date, '_%Y_%m_%d.parquet') AS lake_path,
            date_trunc('month', file_date)::DATE AS dt
     FROM (SELECT *, unnest(['flux', 'geos']) AS product FROM {sql.REQUESTED_DAYS})"""
 
@@ -59,7 +60,7 @@ def json_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _good_replies_sql(kind: str) -> str:
     return f"""replies AS MATERIALIZED (
-        SELECT * FROM {sql.clean("point_replies")} WHERE kind = '{kind}' AND status = 200 AND json_valid(body))"""
+        SELECT * FROM point_replies WHERE kind = '{kind}' AND status = 200 AND json_valid(body))"""
 
 
 _HOURLY_VALUES_SQL = rf"""
@@ -84,7 +85,7 @@ def point_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 POINT_SERIES_MERGE_SQL = f"""
     SELECT latitude, longitude, parameter, time, first(value ORDER BY requested_at DESC, request_id DESC) AS value,
            first(request_id ORDER BY requested_at DESC, request_id DESC) AS request_id, count(*) AS versions
-    FROM ({_HOURLY_VALUES_SQL}) v WHERE v.value + latitude + longitude IS NOT NULL
+    FROM ({_HOURLY_VALUES_SQL}) v WHERE (v.value + latitude + longitude)::VARCHAR NOT LIKE '%nan'
     GROUP BY 1, 2, 3, 4"""
 
 

@@ -20,12 +20,20 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A grid's `time` is a day label. In a zone west of UTC the first of a month would fall in the month before.
 _REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
+# These can be set only when a session is created.
+_STARTUP_SETTINGS = {
+    # Jobs of many short steps repeat their plans, and the default of 100 classes would compile them again.
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    # Recording the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "gridclime", master: str | None = None, settings: dict[str, Any] | None = None
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to `spark-submit` is used."""
-    builder = SparkSession.builder.appName(app_name).config(map=settings or {})
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -46,6 +54,8 @@ def _preferred_settings(spark: SparkSession) -> dict[str, Any]:
     return {
         # The default, INT96, carries no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # By default a row group is first measured after 100 rows, which for file bodies may be gigabytes.
+        "parquet.page.size.row.check.min": 1,
         # Grids compress so well that a megabyte of shuffle can be hundreds of days to write.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # By default every day folder would be listed by a task of its own.

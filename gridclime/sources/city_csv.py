@@ -37,6 +37,7 @@ def first_line(lines: DataFrame) -> str | None:
 
 
 def header_columns(header: str) -> Sequence[str]:
+    """The column names in a header line."""
     return next(csv.reader([header]))
 
 

@@ -36,7 +36,9 @@ def date_range(spark: SparkSession, start: Day, end: Day) -> DataFrame:
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("file_date"))
 
 
-def with_addresses(days: DataFrame, addresses: Mapping[str, str] | None = None, lake_path: str = LAKE_PATH) -> DataFrame:
+def with_addresses(
+    days: DataFrame, addresses: Mapping[str, str] | None = None, lake_path: str = LAKE_PATH
+) -> DataFrame:
     """Repeat each row, which has a `file_date`, for every product, adding `product`, `uri` and `lake_path`.
 
     Pass other `addresses` for other cadences, such as `{"radiation": ".../monthly_{yyyyMM}.nc"}`.

@@ -35,14 +35,15 @@ _POINT_QUERY = {
 }
 
 
-def request_replies(requests: DataFrame, point_uri: str, availability_uri: str, client: Client = web_client) -> DataFrame:
+def request_replies(
+    requests: DataFrame, point_uri: str, availability_uri: str, client: Client = web_client
+) -> DataFrame:
     """Send each request, of `kind` `point` or `availability`, and add `requested_at`, `status` and `body`."""
     query = [F.concat(F.lit(f"{key}="), F.url_encode(F.col(name).cast("string"))) for key, name in _POINT_QUERY.items()]
     point = F.concat(F.lit(f"{point_uri}?"), F.concat_ws("&", *query, F.lit("format=json&time-standard=utc")))
     addressed = requests.withColumn("uri", F.when(F.col("kind") == "point", point).otherwise(availability_uri))
-    return download(addressed, client).select(
-        *requests.columns, F.col("fetched_at").alias("requested_at"), "status", F.col("content").cast("string").alias("body")
-    )
+    replies = download(addressed, client)
+    return replies.selectExpr(*requests.columns, "fetched_at AS requested_at", "status", "string(content) AS body")
 
 
 def hourly_values(replies: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def availability(replies: DataFrame) -> DataFrame:
 def failed_requests(replies: DataFrame) -> DataFrame:
     """The requests that were refused or whose body is not a complete JSON object, each with its `problem`."""
     problem = F.when(F.col("status") != OK, "refused").when(~_is_complete(), "unreadable_body")
-    return _parsed(replies).select("request_id", "kind", "status", problem.alias("problem")).where(F.isnotnull("problem"))
+    judged = _parsed(replies).select("request_id", "kind", "status", problem.alias("problem"))
+    return judged.where(F.isnotnull("problem"))
 
 
 def _parsed(replies: DataFrame) -> DataFrame:

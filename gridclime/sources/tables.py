@@ -43,6 +43,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -52,6 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

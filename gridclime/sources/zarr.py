@@ -28,7 +28,7 @@ from gridclime.session import checkpointed, configure, local_table, ship_with_ta
 from gridclime.sources.formats.cells import ROWS_PER_BATCH, Block, cell_batches
 from gridclime.sources.formats.cf import AXES, MissingDecoder, UnreadableGrid, epoch_micros, unpack
 from gridclime.sources.formats.compression import decompress
-from gridclime.storage.files import matching_paths, read_small_file
+from gridclime.storage.files import read_small_file
 
 # Cells of a block along time, lat and lon: at most 2 MB per variable.
 BLOCK_SHAPE = (64, 64, 64)

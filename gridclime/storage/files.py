@@ -21,6 +21,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def partition_folders(spark: SparkSession, location: str) -> list[str]:
+    """The columns that a folder is partitioned by, outermost first."""
+    below = matching_paths(spark, f"{location}/*=*")
+    return [below[0].rpartition("/")[2].partition("=")[0], *partition_folders(spark, below[0])] if below else []
+
+
 def read_small_file(spark: SparkSession, location: str) -> bytes:
     """The bytes of one metadata file. Spark's readers skip names that start with a dot."""
     file_system, path = _resolve(spark, location)

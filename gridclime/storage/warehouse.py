@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,21 @@ from pyspark.sql.types import StructType
 from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import quoted
 from gridclime.session import configure, new_workspace
-from gridclime.storage.files import matching_paths, qualified, read_if_present
+from gridclime.storage.files import matching_paths, partition_folders, qualified, read_if_present
 
 logger = logging.getLogger(__name__)
 
 _LOGGED_EXAMPLES = 10
 
 
+class TableColumn(NamedTuple):
+    """A column as the catalog knows it."""
+
+    name: str
+    data_type: str
+    is_partition: bool
+
+
 class Warehouse:
     """Tables by logical name: `warehouse.read("cities")`, or `SELECT * FROM <database>.cities` in SQL.
 
@@ -60,8 +70,7 @@ class Warehouse:
         if self._is_stream_sink(name):
             self.link(name, self.location(name))
         else:
-            folders = stored.inputFiles()[0].rpartition(f"/{name}/")[2].split("/")[:-1]
-            self._register(name, stored.schema, [folder.partition("=")[0] for folder in folders])
+            self._register(name, stored.schema, partition_folders(self.spark, self.location(name)))
         return True
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -73,14 +82,16 @@ class Warehouse:
         """Give a name to Parquet data that lives elsewhere. The link is a view, so nothing can write through it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS SELECT * FROM parquet.{quoted(path)}")
 
-    def columns(self, name: str) -> list:
+    def columns(self, name: str) -> list[TableColumn]:
         """The catalog's description of a table's columns, in order."""
         self._require(name)
-        return self.spark.catalog.listColumns(self.identifier(name))
+        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").first()[0])
+        layout = table.get("partition_columns", [])
+        return [TableColumn(*column, column[0] in layout) for column in self.spark.table(self.identifier(name)).dtypes]
 
     def require_layout(self, name: str, partition_by: Sequence[str]) -> None:
         """Fail unless the table is partitioned by exactly these columns."""
-        layout = [column.name for column in self.columns(name) if column.isPartition]
+        layout = [column.name for column in self.columns(name) if column.is_partition]
         if not layout or layout != list(partition_by):
             raise ValueError(f"{name} is partitioned by {layout}; replacing by {list(partition_by)} would lose rows")
 

@@ -33,7 +33,9 @@ def load_facts(warehouse: Warehouse, product: Product, rows: DataFrame, every: s
     return start(warehouse.stream_writer(product.fact_table, facts, ["dt"]), warehouse, product.fact_table, every)
 
 
-def ingest_downloads(lake: Lake, warehouse: Warehouse, downloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_downloads(
+    lake: Lake, warehouse: Warehouse, downloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Decode a stream of downloads into the lake. A revised file replaces its tile; a bad one replaces nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -57,6 +59,7 @@ def extend_city_flux_model(
 
 
 def distinct_table(product: Product) -> str:
+    """The table that `keep_distinct_readings` appends to."""
     return f"{product.name}_distinct"
 
 
@@ -72,7 +75,8 @@ def keep_distinct_readings(
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
-        if warehouse.exists(table) and (days := [row[0] for row in batch.select(F.to_date("time")).distinct().collect()]):
+        days = [row[0] for row in batch.select(F.to_date("time")).distinct().collect()]
+        if days and warehouse.exists(table):
             stored = warehouse.read_months(table, days).where(F.col("batch") < batch_id)
             stored = stored.where(F.col("time").between(start_of(min(days)), end_of(max(days))))
             same_days = stored.withColumn("day", F.to_date("time")).where(is_among("day", days))

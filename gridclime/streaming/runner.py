@@ -46,6 +46,6 @@ def replay(
     landings: Mapping[str, DataFrame] = {new_workspace(spark): table for table in tables}
     wave = sum(((F.col(arrival) >= stop).eqNullSafe(True).cast("int") for stop in stops), F.lit(0))
     for number in range(len(stops) + 1):
-        arrivals = (partial(rows.where(wave == number).write.parquet, path, "append") for path, rows in landings.items())
-        concurrently(spark, *arrivals)
+        writers = {path: rows.where(wave == number).write.mode("append") for path, rows in landings.items()}
+        concurrently(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
         job(*(read_landing(spark, path, rows.schema) for path, rows in landings.items())).awaitTermination()

@@ -10,10 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridclime.functions.dates import month_name
 from gridclime.functions.values import all_present, kelvin_to_celsius, without_nan
-from gridclime.operators.evaluation import spread
 from gridclime.operators.totals import merged_totals
-from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings
-from gridclime.plans.models import CLIMATE_MEASURES, climate_totals, in_celsius, monthly_from_totals, stacked
+from gridclime.plans.cities import PRODUCTION_RADIUS_M
+from gridclime.plans.models import (
+    CLIMATE_MEASURES,
+    climate_readings,
+    climate_totals,
+    monthly_from_totals,
+    stacked_grids,
+)
 from gridclime.products import FLUX, GEOS, GRID_KEY
 from gridclime.storage.warehouse import Warehouse
 from gridclime.streaming.runner import start
@@ -41,7 +46,7 @@ def maintain_monthly_climate(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stamp = {"month_name": month_name(), "batch": F.lit(batch_id)}
-        totals = climate_totals(city_readings(cities, spread(batch, "time"), join_radius), attributes).withColumns(stamp)
+        totals = climate_totals(climate_readings(cities, batch, join_radius), attributes).withColumns(stamp)
         warehouse.replace_partitions(CITY_TOTALS_TABLE, totals.hint("rebalance", "month_name"), list(stamp))
 
         stored = warehouse.read(CITY_TOTALS_TABLE)
@@ -55,8 +60,7 @@ def maintain_monthly_climate(
         months = monthly_from_totals(merged).hint("rebalance", "month_name")
         warehouse.replace_partitions(LIVE_MONTHLY_MODEL, months, ["month_name"])
 
-    both = stacked(in_celsius(geos), flux, GRID_KEY)
-    return start(both.writeStream.foreachBatch(update), warehouse, LIVE_MONTHLY_MODEL, every)
+    return start(stacked_grids(geos, flux).writeStream.foreachBatch(update), warehouse, LIVE_MONTHLY_MODEL, every)
 
 
 def maintain_latest_map(warehouse: Warehouse, geos: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -53,7 +53,9 @@ def grid_file(day: str, value: float, variables: Sequence[str]) -> bytes:
     return netcdf_bytes(axes([0], [0.5, 1.5, 2.5], [0.5, 1.5, 2.5, 3.5], f"days since {day} 00:00:00") | arrays)
 
 
-def download(file_id: int, product: Product, day: str, value: float = 1.0, fetched: str = "2025-01-01", **others) -> dict:
+def download(
+    file_id: int, product: Product, day: str, value: float = 1.0, fetched: str = "2025-01-01", **others
+) -> dict:
     """A row of the download log with a good file, unless `others` say otherwise."""
     return {
         "file_id": file_id,

@@ -1,4 +1,4 @@
-"""Writers for the grid formats, made from the formats' specifications, so that the scans can be tested by round trip."""
+"""Writers for the grid formats, following their specifications, so that the scans can be tested by round trip."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def netcdf_bytes(arrays: dict[str, Array], version: int = 1, unlimited: str | No
     blocks = {name: _padded(_big_endian(a.values)) for name, a in arrays.items() if name not in by_record}
     data = b"".join(blocks.values())
     data += b"".join(pad_records(_big_endian(a.values[i])) for i in range(records) for a in by_record.values())
-    blocks |= {name: pad_records(_big_endian(np.zeros(a.values.shape[1:], a.values.dtype))) for name, a in by_record.items()}
+    blocks |= {name: pad_records(_big_endian(a.values[0])) for name, a in by_record.items()}
 
     def header(data_start: int) -> bytes:
         starts = dict(zip(blocks, data_start + np.cumsum([0, *map(len, blocks.values())])))
@@ -134,7 +134,9 @@ def zarr_objects(store: str, arrays: dict[str, Array]) -> dict[str, bytes]:
 ZLIB = {"compressor": {"id": "zlib", "level": 1}, "compress": zlib.compress}
 
 
-def blosc_bytes(plain: bytes, item_bytes: int, codec: str = "lz4", block_bytes: int = 1024, split: bool = True) -> bytes:
+def blosc_bytes(
+    plain: bytes, item_bytes: int, codec: str = "lz4", block_bytes: int = 1024, split: bool = True
+) -> bytes:
     """A byte-shuffled Blosc chunk."""
     number, pack = {
         "lz4": (1, lambda stream: pa.compress(stream, "lz4_raw", asbytes=True)),

@@ -20,7 +20,8 @@ def addresses(tmp_path) -> list[str]:
 
 def test_from_downloads_to_the_monthly_table(spark, tmp_path, addresses, capsys):
     root = f"--root={tmp_path}/store"
-    (tmp_path / "cities.csv").write_text("city,city_ascii,lat,lng,country,population,id\nÁlta,Alta,1.5,1.5,Norland,5,1\n")
+    export = "city,city_ascii,lat,lng,country,population,id\nÁlta,Alta,1.5,1.5,Norland,5,1\n"
+    (tmp_path / "cities.csv").write_text(export, "utf-8")
     main(["init", root])
     main(["load-cities", root, str(tmp_path / "cities.csv")])
     main(["run", root, *addresses, "--start=2022-01-30", "--end=2022-01-31", "--resumable"])

@@ -104,7 +104,8 @@ def test_without_nan_keeps_types_and_awkward_names(spark):
 
 def test_sunlight_above_the_atmosphere(evaluate):
     rows = (-20.0, on("2023-09-03")), (89.5, on("2023-12-21")), (90.0, on("2023-06-21"))
-    tropics, polar_night, polar_day = evaluate(top_of_atmosphere_irradiance("lat", "day"), "lat double, day date", *rows)
+    sunlight = top_of_atmosphere_irradiance("lat", "day")
+    tropics, polar_night, polar_day = evaluate(sunlight, "lat double, day date", *rows)
     # The worked example of FAO paper 56 gives 32.2 MJ/m² for that day and latitude.
     assert tropics == pytest.approx(32.2e6 / 86_400, rel=0.01)
     assert polar_night == 0 and polar_day > 500

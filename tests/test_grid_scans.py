@@ -123,9 +123,14 @@ def test_time_units(value, units):
 
 
 @pytest.mark.skipif(importlib.util.find_spec("netCDF4") is not None, reason="the decoder is installed")
-def test_netcdf4_without_its_package_is_an_error_and_not_a_skipped_day():
-    with pytest.raises(MissingDecoder, match="netCDF4"):
-        Cube(b"\x89HDF\r\n\x1a\n" + bytes(100))
+def test_netcdf4_without_its_package_is_reported_and_stops_nothing(spark):
+    assert "needs the netCDF4 package" in netcdf.inspect_files(_files(spark, [b"\x89HDF\r\n\x1a\n"])).first().problem
+
+
+@pytest.mark.skipif(importlib.util.find_spec("numcodecs") is not None, reason="the decoder is installed")
+def test_a_codec_without_its_package_is_an_error_and_not_a_cube_of_nulls():
+    with pytest.raises(MissingDecoder, match="numcodecs"):
+        decompress(bytes(8), '{"id": "zfpy"}', 8)
 
 
 def test_netcdf4_with_its_package(tmp_path):
@@ -148,7 +153,9 @@ def test_zarr_layout_does_not_change_the_rows(spark, block_shape):
         arrays = axes(HOURS, LATS, LONS, UNITS)
         arrays["time"].chunks, arrays["lon"].chunks = [2], [4]
         arrays["V"] = variable(CUBE.astype(">f4"), dimensions, chunks=(2, 3, 4), order=order, fill_value="NaN", **ZLIB)
-        arrays["W"] = variable(PACKED, dimensions[::-1], PACKING, chunks=(9, 1, 2), separator=separator, fill_value=-32768)
+        arrays["W"] = variable(
+            PACKED, dimensions[::-1], PACKING, chunks=(9, 1, 2), separator=separator, fill_value=-32768
+        )
         objects |= zarr_objects(f"s{number}", arrays)
     expected = [(f"s{number}", *row, row[-1]) for number in range(len(layouts)) for row in ROWS]
     assert_same_rows(zarr.scan_stores(_objects(spark, objects), ["V", "W"], block_shape=block_shape), expected)
@@ -172,12 +179,15 @@ def test_absent_chunks_are_null_and_broken_stores_give_nothing(spark):
         zarr.scan_stores(stores.where("object_key LIKE 'holes/%'"), ["V"], strict=True).count()
 
 
-@pytest.mark.parametrize(("period", "steps"), [("2022", 5), ("2022-02", 3), ("2022-02-01", 2), ("2022-01-31T12", 1), ("2021", 0)])
+@pytest.mark.parametrize(
+    ("period", "steps"), [("2022", 5), ("2022-02", 3), ("2022-02-01", 2), ("2022-01-31T12", 1), ("2021", 0)]
+)
 def test_a_period_selects_its_times(spark, period, steps):
     start, end = period_bounds(period)
     expected = [("s", *row) for row in ROWS if start <= row[0] < end]
     assert len(expected) == steps * 21
-    assert_same_rows(zarr.scan_stores(_objects(spark, _plain_store()), ["V"], (start, end), block_shape=(3, 8, 8)), expected)
+    selected = zarr.scan_stores(_objects(spark, _plain_store()), ["V"], (start, end), block_shape=(3, 8, 8))
+    assert_same_rows(selected, expected)
 
 
 @pytest.mark.parametrize("time_chunks", [[2], [5]])
@@ -198,7 +208,9 @@ def test_a_blosc_store_on_a_file_system(spark, tmp_path):
     assert_same_rows(zarr.scan_stores(objects, ["T2M"]), [("cube.zarr", *row) for row in ROWS])
 
 
-@pytest.mark.parametrize(("codec", "split", "items"), list(product(["lz4", "zlib", "zstd"], [True, False], [10, 1_000])))
+@pytest.mark.parametrize("codec", ["lz4", "zlib", "zstd"])
+@pytest.mark.parametrize("split", [True, False])
+@pytest.mark.parametrize("items", [10, 1_000])
 def test_blosc_round_trip(codec, split, items):
     plain = np.random.default_rng(0).integers(0, 700, items).astype("<i4").tobytes()
     packed = blosc_bytes(plain, 4, codec, split=split)

@@ -19,7 +19,8 @@ DELIVERED = ["2022-01-30", "2022-02-01", "2022-02-02"]
 def downloads(spark):
     """Three days of weather, one of solar, and a day on which nothing came. Each file has twelve points."""
     good = [download(number, GEOS, day, float(number)) for number, day in enumerate(DELIVERED)]
-    return table(spark, "source_files", *good, download(8, FLUX, "2022-02-01"), download(9, GEOS, "2022-01-31", status=404))
+    failed = download(9, GEOS, "2022-01-31", status=404)
+    return table(spark, "source_files", *good, download(8, FLUX, "2022-02-01"), failed)
 
 
 def _rows_per_day(warehouse, product) -> dict[str, int]:
@@ -59,7 +60,8 @@ def test_backfill_keeps_all_variables_in_the_lake_and_the_measures_in_the_tables
     backfill.backfill(downloads, lake, warehouse, *SPAN)
     facts = warehouse.read(GEOS.fact_table)
     assert "extra" in lake.read(GEOS).columns and facts.schema == GEOS.fact_schema
-    assert_same_rows(facts.groupBy("dt").agg(F.count("*"), F.count("t2m")), [(on("2022-01-01"), 12, 11), (on("2022-02-01"), 24, 22)])
+    months = facts.groupBy("dt").agg(F.count("*"), F.count("t2m"))
+    assert_same_rows(months, [(on("2022-01-01"), 12, 11), (on("2022-02-01"), 24, 22)])
 
     report = load.load_day(lake, warehouse, "2022-02-02")
     assert (report[GEOS].done, report[FLUX].skipped) == ([on("2022-02-02")],) * 2
@@ -111,7 +113,9 @@ def test_a_restart_does_only_what_is_unfinished(downloads, lake, warehouse):
 
 
 @pytest.mark.parametrize("rows_committed", [0, 17, 36])
-def test_a_crash_around_the_append_neither_loses_nor_doubles_rows(downloads, lake, warehouse, monkeypatch, rows_committed):
+def test_a_crash_around_the_append_neither_loses_nor_doubles_rows(
+    downloads, lake, warehouse, monkeypatch, rows_committed
+):
     def crash(target, product, rows):
         load.append_facts(target, product, rows.limit(rows_committed))
         raise InterruptedError

@@ -65,7 +65,8 @@ def _doubled_from(grid, day, *measures):
 
 def test_temperature_forecast_ignores_the_held_out_year(spark, tiny_dir):
     cities, geos = read_tables(spark, tiny_dir, "cities", "geos_daily")
-    runs = (forecast.forecast_city_temperature(cities, g, "2024-01-01") for g in (geos, _doubled_from(geos, "2024-01-01", "t2m")))
+    changed = _doubled_from(geos, "2024-01-01", "t2m")
+    runs = (forecast.forecast_city_temperature(cities, weather, "2024-01-01") for weather in (geos, changed))
     assert_same_rows(*(run.drop("actual") for run in runs))
 
 
@@ -87,7 +88,8 @@ def test_estimate_ignores_held_out_solar_readings(spark, tiny_dir):
 
 def test_a_leftover_fill_value_does_not_bend_the_curve(spark):
     days = [reading("2023-01-01", t2m=283.15), reading("2023-06-01", t2m=-999.0), reading("2024-06-01", t2m=290.0)]
-    scored = forecast.forecast_city_temperature(table(spark, "cities", city(1)), table(spark, "geos_daily", *days), "2024-01-01")
+    cities, geos = table(spark, "cities", city(1)), table(spark, "geos_daily", *days)
+    scored = forecast.forecast_city_temperature(cities, geos, "2024-01-01")
     assert_same_rows(scored.select("obs_date", "forecast"), [(on("2024-06-01"), 10.0)])
 
 

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from gridclime.plans import dashboard, explore, load, models
-from gridclime.plans.cities import CITIES_TABLE
+from gridclime.plans.cities import CITIES_TABLE, nearby_totals
 from gridclime.products import FLUX, GEOS
 from gridclime.queries import climate, exploration
 from gridclime.queries import dashboard as dashboard_queries
 from gridclime.queries.models import read_climate
-from gridclime.session import local_table
+from gridclime.session import checkpointed, local_table
+from gridclime.sources.tables import read_tables
 from tests.builders import at, city, plan_of, reading, table
 from tests.compare import assert_same_rows
 
@@ -41,8 +42,26 @@ def test_monthly_means_carry_the_weights_of_the_many_to_many_join(spark):
 def test_a_day_with_forty_billion_matches_is_averaged_without_making_them(spark):
     geos = table(spark, "geos_daily", reading("2022-01-02", t2m=274.15)).selectExpr("*", "explode(sequence(1, 200000))")
     flux = table(spark, "flux_daily", reading("2022-01-02")).selectExpr("*", "explode(sequence(1, 200000))")
-    months = models.city_year_month_agg(models.climate_readings(table(spark, "cities", city(1)), geos, flux))
-    assert_same_rows(months.select("matches", "temperature"), [(40_000_000_000, 1.0)])
+    other_day = (table(spark, name, reading("2022-01-03")) for name in ("geos_daily", "flux_daily"))
+    grids = models.stacked_grids(geos, flux).union(models.stacked_grids(*other_day))
+    readings = models.climate_readings(table(spark, "cities", city(1)), grids)
+    assert readings.count() == 4
+    assert_same_rows(models.city_year_month_agg(readings).select("matches", "temperature"), [(40_000_000_001, 1.0)])
+
+
+def test_charts_are_the_same_from_a_stored_model_and_on_the_fly(spark, odd_dir):
+    cities, geos = read_tables(spark, odd_dir, "cities", "geos_daily")
+    measures = models.WEATHER_MEASURES
+    stored = checkpointed(models.city_geos_model(cities, geos, 70_000, is_test_run=False))
+    on_the_fly = nearby_totals(cities, models.in_celsius(geos), measures)
+    for chart in (
+        lambda model: dashboard.city_time_series(model, measures),
+        lambda model: dashboard.country_time_series(model, measures),
+        lambda model: dashboard.city_pivot(model, "ws2m", dashboard_queries.PIVOT_COLUMNS),
+        lambda model: dashboard.map_snapshot(model, "Velmoria", at("2023-04-12"), measures).drop("lng"),
+    ):
+        assert not chart(stored).isEmpty()
+        assert_same_rows(chart(stored), chart(on_the_fly))
 
 
 def test_a_build_is_a_trial_unless_told_otherwise_and_replaces_the_last_one(spark, warehouse, caplog):
@@ -65,11 +84,13 @@ def test_a_build_is_a_trial_unless_told_otherwise_and_replaces_the_last_one(spar
 def test_humidity_is_an_extra_of_the_weather_model(spark):
     inputs = table(spark, "cities", city(1, lng=360.25)), table(spark, "geos_daily", reading("2022-01-02", rh2m=80.0))
     assert "rh2m" not in models.city_geos_model(*inputs).columns
-    assert models.city_geos_model(*inputs, extra_measures=["rh2m"]).select("city_lon", "rh2m").collect() == [(0.25, 80.0)]
+    with_humidity = models.city_geos_model(*inputs, extra_measures=["rh2m"])
+    assert with_humidity.select("city_lon", "rh2m").collect() == [(0.25, 80.0)]
 
 
 def test_a_partial_timestamp_selects_rows_of_a_flattened_grid(spark):
-    grid = table(spark, "flux_daily", *map(reading, ["2021-12-31T23:59", "2022-01-01", "2022-01-31T23:00", "2022-02-01"]))
+    times = ["2021-12-31T23:59", "2022-01-01", "2022-01-31T23:00", "2022-02-01"]
+    grid = table(spark, "flux_daily", *map(reading, times))
     assert grid.where(explore.in_period("2022-01")).count() == 2
 
 

@@ -37,6 +37,16 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert max(row["count"] for row in per_task) < 10_000
 
 
+def test_a_broadcast_join_is_shuffled_only_if_one_task_would_make_most_pairs(spark):
+    partners = spark.range(100).selectExpr("id DIV 100 AS key")
+    rows = spark.range(0, 640_000, 1, 64 * spark.sparkContext.defaultParallelism)
+    even, lopsided = rows.selectExpr("id % 2 AS key"), rows.selectExpr("id % 2 AS key").coalesce(1)
+    assert "RoundRobin" not in plan_of(balanced_join(even, partners, ["key"], multiplies=True))
+    per_task = balanced_join(lopsided, partners, ["key"], multiplies=True).groupBy(F.spark_partition_id()).count()
+    most, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert total == 32_000_000 and most <= 2.5 * total / spark.sparkContext.defaultParallelism
+
+
 def test_the_broadcast_check_counts_bytes_and_exploded_rows(spark):
     with session_settings(spark, {BROADCAST_BYTES: 10_000}):
         assert fits_broadcast(spark.range(100))
@@ -63,7 +73,8 @@ def test_ordinals_have_no_gaps_even_when_a_third_of_the_rows_are_equal(spark):
     numbered = ordering.with_ordinal(rows, ["key"], "n")
     in_order = sorted(numbered.collect(), key=lambda row: row.n)
     assert [row.n for row in in_order] == list(range(3_000))
-    assert [row.key for row in in_order] == sorted((row.key for row in rows.collect()), key=lambda k: -1 if k is None else k)
+    keys = sorted((row.key for row in rows.collect()), key=lambda key: -1 if key is None else key)
+    assert [row.key for row in in_order] == keys
     assert numbered.where("key = 500").select(F.spark_partition_id()).distinct().count() > 1
     assert "SinglePartition" not in plan_of(numbered)
 
@@ -147,7 +158,8 @@ def test_ridge_per_group_equals_the_closed_form(spark):
     dice = np.random.default_rng(3)
     groups = {"many": dice.normal(size=(200, 3)), "single": dice.normal(size=(1, 3))}
     rows = [(name, *row) for name, values in groups.items() for row in values.tolist()] + [("many", 9.0, 9.0, None)]
-    fitted = fit_ridge(local_table(spark, rows, "name string, u double, v double, y double"), ["name"], ["u", "v"], "y", 2.0)
+    rows = local_table(spark, rows, "name string, u double, v double, y double")
+    fitted = fit_ridge(rows, ["name"], ["u", "v"], "y", 2.0)
     for name, weights in fitted.collect():
         design = np.column_stack([np.ones(len(groups[name])), groups[name][:, :2]])
         expected = np.linalg.solve(design.T @ design + np.diag([0, 2, 2]), design.T @ groups[name][:, 2])

@@ -14,7 +14,8 @@ def _in_january(files: set[str]) -> set[str]:
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_the_latest_delivery_replaces_its_whole_day_and_no_other(spark, warehouse, order):
-    first = [reading(day, lon, landed="2022-03-01", t2m=1.0) for day in ("2022-02-01", "2022-02-02") for lon in (0.0, 1.0)]
+    days = "2022-02-01", "2022-02-02"
+    first = [reading(day, lon, landed="2022-03-01", t2m=1.0) for day in days for lon in (0.0, 1.0)]
     second = [reading("2022-02-01T12:00", landed="2022-04-01", t2m=2.0)] * 2 + [reading(None)]
     loads = table(spark, "geos_daily", *first), table(spark, "geos_daily", *second)
     for number in order:
@@ -35,15 +36,18 @@ def test_days_cannot_be_replaced_in_a_table_partitioned_by_month_alone(spark, wa
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 1)])
 def test_the_row_that_landed_last_wins_whole(spark, warehouse, order):
-    first = [reading(day, lon, landed="2022-03-01", t2m=5.0) for day in ("2022-01-31", "2022-02-01") for lon in (0.0, 1.0)]
-    second = [reading("2022-02-01", t2m=NAN, t10m=t10m) for t10m in (None, 2.0, 1.0)] + [reading("2022-02-01", lon=NAN)] * 2
+    days = "2022-01-31", "2022-02-01"
+    first = [reading(day, lon, landed="2022-03-01", t2m=5.0) for day in days for lon in (0.0, 1.0)]
+    second = [reading("2022-02-01", t2m=NAN, t10m=t10m) for t10m in (None, 2.0, 1.0)]
+    second += [reading("2022-02-01", lon=NAN)] * 2
     loads = table(spark, "geos_daily", *first), table(spark, "geos_daily", *second)
     for number in order:
         january = _in_january(data_files(warehouse.location(revisions.current_table(GEOS))))
         revisions.upsert_readings(warehouse, GEOS, loads[number])
 
     current = warehouse.read(revisions.current_table(GEOS))
-    assert_same_rows(current.where("dt = '2022-02-01'").select("lon", "t2m", "t10m"), [(0.0, None, 2.0), (1.0, 5.0, None)])
+    february = current.where("dt = '2022-02-01'").select("lon", "t2m", "t10m")
+    assert_same_rows(february, [(0.0, None, 2.0), (1.0, 5.0, None)])
     assert january and _in_january(data_files(warehouse.location(revisions.current_table(GEOS)))) == january
     assert warehouse.read(revisions.keyless_table(GEOS)).count() == 2
 

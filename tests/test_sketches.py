@@ -41,7 +41,8 @@ def test_monthly_summaries(spark, data_dir):
 
 
 def test_city_solar_percentiles(spark, data_dir):
-    listed = f"SELECT city_id, list(allsky_sfc_sw_dwn) FROM {sql.SOLAR_PAIRS} WHERE allsky_sfc_sw_dwn NOT NULL GROUP BY 1"
+    listed = f"""
+        SELECT city_id, list(allsky_sfc_sw_dwn) FROM {sql.SOLAR_PAIRS} WHERE allsky_sfc_sw_dwn IS NOT NULL GROUP BY 1"""
     expected = dict(duckdb_over(data_dir).sql(listed).fetchall())
     for row in climate.city_solar_percentiles(spark, data_dir).collect():
         values = expected.pop(row.city_id)

@@ -29,7 +29,8 @@ def scatter(seed: int, count: int, spread_degrees: float) -> list[tuple]:
     dice = random.Random(seed)
     places = (dice.choice(AWKWARD_PLACES) for _ in range(count))
     spread = [
-        (dice.gauss(lon, spread_degrees if abs(lat) < 89 else 90), dice.gauss(lat, spread_degrees)) for lon, lat in places
+        (dice.gauss(lon, spread_degrees if abs(lat) < 89 else 90), dice.gauss(lat, spread_degrees))
+        for lon, lat in places
     ]
     return [(index, lon, max(-90.0, min(90.0, lat))) for index, (lon, lat) in enumerate(spread)]
 
@@ -86,9 +87,10 @@ def _nearest_by(distance, searches, targets, tolerance=0.0, limit=INF):
 
 @given(seed=st.integers(0, 1_000), spread=st.sampled_from([1e-7, 1e-4, 0.05, 20.0]))
 def test_planar_nearest_equals_brute_force(spark, either_join_path, seed, spread):
-    searches = [*scatter(seed, 150, spread), *((200 + a, x, y) for a, x, y in scatter(seed, 50, 40.0)), (999, 9e8, -3e3)]
-    targets = [*scatter(seed + 1, 1_500, spread), (9999, -7e5, 99.0)]
-    nearest = nearest_join(local_table(spark, searches, LEFT), local_table(spark, targets, RIGHT), *COORDS, distance_col="d")
+    strays = [*((200 + a, x, y) for a, x, y in scatter(seed, 50, 40.0)), (999, 9e8, -3e3)]
+    searches, targets = scatter(seed, 150, spread) + strays, [*scatter(seed + 1, 1_500, spread), (9999, -7e5, 99.0)]
+    sides = local_table(spark, searches, LEFT), local_table(spark, targets, RIGHT)
+    nearest = nearest_join(*sides, *COORDS, distance_col="d")
     expected = _nearest_by(lambda p, q, x, y: (p - x) * (p - x) + (q - y) * (q - y), searches, targets)
     assert_same_rows(nearest.select("a", "b", "d"), [(a, b, math.sqrt(squared)) for a, b, squared in expected])
 
@@ -104,7 +106,8 @@ def test_great_circle_nearest_equals_brute_force(spark, either_join_path, seed,
 
 def test_tiles_with_many_points_per_pivot_find_what_one_tile_finds(spark):
     searches = spark.range(3_000).selectExpr("id AS a", "rand(1) * 400 - 200 AS lon", "rand(2) * 180 - 90 AS lat")
-    targets = spark.range(30_000).selectExpr("id AS b", "id % 7 * 50 + randn(3) / (1 + id % 3 * 99) AS x", "randn(4) AS y")
+    clustered = "id % 7 * 50 + randn(3) / (1 + id % 3 * 99)"
+    targets = spark.range(30_000).selectExpr("id AS b", f"{clustered} AS x", "randn(4) AS y")
     for metric in (PLANAR, GREAT_CIRCLE):
         expected = nearest_join(searches, targets, *COORDS, metric=metric, distance_col="d")
         with session_settings(spark, {POINTS_PER_TILE: 2_500}):

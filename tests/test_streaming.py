@@ -63,8 +63,10 @@ def test_a_revised_file_replaces_its_tile_and_a_bad_one_replaces_nothing(lake, w
     revised = [download(3, GEOS, day, 3.0, "2022-03-01"), download(4, FLUX, day, 4.0, "2022-03-01")]
     # The error page is made up for the test.
     failed = [download(5, GEOS, day, content=b"<html>Oops</html>"), download(6, FLUX, day, status=404)]
-    run_waves(partial(loads.ingest_downloads, lake, warehouse), [{"source_files": wave} for wave in (first, revised, failed)])
-    assert_same_rows(ingest.lake_tiles(lake, GEOS).drop("file_date"), [("west", 3, 12, 11, 33.0), ("east", 2, 12, 11, 22.0)])
+    waves = [{"source_files": wave} for wave in (first, revised, failed)]
+    run_waves(partial(loads.ingest_downloads, lake, warehouse), waves)
+    tiles = ingest.lake_tiles(lake, GEOS).drop("file_date")
+    assert_same_rows(tiles, [("west", 3, 12, 11, 33.0), ("east", 2, 12, 11, 22.0)])
     assert lake.read(FLUX).where("extra = 4").count() == 11
     assert_same_rows(warehouse.read(loads.DOWNLOAD_PROBLEMS_TABLE).select("file_id"), [(5,), (6,)])
 
@@ -78,12 +80,17 @@ def test_the_solar_model_grows_by_the_pairs_of_each_batch(spark, warehouse, run_
 
 def test_the_monthly_climate_equals_the_batch_model(spark, warehouse, run_waves):
     cities = table(spark, "cities", city(1, country="BB"), city(2, lng=0.3, country="AA"), city(3, None, lng=-0.6))
-    weather = [reading(day, t2m=280.0 + n, ws2m=float(n)) for n, day in enumerate(["2022-01-02", "2022-02-01", "2022-01-02"])]
-    solar = [reading(day, 0.1 * n, allsky_sfc_sw_dwn=100.0 * n) for n, day in enumerate(["2022-01-02"] * 2 + ["2022-02-01"])]
-    waves = [{"geos_daily": weather[:2]}, {"flux_daily": solar[1:]}, {"geos_daily": weather[2:], "flux_daily": solar[:1]}]
+    days = ["2022-01-02", "2022-02-01", "2022-01-02"]
+    weather = [reading(day, t2m=280.0 + n, ws2m=float(n)) for n, day in enumerate(days)]
+    solar = [reading(day, 0.1 * n, allsky_sfc_sw_dwn=100.0 * n) for n, day in enumerate(sorted(days))]
+    waves = [
+        {"geos_daily": weather[:2]},
+        {"flux_daily": solar[1:]},
+        {"geos_daily": weather[2:], "flux_daily": solar[:1]},
+    ]
     run_waves(partial(views.maintain_monthly_climate, warehouse, cities), waves)
-    readings = models.climate_readings(cities, table(spark, "geos_daily", *weather), table(spark, "flux_daily", *solar))
-    expected = models.city_monthly_agg(readings)
+    grids = models.stacked_grids(table(spark, "geos_daily", *weather), table(spark, "flux_daily", *solar))
+    expected = models.city_monthly_agg(models.climate_readings(cities, grids))
     assert expected.count() == 3
     assert_same_rows(warehouse.read(views.LIVE_MONTHLY_MODEL).select(expected.columns), expected)
 

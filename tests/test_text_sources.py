@@ -76,7 +76,8 @@ def test_a_transport_error_fails_the_job(spark):
 
 def test_point_requests_are_addressed_by_their_columns(spark):
     point = {"start_day": "20221101", "end_day": "20221102", "latitude": 39.46, "longitude": -0.3, "parameters": "A;B"}
-    asked = table(spark, "point_replies", {"request_id": 1, "kind": "point", **point}, {"request_id": 2, "kind": "availability"})
+    kinds = {"request_id": 1, "kind": "point", **point}, {"request_id": 2, "kind": "availability"}
+    asked = table(spark, "point_replies", *kinds)
     replies = point_service.request_replies(
         asked.drop("requested_at", "status", "body"),
         "https://api.example/point",
@@ -99,8 +100,10 @@ def _series(hours: dict, fill_value: float = -999.0) -> dict:
 
 
 def test_only_complete_bodies_give_hourly_values(spark):
-    good = json.dumps(_series({"2022110100": 1, "2022110101": None, "2022110102": -99, "2022110103": -999, "x": 5}, -99.0))
-    broken = [None, "", "[]", "null", "<html></html>", good + " trailing", *(good[:length] for length in range(1, len(good)))]
+    hours = {"2022110100": 1, "2022110101": None, "2022110102": -99, "2022110103": -999, "x": 5}
+    good = json.dumps(_series(hours, fill_value=-99.0))
+    cut_off = [good[:length] for length in range(len(good))]
+    broken = [None, "[]", "null", "<html></html>", good + " trailing", *cut_off]
     replies = [_reply(0, good), _reply(1, good, status=429), *(_reply(2 + n, body) for n, body in enumerate(broken))]
     replies = table(spark, "point_replies", *replies)
     values = point_service.hourly_values(replies)
@@ -125,15 +128,16 @@ def test_the_latest_value_wins_and_a_gap_never_replaces_one(spark):
 
 
 def test_availability(spark):
-    listing = {"sources": [{"product": "flux", "cadence": "daily", "latest": "2022-11-07"}, {"latest": "2022-11-1"}, None]}
-    lags = point_service.availability(table(spark, "point_replies", _reply(1, listing, kind="availability"), _reply(2, listing)))
+    sources = [{"product": "flux", "cadence": "daily", "latest": "2022-11-07"}, {"latest": "2022-11-1"}, None]
+    replies = _reply(1, {"sources": sources}, kind="availability"), _reply(2, {"sources": sources})
+    lags = point_service.availability(table(spark, "point_replies", *replies))
     assert_same_rows(lags, [(1, 0, "flux", "daily", on("2022-11-07"), -2), *((1, n, *[None] * 4) for n in (1, 2))])
 
 
 def test_csv_text_is_kept_as_it_is_and_bad_lines_say_why(spark):
     long_name = "x, " * 40_000
     lines = {
-        'Bogotá,"Bo, ""go"" ta",4.6,-74,NA,null, a ,"",7': ("Bogotá", 'Bo, "go" ta', 4.6, -74.0, "NA", "null", " a ", None, 7),
+        'Álta,"A, ""l"" ta",4.6,-74,NA,null, a ,"",7': ("Álta", 'A, "l" ta', 4.6, -74.0, "NA", "null", " a ", None, 7),
         f'#1 \\,"{long_name}",95,,,, ,-0.5,': ("#1 \\", long_name, 95.0, None, None, None, " ", -0.5, None),
         ",,,,,,,,": (None,) * 9,
     }
