@@ -37,15 +37,16 @@ def with_component(
     mappings = []
     for seed in count():
         edges = checkpointed(edges)
-        tasks = math.ceil(2 * edges.count() / edges_per_task)
+        tasks = math.ceil(edges.count() / edges_per_task)
         if tasks == 0:
             break
         pieces = checkpointed(_pieces(edges, tasks, seed))
         mappings.append(pieces.where("is_owner").select("node", "label"))
         if tasks == 1:
             break
-        links = pieces.where("piece <> label")
-        edges = links.select(F.least("piece", "label").alias("a"), F.greatest("piece", "label").alias("b")).distinct()
+        # The first pass trusts that near ids are linked. Later ones hold each edge both ways, so that every node
+        # meets all its neighbours in its own range.
+        edges = pieces.where("piece <> label").selectExpr("stack(2, piece, label, label, piece) AS (a, b)").distinct()
 
     labelled = nodes.withColumn(name, F.col(node_col).cast("long"))
     if not mappings:
@@ -58,8 +59,7 @@ def with_component(
 
 def _pieces(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """A row per node and range that it occurs in: its `piece` there, and its `label`, the piece in its own range."""
-    both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.expr("named_struct('a', b, 'b', a)"))))
-    pieces = both_ways.repartitionByRange(tasks, "a", "b").mapInArrow(
+    pieces = edges.repartitionByRange(tasks, "a", "b").mapInArrow(
         partial(_local_pieces, seed), "node long, piece long, is_source boolean"
     )
     own_range_first = Window.partitionBy("node").orderBy(F.desc("is_source"), "piece")

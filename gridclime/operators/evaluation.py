@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Spark does not cut a file into splits smaller than `spark.sql.files.openCostInBytes`, by default this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# One key may end up with all of a spread input, so on any cluster only this much is ever spread.
+_MOST_SPREAD_BYTES = 64 << 20
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of an input that is too small to be read by all of them.
@@ -16,7 +19,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     task busy for long. Larger inputs and streams are returned as they are, so nothing big is shuffled for it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _stored_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or _stored_bytes(rows) >= min(cores * _SMALLEST_SPLIT_BYTES, _MOST_SPREAD_BYTES):
         return rows
     return rows.repartition(cores, *keys)
 

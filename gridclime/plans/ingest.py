@@ -13,12 +13,12 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among
-from gridclime.operators.evaluation import spread
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.periods import Day, day_range, parse_day
@@ -36,7 +36,13 @@ PROBLEMS_TABLE = "ingest_problems"
 _TILE = ["product", "file_date", "tile"]
 _FILE = [*_TILE, "file_id", "landed_at"]
 
-DayVariables = dict[date, set[str]]
+# A file with at least this many cells is worth a lake file of its own, and is decoded without being moved.
+_SMALL_FILE_CELLS = 50_000
+
+
+class _Contents(NamedTuple):
+    variables: set[str]
+    most_cells: int
 
 
 def ingest_day(
@@ -71,7 +77,7 @@ def ingest_days(
     downloads = downloads.where(reduce(or_, asked, ~_is_known_product() & is_among("file_date", all_days)))
     inspected = inspect_downloads(downloads)
     chosen = _latest_per_tile(inspected.where(F.isnull("problem")))
-    found = _variables_by_day(chosen)
+    found = _contents_by_day(chosen)
     if require_measures:
         _check_measures(found)
 
@@ -100,7 +106,7 @@ def merge_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
             files = files.unionByName(held, allowMissingColumns=True)
         # A file that is both stored and offered counts as stored: that copy, without variables, sorts first.
         incoming = checkpointed(_latest_per_tile(files).where(F.isnotnull("variables")))
-        if changed := _variables_by_day(incoming).get(product):
+        if changed := _contents_by_day(incoming).get(product):
             rows = _decoded(product, incoming, downloads, changed)
             if "file_id" in stored.columns:
                 changed_days = stored.where(is_among("file_date", changed))
@@ -108,7 +114,7 @@ def merge_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
                 rows = rows.unionByName(kept, allowMissingColumns=True)
             lake.write(product, rows)
 
-    concurrently(lake.spark, *(partial(merge, product, days) for product, days in _variables_by_day(offered).items()))
+    concurrently(lake.spark, *(partial(merge, product, days) for product, days in _contents_by_day(offered).items()))
     return problems(inspected)
 
 
@@ -183,26 +189,29 @@ def _latest_per_tile(files: DataFrame) -> DataFrame:
     return first_per_group(files, _TILE, [F.desc("landed_at"), F.desc("file_id"), F.isnotnull("variables")])
 
 
-def _variables_by_day(files: DataFrame) -> dict[Product, DayVariables]:
-    """The lower-case variables of each product-day. The lake's columns have to be known before decoding."""
-    names = files.select("product", "file_date", F.explode_outer("variables").alias("name"))
+def _contents_by_day(files: DataFrame) -> dict[Product, dict[date, _Contents]]:
+    """What the files of each product-day hold. The lake's columns have to be known before decoding."""
+    names = files.select("product", "file_date", "cells", F.explode_outer("variables").alias("name"))
+    days = names.groupBy("product", "file_date").agg(F.collect_set(F.lower("name")), F.max("cells"))
     found = defaultdict(dict)
-    for product, day, variables in names.groupBy("product", "file_date").agg(F.collect_set(F.lower("name"))).collect():
-        found[product_named(product)][day] = set(variables)
+    for product, day, variables, cells in days.collect():
+        found[product_named(product)][day] = _Contents(set(variables), cells)
     return dict(found)
 
 
-def _check_measures(found: dict[Product, DayVariables]) -> None:
+def _check_measures(found: dict[Product, dict[date, _Contents]]) -> None:
     for product, days in found.items():
-        for day, variables in sorted(days.items()):
-            if missing := [measure for measure in product.measures if measure not in variables]:
+        for day in sorted(days):
+            if missing := [measure for measure in product.measures if measure not in days[day].variables]:
                 raise SchemaMismatch(f"The {product.name} files of {day} lack the measures {missing}")
 
 
-def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: DayVariables) -> DataFrame:
+def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: dict[date, _Contents]) -> DataFrame:
     own = _files_of(product, days)
     lacked = F.array_except(F.lit(list(product.measures)), F.transform("variables", F.lower))
     lacked = F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES)
-    labels = chosen.where(own).select(*_FILE[1:], lacked)
-    files = with_content(labels, spread(downloads.where(own), "file_date"))
-    return netcdf.scan_cells(files, sorted(set().union(*days.values())))
+    files = with_content(chosen.where(own).select(*_FILE[1:], lacked), downloads.where(own))
+    if max(day.most_cells for day in days.values()) < _SMALL_FILE_CELLS:
+        # Ranges bring a day's small tiles together into one lake file, and still split a day that has very many.
+        files = files.repartitionByRange("file_date", "tile")
+    return netcdf.scan_cells(files, sorted({name for day in days.values() for name in day.variables}))

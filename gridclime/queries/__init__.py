@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs and reports over a data folder.
 
-Every public function here takes `(spark, data_dir)` and returns a DataFrame. `data_dir` holds the tables of
+Every run takes `(spark, data_dir)` and returns a DataFrame. `data_dir` holds the tables of
 `gridclime.sources.tables`. Jobs that store something do so in a new folder under `spark.checkpoint.dir`.
 
 A constant ending in `_SQL` states the same result in DuckDB's dialect, by the plainest method there is. The

@@ -12,7 +12,7 @@ from gridclime.periods import end_of, parse_day, start_of
 from gridclime.plans import backfill, cities, export, fetch, ingest, load, revisions
 from gridclime.products import FLUX, GEOS, GRID_KEY, PRODUCTS, Product
 from gridclime.queries import sql_parts as sql
-from gridclime.queries.parameters import HISTORY, MORNING_LOAD, REPORTING_PERIOD, RUN_DAY
+from gridclime.queries.parameters import HISTORY, REPORTING_PERIOD, RUN_DAY, two_loads
 from gridclime.session import concurrently, local_table
 from gridclime.sources.city_csv import EXPORT_HEADER
 from gridclime.sources.tables import read_deliveries, read_table, table_path
@@ -24,11 +24,6 @@ def _downloads_and_storage(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return read_table(spark, data_dir, "source_files"), Lake.temporary(spark), Warehouse.temporary(spark)
 
 
-def _two_loads(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What had landed by the morning load, and everything after."""
-    return deliveries.where(F.col("landed_at") < MORNING_LOAD), deliveries.where(F.col("landed_at") >= MORNING_LOAD)
-
-
 def initialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact tables, fill them and create them again. Returns their columns and row counts."""
     warehouse = Warehouse.temporary(spark)
@@ -158,7 +153,7 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather fact table after two loads in which each day's latest delivery replaces that day."""
     warehouse = Warehouse.temporary(spark)
-    for deliveries in _two_loads(read_deliveries(spark, data_dir, GEOS)):
+    for deliveries in two_loads(read_deliveries(spark, data_dir, GEOS)):
         revisions.replace_days(warehouse, GEOS, deliveries)
     return warehouse.read(GEOS.fact_table).select(GEOS.fact_schema.names)
 
@@ -170,7 +165,7 @@ REPLACE_DAYS_LOAD_SQL = f"""
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current weather table, one row per point and time, after two merges."""
     warehouse = Warehouse.temporary(spark)
-    for deliveries in _two_loads(read_deliveries(spark, data_dir, GEOS)):
+    for deliveries in two_loads(read_deliveries(spark, data_dir, GEOS)):
         revisions.upsert_readings(warehouse, GEOS, deliveries)
     return warehouse.read(revisions.current_table(GEOS)).drop("dt")
 

@@ -11,7 +11,7 @@ from gridclime.plans.cities import CITIES_TABLE, PRODUCTION_RADIUS_M
 from gridclime.plans.revisions import REFRESHED_MODEL, refresh_city_model
 from gridclime.products import FLUX, PRODUCTS
 from gridclime.queries import sql_parts as sql
-from gridclime.queries.parameters import MORNING_LOAD
+from gridclime.queries.parameters import two_loads
 from gridclime.sources.tables import read_table, read_tables, table_path
 from gridclime.storage.lake import Lake
 from gridclime.storage.warehouse import Warehouse
@@ -154,7 +154,7 @@ def refreshed_city_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weather model as of one morning, refresh it with the rest, and summarise it per city and month."""
     cities, geos = read_tables(spark, data_dir, "cities", "geos_daily")
     warehouse = Warehouse.temporary(spark)
-    refresh_city_model(warehouse, cities, geos.where(F.col("landed_at") < MORNING_LOAD))
+    refresh_city_model(warehouse, cities, two_loads(geos)[0])
     refresh = refresh_city_model(warehouse, cities, geos)
     return (
         warehouse.read(REFRESHED_MODEL)

@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 # The whole history, and the stretch that dashboards and the standard backfill cover. Both ends are included.
 HISTORY = ("2022-01-01", "2024-12-31")
 REPORTING_PERIOD = ("2022-03-01", "2023-04-01")
@@ -12,3 +14,9 @@ MORNING_LOAD = datetime(2023, 4, 13, 7, tzinfo=UTC)
 
 # Models learn from the dates before this one.
 HOLD_OUT_FROM = "2024-01-01"
+
+
+def two_loads(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What had landed by the morning load, and everything after."""
+    is_early = deliveries["landed_at"] < MORNING_LOAD
+    return deliveries.where(is_early), deliveries.where(~is_early)

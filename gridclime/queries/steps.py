@@ -18,7 +18,7 @@ from gridclime.plans import cities, export, load, models
 from gridclime.products import FLUX, GEOS, GRID_KEY, PRODUCTS, Product
 from gridclime.queries import sql_parts as sql
 from gridclime.queries.models import read_climate
-from gridclime.queries.parameters import HISTORY
+from gridclime.queries.parameters import HISTORY, two_loads
 from gridclime.sources import city_csv, manifest
 from gridclime.sources.tables import read_deliveries, read_table, read_tables, table_path
 from gridclime.storage.lake import FlatLake, Lake
@@ -68,14 +68,14 @@ CREATE_PARTITIONED_TABLE_SQL = f"SELECT {sql.DT} AS dt, count(*) AS row_count FR
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the solar deliveries twice and count the rows per month: an append never deduplicates."""
+    """Append the solar deliveries in two loads and count the rows per month. A day that both hold is there twice."""
     warehouse = Warehouse.temporary(spark)
-    for _ in range(2):
-        load.append_facts(warehouse, FLUX, read_deliveries(spark, data_dir, FLUX))
+    for deliveries in two_loads(read_deliveries(spark, data_dir, FLUX)):
+        load.append_facts(warehouse, FLUX, deliveries)
     return _rows_per(warehouse.read(FLUX.fact_table), "dt")
 
 
-TABLE_APPEND_SQL = f"SELECT {sql.DT} AS dt, 2 * count(*) AS row_count FROM {sql.FLUX_ROWS} GROUP BY 1"
+TABLE_APPEND_SQL = f"SELECT {sql.DT} AS dt, count(*) AS row_count FROM {sql.FLUX_ROWS} GROUP BY 1"
 
 
 def load_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,11 @@ class Warehouse:
         return cls(spark, new_workspace(spark))
 
     def location(self, name: str) -> str:
+        """The folder of a table."""
         return f"{self.root}/{name}"
 
     def identifier(self, name: str) -> str:
+        """The name of a table in SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def exists(self, name: str) -> bool:
@@ -84,19 +86,21 @@ class Warehouse:
 
     def columns(self, name: str) -> list[TableColumn]:
         """The catalog's description of a table's columns, in order."""
-        self._require(name)
-        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").first()[0])
-        layout = table.get("partition_columns", [])
+        layout = self._description(name).get("partition_columns", [])
         return [TableColumn(*column, column[0] in layout) for column in self.spark.table(self.identifier(name)).dtypes]
 
     def require_layout(self, name: str, partition_by: Sequence[str]) -> None:
-        """Fail unless the table is partitioned by exactly these columns."""
-        layout = [column.name for column in self.columns(name) if column.is_partition]
+        """Fail unless an overwrite of the table would replace partitions of exactly these columns."""
+        table = self._description(name)
+        layout = table.get("partition_columns", [])
         if not layout or layout != list(partition_by):
             raise ValueError(f"{name} is partitioned by {layout}; replacing by {list(partition_by)} would lose rows")
+        options = {key.lower(): value.lower() for key, value in table.get("storage_properties", {}).items()}
+        if options.get("partitionoverwritemode") != "dynamic":
+            raise ValueError(f"{name} lacks the option partitionOverwriteMode 'dynamic'; an overwrite would lose rows")
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now, including what streams and other sessions have written since the last read."""
+        """The table as it is now, including what a stream has written since the last read."""
         self._require(name)
         self.spark.catalog.refreshTable(self.identifier(name))
         return self.spark.table(self.identifier(name))
@@ -150,6 +154,10 @@ class Warehouse:
         if not self.exists(name):
             raise LookupError(f"There is no table {name!r} in {self.root}")
 
+    def _description(self, name: str) -> dict:
+        self._require(name)
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").first()[0])
+
     def _is_stream_sink(self, name: str) -> bool:
         return bool(matching_paths(self.spark, f"{self.location(name)}/_spark_metadata"))
 

@@ -84,8 +84,7 @@ def test_a_period_opens_only_its_own_months(spark, warehouse):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("xxhash64(id) AS value", "if(id % 3 = 0, 0, id % 50) AS part")
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        warehouse.append("skewed", rows, ["part"])
+    warehouse.append("skewed", rows, ["part"])
     folders = [file.split("/")[0] for file in data_files(warehouse.location("skewed"))]
     assert folders.count("part=0") > 2
 
@@ -95,6 +94,9 @@ def test_writes_that_would_corrupt_a_table_are_refused(spark, warehouse):
     warehouse.append("by_month", rows, ["month"])
     with pytest.raises(ValueError, match="would lose rows"):
         warehouse.replace_partitions("by_month", rows, ["month", "day"])
+    rows.write.saveAsTable(warehouse.identifier("made_elsewhere"), partitionBy="month")
+    with pytest.raises(ValueError, match="would lose rows"):
+        warehouse.replace_partitions("made_elsewhere", rows, ["month"])
     with pytest.raises(ValueError, match="has the columns"):
         warehouse.append("by_month", rows.withColumnRenamed("id", "other"), ["month"])
     with pytest.raises(LookupError):
