@@ -104,7 +104,7 @@ def point_wkt(lon: Column | str, lat: Column | str) -> Column:
 
 def point_geojson(point: Column) -> Column:
     """A `geo_point` like `{"type":"Point","coordinates":[-74.5,4.0]}`."""
-    lon, lat = decimal_text(point["lon"], ".0"), decimal_text(point["lat"], ".0")
+    lon, lat = (decimal_text(point[axis], keep_point=True) for axis in ("lon", "lat"))
     return F.concat(F.lit('{"type":"Point","coordinates":['), lon, F.lit(","), lat, F.lit("]}"))
 
 

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from gridclime.functions.values import as_column
 
 
-def decimal_text(number: Column | str, whole_suffix: str = "") -> Column:
-    """The shortest plain decimal of a double: `4`, `-74.5`, `0.0003`, never an exponent.
+def decimal_text(number: Column | str, keep_point: bool = False) -> Column:
+    """The shortest plain decimal of a double: `4`, `-74.5`, `0.0003`, never an exponent or a negative zero.
 
-    Whole numbers end in `whole_suffix`; GeoJSON writers use `.0`.
+    With `keep_point` a whole number ends in `.0`, as GeoJSON writers have it.
     """
-    number = as_column(number)
-    size = F.abs(number)
+    number = as_column(number) + 0.0
+    text = number.cast("string")
     # A cast uses an exponent outside 0.001 to 10,000,000. `%f` pads the same digits with zeros, but is slow.
-    padded = F.format_string("%.340f", number)
-    return (
-        F.when((size < 1e15) & (number == F.rint(number)), F.concat(number.cast("long"), F.lit(whole_suffix)))
-        .when((size >= 1e-3) & (size < 1e7), number.cast("string"))
-        .when(number.isNotNull(), F.regexp_replace(F.rtrim(padded, F.lit("0")), r"\.$", whole_suffix))
-    )
+    padded = F.when(text.contains("E"), F.format_string("%.340f", number)).otherwise(text)
+    trimmed = F.rtrim(padded, F.lit("0"))
+    return F.regexp_replace(trimmed, r"\.$", ".0") if keep_point else F.rtrim(trimmed, F.lit("."))
 
 
 def timestamp_text(time: Column | str) -> Column:

@@ -33,7 +33,7 @@ def once_per_row(value: Column) -> Column:
     """Make Spark compute a costly value where it is selected, once.
 
     Left to itself, Catalyst copies an expression into every filter that uses it, and generated code defers it
-    past a join, where it is repeated for each match. Neither happens to the output of a generator. A `select`
-    can hold one such value.
+    past a join, where it is repeated for each match. Spark does neither to an expression that depends on the
+    partition id, here through a test that is always true.
     """
-    return F.explode_outer(F.array(value))
+    return F.when(F.spark_partition_id() >= 0, value)

@@ -34,16 +34,17 @@ def download_days(
 
 
 def keep_latest_replies(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
-    """Store the body of each address and tile whose latest reply was good, and report the others as skipped.
+    """Store the body of each address and tile whose latest reply was good, and a warning for each of the others.
 
     Returns a row for each, with the size and MD5 of the stored body.
     """
     latest = checkpointed(latest_replies(attempts))
     is_ok = F.col("status") == OK
+    warning = F.format_string("Skipping tile %s of %s: status %d", "tile", "uri", "status")
     fetched, skipped = concurrently(
         warehouse.spark,
         lambda: warehouse.rebuild(FETCHED_TABLE, with_content(latest.where(is_ok), attempts)),
-        lambda: warehouse.report(SKIPPED_TABLE, latest.where(~is_ok)),
+        lambda: warehouse.report(SKIPPED_TABLE, latest.where(~is_ok).withColumn("warning", warning)),
     )
     reply, body = ["uri", "tile", "attempts", "status"], F.coalesce("content", F.lit(b""))
     return fetched.select(

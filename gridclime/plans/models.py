@@ -49,7 +49,7 @@ def in_celsius(geos: DataFrame) -> DataFrame:
     return geos.withColumns({"t2m_celcius": kelvin_to_celsius("t2m"), "t10m_celcius": kelvin_to_celsius("t10m")})
 
 
-def trial_cities(cities: DataFrame) -> DataFrame:
+def _trial_cities(cities: DataFrame) -> DataFrame:
     """The city rows of a test run: those with the lowest ids, so that both models get the same ones."""
     return cities.orderBy(F.asc_nulls_last("id")).limit(TEST_RUN_CITIES)
 
@@ -76,7 +76,7 @@ def _city_model(
     cities: DataFrame, grid: DataFrame, measures: Sequence[str], join_radius: float, is_test_run: bool
 ) -> DataFrame:
     if is_test_run:
-        cities = trial_cities(cities)
+        cities = _trial_cities(cities)
     grid = spread(grid.select(*GRID_KEY, *measures), month_start())
     keyed = grid.withColumn("geo_id", once_per_row(reading_key()))
     return city_readings(cities, keyed, join_radius).select(

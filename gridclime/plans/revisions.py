@@ -5,6 +5,8 @@ All take grid rows with a `landed_at`. A delivery is the rows that share a UTC d
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from gridclime.storage.warehouse import Warehouse
 REFRESHED_MODEL = "city_geos_model_incremental"
 APPLIED_DELIVERIES_TABLE = "city_geos_model_deliveries"
 
+# Stands in for null in a join key.
+_DAY_OF_UNDATED_ROWS = date.max
+
 
 def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame) -> None:
     """Let the latest delivery of each day replace that whole day in the fact table, unless a later one is there.
@@ -95,7 +100,7 @@ def refresh_city_model(
     refresh that was interrupted gets the same number next time and replaces what it had written.
     """
     delivery = ["delivery_day", "landed_at"]
-    geos = geos.withColumn("delivery_day", F.coalesce(F.to_date("time").cast("string"), F.lit("no time")))
+    geos = geos.withColumn("delivery_day", F.coalesce(F.to_date("time"), F.lit(_DAY_OF_UNDATED_ROWS)))
     pending, refresh = geos.select(delivery).distinct(), 0
     if warehouse.exists(APPLIED_DELIVERIES_TABLE):
         applied = warehouse.read(APPLIED_DELIVERIES_TABLE)

@@ -136,9 +136,8 @@ def build_models_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(models.MONTHLY_MODEL)
 
 
-_FIRST_CITIES = f"(SELECT * FROM {sql.CITIES} ORDER BY id LIMIT 100)"
 BUILD_MODELS_TEST_RUN_SQL = _monthly_sql(
-    sql.pairs(sql.GEOS_ROWS, 50_000, _FIRST_CITIES), sql.pairs(sql.FLUX_ROWS, 50_000, _FIRST_CITIES)
+    sql.pairs(sql.GEOS_ROWS, 50_000, sql.TRIAL_CITIES), sql.pairs(sql.FLUX_ROWS, 50_000, sql.TRIAL_CITIES)
 )
 
 

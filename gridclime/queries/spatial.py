@@ -12,11 +12,9 @@ from gridclime.products import FLUX, GRID_KEY, PRODUCTS
 from gridclime.queries import sql_parts as sql
 from gridclime.sources.tables import read_deliveries, read_table, read_tables
 
-_QUERIES = sql.clean("query_points")
-_ZONES = sql.clean("zone_points")
 _ALL_DISTANCES_SQL = f"""(
     SELECT query_id, point_id, zone, {sql.metres("q.lon", "q.lat", "z.lon", "z.lat")} AS metres
-    FROM {_QUERIES} q, {_ZONES} z)"""
+    FROM {sql.QUERY_POINTS} q, {sql.ZONE_POINTS} z)"""
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,8 @@ def closest_point_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSEST_POINT_ZONE_SQL = f"""
     WITH closest AS (
         SELECT query_id, min(((q.lon - z.lon) * (q.lon - z.lon) + (q.lat - z.lat) * (q.lat - z.lat), point_id)) AS best
-        FROM {_QUERIES} q, {_ZONES} z WHERE q.lon + q.lat IS NOT NULL AND z.lon + z.lat IS NOT NULL GROUP BY 1)
+        FROM {sql.QUERY_POINTS} q, {sql.ZONE_POINTS} z
+        WHERE q.lon + q.lat IS NOT NULL AND z.lon + z.lat IS NOT NULL GROUP BY 1)
     SELECT query_id, point_id AS closest_id, z.lon AS closest_lon, z.lat AS closest_lat, zone, sqrt(best[1]) AS dist
     FROM query_points LEFT JOIN closest USING (query_id) LEFT JOIN zone_points z ON point_id = best[2]"""
 
@@ -112,7 +111,7 @@ def first_match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_MATCH_LOOKUP_SQL = f"""
     SELECT query_id, count(point_id) AS matches, min(point_id) AS point_id, first(zone ORDER BY point_id) AS zone
-    FROM {_QUERIES} LEFT JOIN {_ZONES} USING (lat, lon) GROUP BY 1"""
+    FROM {sql.QUERY_POINTS} LEFT JOIN {sql.ZONE_POINTS} USING (lat, lon) GROUP BY 1"""
 
 
 def city_coverage_by_radius(spark: SparkSession, data_dir: str) -> DataFrame:

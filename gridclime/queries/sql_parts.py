@@ -60,6 +60,9 @@ GEOS_ROWS = clean("geos_daily")
 FLUX_ROWS = clean("flux_daily")
 HOURLY_ROWS = clean("radiation_hourly")
 MONTHLY_ROWS = clean("radiation_monthly")
+QUERY_POINTS = clean("query_points")
+ZONE_POINTS = clean("zone_points")
+TRIAL_CITIES = f"(SELECT * FROM {CITIES} ORDER BY id LIMIT 100)"
 
 DT = "date_trunc('month', time)::DATE"
 READING_KEY = f"""md5(concat({decimal_text("lon")}, '-', {decimal_text("lat")}, '-', time::VARCHAR || '+00'))"""

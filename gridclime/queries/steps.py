@@ -17,6 +17,7 @@ from gridclime.operators.totals import mean_of
 from gridclime.plans import cities, export, load, models
 from gridclime.products import FLUX, GEOS, GRID_KEY, PRODUCTS, Product
 from gridclime.queries import sql_parts as sql
+from gridclime.queries.loading import LOAD_CITIES_SQL
 from gridclime.queries.models import read_climate
 from gridclime.queries.parameters import HISTORY, two_loads
 from gridclime.sources import city_csv, manifest
@@ -25,8 +26,8 @@ from gridclime.storage.lake import FlatLake, Lake
 from gridclime.storage.warehouse import Warehouse
 
 
-def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_nan(read_table(spark, data_dir, "cities"))
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return without_nan(read_table(spark, data_dir, "query_points"))
 
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +118,22 @@ SELECT_MEASURES_SQL = f"SELECT * EXCLUDE (dt) FROM ({sql.facts(GEOS)})"
 
 
 def city_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities as the models see them."""
-    return cities.city_attributes(read_table(spark, data_dir, "cities"))
+    """The cities of the exports as the models would see them."""
+    return cities.city_attributes(csv_scan(spark, data_dir).where(F.isnull("problem")))
 
 
 CITY_PROJECTION_SQL = f"""
     SELECT id AS city_id, city AS city_name, city_ascii, country, population, lng AS city_lon, lat AS city_lat
-    FROM {sql.CITIES}"""
+    FROM ({LOAD_CITIES_SQL})"""
 
 
-def trial_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that a test run of the models uses."""
-    return cities.city_attributes(models.trial_cities(read_table(spark, data_dir, "cities")))
+def trial_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per city of the weather model in a test run, which keeps the 100 lowest city ids."""
+    return _rows_per(models.city_geos_model(*read_tables(spark, data_dir, "cities", "geos_daily")), "city_id")
 
 
-TRIAL_CITIES_SQL = f"{CITY_PROJECTION_SQL} ORDER BY id LIMIT 100"
+TRIAL_MODEL_SQL = f"""
+    SELECT city_id, count(*) AS row_count FROM {sql.pairs(sql.GEOS_ROWS, 50_000, sql.TRIAL_CITIES)} GROUP BY 1"""
 
 
 def row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +215,7 @@ MONTHLY_AVERAGE_SQL = f"""
 
 
 def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city name, the one country that stands for it and how many cities and countries the name merges."""
+    """Per city name of the exports, the one country that stands for it and how many cities and countries it has."""
     return city_projection(spark, data_dir).groupBy("city_name").agg(
         F.min("country").alias("country"),
         F.count_distinct("city_id").alias("cities"),
@@ -221,10 +223,10 @@ def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-NAMESAKES_SQL = """
+NAMESAKES_SQL = f"""
     SELECT city AS city_name, min(country) AS country, count(DISTINCT id) AS cities,
            count(DISTINCT country) AS countries
-    FROM cities GROUP BY 1"""
+    FROM ({LOAD_CITIES_SQL}) GROUP BY 1"""
 
 
 def closest_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,65 +249,69 @@ CLOSEST_POINT_SQL = f"""
 
 
 def geo_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's point on the globe, with its longitude wrapped; null if it names no place."""
-    return _cities(spark, data_dir).select("id", geo.geo_point("lng", "lat").alias("point")).select("id", "point.*")
+    """Every query point on the globe, with its longitude wrapped; null if it names no place."""
+    located = _positions(spark, data_dir).withColumn("point", geo.geo_point("lon", "lat"))
+    return located.select("query_id", "point.*")
 
 
 GEO_POINT_SQL = f"""
-    SELECT id, if(is_valid, {sql.wrapped("lng")}, NULL) AS lon, if(is_valid, lat, NULL) AS lat
-    FROM (SELECT *, abs(lat) <= 90 AND isfinite(lng) AS is_valid FROM {sql.CITIES})"""
+    SELECT query_id, if(is_valid, {sql.wrapped("lon")}, NULL) AS lon, if(is_valid, lat, NULL) AS lat
+    FROM (SELECT *, abs(lat) <= 90 AND isfinite(lon) AS is_valid FROM {sql.QUERY_POINTS})"""
+
+
+def _described(spark: SparkSession, data_dir: str, name: str, value: Column) -> DataFrame:
+    return _positions(spark, data_dir).select("query_id", value.alias(name))
 
 
 def point_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's point as well-known text."""
-    return _cities(spark, data_dir).select("id", geo.point_wkt("lng", "lat").alias("coords"))
+    """Every query point as well-known text."""
+    return _described(spark, data_dir, "coords", geo.point_wkt("lon", "lat"))
 
 
 POINT_WKT_SQL = f"""
-    SELECT id, 'POINT (' || {sql.decimal_text("lng")} || ' ' || {sql.decimal_text("lat")} || ')' AS coords
-    FROM {sql.CITIES}"""
+    SELECT query_id, 'POINT (' || {sql.decimal_text("lon")} || ' ' || {sql.decimal_text("lat")} || ')' AS coords
+    FROM {sql.QUERY_POINTS}"""
 
 
 def point_wkb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's point as the hex of its well-known binary."""
-    return _cities(spark, data_dir).select("id", F.hex(geo.point_wkb(geo.geo_point("lng", "lat"))).alias("coords"))
+    """Every query point as the hex of its well-known binary."""
+    return _described(spark, data_dir, "coords", F.hex(geo.point_wkb(geo.geo_point("lon", "lat"))))
 
 
-POINT_WKB_SQL = f"SELECT id, {sql.point_wkb('lng', 'lat')} AS coords FROM {sql.CITIES}"
+POINT_WKB_SQL = f"SELECT query_id, {sql.point_wkb('lon', 'lat')} AS coords FROM {sql.QUERY_POINTS}"
 
 
 def point_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's point as GeoJSON."""
-    return _cities(spark, data_dir).select("id", geo.point_geojson(geo.geo_point("lng", "lat")).alias("coords"))
+    """Every query point as GeoJSON."""
+    return _described(spark, data_dir, "coords", geo.point_geojson(geo.geo_point("lon", "lat")))
 
 
-POINT_GEOJSON_SQL = f"SELECT id, {sql.point_geojson('lng', 'lat')} AS coords FROM {sql.CITIES}"
+POINT_GEOJSON_SQL = f"SELECT query_id, {sql.point_geojson('lon', 'lat')} AS coords FROM {sql.QUERY_POINTS}"
 
 
-def _city_and_its_solar_point() -> tuple[Column, Column]:
-    centre = F.struct((F.floor("lng") + 0.5).alias("lon"), (F.floor("lat") + 0.5).alias("lat"))
-    return F.struct(F.col("lng").alias("lon"), "lat"), centre
+def _point_and_cell_centre() -> tuple[Column, Column]:
+    return F.struct("lon", "lat"), F.struct(*((F.floor(axis) + 0.5).alias(axis) for axis in ("lon", "lat")))
 
 
-_CITY_AND_SOLAR_POINT = f"(SELECT id, lng AS lon, lat, floor(lng) + 0.5 AS x, floor(lat) + 0.5 AS y FROM {sql.CITIES})"
+_WITH_CELL_CENTRE = f"(SELECT *, floor(lon) + 0.5 AS x, floor(lat) + 0.5 AS y FROM {sql.QUERY_POINTS})"
 
 
 def within_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the default radius around each city reaches the centre of its own solar grid cell."""
-    is_reached = geo.within_distance(*_city_and_its_solar_point(), cities.DEFAULT_RADIUS_M)
-    return _cities(spark, data_dir).select("id", is_reached.alias("is_reached"))
+    """Whether the default radius around each query point reaches the centre of its own solar grid cell."""
+    is_reached = geo.within_distance(*_point_and_cell_centre(), cities.DEFAULT_RADIUS_M)
+    return _described(spark, data_dir, "is_reached", is_reached)
 
 
 WITHIN_DISTANCE_SQL = f"""
-    SELECT id, {sql.metres("lon", "lat", "x", "y")} <= 50000 AS is_reached FROM {_CITY_AND_SOLAR_POINT}"""
+    SELECT query_id, {sql.metres("lon", "lat", "x", "y")} <= 50000 AS is_reached FROM {_WITH_CELL_CENTRE}"""
 
 
 def planar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many degrees each city lies from the centre of its own solar grid cell."""
-    return _cities(spark, data_dir).select("id", geo.planar_distance(*_city_and_its_solar_point()).alias("degrees"))
+    """How many degrees each query point lies from the centre of its own solar grid cell."""
+    return _described(spark, data_dir, "degrees", geo.planar_distance(*_point_and_cell_centre()))
 
 
-PLANAR_DISTANCE_SQL = f"SELECT id, sqrt(pow(lon - x, 2) + pow(lat - y, 2)) AS degrees FROM {_CITY_AND_SOLAR_POINT}"
+PLANAR_DISTANCE_SQL = f"SELECT query_id, sqrt(pow(lon - x, 2) + pow(lat - y, 2)) AS degrees FROM {_WITH_CELL_CENTRE}"
 
 
 # Calendar

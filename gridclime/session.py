@@ -56,6 +56,8 @@ def _preferred_settings(spark: SparkSession) -> dict[str, Any]:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # By default a row group is first measured after 100 rows, which for file bodies may be gigabytes.
         "parquet.page.size.row.check.min": 1,
+        # HotSpot interprets a longer method, which is several times slower than not fusing the operators at all.
+        "spark.sql.codegen.hugeMethodLimit": 8_000,
         # Grids compress so well that a megabyte of shuffle can be hundreds of days to write.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # By default every day folder would be listed by a task of its own.
@@ -69,13 +71,14 @@ def shared_root(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. On a cluster that would be a
     different folder on each machine, so there the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+    if root := spark.conf.get(CHECKPOINT_DIR, None):
+        return root.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="gridclime-")
-        spark.conf.set(CHECKPOINT_DIR, root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridclime-"))
+    return context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession) -> str:

@@ -52,7 +52,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in a new folder under the session's shared root."""
-        return cls(spark, new_workspace(spark))
+        warehouse = cls(spark, new_workspace(spark))
+        logger.info("Tables and reports of this run go to %s", warehouse.root)
+        return warehouse
 
     def location(self, name: str) -> str:
         """The folder of a table."""

@@ -80,7 +80,8 @@ def keep_distinct_readings(
             stored = warehouse.read_months(table, days).where(F.col("batch") < batch_id)
             stored = stored.where(F.col("time").between(start_of(min(days)), end_of(max(days))))
             same_days = stored.withColumn("day", F.to_date("time")).where(is_among("day", days))
-            unseen = unseen.subtract(same_days.select(batch.columns))
+            is_same = [unseen[name].eqNullSafe(same_days[name]) for name in batch.columns]
+            unseen = unseen.join(same_days, is_same, "left_anti")
         stamped = unseen.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
         warehouse.replace_partitions(table, stamped, ["dt", "batch"])
 

@@ -1,5 +1,6 @@
 """The lake, the warehouse and the shared folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -116,6 +117,14 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
             assert new_workspace(spark).startswith("hdfs://shared/scratch/gridclime-")
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(session) == shared_root(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
