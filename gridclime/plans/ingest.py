@@ -100,7 +100,7 @@ def merge_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
 
     def merge(product: Product, days: Collection[date]) -> None:
         stored = lake.read(product, days)
-        files = offered.where(F.col("product") == product.name).select(*_FILE, "variables")
+        files = offered.where(F.col("product") == product.name).select(*_FILE, "variables", "cells")
         if "file_id" in stored.columns:
             held = stored.withColumn("product", F.lit(product.name)).select(*_FILE).distinct()
             files = files.unionByName(held, allowMissingColumns=True)
