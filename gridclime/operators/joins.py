@@ -57,7 +57,7 @@ def balanced_join(
     if fits_broadcast(right):
         return (_evened_out(left, right, keys) if multiplies else left).join(F.broadcast(right), keys, how)
     if left.isStreaming:
-        return left.join(right, keys, how)
+        return left.join(_never_broadcast(right), keys, how)
     return salted_join(left, right, keys, how)
 
 
@@ -71,8 +71,9 @@ def _evened_out(left: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame
     if not left.isStreaming:
         share = _sample_share(spark)
         sample = left.select(*keys).sample(share, seed=0).withColumn("_partition", F.spark_partition_id())
-        pairs = sample.join(F.broadcast(small.select(keys)), keys).groupBy("_partition").count()
-        most, total = (number or 0 for number in pairs.agg(F.max("count"), F.sum("count")).first())
+        partners = F.broadcast(small.groupBy(keys).count())
+        per_partition = sample.join(partners, keys).groupBy("_partition").agg(F.sum("count").alias("pairs"))
+        most, total = (number or 0 for number in per_partition.agg(F.max("pairs"), F.sum("pairs")).first())
         if most <= max(_pairs_per_task(spark) * share, _TOLERATED_LOAD * total / spark.sparkContext.defaultParallelism):
             return left
     return left.repartition(_tasks(spark))
@@ -82,17 +83,19 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """A shuffled join in which each hot key is spread over as many tasks as its pairs call for.
 
     Adaptive execution splits partitions by their input bytes, so it misses a key with few bytes and very
-    many pairs. Here the keys of both sides are sampled first. A hot key's larger side is cut into parts and its smaller
-    side is copied to each part, so every pair still meets exactly once. Outer, semi and anti joins always
-    cut the left side.
+    many pairs. Here the keys of both sides are sampled first. A hot key's larger side is cut into parts and its
+    smaller side is copied to each part, so every pair still meets exactly once. Outer, semi and anti joins
+    always cut the left side. Null counts as a key where rows that hold it are kept.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot salt a {how} join")
-    keys = list(keys)
-    tasks = _tasks(left.sparkSession)
+    keys, tasks = list(keys), _tasks(left.sparkSession)
+    right = right.where(all_present(keys))
+    if how in ("inner", "left_semi"):
+        left = left.where(all_present(keys))
     hot_keys = _hot_keys(left, right, keys, tasks, may_cut_right=how == "inner")
     if hot_keys is None:
-        return left.join(right, keys, how)
+        return left.join(_never_broadcast(right), keys, how)
 
     def salted(rows: DataFrame, is_cut: Column) -> DataFrame:
         # The salt depends on a row's values and input partition only, so a retried task repeats it.
@@ -103,14 +106,20 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
             .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
         )
         return (
-            rows.join(F.broadcast(hot_keys), keys, "left")
+            rows.join(F.broadcast(hot_keys), [rows[key].eqNullSafe(hot_keys[key]) for key in keys], "left")
+            .drop(*(hot_keys[key] for key in keys))
             .withColumn("_own_part", own_part)
             .select(*map(quoted, rows.columns), F.explode(salts).alias("_salt"))
             .repartition(tasks, *keys, "_salt")
         )
 
     cut_left = F.col("_cut_left")
-    return salted(left, cut_left).join(salted(right, ~cut_left), [*keys, "_salt"], how).drop("_salt")
+    return salted(left, cut_left).join(_never_broadcast(salted(right, ~cut_left)), [*keys, "_salt"], how).drop("_salt")
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Spark goes by compressed file sizes, and might still broadcast a side that was measured to be too large."""
+    return rows.hint("merge")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, may_cut_right: bool) -> DataFrame | None:
@@ -119,8 +128,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, ma
     pairs_per_task, share = _pairs_per_task(spark), _sample_share(spark)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     counts = (
-        sides.where(all_present(keys))
-        .sample(share, seed=0)
+        sides.sample(share, seed=0)
         .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     )

@@ -35,7 +35,7 @@ Coords = tuple[str, str]
 POINTS_PER_TILE = "spark.gridclime.nearest.pointsPerTile"
 _DEFAULT_POINTS_PER_TILE = 120_000
 
-# Only the pivots and their boxes are collected and sent to all tasks: at most this many, about 25 MB.
+# Only the pivots and their boxes are collected and sent to all tasks: at most this many, under 50 MB.
 _MAX_PIVOTS = 1 << 19
 _PIVOTS_PER_TILE = 128
 
@@ -128,7 +128,7 @@ def nearest_join(
         matches = checkpointed(first_per_group(find(first_per_group(targets, _TARGET, order)), _SEARCH, order))
     else:
         matches = balanced_join(targets, checkpointed(find(targets.select(*_TARGET).distinct())), _TARGET)
-    joined = balanced_join(searches, matches, _SEARCH, how)
+    joined = balanced_join(searches, matches, _SEARCH, how, multiplies=not order)
 
     distance = [F.col("_distance").alias(distance_col)] if distance_col else []
     joined = joined.select(*map(quoted, [*left_names.values(), *right_names.values()]), *distance)

@@ -49,7 +49,10 @@ def _plain(value):
 
 
 def _order(row: tuple) -> tuple:
-    """Exact columns first, so that tiny differences in the others cannot change the order."""
+    """Exact columns first, so that tiny differences in the others cannot change the order.
+
+    Floats are shifted by an arbitrary amount before they are cut to six places, so that no tidy value is on an edge.
+    """
     exact = tuple("" if value is None or isinstance(value, float) else repr(value) for value in row)
     return exact, tuple(f"{value + 0.00012345678:.6f}" if isinstance(value, float) else "" for value in row)
 

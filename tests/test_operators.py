@@ -37,6 +37,20 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert max(row["count"] for row in per_task) < 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_null_keys_of_a_left_join_are_spread_too(spark):
+    left, right = spark.range(3_000).selectExpr("nullif(id DIV 3000, 0) AS key", "id"), spark.range(10).toDF("key")
+    per_task = balanced_join(left, right, ["key"], "left").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 3_000
+    assert max(row["count"] for row in per_task) < 1_000
+
+
+def test_a_side_measured_too_large_is_not_broadcast_by_spark_either(spark):
+    right = spark.range(1).selectExpr("explode(sequence(id, 5000)) AS id")
+    with session_settings(spark, {BROADCAST_BYTES: 10_000}):
+        assert "Broadcast" not in plan_of(balanced_join(spark.range(1_000), right, ["id"]))
+
+
 def test_a_broadcast_join_is_shuffled_only_if_one_task_would_make_most_pairs(spark):
     partners = spark.range(100).selectExpr("id DIV 100 AS key")
     rows = spark.range(0, 640_000, 1, 64 * spark.sparkContext.defaultParallelism)
@@ -79,6 +93,16 @@ def test_ordinals_have_no_gaps_even_when_a_third_of_the_rows_are_equal(spark):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_ordinals_depend_on_neither_their_source_nor_executor_memory(spark, tmp_path):
+    spark.range(1_000).write.parquet(str(tmp_path / "source"))
+    numbered = ordering.with_ordinal(spark.read.parquet(str(tmp_path / "source")), [F.desc("id")], "n")
+    spark.range(0).write.parquet(str(tmp_path / "source"), "overwrite")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(numbered, [(id, 999 - id) for id in range(1_000)])
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_total(spark):
     totals = ordering.with_running_total(spark.range(500), [F.desc("id")], "id", "total")
