@@ -46,7 +46,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append some days from the lake to the fact tables."""
-    load.load_range(_lake(spark, args), _warehouse(spark, args), *args.days, args.products)
+    load.load_range(_lake(spark, args), _warehouse(spark, args), *args.days, args.products, args.replace)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", _init, storage)
     add("ingest", _ingest, storage, source, days, products)
-    add("load", _load, storage, days, products)
+    loader = add("load", _load, storage, days, products)
+    loader.add_argument("--replace", action="store_true", help="replace the days, in tables always loaded this way")
     run = add("run", _run, storage, source, days)
     run.add_argument("--resumable", action="store_true", help="record progress, and skip what is done")
     stream = add("stream", _stream, storage, products)

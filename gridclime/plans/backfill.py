@@ -59,6 +59,7 @@ def source_to_models(
     Returns the report of `build_models`. Days without a good file are listed in the table `skipped_days`.
     """
     first, last = downloads.agg(F.min("file_date"), F.max("file_date")).collect()[0]
+    # Without downloads the range is reversed, which creates the tables and loads nothing.
     reports = backfill(downloads, lake, warehouse, first or date.max, last or date.min)
     skipped = _as_rows(warehouse, {product: report.skipped for product, report in reports.items()})
     warehouse.rebuild(SKIPPED_DAYS_TABLE, skipped)
@@ -114,10 +115,13 @@ class ResumableBackfill:
         return staged
 
     def _complete(self, in_doubt: ProductDays) -> None:
+        """Append those lake rows of the days that the fact table lacks."""
+
         def complete(product: Product) -> None:
             wanted = fact_rows(product, self.lake.read(product, in_doubt[product], product.grid_schema))
             first, last = wanted.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).collect()[0]
             span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+            self.warehouse.recover_partitions(product.fact_table)
             stored = self.warehouse.read(product.fact_table)
             stored = stored.where(F.col("dt").between(*map(month_start, span)) & F.col("time").between(*span))
             append_facts(self.warehouse, product, checkpointed(wanted.exceptAll(stored.select(wanted.columns))))

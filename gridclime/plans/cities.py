@@ -20,6 +20,7 @@ from gridclime.storage.warehouse import Warehouse
 CITIES_TABLE = "cities"
 REJECTED_LINES_TABLE = "cities_rejected_lines"
 
+# How far from a city a grid point may lie: by default, and in production, where fewer cities are left out.
 DEFAULT_RADIUS_M = 50_000
 PRODUCTION_RADIUS_M = 70_000
 

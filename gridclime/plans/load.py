@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 # A lake column, usually null. Files share the lake's columns, so nulls alone do not show that a measure was absent.
 LACKED_MEASURES = "lacked_measures"
 
+# The partitions of a fact table in which one day can be replaced without rewriting its month.
+BY_DAY = ("dt", "day")
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a column of their fact table, or hold it in an unusable type."""
@@ -72,31 +75,53 @@ def append_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> Non
     warehouse.append(product.fact_table, spread(fact_rows(product, rows), "dt"), ["dt"])
 
 
-def load_days(lake: Lake | FlatLake, warehouse: Warehouse, product: Product, days: Collection[date]) -> DayReport:
+def fact_rows_by_day(product: Product, rows: DataFrame) -> DataFrame:
+    """`fact_rows` for a table whose days can be replaced: partitioned `BY_DAY`, and with each row's `landed_at`."""
+    if "landed_at" not in rows.columns:
+        rows = rows.withColumn("landed_at", F.current_timestamp())
+    return fact_rows(product, rows, "landed_at").where(F.isnotnull("time")).withColumn("day", F.to_date("time"))
+
+
+def load_days(
+    lake: Lake | FlatLake, warehouse: Warehouse, product: Product, days: Collection[date], replace: bool = False
+) -> DayReport:
     """Append days of one product from the lake to its fact table, all in one job. Absent days are skipped.
 
-    If the source file of any of the days lacked a measure, nothing is loaded.
+    If the source file of any of the days lacked a measure, nothing is loaded. With `replace`, each day takes the
+    place of what the table holds for it. That needs a table partitioned by day too, which the first such load creates.
     """
     rows = lake.read(product, days)
     found = rows.select(*{"file_date", LACKED_MEASURES}.intersection(rows.columns)).distinct().collect()
     for day in found:
         if lacked := day.asDict().get(LACKED_MEASURES):
             raise SchemaMismatch(f"A {product.name} file of {day.file_date} lacks the measures {lacked}")
-    append_facts(warehouse, product, rows)
+    if replace:
+        warehouse.replace_partitions(product.fact_table, spread(fact_rows_by_day(product, rows), "day"), BY_DAY)
+    else:
+        append_facts(warehouse, product, rows)
     return DayReport.of(product, days, [day.file_date for day in found], "it is not in the lake")
 
 
 def load_range(
-    lake: Lake | FlatLake, warehouse: Warehouse, start: Day, end: Day, products: Sequence[Product] = PRODUCTS
+    lake: Lake | FlatLake,
+    warehouse: Warehouse,
+    start: Day,
+    end: Day,
+    products: Sequence[Product] = PRODUCTS,
+    replace: bool = False,
 ) -> dict[Product, DayReport]:
     """Load every day from `start` to `end` inclusive."""
-    loads = (partial(load_days, lake, warehouse, product, day_range(start, end)) for product in products)
+    loads = (partial(load_days, lake, warehouse, product, day_range(start, end), replace) for product in products)
     return dict(zip(products, concurrently(warehouse.spark, *loads), strict=True))
 
 
 def load_day(
-    lake: Lake | FlatLake, warehouse: Warehouse, day: Day | None = None, products: Sequence[Product] = PRODUCTS
+    lake: Lake | FlatLake,
+    warehouse: Warehouse,
+    day: Day | None = None,
+    products: Sequence[Product] = PRODUCTS,
+    replace: bool = False,
 ) -> dict[Product, DayReport]:
     """Load one day, by default today."""
     day = parse_day(day)
-    return load_range(lake, warehouse, day, day, products)
+    return load_range(lake, warehouse, day, day, products, replace)

@@ -27,8 +27,10 @@ FLUX_MODEL = "city_flux_model"
 GEOS_MODEL = "city_geos_model"
 MONTHLY_MODEL = "city_monthly_agg"
 
+# The number of city rows in a trial build.
 TEST_RUN_CITIES = 100
 
+# The measures of the weather model.
 WEATHER_MEASURES = ("t2m_celcius", "t10m_celcius", "ws2m", "ws10m", "prectotcorr")
 
 # The measures that describe a city's climate, each with its column in the monthly model.

@@ -16,7 +16,7 @@ from gridclime.operators.evaluation import spread
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.plans.cities import PRODUCTION_RADIUS_M
-from gridclime.plans.load import fact_rows
+from gridclime.plans.load import BY_DAY, fact_rows, fact_rows_by_day
 from gridclime.plans.models import city_geos_model
 from gridclime.products import GRID_KEY, Product
 from gridclime.session import checkpointed, concurrently
@@ -34,11 +34,12 @@ def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame)
 
     The table is partitioned by `dt` and, below it, by `day`, so nothing but the replaced days is rewritten. It
     also keeps `landed_at`. A fact table partitioned by month alone is refused: it would lose the other days.
+    The tiles of a lake day land at different times, so for those use `load_days` with `replace` instead.
     """
     table = product.fact_table
-    rows = fact_rows(product, deliveries, "landed_at").where(F.isnotnull("time")).withColumn("day", F.to_date("time"))
-    warehouse.create(table, rows.schema, ["dt", "day"])
-    warehouse.require_layout(table, ["dt", "day"])
+    rows = fact_rows_by_day(product, deliveries)
+    warehouse.create(table, rows.schema, BY_DAY)
+    warehouse.require_layout(table, BY_DAY)
 
     offered = checkpointed(rows.groupBy("day").agg(F.max("landed_at").alias("landed_at")))
     stored = warehouse.read(table).where(is_among("day", (row.day for row in offered.select("day").collect())))
@@ -48,7 +49,7 @@ def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame)
         .drop("stored_at")
     )
     latest = balanced_join(spread(rows, "day"), checkpointed(newer), newer.columns, "left_semi")
-    warehouse.replace_partitions(table, latest, ["dt", "day"])
+    warehouse.replace_partitions(table, latest, BY_DAY)
 
 
 def current_table(product: Product) -> str:

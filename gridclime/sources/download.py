@@ -21,6 +21,8 @@ from gridclime.operators.joins import balanced_join
 from gridclime.session import ship_with_tasks
 
 OK = int(HTTPStatus.OK)
+
+# How long a request waits for the connection, and then for data.
 CONNECT_TIMEOUT_S = 20
 READ_TIMEOUT_S = 200
 

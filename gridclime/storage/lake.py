@@ -39,10 +39,14 @@ class Lake:
         return cls(spark, new_workspace(spark))
 
     def location(self, product: Product) -> str:
+        """The folder of a product."""
         return f"{self.root}/{product.name}"
 
     def write(self, product: Product, rows: DataFrame) -> None:
-        """Replace the product-days that `rows` belong to, and no others. Rows without a `file_date` are not stored."""
+        """Replace the product-days that `rows` belong to, and no others. Rows without a `file_date` are not stored.
+
+        Nothing is shuffled: each task writes one file for every day that it holds.
+        """
         dated = without_nan(rows).where(F.isnotnull("file_date")).withColumns(date_parts("file_date"))
         (
             dated.drop("file_date")

@@ -75,16 +75,23 @@ class Warehouse:
             self.link(name, self.location(name))
         else:
             self._register(name, stored.schema, partition_folders(self.spark, self.location(name)))
+            self.recover_partitions(name)
         return True
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, unless it exists. Rows already in its folder are kept."""
         if not self.exists(name):
-            self._register(name, schema, partition_by, has_rows=False)
+            self._register(name, schema, partition_by)
 
     def link(self, name: str, path: str) -> None:
         """Give a name to Parquet data that lives elsewhere. The link is a view, so nothing can write through it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS SELECT * FROM parquet.{quoted(path)}")
+        source = f"parquet.{quoted(qualified(self.spark, path))}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS SELECT * FROM {source}")
+
+    def recover_partitions(self, name: str) -> None:
+        """Register partition folders that the catalog does not know, as after a write that stopped half-way."""
+        if partition_folders(self.spark, self.location(name)):
+            self.spark.catalog.recoverPartitions(self.identifier(name))
 
     def columns(self, name: str) -> list[TableColumn]:
         """The catalog's description of a table's columns, in order."""
@@ -163,15 +170,13 @@ class Warehouse:
     def _is_stream_sink(self, name: str) -> bool:
         return bool(matching_paths(self.spark, f"{self.location(name)}/_spark_metadata"))
 
-    def _register(self, name: str, schema: StructType, partition_by: Sequence[str], has_rows: bool = True) -> None:
+    def _register(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier(name)} ({columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_literal(self.location(name))}"
         )
-        if partition_by and has_rows:
-            self.spark.catalog.recoverPartitions(self.identifier(name))
 
     def _insert(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool) -> None:
         if self._is_stream_sink(name):

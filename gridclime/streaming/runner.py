@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -43,7 +43,7 @@ def replay(
     `job` gets one stream per table. `arrival` names the column that says when a row arrived.
     """
     spark = tables[0].sparkSession
-    landings: Mapping[str, DataFrame] = {new_workspace(spark): table for table in tables}
+    landings = {new_workspace(spark): table for table in tables}
     wave = sum(((F.col(arrival) >= stop).eqNullSafe(True).cast("int") for stop in stops), F.lit(0))
     for number in range(len(stops) + 1):
         writers = {path: rows.where(wave == number).write.mode("append") for path, rows in landings.items()}

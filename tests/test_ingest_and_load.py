@@ -2,13 +2,16 @@
 
 from datetime import UTC, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gridclime.plans import backfill, ingest, load
 from gridclime.plans.backfill import ResumableBackfill
 from gridclime.products import FLUX, GEOS
-from tests.builders import data_files, download, grid_file, on, reading, table
+from gridclime.storage.lake import FlatLake
+from tests.builders import at, data_files, download, grid_file, on, reading, table
 from tests.compare import assert_same_rows
 
 SPAN = ("2022-01-30", "2022-02-02")
@@ -68,6 +71,31 @@ def test_backfill_keeps_all_variables_in_the_lake_and_the_measures_in_the_tables
     assert _rows_per_day(warehouse, GEOS) == {"2022-01-30": 12, "2022-02-01": 12, "2022-02-02": 24}
 
 
+def test_a_replacing_load_takes_all_tiles_of_its_day_and_leaves_the_rest_of_the_month(
+    spark, downloads, lake, warehouse
+):
+    ingest.ingest_range(downloads, lake, warehouse, *SPAN)
+    load.load_range(lake, warehouse, *SPAN, replace=True)
+    second_tile = table(spark, "source_files", download(20, GEOS, "2022-02-01", fetched="2025-06-01", tile="east"))
+    ingest.ingest_day(downloads.union(second_tile), lake, warehouse, "2022-02-01")
+    for _ in range(2):
+        load.load_day(lake, warehouse, "2022-02-01", replace=True)
+    assert _rows_per_day(warehouse, GEOS) == {"2022-01-30": 12, "2022-02-01": 24, "2022-02-02": 12}
+
+
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_lake_that_pandas_wrote_with_one_file_per_day_loads_too(spark, warehouse, tmp_path, replace):
+    measures = {measure.upper(): np.float32([1.5, np.nan]) for measure in FLUX.measures}
+    day = pd.DataFrame({"time": pd.Timestamp("2022-01-02").as_unit("us"), "lat": 0.5, "lon": [0.5, 1.5], **measures})
+    (tmp_path / "flux/2022/01").mkdir(parents=True)
+    day.to_parquet(tmp_path / "flux/2022/01/flux_2022_01_02.parquet", compression="gzip")
+
+    flat = FlatLake(spark, f"{tmp_path}/{{product}}/*/*/*.parquet")
+    load.load_day(flat, warehouse, "2022-01-02", replace=replace)
+    loaded = warehouse.read(FLUX.fact_table).select("time", "lon", "toa_sw_dwn")
+    assert_same_rows(loaded, [(at("2022-01-02"), 0.5, 1.5), (at("2022-01-02"), 1.5, None)])
+
+
 def test_a_reversed_range_loads_nothing(downloads, lake, warehouse):
     backfill.backfill(downloads, lake, warehouse, *reversed(SPAN))
     assert lake.read(GEOS).isEmpty() and warehouse.read(GEOS.fact_table).isEmpty()
@@ -112,6 +140,14 @@ def test_a_restart_does_only_what_is_unfinished(downloads, lake, warehouse):
     assert _rows_per_day(warehouse, GEOS) == dict.fromkeys(DELIVERED, 12)
 
 
+def test_files_committed_just_before_the_catalog_learned_of_them_are_not_doubled(downloads, lake, warehouse):
+    job = ResumableBackfill(downloads, lake, warehouse)
+    job.run(*SPAN, pause_at=DELIVERED[0])
+    load.fact_rows(GEOS, lake.read(GEOS)).write.parquet(warehouse.location(GEOS.fact_table), "append", "dt")
+    job.run(*SPAN)
+    assert _rows_per_day(warehouse, GEOS) == dict.fromkeys(DELIVERED, 12)
+
+
 @pytest.mark.parametrize("rows_committed", [0, 17, 36])
 def test_a_crash_around_the_append_neither_loses_nor_doubles_rows(
     downloads, lake, warehouse, monkeypatch, rows_committed
