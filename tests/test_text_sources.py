@@ -1,6 +1,9 @@
 """Run requests, downloads, JSON replies and CSV exports. All addresses, bodies and lines are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 from contextlib import nullcontext
 from types import SimpleNamespace
 
@@ -157,6 +160,23 @@ def test_csv_text_is_kept_as_it_is_and_bad_lines_say_why(spark):
     assert_same_rows(parsed.where("problem IS NOT NULL").select("line", "problem"), list(bad_lines.items()))
 
 
+def test_any_text_survives_a_round_trip_through_csv(spark):
+    dice = random.Random(11)
+
+    def text() -> str:
+        return "".join(dice.choices([*"\", \t\\#'é\u0301\u2028", "NA"], k=dice.randrange(5)))
+
+    def line(record: list) -> str:
+        written = io.StringIO()
+        csv.writer(written, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="").writerow(record)
+        return written.getvalue()
+
+    records = [[text(), text(), 1.5, 2.5, text(), text(), text(), 3.5, number] for number in range(3_000)]
+    lines = local_table(spark, list(enumerate(map(line, records))), "line_no long, line string")
+    expected = [(*(None if value == "" else value for value in record), None) for record in records]
+    assert_same_rows(parse_lines(lines).drop("line_no", "line"), expected)
+
+
 def test_an_export_is_read_by_its_own_header_and_appended(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text('"id","lng","lat","capital"\n5,-74.5,4.0,yes\nfive,0,0,no\n\n6,1,,no\n')
     (tmp_path / "b.csv").write_text('"id","lng","lat","capital"\n4,0.0003,2,\n')
