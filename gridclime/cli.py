@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gridclime.periods import parse_day
 from gridclime.plans import backfill, cities, fetch, ingest, load, models
-from gridclime.products import PRODUCTS, product_named
+from gridclime.products import PRODUCTS, Product, product_named
 from gridclime.session import build_session
 from gridclime.sources.manifest import date_range
 from gridclime.storage.lake import Lake
 from gridclime.storage.warehouse import Warehouse
-from gridclime.streaming.loads import load_facts
+from gridclime.streaming.loads import follow_lake, load_facts
 from gridclime.streaming.runner import read_landing
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -61,11 +62,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lake files that are new since the last time, exactly once."""
     lake, warehouse = _lake(spark, args), _warehouse(spark, args)
-    running = [
-        load_facts(warehouse, product, read_landing(spark, lake.location(product), product.grid_schema), args.every)
-        for product in args.products
-    ]
-    for query in running:
+
+    def stream(product: Product) -> StreamingQuery:
+        if args.replace:
+            return follow_lake(lake, warehouse, product, args.every)
+        rows = read_landing(spark, lake.location(product), product.grid_schema)
+        return load_facts(warehouse, product, rows, args.every)
+
+    for query in [stream(product) for product in args.products]:
         query.awaitTermination()
 
 
@@ -134,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     products = argparse.ArgumentParser(add_help=False)
     products.add_argument("--products", type=product_named, nargs="+", default=PRODUCTS, help="flux, geos or both")
 
+    mode = argparse.ArgumentParser(add_help=False)
+    mode.add_argument("--replace", action="store_true", help="replace days, in tables that are always loaded this way")
+
     source = argparse.ArgumentParser(add_help=False)
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--downloads", help="Parquet log of files that were downloaded already")
@@ -152,11 +159,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", _init, storage)
     add("ingest", _ingest, storage, source, days, products)
-    loader = add("load", _load, storage, days, products)
-    loader.add_argument("--replace", action="store_true", help="replace the days, in tables always loaded this way")
+    add("load", _load, storage, days, products, mode)
     run = add("run", _run, storage, source, days)
     run.add_argument("--resumable", action="store_true", help="record progress, and skip what is done")
-    stream = add("stream", _stream, storage, products)
+    stream = add("stream", _stream, storage, products, mode)
     stream.add_argument("--every", help="keep running at an interval like '10 minutes'")
     add("load-cities", _load_cities, storage).add_argument("csv", help="file, folder or glob")
     build = add("build-models", _build_models, storage)

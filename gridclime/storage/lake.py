@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,12 @@ class Lake:
         return stored.withColumn("file_date", F.make_date(*_PARTITIONS)).drop(*_PARTITIONS)
 
 
+def day_of_file(path: Column | str) -> Column:
+    """The product-day that a file of a `Lake` belongs to, from its path."""
+    folders = "/".join(rf"{name}=(\d+)" for name in _PARTITIONS)
+    return F.make_date(*(F.regexp_extract(path, f"/{folders}/[^/]+$", group).cast("int") for group in (1, 2, 3)))
+
+
 class FlatLake:
     """A read-only lake of Parquet files without partition folders. A row's day is the UTC date of its `time`.
 

@@ -17,11 +17,11 @@ from gridclime.operators.evaluation import once_per_row
 from gridclime.periods import end_of, start_of
 from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings
 from gridclime.plans.ingest import merge_downloads
-from gridclime.plans.load import fact_rows
+from gridclime.plans.load import fact_rows, load_days
 from gridclime.products import FLUX, GRID_KEY, Product
-from gridclime.storage.lake import Lake
+from gridclime.storage.lake import Lake, day_of_file
 from gridclime.storage.warehouse import Warehouse
-from gridclime.streaming.runner import start
+from gridclime.streaming.runner import read_landing, start
 
 DOWNLOAD_PROBLEMS_TABLE = "download_problems"
 LIVE_FLUX_MODEL = "city_flux_model_live"
@@ -33,6 +33,22 @@ def load_facts(warehouse: Warehouse, product: Product, rows: DataFrame, every: s
     return start(warehouse.stream_writer(product.fact_table, facts, ["dt"]), warehouse, product.fact_table, every)
 
 
+def follow_lake(lake: Lake, warehouse: Warehouse, product: Product, every: str | None = None) -> StreamingQuery:
+    """Keep a fact table equal to the lake: each day that gets new files is loaded again and replaces its old rows.
+
+    Use this where days are ingested more than once. `load_facts` would take such a day's files for new rows.
+    """
+
+    def reload_days(batch: DataFrame, _batch_id: int) -> None:
+        days = batch.distinct().select(day_of_file("file_path")).distinct().collect()
+        load_days(lake, warehouse, product, [day for (day,) in days], replace=True)
+
+    # A file may be replaced between being listed and being read. Its successor then comes with a later batch.
+    rows = read_landing(lake.spark, lake.location(product), "time timestamp", ignoreMissingFiles="true")
+    writer = rows.select("_metadata.file_path").writeStream.foreachBatch(reload_days)
+    return start(writer, warehouse, f"follow_{product.name}_lake", every)
+
+
 def ingest_downloads(
     lake: Lake, warehouse: Warehouse, downloads: DataFrame, every: str | None = None
 ) -> StreamingQuery:

@@ -18,12 +18,13 @@ from gridclime.storage.warehouse import Warehouse
 MAX_BYTES_PER_BATCH = 256 << 30
 
 
-def read_landing(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files in a folder and below it, as they appear. Each file is read once."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
-    return configure(spark).readStream.schema(schema).options(**options).parquet(path)
+def read_landing(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """The Parquet files in a folder and below it, as they appear. Each file is read once, however old it is.
+
+    `options` are further options of Spark's file source.
+    """
+    defaults = {"recursiveFileLookup": "true", "maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    return configure(spark).readStream.schema(schema).options(**(defaults | options)).parquet(path)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:

@@ -43,6 +43,17 @@ def test_the_stream_command_loads_new_lake_days_once(spark, tmp_path, addresses)
     assert Warehouse(spark, f"{tmp_path}/store/warehouse").read(GEOS.fact_table).count() == 24
 
 
+def test_a_replacing_stream_follows_a_day_that_is_ingested_again(spark, tmp_path, addresses):
+    root = f"--root={tmp_path}/store"
+    main(["ingest", root, *addresses, "--start=2022-01-31", "--end=2022-02-01"])
+    main(["stream", root, "--replace"])
+    (tmp_path / "geos_2022-01-31.nc").write_bytes(grid_file("2022-01-31", 310.0, GEOS.measures))
+    main(["ingest", root, *addresses, "--date=2022-01-31"])
+    main(["stream", root, "--replace"])
+    facts = Warehouse(spark, f"{tmp_path}/store/warehouse").read(GEOS.fact_table)
+    assert_same_rows(facts.groupBy("t2m").count(), [(300.0, 11), (310.0, 11), (None, 2)])
+
+
 def test_a_ready_made_query_can_be_stored(spark, tmp_path, tiny_dir):
     main(["query", "exploration.time_extent", tiny_dir, f"--output={tmp_path}/extent"])
     assert spark.read.parquet(f"{tmp_path}/extent").count() == 4
