@@ -1,4 +1,7 @@
-"""Equi-joins that stay balanced: broadcast a side that was measured to be small, otherwise split the hot keys."""
+"""Equi-joins that stay balanced: broadcast a side that was measured to be small, otherwise split the hot keys.
+
+Samples decide only how the work is divided. The result is always that of the plain join.
+"""
 
 from __future__ import annotations
 

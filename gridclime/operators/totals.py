@@ -40,7 +40,7 @@ def totals_without_hot_keys(rows: DataFrame, period: str, others: Sequence[str],
     """Totals by `period` and the `others` in which no key has very many rows, though keys may still repeat.
 
     Grouping a table whose keys are nearly all distinct would shuffle it for nothing. So a sample finds the
-    span of periods that have a hot key, and only that span is grouped.
+    span of periods that have a hot key, and only that span is grouped. Every row counts, whatever the sample shows.
     """
     keys = [period, *others]
     sampled = rows.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).count()

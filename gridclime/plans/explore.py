@@ -149,6 +149,7 @@ def grid_matrix(grid: DataFrame, variable: str, time: datetime, max_columns: int
     lons = sorted(row.lon for row in points.select("lon").distinct().take(max_columns + 1))
     if len(lons) > max_columns:
         raise ValueError(f"The matrix would have more than {max_columns} columns")
+    # Its size has just been checked, so it can be broadcast.
     columns = local_table(grid.sparkSession, list(enumerate(lons)), "slot int, lon double")
 
     def gap(length: Column) -> Column:

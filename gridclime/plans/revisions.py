@@ -19,11 +19,12 @@ from gridclime.plans.cities import PRODUCTION_RADIUS_M
 from gridclime.plans.load import BY_DAY, fact_rows, fact_rows_by_day
 from gridclime.plans.models import city_geos_model
 from gridclime.products import GRID_KEY, Product
-from gridclime.session import checkpointed, concurrently
+from gridclime.session import checkpointed, concurrently, local_table
 from gridclime.storage.warehouse import Warehouse
 
 REFRESHED_MODEL = "city_geos_model_incremental"
 APPLIED_DELIVERIES_TABLE = "city_geos_model_deliveries"
+FINISHED_REFRESHES_TABLE = "city_geos_model_refreshes"
 
 # Stands in for null in a join key.
 _DAY_OF_UNDATED_ROWS = date.max
@@ -96,26 +97,30 @@ def refresh_city_model(
 ) -> int:
     """Add to the stored weather city model the deliveries in `geos` that it does not hold yet.
 
-    The model is partitioned by month and by `refresh`, the number that this function returns; the first
-    build is 0. Stored partitions are never rewritten. The deliveries are recorded last, in one file, so a
-    refresh that was interrupted gets the same number next time and replaces what it had written.
+    The model and its list of deliveries are partitioned by `refresh`, the number that this function returns; the
+    first build is 0. Finished refreshes are never rewritten. A refresh counts as finished once a single row says
+    so, so one that was interrupted gets the same number next time and replaces what it had written.
     """
     delivery = ["delivery_day", "landed_at"]
     geos = geos.withColumn("delivery_day", F.coalesce(F.to_date("time"), F.lit(_DAY_OF_UNDATED_ROWS)))
-    pending, refresh = geos.select(delivery).distinct(), 0
-    if warehouse.exists(APPLIED_DELIVERIES_TABLE):
-        applied = warehouse.read(APPLIED_DELIVERIES_TABLE)
+    refresh = warehouse.read(FINISHED_REFRESHES_TABLE).count() if warehouse.exists(FINISHED_REFRESHES_TABLE) else 0
+    pending = geos.select(delivery).distinct()
+    if refresh:
+        applied = warehouse.read(APPLIED_DELIVERIES_TABLE).where(F.col("refresh") < refresh)
         pending = pending.join(applied, delivery, "left_anti")
-        refresh = applied.agg(F.coalesce(F.max("refresh") + 1, F.lit(0))).collect()[0][0]
     pending = checkpointed(pending)
 
     # The literal bound lets the scan skip the row groups that landed before anything pending.
     earliest = pending.agg(F.unix_micros(F.min("landed_at"))).collect()[0][0]
     recent = geos.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     new_rows = balanced_join(recent, pending, delivery, "left_semi")
-    added = city_geos_model(cities, new_rows, join_radius, is_test_run=False)
-    stamp = {"dt": month_start(), "refresh": F.lit(refresh)}
-    warehouse.replace_partitions(REFRESHED_MODEL, added.withColumns(stamp), list(stamp))
-    if earliest is not None:
-        warehouse.append(APPLIED_DELIVERIES_TABLE, pending.withColumn("refresh", F.lit(refresh)).coalesce(1))
+    added = city_geos_model(cities, new_rows, join_radius, is_test_run=False).withColumn("dt", month_start())
+
+    number = {"refresh": F.lit(refresh)}
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(REFRESHED_MODEL, added.withColumns(number), ["dt", "refresh"]),
+        lambda: warehouse.replace_partitions(APPLIED_DELIVERIES_TABLE, pending.withColumns(number), ["refresh"]),
+    )
+    warehouse.append(FINISHED_REFRESHES_TABLE, local_table(warehouse.spark, [(refresh,)], "refresh int"))
     return refresh
