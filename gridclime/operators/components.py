@@ -59,9 +59,8 @@ def with_component(
 
 def _pieces(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """A row per node and range that it occurs in: its `piece` there, and its `label`, the piece in its own range."""
-    pieces = edges.repartitionByRange(tasks, "a", "b").mapInArrow(
-        partial(_local_pieces, seed), "node long, piece long, is_source boolean"
-    )
+    ranges = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
+    pieces = ranges.mapInArrow(partial(_local_pieces, seed), "node long, piece long, is_source boolean")
     own_range_first = Window.partitionBy("node").orderBy(F.desc("is_source"), "piece")
     return pieces.select(
         "node",

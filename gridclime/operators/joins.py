@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from gridclime.functions.values import all_present, quoted
+from gridclime.session import checkpointed, task_count
 
 # Session settings. A broadcast limit of -1 forces every join here onto its shuffled path.
 BROADCAST_BYTES = "spark.gridclime.join.broadcastBytes"
@@ -20,9 +21,6 @@ PAIRS_PER_TASK = "spark.gridclime.join.pairsPerTask"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_PAIRS_PER_TASK = 2_000_000
-
-# Only the heaviest keys are split, which bounds the broadcast list of them. Lighter keys join unsplit.
-_MAX_SPLIT_KEYS = 20_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
 # How many times a core's fair share of the pairs one task may make before a shuffle is worth its cost.
@@ -79,7 +77,7 @@ def _evened_out(left: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame
         most, total = (number or 0 for number in per_partition.agg(F.max("pairs"), F.sum("pairs")).first())
         if most <= max(_pairs_per_task(spark) * share, _TOLERATED_LOAD * total / spark.sparkContext.defaultParallelism):
             return left
-    return left.repartition(_tasks(spark))
+    return left.repartition(task_count(spark))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,27 +90,32 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot salt a {how} join")
-    keys, tasks = list(keys), _tasks(left.sparkSession)
+    keys, tasks = list(keys), task_count(left.sparkSession)
     right = right.where(all_present(keys))
     if how in ("inner", "left_semi"):
         left = left.where(all_present(keys))
-    hot_keys = _hot_keys(left, right, keys, tasks, may_cut_right=how == "inner")
-    if hot_keys is None:
+    hot_keys = checkpointed(_hot_keys(left, right, keys, may_cut_right=how == "inner"))
+    if hot_keys.isEmpty():
         return left.join(_never_broadcast(right), keys, how)
+    hot_names = {key: f"_hot_{index}" for index, key in enumerate(keys)}
+    hot_keys = hot_keys.withColumnsRenamed(hot_names)
+    # A lookup adds no rows, so where it has to shuffle, adaptive execution can split it by bytes.
+    lookup = F.broadcast(hot_keys) if fits_broadcast(hot_keys) else _never_broadcast(hot_keys)
 
     def salted(rows: DataFrame, is_cut: Column) -> DataFrame:
-        # The salt depends on a row's values and input partition only, so a retried task repeats it.
-        own_part = F.pmod(F.hash(*map(quoted, rows.columns), F.spark_partition_id()), F.col("_parts"))
+        columns = [quoted(name) for name in rows.columns]
+        marked = rows.join(lookup, [F.col(key).eqNullSafe(F.col(hot)) for key, hot in hot_names.items()], "left")
+        # Rows take the parts in turn, so copies of one row spread too. Sorted, a retried task repeats the turns.
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
         salts = (
             F.when(F.isnull("_parts"), F.array(F.lit(0)))
             .when(is_cut, F.array("_own_part"))
             .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
         )
         return (
-            rows.join(F.broadcast(hot_keys), [rows[key].eqNullSafe(hot_keys[key]) for key in keys], "left")
-            .drop(*(hot_keys[key] for key in keys))
-            .withColumn("_own_part", own_part)
-            .select(*map(quoted, rows.columns), F.explode(salts).alias("_salt"))
+            marked.sortWithinPartitions(F.when(is_cut, F.xxhash64(*columns, *map(F.isnull, columns))))
+            .withColumn("_own_part", F.pmod(turn, F.col("_parts")).cast("int"))
+            .select(*columns, F.explode(salts).alias("_salt"))
             .repartition(tasks, *keys, "_salt")
         )
 
@@ -125,8 +128,8 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, may_cut_right: bool) -> DataFrame | None:
-    """The keys worth splitting with their number of parts and the side to cut, or None if there are none."""
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], may_cut_right: bool) -> DataFrame:
+    """Every key worth splitting, with its number of parts and the side to cut."""
     spark = left.sparkSession
     pairs_per_task, share = _pairs_per_task(spark), _sample_share(spark)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
@@ -135,23 +138,10 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, ma
         .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     )
-    work = (F.greatest("_left", F.lit(1)) / share) * (F.greatest("_right", F.lit(1)) / share)
-    heaviest = (
-        counts.where(work > pairs_per_task)
-        .orderBy(work.desc())
-        .limit(_MAX_SPLIT_KEYS)
-        .select(
-            *keys,
-            F.ceil(F.least(work / pairs_per_task, F.lit(4 * tasks))).cast("int").alias("_parts"),
-            ((F.col("_left") >= F.col("_right")) | F.lit(not may_cut_right)).alias("_cut_left"),
-        )
-    )
-    found = heaviest.toArrow()
-    return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
-
-
-def _tasks(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    left_rows, right_rows = (F.greatest(side, F.lit(1)) / share for side in ("_left", "_right"))
+    cut_left = (left_rows >= right_rows) | F.lit(not may_cut_right)
+    parts = F.least(left_rows * right_rows / pairs_per_task, F.when(cut_left, left_rows).otherwise(right_rows))
+    return counts.where(parts > 1).select(*keys, F.ceil(parts).cast("int").alias("_parts"), cut_left.alias("_cut_left"))
 
 
 def _pairs_per_task(spark: SparkSession) -> int:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# An environment variable: the work folder of a local session that has no checkpoint folder.
+LOCAL_WORK_DIR = "GRIDCLIME_WORK_DIR"
+
 # A grid's `time` is a day label. In a zone west of UTC the first of a month would fall in the month before.
 _REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -66,18 +69,18 @@ def _preferred_settings(spark: SparkSession) -> dict[str, Any]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: `spark.checkpoint.dir`.
+    """The work folder that every executor can reach: `spark.checkpoint.dir`.
 
-    A local session without the setting gets a temporary folder. On a cluster that would be a
-    different folder on each machine, so there the setting is required.
+    Where that is unset, a local session takes the folder that the caller names in `GRIDCLIME_WORK_DIR`, or else
+    one in its SQL warehouse. On a cluster either could be a different folder on each machine, so there the setting
+    is required.
     """
-    if root := spark.conf.get(CHECKPOINT_DIR, None):
-        return root.rstrip("/")
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridclime-"))
+    if root := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(os.environ.get(LOCAL_WORK_DIR) or f"{spark.conf.get('spark.sql.warehouse.dir')}/work")
     return context.getCheckpointDir()
 
 
@@ -94,6 +97,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: for wide rows, of which later steps read only some columns."""
+    spark, folder = rows.sparkSession, new_workspace(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a step whose cost is not in its bytes, so that adaptive execution must not merge them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow puts them into the plan, so no Python worker has to start."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

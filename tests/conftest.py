@@ -32,6 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": 8,
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",

@@ -37,6 +37,24 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert max(row["count"] for row in per_task) < 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_copies_of_one_row_in_one_partition_are_joined_by_many_tasks(spark):
+    copies = spark.range(0, 3_000, 1, 1).selectExpr("id DIV 3000 AS key")
+    partners = spark.range(10).selectExpr("id DIV 10 AS key", "id")
+    per_task = balanced_join(copies, partners, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 30_000
+    assert max(row["count"] for row in per_task) < 6_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_lightest_of_very_many_hot_keys_is_split_too(spark):
+    keys = 25_000
+    left = spark.range(12 * keys - 1).selectExpr("id DIV 12 AS key")
+    right = spark.range(12 * keys).selectExpr("id DIV 12 AS key")
+    tasks = balanced_join(left, right, ["key"]).select("key", F.spark_partition_id()).distinct()
+    assert tasks.where(F.col("key") == keys - 1).count() > 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_null_keys_of_a_left_join_are_spread_too(spark):
     left, right = spark.range(3_000).selectExpr("nullif(id DIV 3000, 0) AS key", "id"), spark.range(10).toDF("key")

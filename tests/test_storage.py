@@ -1,6 +1,5 @@
 """The lake, the warehouse and the shared folder."""
 
-import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from gridclime.periods import day_range
 from gridclime.plans.load import append_facts, initialize_tables
 from gridclime.products import FLUX, GEOS
-from gridclime.session import CHECKPOINT_DIR, local_table, new_workspace, shared_root
+from gridclime.session import CHECKPOINT_DIR, LOCAL_WORK_DIR, local_table, new_workspace, shared_root
 from gridclime.storage.lake import FlatLake
 from gridclime.storage.warehouse import Warehouse
 from tests.builders import NAN, at, data_files, on, reading, session_settings, table
@@ -117,12 +116,13 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
             assert new_workspace(spark).startswith("hdfs://shared/scratch/gridclime-")
 
 
-def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+@pytest.mark.parametrize(("named", "expected"), [("/callers/folder", "/callers/folder"), ("", "file:/tables/work")])
+def test_a_local_session_without_the_setting_works_where_its_caller_says(monkeypatch, named, expected):
+    monkeypatch.setenv(LOCAL_WORK_DIR, named)
     folders = [None]
     context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert shared_root(session) == shared_root(session) == str(next(tmp_path.iterdir()))
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    assert shared_root(session) == shared_root(session) == expected
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
