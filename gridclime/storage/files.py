@@ -34,6 +34,16 @@ def read_small_file(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that a writer has just put into `folder`. Spark's writers fix the ending of their names."""
+    file_system, pattern = _resolve(spark, f"{folder}/*{old}")
+    for status in file_system.globStatus(pattern) or []:
+        path = status.getPath()
+        target = spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), path.getName().removesuffix(old) + new)
+        if not file_system.rename(path, target):
+            raise OSError(f"Could not rename {path.toString()}")
+
+
 def read_if_present(
     spark: SparkSession, pattern: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame | None:
