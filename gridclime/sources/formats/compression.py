@@ -4,27 +4,19 @@ from __future__ import annotations
 
 import bz2
 import json
-import struct
 import zlib
 
-import numpy as np
 import pyarrow as pa
 
 from gridclime.sources.formats.cf import MissingDecoder, UnreadableGrid
 
-# From the Blosc chunk format: the header, its flag bits, and the inner codecs by their number.
-_BLOSC_HEADER = "<BBBBIII"
-_BYTE_SHUFFLED, _STORED_PLAIN, _BIT_SHUFFLED, _NOT_SPLIT = 0x01, 0x02, 0x04, 0x10
-_BLOSC_CODECS = {1: "lz4_raw", 2: "snappy", 3: "zlib", 4: "zstd"}
-_MAX_SPLITS, _MIN_SPLIT_BYTES = 16, 128
-
 
 def decompress(content: bytes, compressor: str | None, size: int) -> bytes:
     """The `size` plain bytes of a chunk. `compressor` is the JSON that describes it in the array's metadata."""
     config = json.loads(compressor) if compressor else None
     try:
         plain = _decompress(content, config, size) if config else content
-    except (OSError, ValueError, zlib.error, struct.error) as error:
+    except (OSError, ValueError, zlib.error) as error:
         raise UnreadableGrid(f"damaged chunk: {error}") from error
     if len(plain) != size:
         raise UnreadableGrid(f"chunk holds {len(plain)} bytes instead of {size}")
@@ -37,10 +29,6 @@ def _decompress(content: bytes, config: dict, size: int) -> bytes:
         return _inflate(codec, content, size)
     if codec == "lz4":
         return _inflate("lz4_raw", content[4:], size)
-    if codec == "blosc":
-        flags = struct.unpack_from(_BLOSC_HEADER, content)[2]
-        if flags & _STORED_PLAIN or (flags >> 5 in _BLOSC_CODECS and not flags & _BIT_SHUFFLED):
-            return _unblosc(content, size)
     try:
         import numcodecs
     except ImportError as error:
@@ -54,30 +42,3 @@ def _inflate(codec: str, content: bytes, size: int) -> bytes:
     if codec == "bz2":
         return bz2.decompress(content)
     return pa.decompress(content, size, codec, asbytes=True)
-
-
-def _unblosc(content: bytes, size: int) -> bytes:
-    """A Blosc chunk is a list of blocks; each is shuffled by byte position and compressed as one or more streams."""
-    _, _, flags, item_bytes, plain_bytes, block_bytes, packed_bytes = struct.unpack_from(_BLOSC_HEADER, content)
-    if (plain_bytes, packed_bytes) != (size, len(content)) or not item_bytes or not block_bytes:
-        raise ValueError("the Blosc header does not match the chunk")
-    if flags & _STORED_PLAIN:
-        return content[struct.calcsize(_BLOSC_HEADER) :]
-
-    blocks = []
-    starts = struct.unpack_from(f"<{-(-size // block_bytes)}I", content, struct.calcsize(_BLOSC_HEADER))
-    for index, position in enumerate(starts):
-        length = min(block_bytes, size - index * block_bytes)
-        may_split = length == block_bytes and item_bytes <= _MAX_SPLITS and length // item_bytes >= _MIN_SPLIT_BYTES
-        streams = item_bytes if may_split and not flags & _NOT_SPLIT else 1
-        block = b""
-        for _ in range(streams):
-            (packed,) = struct.unpack_from("<I", content, position)
-            stream, position = content[position + 4 : position + 4 + packed], position + 4 + packed
-            is_plain = packed == length // streams
-            block += stream if is_plain else _inflate(_BLOSC_CODECS[flags >> 5], stream, length // streams)
-        if flags & _BYTE_SHUFFLED:
-            whole = length - length % item_bytes
-            block = np.frombuffer(block, np.uint8, whole).reshape(item_bytes, -1).T.tobytes() + block[whole:]
-        blocks.append(block)
-    return b"".join(blocks)

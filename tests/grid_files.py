@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 
 AXES = ("time", "lat", "lon")
 NETCDF_TYPES = {"int8": 1, "int16": 3, "int32": 4, "float32": 5, "float64": 6}
@@ -132,27 +131,3 @@ def zarr_objects(store: str, arrays: dict[str, Array]) -> dict[str, bytes]:
 
 
 ZLIB = {"compressor": {"id": "zlib", "level": 1}, "compress": zlib.compress}
-
-
-def blosc_bytes(
-    plain: bytes, item_bytes: int, codec: str = "lz4", block_bytes: int = 1024, split: bool = True
-) -> bytes:
-    """A byte-shuffled Blosc chunk."""
-    number, pack = {
-        "lz4": (1, lambda stream: pa.compress(stream, "lz4_raw", asbytes=True)),
-        "zlib": (3, zlib.compress),
-        "zstd": (4, lambda stream: pa.compress(stream, "zstd", asbytes=True)),
-    }[codec]
-    block_bytes = min(block_bytes, len(plain))
-    split = split and block_bytes // item_bytes >= 128
-    blocks = []
-    for start in range(0, len(plain), block_bytes):
-        block = plain[start : start + block_bytes]
-        planes = [block[position::item_bytes] for position in range(item_bytes)]
-        streams = planes if split and len(block) == block_bytes else [b"".join(planes)]
-        smallest = (min(stream, pack(stream), key=len) for stream in streams)
-        blocks.append(b"".join(struct.pack("<I", len(stream)) + stream for stream in smallest))
-    *starts, total = 16 + 4 * len(blocks) + np.cumsum([0, *map(len, blocks)])
-    flags = number << 5 | (0 if split else 0x10) | 0x01
-    header = struct.pack(f"<4B{3 + len(blocks)}I", 2, 1, flags, item_bytes, len(plain), block_bytes, total, *starts)
-    return header + b"".join(blocks)
