@@ -18,6 +18,8 @@ EXPORT_HEADER = "city,city_ascii,lat,lng,country,iso2,admin_name,population,id"
 _DECIMAL = ("double", r"\A-?\d+(\.\d+)?\z")
 _NUMBERS = {"lat": _DECIMAL, "lng": _DECIMAL, "population": _DECIMAL, "id": ("long", r"\A-?\d+\z")}
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `line`s of text files with a `line_no` from 1 that runs on through the files in the order of their paths."""
@@ -51,12 +53,15 @@ def parse_lines(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
         raise ValueError(f"The city export has no column {missing}; its header is {header!r}")
     schema = ", ".join(f"{quoted(name)} string" for name in [*columns, "_damaged"])
     fields = F.from_csv("line", schema, {"escape": '"', "columnNameOfCorruptRecord": "_damaged"})
+    # The parser fails the whole job on a line of very many fields, so it gets only lines with the right number.
+    commas = F.regexp_count(F.regexp_replace("line", _QUOTED_FIELD, ""), F.lit(","))
+    fields = once_per_row(F.when(commas == len(columns) - 1, fields))
     records = spread(lines.where(~F.col("line").isin("", header)), "line_no")
-    records = records.withColumn("fields", once_per_row(fields)).select("line_no", "line", "fields.*")
+    records = records.withColumn("_fields", fields).select("line_no", "line", "_fields", "_fields.*")
 
-    problem, numbers = F.when(F.isnotnull("_damaged"), "wrong_field_count"), {}
+    problem, numbers = F.when(F.isnull("_fields") | F.isnotnull("_damaged"), "wrong_field_count"), {}
     for name in (name for name in columns if name in _NUMBERS):
         data_type, form = _NUMBERS[name]
         numbers[name] = F.when(F.col(name).rlike(form), F.col(name).try_cast(data_type))
         problem = problem.when(F.isnotnull(name) & F.isnull(numbers[name]), f"bad_{name}")
-    return records.withColumns({"problem": problem, **numbers}).drop("_damaged")
+    return records.withColumns({"problem": problem, **numbers}).drop("_fields", "_damaged")

@@ -1,9 +1,9 @@
 """Flatten NetCDF files into rows, in parallel over the files.
 
 Every function takes a DataFrame with a binary `content` column, from a download table or from Spark's
-`binaryFile` source, and repeats its other columns on the rows that each file gives. Fill values and NaN become
-null, scale and offset are applied, and `time` is the UTC instant that the file's units name. A file that cannot
-be read gives no rows; `inspect_files` says why.
+`binaryFile` source, and repeats its other columns on the rows that each file gives. NaN and the numbers in the
+attributes that `gaps` names become null, scale and offset are applied, and `time` is the UTC instant that the
+file's units name. A file that cannot be read gives no rows; `inspect_files` says why.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from gridclime.operators.evaluation import spread
 from gridclime.session import configure, ship_with_tasks
 from gridclime.sources.formats.cells import ROWS_PER_BATCH, Block, cell_batches
 from gridclime.sources.formats.cf import UnreadableGrid
-from gridclime.sources.formats.netcdf import Cube
+from gridclime.sources.formats.netcdf import FILL_VALUE, Cube
 
 _CELL = ("time timestamp", "lat double", "lon double")
 
@@ -37,31 +37,31 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return spread(files).mapInArrow(_inspect, _schema(files, "problem string", "variables array<string>", "cells long"))
 
 
-def scan_cells(files: DataFrame, variables: Sequence[str]) -> DataFrame:
+def scan_cells(files: DataFrame, variables: Sequence[str], gaps: Sequence[str] = FILL_VALUE) -> DataFrame:
     """One row per file, time, lat and lon, with a column for each of `variables`.
 
     Names match without regard to case, and a variable that a file lacks is null. Other variables are not decoded.
     """
     ship_with_tasks()
     schema = _schema(files, *_CELL, *(f"{quoted(name)} double" for name in variables))
-    return files.mapInArrow(partial(_flatten, [name.lower() for name in variables], schema.names), schema)
+    return files.mapInArrow(partial(_flatten, [name.lower() for name in variables], schema.names, gaps), schema)
 
 
-def scan_values(files: DataFrame) -> DataFrame:
+def scan_values(files: DataFrame, gaps: Sequence[str] = FILL_VALUE) -> DataFrame:
     """One row per file, `variable`, time, lat and lon, with its `value`: for files whose variables are unknown."""
     ship_with_tasks()
     schema = _schema(files, "variable string", *_CELL, "value double")
-    return spread(files).mapInArrow(partial(_flatten, None, schema.names), schema)
+    return spread(files).mapInArrow(partial(_flatten, None, schema.names, gaps), schema)
 
 
 def _schema(files: DataFrame, *added: str) -> StructType:
     return StructType(files.drop("content").schema.fields + StructType.fromDDL(", ".join(added)).fields)
 
 
-def _cubes(batch: pa.RecordBatch) -> Iterator[Cube | UnreadableGrid]:
+def _cubes(batch: pa.RecordBatch, gaps: Sequence[str] = FILL_VALUE) -> Iterator[Cube | UnreadableGrid]:
     for content in batch["content"]:
         try:
-            yield Cube(content.as_py())
+            yield Cube(content.as_py(), gaps)
         except UnreadableGrid as problem:
             yield problem
 
@@ -82,9 +82,11 @@ def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _flatten(wanted: list[str] | None, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flatten(
+    wanted: list[str] | None, names: list[str], gaps: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        readable = ((row, cube) for row, cube in enumerate(_cubes(batch)) if isinstance(cube, Cube))
+        readable = ((row, cube) for row, cube in enumerate(_cubes(batch, gaps)) if isinstance(cube, Cube))
         blocks = (block for row, cube in readable for block in _blocks(row, cube, wanted))
         yield from cell_batches(batch.drop_columns("content"), blocks, names)
 

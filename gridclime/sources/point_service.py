@@ -16,13 +16,10 @@ from gridclime.functions.values import all_present, without_nan
 from gridclime.operators.evaluation import once_per_row, spread
 from gridclime.sources.download import OK, Client, download, web_client
 
-# Numbers are parsed as text and cast later, so that one odd value does not spoil its whole reply.
-_BODY = """
-    header struct<fill_value: string>,
-    series map<string, map<string, string>>,
-    sources array<struct<product: string, cadence: string, latest: string>>,
-    _damaged string"""
-_STRICT_JSON = {"columnNameOfCorruptRecord": "_damaged", "allowSingleQuotes": "false"}
+# A part that is parsed as a string may have any shape. Each is then parsed on its own, so that one odd header,
+# parameter or number does not spoil its whole reply.
+_POINT_BODY = "header string, series map<string, string>"
+_AVAILABILITY_BODY = "sources array<string>"
 
 # The query parameters of a point request, and the columns they come from.
 _POINT_QUERY = {
@@ -49,12 +46,14 @@ def request_replies(
 def hourly_values(replies: DataFrame) -> DataFrame:
     """One row per point request, `parameter` and hour. `value` is null for a JSON null or the reply's fill value."""
     request = ["request_id", "requested_at", "latitude", "longitude", "community"]
-    fill_value = F.col("header.fill_value").try_cast("double").alias("fill_value")
+    fill_value = F.from_json("header", "fill_value string")["fill_value"].try_cast("double")
+    hours = F.from_json("hours", "map<string, string>")
     value = F.nullif(F.col("number").try_cast("double"), F.col("fill_value"))
     return (
-        _readable(replies, "point")
-        .select(*request, fill_value, F.explode("series").alias("parameter", "hours"))
-        .select(*request, "fill_value", "parameter", F.explode("hours").alias("hour", "number"))
+        _parsed(replies, "point", _POINT_BODY)
+        .withColumn("fill_value", fill_value)
+        .select(*request, "fill_value", F.explode("series").alias("parameter", "hours"))
+        .select(*request, "fill_value", "parameter", F.explode(hours).alias("hour", "number"))
         .select(*request, "parameter", parse_hour("hour").alias("time"), F.nanvl(value, F.lit(None)).alias("value"))
         .where(F.isnotnull("time"))
     )
@@ -78,8 +77,9 @@ def availability(replies: DataFrame) -> DataFrame:
     """One row per listed source, with the days by which its `latest` date lags the request."""
     latest = parse_date("source.latest")
     return (
-        _readable(replies, "availability")
+        _parsed(replies, "availability", _AVAILABILITY_BODY)
         .select("request_id", "requested_at", F.posexplode("sources").alias("position", "source"))
+        .withColumn("source", F.from_json("source", "product string, cadence string, latest string"))
         .select(
             "request_id",
             "position",
@@ -94,19 +94,23 @@ def availability(replies: DataFrame) -> DataFrame:
 def failed_requests(replies: DataFrame) -> DataFrame:
     """The requests that were refused or whose body is not a complete JSON object, each with its `problem`."""
     problem = F.when(F.col("status") != OK, "refused").when(~_is_complete(), "unreadable_body")
-    judged = _parsed(replies).select("request_id", "kind", "status", problem.alias("problem"))
+    judged = replies.select("request_id", "kind", "status", once_per_row(problem).alias("problem"))
     return judged.where(F.isnotnull("problem"))
 
 
-def _parsed(replies: DataFrame) -> DataFrame:
-    parsed = spread(replies, "request_id").withColumn("parsed", once_per_row(F.from_json("body", _BODY, _STRICT_JSON)))
-    return parsed.select(*replies.columns, "parsed.*")
+def _parsed(replies: DataFrame, kind: str, schema: str) -> DataFrame:
+    answered = spread(replies.where((F.col("kind") == kind) & (F.col("status") == OK)), "request_id")
+    parsed = once_per_row(F.when(_is_complete(), F.from_json("body", schema)))
+    return answered.withColumn("parsed", parsed).select(*replies.columns, "parsed.*")
 
 
 def _is_complete() -> Column:
-    """The parser stops at the end of the first object, so text after it is caught by the last character."""
-    return F.isnull("_damaged") & F.btrim("body", F.lit(" \t\r\n")).endswith("}").eqNullSafe(True)
+    """Whether the body is one JSON object and nothing else, whatever the object holds.
 
-
-def _readable(replies: DataFrame, kind: str) -> DataFrame:
-    return _parsed(replies.where((F.col("kind") == kind) & (F.col("status") == OK))).where(_is_complete())
+    The parser ignores what follows its first value. So the body is put in a list, before a mark that it cannot
+    contain itself, its own hash: only a complete body leaves that mark as the second item.
+    """
+    mark = F.md5("body")
+    listed = F.concat(F.lit("["), "body", F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    items = F.from_json(listed, "array<struct<mark: string>>", {"allowSingleQuotes": "false"})
+    return (F.col("body").rlike(r"\A\s*\{") & (F.get(items, 1)["mark"] == mark)).eqNullSafe(True)

@@ -12,6 +12,7 @@ import requests
 from pyspark.errors import PySparkException
 
 from gridclime.plans import cities, fetch
+from gridclime.products import FLUX
 from gridclime.session import local_table
 from gridclime.sources import manifest, point_service
 from gridclime.sources.city_csv import EXPORT_HEADER, parse_lines
@@ -46,10 +47,12 @@ def test_address_templates_can_be_swapped(spark):
     assert manifest.date_range(spark, "2022-03-02", "2022-03-01").isEmpty()
 
 
-def test_downloads_from_a_mirror_are_logged_good_or_not(spark, warehouse, tmp_path):
-    (tmp_path / "flux_20220102.nc").write_bytes(b"grid")
-    days = manifest.date_range(spark, "2022-01-02", "2022-01-03")
-    log = fetch.download_days(warehouse, days.union(days), {"flux": tmp_path.as_uri() + "/{product}_{yyyyMMdd}.nc"})
+def test_downloads_are_logged_good_or_not(spark, warehouse):
+    def client():
+        return nullcontext(lambda uri: (200, b"grid") if uri == "made-up:flux_20220102.nc" else (404, b"no such file"))
+
+    days = {FLUX: [on("2022-01-02"), on("2022-01-03")] * 2}
+    log = fetch.download_days(warehouse, days, {"flux": "made-up:{product}_{yyyyMMdd}.nc"}, client)
     replies = [(on("2022-01-02"), 200, b"grid"), (on("2022-01-03"), 404, None)]
     assert_same_rows(log.select("file_date", "status", "content"), replies)
     assert log.dtypes == table(spark, "source_files").dtypes
@@ -106,7 +109,8 @@ def test_only_complete_bodies_give_hourly_values(spark):
     hours = {"2022110100": 1, "2022110101": None, "2022110102": -99, "2022110103": -999, "x": 5}
     good = json.dumps(_series(hours, fill_value=-99.0))
     cut_off = [good[:length] for length in range(len(good))]
-    broken = [None, "[]", "null", "<html></html>", good + " trailing", *cut_off]
+    followed = [good + rest for rest in (" trailing", " junk }", good[:-1], f",{good}", "]", ',{"mark":""}]')]
+    broken = [None, "[]", "null", "<html></html>", f"[{good}]", *followed, *cut_off]
     replies = [_reply(0, good), _reply(1, good, status=429), *(_reply(2 + n, body) for n, body in enumerate(broken))]
     replies = table(spark, "point_replies", *replies)
     values = point_service.hourly_values(replies)
@@ -114,7 +118,21 @@ def test_only_complete_bodies_give_hourly_values(spark):
     assert_same_rows(values.select("request_id", "time", "value"), expected)
     problems = point_service.failed_requests(replies).groupBy("problem").count()
     assert_same_rows(problems, [("refused", 1), ("unreadable_body", len(broken))])
-    assert plan_of(values).count("from_json(") == 1
+    assert plan_of(values).count("from_json(") == 4, "once each for completeness, body, header and hours"
+
+
+def test_a_part_of_another_shape_does_not_spoil_its_reply(spark):
+    good = _series({"2022110100": 1.5})
+    beside = [{"series": {"A": odd, **good["series"], "Z": odd}} for odd in ([], [1], "x", 5, None, {"key": {}})]
+    odd_parts = [{"header": "x"}, {"header": [1]}, {"header": {"fill_value": {}}}, {"sources": ["a"]}, {"mark": []}]
+    replies = table(spark, "point_replies", *(_reply(n, good | odd) for n, odd in enumerate(beside + odd_parts)))
+    values = point_service.hourly_values(replies).select("request_id", "parameter", "value")
+    assert_same_rows(values, [(number, "KT", 1.5) for number in range(11)])
+    assert point_service.failed_requests(replies).isEmpty()
+
+    listing = _reply(1, {"series": 1, "sources": ["a", {"product": "flux"}]}, kind="availability")
+    listed = point_service.availability(table(spark, "point_replies", listing))
+    assert_same_rows(listed.select("position", "product"), [(0, None), (1, "flux")])
 
 
 def test_the_latest_value_wins_and_a_gap_never_replaces_one(spark):
@@ -148,6 +166,7 @@ def test_csv_text_is_kept_as_it_is_and_bad_lines_say_why(spark):
         "a,a,1,1,c,c,c,1": "wrong_field_count",
         "a,a,1,1,c,c,c,1,1,": "wrong_field_count",
         "   ": "wrong_field_count",
+        "a," * 30_000: "wrong_field_count",
         "a,a,1e3,1,c,c,c,1,1": "bad_lat",
         "a,a,1, 1,c,c,c,1,1": "bad_lng",
         "a,a,1,1,c,c,c,NA,1": "bad_population",
