@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridclime.functions.values import as_column, quoted
+from gridclime.periods import end_of, start_of
 
 
 def month_start(time: Column | str = "time") -> Column:
@@ -51,5 +52,18 @@ def is_among(column: str, days: Iterable[date]) -> Column:
         return F.lit(False)
     if len(days) == (days[-1] - days[0]).days + 1:
         return F.col(quoted(column)).between(days[0], days[-1])
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"{quoted(column)} IN ({listed})")
+    return F.expr(f"{quoted(column)} IN ({_literals(days)})")
+
+
+def falls_on(column: str, days: Iterable[date]) -> Column:
+    """True where a timestamp column is on one of `days`. Their span is tested too, as a scan can skip by that."""
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    time = F.col(quoted(column))
+    listed = F.expr(f"date({quoted(column)}) IN ({_literals(days)})")
+    return (time >= start_of(days[0])) & (time < end_of(days[-1])) & listed
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark does not cut a file into splits smaller than `spark.sql.files.openCostInBytes`, by default this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
-# One key may end up with all of a spread input, so on any cluster only this much is ever spread.
-_MOST_SPREAD_BYTES = 64 << 20
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of an input that is too small to be read by all of them.
+def spread(rows: DataFrame, *keys: Column | str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of an input that has too few splits to occupy most of them.
 
     This goes before a step that multiplies rows or decodes them, where a few compressed megabytes would keep one
-    task busy for long. Larger inputs and streams are returned as they are, so nothing big is shuffled for it.
+    task busy for long. Other inputs are returned as they are. If `rows` come out of a join or an aggregation, name
+    the `scan` below it, whose splits can be counted without running anything.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _stored_bytes(rows) >= min(cores * _SMALLEST_SPLIT_BYTES, _MOST_SPREAD_BYTES):
+    if rows.isStreaming or 2 * (rows if scan is None else scan).rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, *keys)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each partition's rows together for a write. Adaptive execution splits large ones and merges small ones."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def once_per_row(value: Column) -> Column:

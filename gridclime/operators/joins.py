@@ -47,36 +47,38 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", multiplies: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    multiplies: bool = False,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """`left.join(right, keys, how)`, where `right` is usually small but need not be, and any key may be hot.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. `left` may be a stream. Pass `multiplies` if a left row
-    can have many partners: then even a broadcast join may leave most of the work to one task.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. Pass `multiplies` if a left row can have many partners:
+    then even a broadcast join may leave most of the work to one task. `is_small` is `fits_broadcast(right)`, for a
+    caller that has measured it already. A stream cannot be sampled for hot keys, so join its batches.
     """
     keys = list(keys)
-    if fits_broadcast(right):
+    if fits_broadcast(right) if is_small is None else is_small:
         return (_evened_out(left, right, keys) if multiplies else left).join(F.broadcast(right), keys, how)
-    if left.isStreaming:
-        return left.join(_never_broadcast(right), keys, how)
     return salted_join(left, right, keys, how)
 
 
 def _evened_out(left: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     """Deal the rows out afresh if a sample shows that one partition would make far more than its share of pairs.
 
-    Copies of a row compress to almost nothing, so a single file split can hold millions of them. A stream cannot
-    be sampled ahead, so its batches are always dealt out.
+    Copies of a row compress to almost nothing, so a single file split can hold millions of them.
     """
     spark = left.sparkSession
-    if not left.isStreaming:
-        share = _sample_share(spark)
-        sample = left.select(*keys).sample(share, seed=0).withColumn("_partition", F.spark_partition_id())
-        partners = F.broadcast(small.groupBy(keys).count())
-        per_partition = sample.join(partners, keys).groupBy("_partition").agg(F.sum("count").alias("pairs"))
-        most, total = (number or 0 for number in per_partition.agg(F.max("pairs"), F.sum("pairs")).first())
-        if most <= max(_pairs_per_task(spark) * share, _TOLERATED_LOAD * total / spark.sparkContext.defaultParallelism):
-            return left
+    share = _sample_share(spark)
+    sample = left.select(*keys).sample(share, seed=0).withColumn("_partition", F.spark_partition_id())
+    partners = F.broadcast(small.groupBy(keys).count())
+    per_partition = sample.join(partners, keys).groupBy("_partition").agg(F.sum("count").alias("pairs"))
+    most, total = (number or 0 for number in per_partition.agg(F.max("pairs"), F.sum("pairs")).first())
+    if most <= max(_pairs_per_task(spark) * share, _TOLERATED_LOAD * total / spark.sparkContext.defaultParallelism):
+        return left
     return left.repartition(task_count(spark))
 
 

@@ -8,6 +8,7 @@ few cells that its circle touches, and the distance is tested only within an equ
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.geo import EARTH_RADIUS_M, chord_for, haversine_m, on_globe, squared_distance, unit_vector
 from gridclime.functions.values import quoted
-from gridclime.operators.joins import balanced_join
+from gridclime.operators.joins import balanced_join, fits_broadcast
 
 _POINT_VECTOR = ("_point_x", "_point_y", "_point_z")
 _CENTRE_VECTOR = ("_centre_x", "_centre_y", "_centre_z")
@@ -62,14 +63,18 @@ def radius_join(
     distance_col: str | None = None,
     earth_radius_m: float = EARTH_RADIUS_M,
     even_out: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row for each row of `points` and row of `centres` at most `radius_m` metres apart.
 
     The coordinate arguments name each side's longitude and latitude columns; the sides must not share column
     names. Rows that name no place on the globe never pair, and repeated rows each pair. Pass the smaller side
     as `centres`: it is broadcast if it measures small enough, and otherwise both sides are shuffled with
-    crowded cells split. `points` may be a stream. `even_out=False` skips the check that no partition of
-    `points` makes most of the pairs, for a caller that has merged its hot rows already.
+    crowded cells split. `even_out=False` skips the check that no partition of `points` makes most of the pairs,
+    for a caller that has merged its hot rows already.
+
+    `prepare` is costly work on `points` that keeps their coordinates, like hashing or grouping. It is done before
+    they are multiplied and, if the centres are broadcast, only for points in a cell that some centre touches.
     """
     if not radius_m >= 0:
         raise ValueError(f"The radius must not be negative, got {radius_m}")
@@ -78,8 +83,14 @@ def radius_join(
 
     reach = math.degrees(min(radius_m / earth_radius_m, math.pi)) + _MARGIN_DEGREES
     cells = _Cells.for_reach(reach)
-    sides = _in_own_cell(points, point_coords, cells), _in_touched_cells(centres, centre_coords, cells, reach)
-    candidates = balanced_join(*sides, ["_cell"], multiplies=even_out)
+    touched = _in_touched_cells(centres, centre_coords, cells, reach)
+    is_small = fits_broadcast(touched)
+    if prepare and is_small:
+        near = _in_own_cell(points, point_coords, cells).join(F.broadcast(touched), "_cell", "left_semi")
+        points = near.select(*map(quoted, points.columns))
+    points = prepare(points) if prepare else points
+    placed = _in_own_cell(points, point_coords, cells)
+    candidates = balanced_join(placed, touched, ["_cell"], multiplies=even_out, is_small=is_small)
     longest_chord = chord_for(radius_m, earth_radius_m)
     pairs = candidates.where(squared_distance(_POINT_VECTOR, _CENTRE_VECTOR) <= longest_chord**2)
     distance = [haversine_m(point_coords, centre_coords, earth_radius_m).alias(distance_col)] if distance_col else []

@@ -6,11 +6,14 @@ A table of totals has `readings`, the number of rows, and `<measure>_sum` and `<
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclime.functions.dates import falls_on
+
 # A key that shows up this often in a sample of this share has some thousands of rows.
 _SAMPLE_SHARE = 0.001
 _SAMPLED_ROWS_OF_HOT_KEY = 5
@@ -36,21 +39,25 @@ def as_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return rows.selectExpr(*keys, "1L AS readings", *parts)
 
 
-def totals_without_hot_keys(rows: DataFrame, period: str, others: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Totals by `period` and the `others` in which no key has very many rows, though keys may still repeat.
+def hot_days(rows: DataFrame, period: str, others: Sequence[str]) -> list[date]:
+    """The days on which, by a sample, some key of `period` and the `others` has thousands of rows."""
+    keys = [period, *others]
+    sampled = rows.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).count()
+    return sampled.where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).agg(F.collect_set(F.to_date(period))).first()[0]
+
+
+def totals_merged_on(
+    days: Collection[date], rows: DataFrame, period: str, others: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Totals by a non-null `period` and the `others`, in which only the rows of `days` are grouped.
 
-    Grouping a table whose keys are nearly all distinct would shuffle it for nothing. So a sample finds the
-    span of periods that have a hot key, and only that span is grouped. Every row counts, whatever the sample shows.
+    Grouping a table whose keys are nearly all distinct would shuffle it for nothing. Every row counts either way.
     """
     keys = [period, *others]
-    sampled = rows.select(keys).sample(_SAMPLE_SHARE, seed=0).groupBy(keys).count()
-    hot_periods = sampled.where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).agg(F.min(period), F.max(period))
-    first, last = hot_periods.first()
-    if first is None:
+    if not days:
         return as_totals(rows, keys, measures)
-    in_span = F.col(period).between(first, last)
-    grouped = rows.where(in_span).groupBy(keys).agg(*totals_of(measures))
-    return as_totals(rows.where(~in_span | F.isnull(period)), keys, measures).unionByName(grouped)
+    grouped = rows.where(falls_on(period, days)).groupBy(keys).agg(*totals_of(measures))
+    return as_totals(rows.where(~falls_on(period, days)), keys, measures).unionByName(grouped)
 
 
 def mean_of(measure: str) -> Column:
@@ -64,7 +71,7 @@ def merged_mean_of(measure: str, where: Column | None = None) -> Column:
     return F.try_divide(*(F.sum(part if where is None else F.when(where, part)) for part in parts))
 
 
-def weighted_mean_of(measure: str, weight: str) -> Column:
-    """Aggregate: the mean over totals whose rows each count `weight` times."""
-    times = F.nullif(F.col(weight), F.lit(0)).cast("double")
-    return F.try_divide(F.sum(times * F.col(f"{measure}_sum")), F.sum(times * F.col(f"{measure}_count")))
+def weighted_totals(measure: str, weight: str) -> list[Column]:
+    """Aggregates: a measure's totals over totals whose rows each count `weight` times."""
+    names = [f"{measure}_{part}" for part in ("sum", "count")]
+    return [F.expr(f"sum(double({weight}) * {name}) AS {name}") for name in names]

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridclime.functions.dates import month_start
 from gridclime.functions.geo import point_wkt
+from gridclime.functions.text import reading_key
 from gridclime.functions.values import quoted, without_nan
-from gridclime.operators.evaluation import spread
+from gridclime.operators.evaluation import once_per_row, spread
 from gridclime.operators.ordering import with_ordinal
 from gridclime.operators.radius import radius_join
-from gridclime.operators.totals import merged_totals, totals_of, totals_without_hot_keys
+from gridclime.operators.totals import hot_days, merged_totals, totals_merged_on, totals_of
 from gridclime.session import concurrently
 from gridclime.sources import city_csv
 from gridclime.storage.warehouse import Warehouse
@@ -67,15 +69,29 @@ def city_attributes(cities: DataFrame) -> DataFrame:
 
 
 def city_readings(
-    cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTION_RADIUS_M, is_reduced: bool = False
+    cities: DataFrame,
+    grid: DataFrame,
+    radius_m: float = PRODUCTION_RADIUS_M,
+    is_reduced: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every city row with every grid row within the radius: the grid's columns and the `city_attributes`.
 
-    A city may get no reading, one or many. There is no fallback to the nearest point. `is_reduced` says that
-    `grid` has been aggregated, so that there is no need to look for hot rows in it.
+    A city may get no reading, one or many. There is no fallback to the nearest point. `prepare` is applied first to
+    the grid rows that may be near a city. `is_reduced` says that they are aggregated by then, so that there is no
+    need to look for hot rows among them.
     """
     sides = without_nan(grid), city_attributes(cities)
-    return radius_join(*sides, radius_m, _POINT, CITY_COORDS, even_out=not is_reduced)
+    return radius_join(*sides, radius_m, _POINT, CITY_COORDS, even_out=not is_reduced, prepare=prepare)
+
+
+def keyed_readings(cities: DataFrame, grid: DataFrame, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
+    """`city_readings` with each grid row's `geo_id`. It is hashed once per row, and only for rows near a city."""
+
+    def with_key(near: DataFrame) -> DataFrame:
+        return spread(near, month_start(), scan=grid).withColumn("geo_id", once_per_row(reading_key()))
+
+    return city_readings(cities, grid, radius_m, prepare=with_key)
 
 
 def nearby_totals(
@@ -91,9 +107,13 @@ def nearby_totals(
     A reading that was delivered thousands of times meets the cities as a single row. `labels` are further grid
     columns to keep.
     """
-    dated = without_nan(grid.where(F.isnotnull(period)))
-    totals = totals_without_hot_keys(dated, period, [*_POINT, *labels], measures)
-    return city_readings(cities, spread(totals, period), radius_m, is_reduced=True)
+    dated, keys = grid.where(F.isnotnull(period)), [*_POINT, *labels]
+    days = hot_days(dated, period, keys)
+
+    def as_totals(near: DataFrame) -> DataFrame:
+        return spread(totals_merged_on(days, near, period, keys, measures), period, scan=grid)
+
+    return city_readings(cities, dated, radius_m, is_reduced=True, prepare=as_totals)
 
 
 def city_totals(
@@ -108,6 +128,9 @@ def city_totals(
 
     Each grid point is reduced to totals first, so a month or a whole history meets the cities as a single row.
     """
-    totals = without_nan(grid).groupBy(*_POINT, *grid_keys).agg(*totals_of(measures))
-    pairs = city_readings(cities, totals, radius_m, is_reduced=True)
+
+    def as_totals(near: DataFrame) -> DataFrame:
+        return near.groupBy(*_POINT, *grid_keys).agg(*totals_of(measures))
+
+    pairs = city_readings(cities, grid, radius_m, is_reduced=True, prepare=as_totals)
     return pairs.groupBy(*city_keys, *grid_keys).agg(*merged_totals(measures))

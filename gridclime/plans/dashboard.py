@@ -1,6 +1,7 @@
 """The data behind the dashboard's controls and charts.
 
-`model` is a stored city model, or `nearby_totals` computed on the fly; filters on it reach the scans either way.
+`model` is a stored city model, of which only the months asked for are opened, or `nearby_totals` computed on the
+fly. That join measures and samples its inputs, so narrow those first with `select_places` and `select_days`.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclime.functions.dates import month_start
 from gridclime.operators.ordering import top_per_group
 from gridclime.operators.totals import as_totals, merged_mean_of
-from gridclime.periods import Day, end_of, start_of
+from gridclime.periods import Day, end_of, parse_day, start_of
 
 # Means are compared at this precision, so that the order of a floating-point sum cannot decide a rank.
 RANKING_DECIMALS = 6
@@ -27,13 +29,26 @@ def select_region(
     end: Day | None = None,
 ) -> DataFrame:
     """The rows of any of the countries or cities, from `start` to `end` inclusive. An empty control selects all."""
-    if countries or cities:
-        model = model.where(F.col("country").isin(list(countries)) | F.col("city_name").isin(list(cities)))
+    return select_days(select_places(model, countries, cities, "city_name"), start, end)
+
+
+def select_places(
+    rows: DataFrame, countries: Collection[str] = (), cities: Collection[str] = (), name_col: str = "city"
+) -> DataFrame:
+    """The rows of any of the countries or cities; all rows if none is named."""
+    if not countries and not cities:
+        return rows
+    return rows.where(F.col("country").isin(list(countries)) | F.col(name_col).isin(list(cities)))
+
+
+def select_days(rows: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
+    """The rows from `start` to `end` inclusive, of a grid or a model. Either end may be open."""
+    month = F.col("dt") if "dt" in rows.columns else month_start()
     if start is not None:
-        model = model.where(F.col("time") >= start_of(start))
+        rows = rows.where((F.col("time") >= start_of(start)) & (month >= parse_day(start).replace(day=1)))
     if end is not None:
-        model = model.where(F.col("time") < end_of(end))
-    return model
+        rows = rows.where((F.col("time") < end_of(end)) & (month <= parse_day(end)))
+    return rows
 
 
 def city_time_series(model: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -73,6 +88,8 @@ def city_pivot(model: DataFrame, measure: str, columns: Mapping[str, str]) -> Da
 def map_snapshot(model: DataFrame, country: str, time: datetime, measures: Sequence[str]) -> DataFrame:
     """Every city of a country with its place and the mean of each measure at one time."""
     city = ["city_id", "city_name", "city_lon", "city_lat"]
+    if "dt" in model.columns:
+        model = model.where(F.col("dt") == month_start(F.lit(time)))
     return (
         as_totals(model.where((F.col("country") == country) & (F.col("time") == time)), city, measures)
         .groupBy(city)

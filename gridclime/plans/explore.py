@@ -14,12 +14,13 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from gridclime.functions.dates import month_start
 from gridclime.functions.values import all_present, quoted, without_nan
+from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import with_ordinal
 from gridclime.operators.quantiles import summary_statistics
 from gridclime.periods import period_bounds
 from gridclime.plans.export import warehouse_type
 from gridclime.products import GRID_KEY
-from gridclime.session import local_table
+from gridclime.session import checkpointed, task_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -134,41 +135,26 @@ def grid_axes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return numbered.join(F.broadcast(extents), axis).select(*axis, position, "axis_length", "coordinate", "instant")
 
 
-def grid_matrix(grid: DataFrame, variable: str, time: datetime, max_columns: int = 1_000_000) -> DataFrame:
+def grid_matrix(grid: DataFrame, variable: str, time: datetime) -> DataFrame:
     """One variable at one instant: a row per `lat`, with the ascending `lons` and the `cells` that go with them.
 
-    A point with several rows gives its greatest value, and one without a value gives null. Every row holds the
-    whole longitude axis, so a matrix with more than `max_columns` columns is refused.
+    A point with several rows gives its greatest value, and one without a value gives null.
     """
-    points = (
+    points = checkpointed(
         without_nan(grid.where(F.col("time") == time))
         .where(all_present(["lon", "lat"]))
         .groupBy("lat", "lon")
         .agg(F.max(variable).cast("double").alias("value"))
     )
-    lons = sorted(row.lon for row in points.select("lon").distinct().take(max_columns + 1))
-    if len(lons) > max_columns:
-        raise ValueError(f"The matrix would have more than {max_columns} columns")
-    # Its size has just been checked, so it can be broadcast.
-    columns = local_table(grid.sparkSession, list(enumerate(lons)), "slot int, lon double")
-
-    def gap(length: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("double"), length)
-
-    def after_gap(cell: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("filled", index - 1)["slot"], F.lit(-1))
-        return F.array_append(gap(cell["slot"] - previous - 1), cell["value"])
-
-    trailing_gap = gap(len(lons) - 1 - F.element_at("filled", -1)["slot"])
+    axis = with_ordinal(points.select("lon").distinct(), ["lon"], "slot")
+    every_slot = F.explode(F.sequence(F.lit(0), F.lit(axis.count() - 1))).alias("slot")
+    slots = points.select("lat").distinct().repartition(task_count(grid.sparkSession), "lat").select("lat", every_slot)
     return (
-        points.join(F.broadcast(columns), "lon")
+        balanced_join(slots, axis, ["slot"])
+        .join(points, ["lat", "lon"], "left")
         .groupBy("lat")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("filled"))
-        .select(
-            "lat",
-            F.split(F.lit(",".join(map(repr, lons))), ",").try_cast("array<double>").alias("lons"),
-            F.concat(F.flatten(F.transform("filled", after_gap)), trailing_gap).alias("cells"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("lon", "value"))).alias("row"))
+        .select("lat", F.col("row.lon").alias("lons"), F.col("row.value").alias("cells"))
     )
 
 

@@ -5,6 +5,7 @@ The spellings `celcius`, `mothly` and `termal` are part of the published schema
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,16 +14,16 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.dates import month_name, month_start
 from gridclime.functions.geo import wrap_longitude
-from gridclime.functions.text import reading_key
 from gridclime.functions.values import all_present, kelvin_to_celsius
-from gridclime.operators.evaluation import once_per_row, spread
-from gridclime.operators.totals import as_totals, mean_of, merged_totals, weighted_mean_of
-from gridclime.plans.cities import CITIES_TABLE, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, city_readings, nearby_totals
+from gridclime.operators.totals import as_totals, mean_of, merged_mean_of, merged_totals, weighted_totals
+from gridclime.plans.cities import CITIES_TABLE, DEFAULT_RADIUS_M, PRODUCTION_RADIUS_M, keyed_readings, nearby_totals
 from gridclime.plans.quality import check_key
 from gridclime.products import FLUX, GEOS, GRID_KEY
 from gridclime.session import concurrently, local_table
 from gridclime.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 FLUX_MODEL = "city_flux_model"
 GEOS_MODEL = "city_geos_model"
 MONTHLY_MODEL = "city_monthly_agg"
@@ -79,9 +80,7 @@ def _city_model(
 ) -> DataFrame:
     if is_test_run:
         cities = _trial_cities(cities)
-    grid = spread(grid.select(*GRID_KEY, *measures), month_start())
-    keyed = grid.withColumn("geo_id", once_per_row(reading_key()))
-    return city_readings(cities, keyed, join_radius).select(
+    return keyed_readings(cities, grid.select(*GRID_KEY, *measures), join_radius).select(
         "city_id",
         "city_name",
         "city_ascii",
@@ -97,6 +96,20 @@ def _city_model(
     )
 
 
+def store_city_model(warehouse: Warehouse, name: str, model: DataFrame) -> DataFrame:
+    """Rebuild a city model's table, partitioned by the month `dt`, and return the model's own columns from it.
+
+    The fact tables are partitioned likewise and the join keeps their order, so the pairs need no shuffle.
+    """
+    return warehouse.rebuild(name, model.withColumn("dt", month_start()), ["dt"]).drop("dt")
+
+
+def rebuild_monthly_model(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the monthly model from the two stored city models, and return it."""
+    readings = stacked_models(warehouse.read(GEOS_MODEL), warehouse.read(FLUX_MODEL))
+    return warehouse.rebuild(MONTHLY_MODEL, city_monthly_agg(readings))
+
+
 def _stacked(weather: DataFrame, solar: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of both products in one table: `keys`, `is_weather` and the climate measures."""
     weather = weather.select(*keys, F.lit(True).alias("is_weather"), *MONTHLY_WEATHER)
@@ -136,35 +149,42 @@ def climate_totals(readings: DataFrame, attributes: Sequence[str] = ()) -> DataF
     )
 
 
-def matched_means(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Average `climate_totals` over all matches of a weather and a solar row, per key.
+def matched_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum `climate_totals` over all matches of a weather and a solar row, per key.
 
     A weather row counts once per solar row of its city and time, and the other way about, so a time that one
     product lacks does not count at all. `country` is the first of the contributing cities' in alphabetical order.
     """
-    matches = F.col("weather_rows") * F.col("solar_rows")
+    weights = dict.fromkeys(MONTHLY_WEATHER, "solar_rows") | dict.fromkeys(MONTHLY_SOLAR, "weather_rows")
     return (
         totals.where((F.col("weather_rows") > 0) & (F.col("solar_rows") > 0))
         .groupBy(*keys)
         .agg(
             F.min("country").alias("country"),
-            F.sum(matches).alias("matches"),
+            F.sum(F.col("weather_rows") * F.col("solar_rows")).alias("matches"),
             F.count("*").alias("matched_times"),
-            *(weighted_mean_of(measure, "solar_rows").alias(measure) for measure in MONTHLY_WEATHER),
-            *(weighted_mean_of(measure, "weather_rows").alias(measure) for measure in MONTHLY_SOLAR),
+            *(total for measure, weight in weights.items() for total in weighted_totals(measure, weight)),
         )
     )
 
 
-def monthly_from_totals(totals: DataFrame) -> DataFrame:
-    """The monthly model from `climate_totals` that carry `city_name` and `country`."""
-    means = matched_means(totals.withColumn("month_name", month_name()), ["city_name", "month_name"])
-    return means.drop("matches", "matched_times").withColumnsRenamed(MONTHLY_WEATHER | MONTHLY_SOLAR)
+def matched_means(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`matched_totals` with the mean of each measure."""
+    means = (mean_of(measure).alias(measure) for measure in CLIMATE_MEASURES)
+    return matched_totals(totals, keys).select(*keys, "country", "matches", "matched_times", *means)
+
+
+def monthly_from_matched(matched: DataFrame) -> DataFrame:
+    """The monthly model from `matched_totals` that are finer than `city_name` and `month_name`."""
+    means = (merged_mean_of(measure).alias(name) for measure, name in (MONTHLY_WEATHER | MONTHLY_SOLAR).items())
+    return matched.groupBy("city_name", "month_name").agg(F.min("country").alias("country"), *means)
 
 
 def city_monthly_agg(readings: DataFrame) -> DataFrame:
     """Mean temperature, wind, rain and irradiance per city name and month name. Namesakes and years merge."""
-    return monthly_from_totals(climate_totals(readings, ["city_name", "country"]))
+    totals = climate_totals(readings, ["city_name", "country"]).withColumn("month_name", month_name())
+    means = matched_means(totals, ["city_name", "month_name"])
+    return means.drop("matches", "matched_times").withColumnsRenamed(MONTHLY_WEATHER | MONTHLY_SOLAR)
 
 
 def city_year_month_agg(readings: DataFrame) -> DataFrame:
@@ -187,9 +207,11 @@ def build_models(warehouse: Warehouse, join_radius: float = DEFAULT_RADIUS_M, is
     a failed check only warns. Production runs pass `join_radius=70_000, is_test_run=False`.
     """
     spark, cities = warehouse.spark, warehouse.read(CITIES_TABLE)
+    if is_test_run:
+        logger.warning("Trial build: the models in %s will hold only %d cities", warehouse.root, TEST_RUN_CITIES)
 
     def rebuild(name: str, model, source: str) -> DataFrame:
-        return warehouse.rebuild(name, model(cities, warehouse.read(source), join_radius, is_test_run))
+        return store_city_model(warehouse, name, model(cities, warehouse.read(source), join_radius, is_test_run))
 
     solar, weather = concurrently(
         spark,
@@ -198,8 +220,7 @@ def build_models(warehouse: Warehouse, join_radius: float = DEFAULT_RADIUS_M, is
     )
 
     def rebuild_monthly() -> tuple:
-        monthly = warehouse.rebuild(MONTHLY_MODEL, city_monthly_agg(stacked_models(weather, solar)))
-        return MONTHLY_MODEL, monthly.count(), None, None, None
+        return MONTHLY_MODEL, rebuild_monthly_model(warehouse).count(), None, None, None
 
     checks = partial(check_key, FLUX_MODEL, solar, "geo_id"), partial(check_key, GEOS_MODEL, weather, "geo_id")
     report = [tuple(row) for row in concurrently(spark, *checks, rebuild_monthly)]

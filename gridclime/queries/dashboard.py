@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclime.periods import start_of
+from gridclime.periods import Day, start_of
 from gridclime.plans import dashboard, grids, models
 from gridclime.plans.cities import city_readings, nearby_totals
 from gridclime.products import FLUX, GEOS, GRID_KEY, Product
@@ -34,15 +35,23 @@ RANKED_MEASURES = {
 WORLD_MAP_MEASURES = {GEOS: ("t2m", "ws2m", "prectotcorr", "rh2m"), FLUX: ("allsky_sfc_lw_dwn", "allsky_sfc_sw_dwn")}
 
 
-def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weather(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Collection[str] = (),
+    names: Collection[str] = (),
+    day: Day | None = None,
+) -> DataFrame:
     cities, geos = read_tables(spark, data_dir, "cities", "geos_daily")
+    cities, geos = dashboard.select_places(cities, countries, names), dashboard.select_days(geos, day, day)
     return nearby_totals(cities, models.in_celsius(geos), models.WEATHER_MEASURES)
 
 
 def region_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solar readings of the home country and the watched cities in the reporting period."""
-    model = city_readings(*read_tables(spark, data_dir, "cities", "flux_daily"))
-    chosen = dashboard.select_region(model, [HOME_COUNTRY], WATCHED_CITIES, *REPORTING_PERIOD)
+    cities, flux = read_tables(spark, data_dir, "cities", "flux_daily")
+    cities = dashboard.select_places(cities, [HOME_COUNTRY], WATCHED_CITIES)
+    chosen = city_readings(cities, dashboard.select_days(flux, *REPORTING_PERIOD))
     return chosen.select("city_id", "city_name", "country", *GRID_KEY, *models.MONTHLY_SOLAR)
 
 
@@ -92,7 +101,7 @@ TOP_MONTHS_SQL = f"""
 
 def city_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures of five cities side by side over time."""
-    return dashboard.city_pivot(_weather(spark, data_dir), "t2m_celcius", PIVOT_COLUMNS)
+    return dashboard.city_pivot(_weather(spark, data_dir, names=PIVOT_COLUMNS), "t2m_celcius", PIVOT_COLUMNS)
 
 
 CITY_PIVOT_SQL = f"""
@@ -103,8 +112,8 @@ CITY_PIVOT_SQL = f"""
 
 def map_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather in every city of the home country on one day."""
-    measures = list(models.MONTHLY_WEATHER)
-    return dashboard.map_snapshot(_weather(spark, data_dir), HOME_COUNTRY, start_of(RUN_DAY), measures)
+    weather = _weather(spark, data_dir, [HOME_COUNTRY], day=RUN_DAY)
+    return dashboard.map_snapshot(weather, HOME_COUNTRY, start_of(RUN_DAY), list(models.MONTHLY_WEATHER))
 
 
 MAP_SNAPSHOT_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridclime.plans import models
 from gridclime.plans.backfill import source_to_models
 from gridclime.plans.cities import CITIES_TABLE, PRODUCTION_RADIUS_M
-from gridclime.plans.revisions import REFRESHED_MODEL, refresh_city_model
+from gridclime.plans.revisions import refresh_city_model
 from gridclime.products import FLUX, PRODUCTS
 from gridclime.queries import sql_parts as sql
 from gridclime.queries.parameters import two_loads
@@ -55,7 +55,7 @@ def city_flux_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored solar series of every city, at the production radius."""
     cities, flux = read_tables(spark, data_dir, "cities", "flux_daily")
     model = models.city_flux_model(cities, flux, join_radius=PRODUCTION_RADIUS_M, is_test_run=False)
-    return Warehouse.temporary(spark).rebuild(models.FLUX_MODEL, model)
+    return models.store_city_model(Warehouse.temporary(spark), models.FLUX_MODEL, model)
 
 
 CITY_FLUX_MODEL_SQL = _model_sql(sql.SOLAR_PAIRS, ", ".join(FLUX.measures))
@@ -65,7 +65,7 @@ def city_geos_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather series of every city, at the production radius."""
     cities, geos = read_tables(spark, data_dir, "cities", "geos_daily")
     model = models.city_geos_model(cities, geos, join_radius=PRODUCTION_RADIUS_M, is_test_run=False)
-    return Warehouse.temporary(spark).rebuild(models.GEOS_MODEL, model)
+    return models.store_city_model(Warehouse.temporary(spark), models.GEOS_MODEL, model)
 
 
 CITY_GEOS_MODEL_SQL = _model_sql(
@@ -156,7 +156,7 @@ def refreshed_city_model(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_city_model(warehouse, cities, two_loads(geos)[0])
     refresh = refresh_city_model(warehouse, cities, geos)
     return (
-        warehouse.read(REFRESHED_MODEL)
+        warehouse.read(models.GEOS_MODEL)
         .groupBy("city_id", "dt")
         .agg(
             F.count("*").alias("model_rows"),

@@ -100,7 +100,7 @@ LOAD_FROM_LAKE_SQL = " UNION ALL ".join(
 def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the solar model of all cities at the default radius, and count its rows per city."""
     model = models.city_flux_model(*read_tables(spark, data_dir, "cities", "flux_daily"), is_test_run=False)
-    return _rows_per(Warehouse.temporary(spark).rebuild(models.FLUX_MODEL, model), "city_id")
+    return _rows_per(models.store_city_model(Warehouse.temporary(spark), models.FLUX_MODEL, model), "city_id")
 
 
 MATERIALIZE_MODEL_SQL = f"SELECT city_id, count(*) AS row_count FROM {sql.pairs(sql.FLUX_ROWS, 50_000)} GROUP BY 1"
@@ -230,16 +230,16 @@ NAMESAKES_SQL = f"""
 
 
 def closest_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city row with the one point of the monthly grid that is closest in planar degrees."""
+    """Every city row with the one point of the monthly grid that is closest in planar degrees, if it has a place."""
     places, cube = read_tables(spark, data_dir, "cities", "radiation_monthly")
     places = cities.city_attributes(places).select("city_id", "city_lon", "city_lat")
-    closest = nearest_join(places, cube.select("lon", "lat"), ("city_lon", "city_lat"), tie_break=("lat", "lon"))
+    closest = nearest_join(places, cube.select("lon", "lat"), cities.CITY_COORDS, how="left", tie_break=("lat", "lon"))
     return closest.select("city_id", "lon", "lat")
 
 
 CLOSEST_POINT_SQL = f"""
     SELECT id AS city_id, best[3] AS lon, best[2] AS lat
-    FROM cities JOIN (
+    FROM cities LEFT JOIN (
         SELECT id, min(((lng - p.lon) * (lng - p.lon) + (c.lat - p.lat) * (c.lat - p.lat), p.lat, p.lon)) AS best
         FROM {sql.CITIES} c, (SELECT DISTINCT lon, lat FROM {sql.MONTHLY_ROWS}) p
         WHERE lng + c.lat + p.lon + p.lat IS NOT NULL GROUP BY 1) USING (id)"""

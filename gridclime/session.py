@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A session setting: where ready-made runs keep their lakes and tables, if these are to outlive the work folder.
+TABLES_DIR = "spark.gridclime.tables.dir"
+
 # An environment variable: the work folder of a local session that has no checkpoint folder.
 LOCAL_WORK_DIR = "GRIDCLIME_WORK_DIR"
 
@@ -89,6 +92,12 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/gridclime-{uuid.uuid4().hex}"
 
 
+def new_storage(spark: SparkSession) -> str:
+    """The path of a new, empty folder for a run's lake or tables: under `TABLES_DIR`, or else a workspace."""
+    root = spark.conf.get(TABLES_DIR, None)
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}" if root else new_workspace(spark)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that they outlive any executor."""
     spark = rows.sparkSession

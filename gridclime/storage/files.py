@@ -48,7 +48,13 @@ def read_if_present(
     spark: SparkSession, pattern: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame | None:
     """Read the Parquet data that a path or glob pattern names, or return None if there is none."""
-    paths = matching_paths(spark, pattern)
+    return read_paths(spark, matching_paths(spark, pattern), schema, **options)
+
+
+def read_paths(
+    spark: SparkSession, paths: list[str], schema: StructType | str | None = None, **options: str
+) -> DataFrame | None:
+    """Read Parquet files and folders that exist, or return None if they hold no data."""
     if not paths:
         return None
     try:

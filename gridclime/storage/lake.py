@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import re
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridclime.functions.dates import date_parts, is_among
+from gridclime.functions.dates import date_parts, falls_on
 from gridclime.functions.values import without_nan
-from gridclime.operators.evaluation import spread
-from gridclime.periods import end_of, start_of
+from gridclime.operators.evaluation import clustered
 from gridclime.products import Product
-from gridclime.session import configure, local_table, new_workspace
-from gridclime.storage.files import read_if_present
+from gridclime.session import configure, local_table, new_storage
+from gridclime.storage.files import matching_paths, read_if_present, read_paths
 
 _PARTITIONS = ("year", "month", "day")
+_DAY_IN_FILE_NAME = re.compile(r"_(\d{4}_\d\d_\d\d)\.parquet$")
 
 
 class Lake:
@@ -35,13 +36,18 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
-        """An empty lake in a new folder under the session's shared root."""
-        return cls(spark, new_workspace(spark))
+        """An empty lake in a new folder, for one run."""
+        return cls(spark, new_storage(spark))
 
     def location(self, product: Product) -> str:
         """The folder of a product."""
         return f"{self.root}/{product.name}"
 
+    def days(self, product: Product) -> set[date]:
+        """The days that the lake holds, from its folders alone."""
+        folders = matching_paths(self.spark, f"{self.location(product)}/year=*/month=*/day=*")
+        return {date(*(int(part.partition("=")[2]) for part in folder.split("/")[-3:])) for folder in folders}
+
     def write(self, product: Product, rows: DataFrame) -> None:
         """Replace the product-days that `rows` belong to, and no others. Rows without a `file_date` are not stored.
 
@@ -57,7 +63,7 @@ class Lake:
 
     def write_by_time(self, product: Product, rows: DataFrame) -> None:
         """Like `write`, for rows that are already flat: each goes to the UTC date of its `time`."""
-        self.write(product, spread(rows.withColumn("file_date", F.to_date("time")), "file_date"))
+        self.write(product, clustered(rows.withColumn("file_date", F.to_date("time")), "file_date"))
 
     def read(
         self, product: Product, days: Collection[date] | None = None, schema: StructType | str | None = None
@@ -86,6 +92,7 @@ class FlatLake:
     """A read-only lake of Parquet files without partition folders. A row's day is the UTC date of its `time`.
 
     `pattern` is a path or glob in which `{product}` stands for the product, like `/lake/{product}/*/*/*.parquet`.
+    A file whose name ends in a date, like `flux_2022_01_02.parquet`, is opened only when that day is asked for.
     """
 
     def __init__(self, spark: SparkSession, pattern: str):
@@ -93,15 +100,15 @@ class FlatLake:
         self.pattern = pattern
 
     def read(self, product: Product, days: Collection[date] | None = None) -> DataFrame:
-        """The given days, or all. Row groups outside their span are skipped."""
-        stored = read_if_present(self.spark, self.pattern.replace("{product}", product.name), mergeSchema="true")
-        if stored is None or (days is not None and not days):
-            return _no_rows(self.spark, product.grid_schema)
-        rows = stored.where(F.isnotnull("time")).withColumn("file_date", F.to_date("time"))
+        """The given days, or all. In files without a date in their name, row groups outside their span are skipped."""
+        paths = matching_paths(self.spark, self.pattern.replace("{product}", product.name))
         if days is not None:
-            span = (F.col("time") >= start_of(min(days))) & (F.col("time") < end_of(max(days)))
-            rows = rows.where(span & is_among("file_date", days))
-        return without_nan(rows)
+            wanted = {f"{day:%Y_%m_%d}" for day in days}
+            paths = [path for path in paths if days and wanted.issuperset(_DAY_IN_FILE_NAME.findall(path))]
+        if (stored := read_paths(self.spark, paths, mergeSchema="true")) is None:
+            return _no_rows(self.spark, product.grid_schema)
+        rows = stored.where(F.isnotnull("time") if days is None else falls_on("time", days))
+        return without_nan(rows.withColumn("file_date", F.to_date("time")))
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -9,14 +9,15 @@ from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import quoted
-from gridclime.session import configure, new_workspace
+from gridclime.operators.evaluation import clustered
+from gridclime.session import checkpointed, configure, new_storage
 from gridclime.storage.files import matching_paths, partition_folders, qualified, read_if_present
 
 logger = logging.getLogger(__name__)
@@ -39,8 +40,7 @@ class Warehouse:
     yet, as happens without a shared metastore, attaches it from that folder on first use. Plain Parquet has no
     transactions, so a table must have one writer at a time.
 
-    Writes do not shuffle. Grids arrive in order of time, so each task meets few partitions and a hot partition
-    is written by many tasks. A job that has scattered its rows asks for a `rebalance` itself.
+    Each task writes one file for every partition that it holds, so jobs pass rows that are `clustered`.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -51,8 +51,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in a new folder under the session's shared root."""
-        warehouse = cls(spark, new_workspace(spark))
+        """An empty warehouse in a new folder, for one run."""
+        warehouse = cls(spark, new_storage(spark))
         logger.info("Tables and reports of this run go to %s", warehouse.root)
         return warehouse
 
@@ -133,10 +133,30 @@ class Warehouse:
         self.require_layout(name, partition_by)
         self._insert(name, rows, partition_by, overwrite=True)
 
-    def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table, schema included, and return it read back."""
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.location(name))
-        writer.saveAsTable(self.identifier(name))
+    def replace_rows(self, name: str, rows: DataFrame, months: Iterable[date], is_replaced: Column) -> None:
+        """Put `rows` in the place of those that meet a condition, by rewriting the `months` that they lie in."""
+        self.create(name, rows.schema, ["dt"])
+        months = {month.replace(day=1) for month in months}
+        rewritten = checkpointed(clustered(self.read_months(name, months).where(~is_replaced).unionByName(rows), "dt"))
+        self.replace_partitions(name, rewritten, ["dt"])
+        for month in months - {row.dt for row in rewritten.select("dt").distinct().collect()}:
+            nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier(name)} PARTITION (dt = '{month}') {nothing}")
+
+    def add_columns(self, name: str, columns: Iterable[str]) -> None:
+        """Give a table those of the numeric columns that it lacks. They are null in the rows that it has."""
+        known = self.read(name).columns
+        if added := [f"{quoted(column)} double" for column in columns if column not in known]:
+            self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMNS ({', '.join(added)})")
+
+    def rebuild(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a whole table, schema and partitions included, and return it read back."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.location(name), partitionBy=list(partition_by))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+        self._register(name, rows.schema, partition_by)
+        if partition_by:
+            self.recover_partitions(name)
         return self.spark.table(self.identifier(name))
 
     def stream_writer(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:

@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from gridclime.operators.totals import hot_days
 from gridclime.plans import dashboard, explore, load, models
 from gridclime.plans.cities import CITIES_TABLE, nearby_totals
 from gridclime.products import FLUX, GEOS
@@ -12,7 +14,7 @@ from gridclime.queries import dashboard as dashboard_queries
 from gridclime.queries.models import read_climate
 from gridclime.session import checkpointed, local_table
 from gridclime.sources.tables import read_tables
-from tests.builders import at, city, plan_of, reading, table
+from tests.builders import at, city, data_files, on, plan_of, reading, table
 from tests.compare import assert_same_rows
 
 CITY_TIME = "city_id long, city_name string, country string, time timestamp"
@@ -76,8 +78,9 @@ def test_a_build_is_a_trial_unless_told_otherwise_and_replaces_the_last_one(spar
         (models.GEOS_MODEL, 120, 1, 0, "warn"),
         (models.MONTHLY_MODEL, 120, None, None, None),
     ]
-    assert "city_geos_model.geo_id has 1 repeated values" in caplog.text
+    assert "city_geos_model.geo_id has 1 repeated values" in caplog.text and "Trial build" not in caplog.text
     assert [row.model_rows for row in models.build_models(warehouse).collect()] == [50] * 3
+    assert "Trial build" in caplog.text
     assert dashboard.select_region(warehouse.read(models.GEOS_MODEL), cities=["Town 99", "Town 101"]).count() == 1
 
 
@@ -94,9 +97,10 @@ def test_a_partial_timestamp_selects_rows_of_a_flattened_grid(spark):
     assert grid.where(explore.in_period("2022-01")).count() == 2
 
 
-def test_the_monthly_model_is_one_hash_join_over_the_columns_it_needs(spark, tiny_dir):
+def test_the_monthly_model_is_one_hash_join_over_the_rows_and_columns_it_needs(spark, tiny_dir):
     plan = plan_of(models.city_monthly_agg(read_climate(spark, tiny_dir)))
-    assert len(re.findall(r"^\(\d+\) \w*Join", plan, re.MULTILINE)) == 1 and "BroadcastHashJoin" in plan
+    assert re.findall(r"Join type: (\w+)", plan) == ["LeftSemi", "LeftSemi", "Inner"]
+    assert set(re.findall(r"^\(\d+\) (\w*Join)", plan, re.MULTILINE)) == {"BroadcastHashJoin"}
     assert not re.search("Python|Arrow|SinglePartition|md5|rh2m|toa_sw_dwn", plan)
 
 
@@ -113,3 +117,38 @@ def test_the_monthly_model_is_one_hash_join_over_the_columns_it_needs(spark, tin
 def test_filters_reach_the_scans(spark, tiny_dir, query, filters):
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(query(spark, tiny_dir))))
     assert [wanted for wanted in filters if wanted not in pushed] == []
+
+
+def test_two_hot_days_far_apart_are_the_only_ones_grouped(spark):
+    day = "CASE WHEN id < 2000 THEN id DIV 2 WHEN id % 2 = 0 THEN 0 ELSE 999 END"
+    grid = spark.range(62_000).selectExpr("0D AS lon", "0D AS lat", f"timestamp_seconds(86400 * {day}) AS time", "id")
+    assert sorted(hot_days(grid, "time", ["lon", "lat"])) == [on("1970-01-01"), on("1972-09-26")]
+    totals = nearby_totals(table(spark, "cities", city(1)), grid, ["id"])
+    assert_same_rows(totals.groupBy("readings").count(), [(30_002, 2), (1, 1_996)])
+
+
+def test_a_model_hashes_only_rows_near_a_city_and_is_stored_by_month(spark, tiny_dir, warehouse):
+    model = models.city_geos_model(*read_tables(spark, tiny_dir, "cities", "geos_daily"), is_test_run=False)
+    assert re.findall(r"md5\(|Join type: \w+", plan_of(model)) == ["Join type: LeftSemi", "md5(", "Join type: Inner"]
+    assert models.store_city_model(warehouse, models.GEOS_MODEL, model).columns == model.columns
+    assert all(file.startswith("dt=") for file in data_files(warehouse.location(models.GEOS_MODEL)))
+    stored = warehouse.read(models.GEOS_MODEL)
+    one_day = dashboard.map_snapshot(stored, "Velmoria", at("2023-04-12"), ["ws2m"])
+    for chart in (one_day, dashboard.select_region(stored, start="2023-04-12", end="2023-04-12")):
+        assert re.search(r"PartitionFilters: .*dt#\d+ >?= 2023-04-01", plan_of(chart))
+
+
+@pytest.mark.parametrize(
+    ("query", "day"),
+    [(dashboard_queries.map_snapshot, "2023-04-12"), (dashboard_queries.region_time_filter, "2022-06-01")],
+)
+def test_no_job_of_a_filtered_view_reads_other_days(spark, tmp_path, query, day):
+    pq.write_table(table(spark, "cities", city(1, country="Velmoria")).toArrow(), tmp_path / "cities.parquet")
+    for name in ("geos_daily", "flux_daily"):
+        (folder := tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(table(spark, name, reading(day)).toArrow(), folder / "wanted.parquet")
+        pq.write_table(table(spark, name, reading("2024-01-01")).toArrow(), other := folder / "other.parquet")
+        # Deliberately corrupted pages under a sound footer: any job that reads this file's rows fails.
+        content, footer = other.read_bytes(), pq.read_metadata(other).serialized_size + 8
+        other.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    assert len(query(spark, str(tmp_path)).collect()) == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridclime.periods import day_range
 from gridclime.plans.load import append_facts, initialize_tables
 from gridclime.products import FLUX, GEOS
-from gridclime.session import CHECKPOINT_DIR, LOCAL_WORK_DIR, local_table, new_workspace, shared_root
+from gridclime.session import CHECKPOINT_DIR, LOCAL_WORK_DIR, TABLES_DIR, local_table, new_workspace, shared_root
 from gridclime.storage.lake import FlatLake
 from gridclime.storage.warehouse import Warehouse
 from tests.builders import NAN, at, data_files, on, reading, session_settings, table
@@ -125,6 +125,11 @@ def test_a_local_session_without_the_setting_works_where_its_caller_says(monkeyp
     assert shared_root(session) == shared_root(session) == expected
 
 
+def test_tables_of_a_run_can_be_kept_apart_from_the_work_folder(spark, tmp_path):
+    with session_settings(spark, {TABLES_DIR: str(tmp_path)}):
+        assert Warehouse.temporary(spark).root.startswith(f"file:{tmp_path}/run-")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
