@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import batched
@@ -14,7 +14,7 @@ from gridclime.functions.dates import month_start
 from gridclime.periods import Day, day_range, parse_day
 from gridclime.plans.cities import PRODUCTION_RADIUS_M
 from gridclime.plans.ingest import ingest_days
-from gridclime.plans.load import DayReport, append_facts, fact_rows, initialize_tables
+from gridclime.plans.load import DayReport, append_facts, initialize_tables, rows_to_store, stored_schema
 from gridclime.plans.models import build_models
 from gridclime.products import PRODUCTS, Product
 from gridclime.session import checkpointed, concurrently, local_table
@@ -26,25 +26,45 @@ SKIPPED_DAYS_TABLE = "skipped_days"
 
 ProductDays = Mapping[Product, Collection[date]]
 
+# A log of downloads, or a function that downloads the product-days it is given and returns such a log.
+Downloads = DataFrame | Callable[[ProductDays], DataFrame]
+
 
 def daily_run(
-    downloads: DataFrame, lake: Lake, warehouse: Warehouse, day: Day | None = None
+    downloads: Downloads,
+    lake: Lake,
+    warehouse: Warehouse,
+    day: Day | None = None,
+    products: Sequence[Product] = PRODUCTS,
 ) -> dict[Product, DayReport]:
-    """The scheduled job: one day of both products, by default today, into the lake and on into the fact tables."""
+    """The scheduled job: one day, by default today, into the lake and on into the fact tables."""
     day = parse_day(day)
-    return backfill(downloads, lake, warehouse, day, day)
+    return backfill(downloads, lake, warehouse, day, day, products)
 
 
-def backfill(downloads: DataFrame, lake: Lake, warehouse: Warehouse, start: Day, end: Day) -> dict[Product, DayReport]:
+def backfill(
+    downloads: Downloads, lake: Lake, warehouse: Warehouse, start: Day, end: Day, products: Sequence[Product] = PRODUCTS
+) -> dict[Product, DayReport]:
     """Ingest a range of days and append them to the fact tables. Each file is decoded once, into the lake.
 
-    A day that was loaded before is appended again. Use `ResumableBackfill` where that may happen.
+    A day that was loaded before is appended again. Use `catch_up` or `ResumableBackfill` where that may happen.
     """
-    initialize_tables(warehouse)
-    days = dict.fromkeys(PRODUCTS, day_range(start, end))
-    reports = ingest_days(downloads, lake, warehouse, days, require_measures=True)
-    _append_from_lake(lake, warehouse, {product: report.done for product, report in reports.items()})
-    return reports
+    return _ingest_and_append(downloads, lake, warehouse, dict.fromkeys(products, day_range(start, end)))
+
+
+def backfill_all(downloads: DataFrame, lake: Lake, warehouse: Warehouse) -> dict[Product, DayReport]:
+    """`backfill` from the first to the last day of a download log."""
+    first, last = downloads.agg(F.min("file_date"), F.max("file_date")).collect()[0]
+    # Without downloads the range is reversed, which creates the tables and loads nothing.
+    return backfill(downloads, lake, warehouse, first or date.max, last or date.min)
+
+
+def catch_up(
+    downloads: Downloads, lake: Lake, warehouse: Warehouse, start: Day, end: Day, products: Sequence[Product] = PRODUCTS
+) -> dict[Product, DayReport]:
+    """`backfill` only the days that the lake lacks altogether, as for solar data, which comes some days late."""
+    absent = {product: set(day_range(start, end)) - lake.days(product) for product in products}
+    return _ingest_and_append(downloads, lake, warehouse, absent)
 
 
 def source_to_models(
@@ -58,9 +78,7 @@ def source_to_models(
 
     Returns the report of `build_models`. Days without a good file are listed in the table `skipped_days`.
     """
-    first, last = downloads.agg(F.min("file_date"), F.max("file_date")).collect()[0]
-    # Without downloads the range is reversed, which creates the tables and loads nothing.
-    reports = backfill(downloads, lake, warehouse, first or date.max, last or date.min)
+    reports = backfill_all(downloads, lake, warehouse)
     skipped = _as_rows(warehouse, {product: report.skipped for product, report in reports.items()})
     warehouse.rebuild(SKIPPED_DAYS_TABLE, skipped)
     return build_models(warehouse, join_radius, is_test_run)
@@ -74,34 +92,40 @@ class ResumableBackfill:
     Its lake rows are compared with the fact table, and only those that are missing are appended.
     """
 
-    def __init__(self, downloads: DataFrame, lake: Lake, warehouse: Warehouse):
+    def __init__(self, downloads: Downloads, lake: Lake, warehouse: Warehouse):
         self.downloads, self.lake, self.warehouse = downloads, lake, warehouse
 
     def run(
-        self, start: Day, end: Day, days_per_step: int = 2_000, pause_at: Day | None = None
+        self,
+        start: Day,
+        end: Day,
+        products: Sequence[Product] = PRODUCTS,
+        days_per_step: int = 31,
+        pause_at: Day | None = None,
     ) -> dict[Product, list[date]]:
         """Finish the range, and return the product-days that this run loaded. Days without a file stay open.
 
-        With `pause_at`, the run ends once that day is in the lake, so that it can be looked at before it is loaded.
+        Each step downloads only its own open days. With `pause_at`, the run ends once that day is in the lake, so
+        that it can be looked at before it is loaded.
         """
-        initialize_tables(self.warehouse)
+        initialize_tables(self.warehouse, products)
         stages = self._stages()
         pause = parse_day(pause_at or date.max)
         unfinished = [
             day
             for day in day_range(start, min(parse_day(end), pause))
-            if any(stages.get((product.name, day)) != "loaded" for product in PRODUCTS)
+            if any(stages.get((product.name, day)) != "loaded" for product in products)
         ]
-        loaded = {product: [] for product in PRODUCTS}
+        loaded = {product: [] for product in products}
         for step in batched(unfinished, days_per_step):
-            in_doubt = {p: [d for d in step if stages.get((p.name, d)) == "in_lake" and d < pause] for p in PRODUCTS}
+            in_doubt = {p: [d for d in step if stages.get((p.name, d)) == "in_lake" and d < pause] for p in products}
             self._complete(in_doubt)
-            staged = self._stage({p: [day for day in step if (p.name, day) not in stages] for p in PRODUCTS})
+            staged = self._stage({p: [day for day in step if (p.name, day) not in stages] for p in products})
             fresh = {product: [day for day in days if day < pause] for product, days in staged.items()}
             _append_from_lake(self.lake, self.warehouse, fresh)
-            done = {product: sorted(in_doubt[product] + fresh[product]) for product in PRODUCTS}
+            done = {product: sorted(in_doubt[product] + fresh[product]) for product in products}
             self._record(done, "loaded")
-            for product in PRODUCTS:
+            for product in products:
                 loaded[product] += done[product]
         return loaded
 
@@ -109,7 +133,7 @@ class ResumableBackfill:
         """Put days into the lake and record that. Returns the days that had a file."""
         if not any(days.values()):
             return {product: [] for product in days}
-        reports = ingest_days(self.downloads, self.lake, self.warehouse, days, require_measures=True)
+        reports = _ingest(self.downloads, self.lake, self.warehouse, days)
         staged = {product: report.done for product, report in reports.items()}
         self._record(staged, "in_lake")
         return staged
@@ -118,7 +142,8 @@ class ResumableBackfill:
         """Append those lake rows of the days that the fact table lacks."""
 
         def complete(product: Product) -> None:
-            wanted = fact_rows(product, self.lake.read(product, in_doubt[product], product.grid_schema))
+            in_lake = self.lake.read(product, in_doubt[product], stored_schema(self.warehouse, product))
+            wanted = rows_to_store(self.warehouse, product, in_lake)
             first, last = wanted.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).collect()[0]
             span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
             self.warehouse.recover_partitions(product.fact_table)
@@ -158,9 +183,23 @@ def reconciliation(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, concurrently(lake.spark, *(partial(compare, product) for product in PRODUCTS)))
 
 
+def _ingest_and_append(
+    downloads: Downloads, lake: Lake, warehouse: Warehouse, days: ProductDays
+) -> dict[Product, DayReport]:
+    initialize_tables(warehouse, list(days))
+    reports = _ingest(downloads, lake, warehouse, days)
+    _append_from_lake(lake, warehouse, {product: report.done for product, report in reports.items()})
+    return reports
+
+
+def _ingest(downloads: Downloads, lake: Lake, warehouse: Warehouse, days: ProductDays) -> dict[Product, DayReport]:
+    log = downloads if isinstance(downloads, DataFrame) else downloads(days)
+    return ingest_days(log, lake, warehouse, days, require_measures=True)
+
+
 def _append_from_lake(lake: Lake, warehouse: Warehouse, days: ProductDays) -> None:
     def append(product: Product) -> None:
-        append_facts(warehouse, product, lake.read(product, days[product], product.grid_schema))
+        append_facts(warehouse, product, lake.read(product, days[product], stored_schema(warehouse, product)))
 
     concurrently(lake.spark, *(partial(append, product) for product in days if days[product]))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridclime.session import checkpointed, concurrently
+from gridclime.products import Product
+from gridclime.session import checkpointed, concurrently, local_table
 from gridclime.sources.download import OK, Client, download, latest_replies, web_client, with_content
-from gridclime.sources.manifest import with_addresses
+from gridclime.sources.manifest import DAILY_ADDRESSES, with_addresses
 from gridclime.storage.warehouse import Warehouse
 
 DOWNLOADS_TABLE = "source_files"
@@ -20,13 +23,22 @@ WHOLE_GLOBE = "global"
 
 
 def download_days(
-    warehouse: Warehouse, days: DataFrame, addresses: Mapping[str, str] | None = None, client: Client = web_client
+    warehouse: Warehouse,
+    days: Mapping[Product, Collection[date]],
+    addresses: Mapping[str, str] = DAILY_ADDRESSES,
+    client: Client = web_client,
 ) -> DataFrame:
-    """Download each product's file for every `file_date` in `days`, once, and return the warehouse's download log.
+    """Download the file of each product-day once, and return the warehouse's download log.
 
-    Every reply is appended to the log, good or not, in the form that `gridclime.plans.ingest` reads.
+    `addresses` has a template for each product by its name. Every reply is appended to the log, good or not, in the
+    form that `gridclime.plans.ingest` reads.
     """
-    wanted = with_addresses(days.select("file_date").distinct(), addresses)
+
+    def files(product: Product) -> DataFrame:
+        dates = local_table(warehouse.spark, [(day,) for day in set(days[product])], "file_date date")
+        return with_addresses(dates, {product.name: addresses[product.name]})
+
+    wanted = reduce(DataFrame.union, map(files, days))
     replies = download(wanted.select("product", "file_date", F.lit(WHOLE_GLOBE).alias("tile"), "uri"), client)
     file_id = F.xxhash64("product", "file_date", "uri", "fetched_at").alias("file_id")
     warehouse.append(DOWNLOADS_TABLE, replies.select(file_id, "*"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among
+from gridclime.operators.evaluation import clustered
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.periods import Day, day_range, parse_day
@@ -36,13 +37,10 @@ PROBLEMS_TABLE = "ingest_problems"
 _TILE = ["product", "file_date", "tile"]
 _FILE = [*_TILE, "file_id", "landed_at"]
 
-# A file with at least this many cells is worth a lake file of its own, and is decoded without being moved.
-_SMALL_FILE_CELLS = 50_000
-
 
 class _Contents(NamedTuple):
     variables: set[str]
-    most_cells: int
+    in_every_file: set[str]
 
 
 def ingest_day(
@@ -70,7 +68,7 @@ def ingest_days(
     """Replace the given product-days in the lake, skipping those without a good file.
 
     Downloads that are of no use are listed in the warehouse. With `require_measures`, nothing is written if
-    the files of some day lack a measure of the fact table.
+    any file that is taken lacks a measure of the fact table.
     """
     asked = (_files_of(product, dates) for product, dates in days.items())
     all_days = {day for dates in days.values() for day in dates}
@@ -100,7 +98,7 @@ def merge_downloads(downloads: DataFrame, lake: Lake) -> DataFrame:
 
     def merge(product: Product, days: Collection[date]) -> None:
         stored = lake.read(product, days)
-        files = offered.where(F.col("product") == product.name).select(*_FILE, "variables", "cells")
+        files = offered.where(F.col("product") == product.name).select(*_FILE, "variables")
         if "file_id" in stored.columns:
             held = stored.withColumn("product", F.lit(product.name)).select(*_FILE).distinct()
             files = files.unionByName(held, allowMissingColumns=True)
@@ -191,27 +189,26 @@ def _latest_per_tile(files: DataFrame) -> DataFrame:
 
 def _contents_by_day(files: DataFrame) -> dict[Product, dict[date, _Contents]]:
     """What the files of each product-day hold. The lake's columns have to be known before decoding."""
-    names = files.select("product", "file_date", "cells", F.explode_outer("variables").alias("name"))
-    days = names.groupBy("product", "file_date").agg(F.collect_set(F.lower("name")), F.max("cells"))
+    names = files.select(*_TILE[:2], F.array_sort(F.transform("variables", F.lower)).alias("names"))
     found = defaultdict(dict)
-    for product, day, variables, cells in days.collect():
-        found[product_named(product)][day] = _Contents(set(variables), cells)
+    for product, day, layouts in names.groupBy(_TILE[:2]).agg(F.collect_set("names")).collect():
+        layouts = list(map(set, layouts))
+        found[product_named(product)][day] = _Contents(set.union(*layouts), set.intersection(*layouts))
     return dict(found)
 
 
 def _check_measures(found: dict[Product, dict[date, _Contents]]) -> None:
     for product, days in found.items():
         for day in sorted(days):
-            if missing := [measure for measure in product.measures if measure not in days[day].variables]:
-                raise SchemaMismatch(f"The {product.name} files of {day} lack the measures {missing}")
+            if missing := [measure for measure in product.measures if measure not in days[day].in_every_file]:
+                raise SchemaMismatch(f"A {product.name} file of {day} lacks the measures {missing}")
 
 
 def _decoded(product: Product, chosen: DataFrame, downloads: DataFrame, days: dict[date, _Contents]) -> DataFrame:
+    """A day's files are brought together while they are still packed, so their rows need no shuffle."""
     own = _files_of(product, days)
     lacked = F.array_except(F.lit(list(product.measures)), F.transform("variables", F.lower))
     lacked = F.nullif(F.array_join(lacked, ", "), F.lit("")).alias(LACKED_MEASURES)
     files = with_content(chosen.where(own).select(*_FILE[1:], lacked), downloads.where(own))
-    if max(day.most_cells for day in days.values()) < _SMALL_FILE_CELLS:
-        # Ranges bring a day's small tiles together into one lake file, and still split a day that has very many.
-        files = files.repartitionByRange("file_date", "tile")
-    return netcdf.scan_cells(files, sorted({name for day in days.values() for name in day.variables}))
+    variables = sorted({name for day in days.values() for name in day.variables})
+    return netcdf.scan_cells(clustered(files, "file_date"), variables)

@@ -7,14 +7,15 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
 
-from gridclime.functions.dates import month_start
-from gridclime.functions.values import without_nan
-from gridclime.operators.evaluation import spread
+from gridclime.functions.dates import falls_on, month_start
+from gridclime.functions.values import long_array, quoted, without_nan
+from gridclime.operators.evaluation import clustered
 from gridclime.periods import Day, day_range, parse_day
 from gridclime.products import PRODUCTS, Product
 from gridclime.session import concurrently
@@ -50,9 +51,9 @@ class DayReport:
         return report
 
 
-def initialize_tables(warehouse: Warehouse) -> None:
-    """Create both fact tables, empty and partitioned by month. Tables that exist keep their rows."""
-    for product in PRODUCTS:
+def initialize_tables(warehouse: Warehouse, products: Sequence[Product] = PRODUCTS) -> None:
+    """Create the fact tables, empty and partitioned by month. Tables that exist keep their rows."""
+    for product in products:
         warehouse.create(product.fact_table, product.fact_schema, ["dt"])
 
 
@@ -70,9 +71,47 @@ def fact_rows(product: Product, rows: DataFrame, *also: str) -> DataFrame:
     return without_nan(typed).withColumn("dt", month_start())
 
 
+def stored_schema(warehouse: Warehouse, product: Product) -> StructType:
+    """The product's grid schema, followed by the measures that its fact table has gained since."""
+    columns = warehouse.read(product.fact_table).columns if warehouse.exists(product.fact_table) else []
+    added = [name for name in columns if name not in (*product.grid_schema.names, *BY_DAY, "landed_at")]
+    return StructType([*product.grid_schema, *(StructField(name, DoubleType()) for name in added)])
+
+
+def rows_to_store(warehouse: Warehouse, product: Product, rows: DataFrame) -> DataFrame:
+    """`fact_rows` with the measures that the table has gained too. Those are null where `rows` lack them."""
+    added = stored_schema(warehouse, product).names[len(product.grid_schema) :]
+    present = {name.lower() for name in rows.columns}
+    values = {name: (F.col(quoted(name)) if name in present else F.lit(None)).cast("double") for name in added}
+    return fact_rows(product, rows.withColumns(values), *map(quoted, added))
+
+
 def append_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:
     """Append grid rows to their product's fact table. Rows appended twice are there twice."""
-    warehouse.append(product.fact_table, spread(fact_rows(product, rows), "dt"), ["dt"])
+    warehouse.append(product.fact_table, clustered(rows_to_store(warehouse, product, rows), "dt"), ["dt"])
+
+
+def append_day_by_day(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:
+    """Like `append_facts`, but with one file for each day, as if every day had been loaded on its own."""
+    facts, day = rows_to_store(warehouse, product, rows), F.unix_date(F.to_date("time"))
+    days = facts.agg(F.collect_set(day)).first()[0]
+    task = F.coalesce(F.array_position(long_array(days).cast("array<int>"), day), F.lit(0)).cast("int")
+    warehouse.append(product.fact_table, facts.repartitionById(len(days) + 1, task), ["dt"])
+
+
+def replace_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:
+    """Let grid rows take the place of what the fact table holds for their days.
+
+    The months of those days are rewritten and keep their other days. In a table that is partitioned `BY_DAY`, only
+    the days themselves are.
+    """
+    table = product.fact_table
+    if warehouse.exists(table) and "day" in warehouse.read(table).columns:
+        warehouse.replace_partitions(table, clustered(fact_rows_by_day(product, rows), "day"), BY_DAY)
+        return
+    rows = rows_to_store(warehouse, product, rows).where(F.isnotnull("time"))
+    days = rows.agg(F.collect_set(F.to_date("time"))).first()[0]
+    warehouse.replace_rows(table, rows, days, falls_on("time", days))
 
 
 def fact_rows_by_day(product: Product, rows: DataFrame) -> DataFrame:
@@ -83,23 +122,54 @@ def fact_rows_by_day(product: Product, rows: DataFrame) -> DataFrame:
 
 
 def load_days(
-    lake: Lake | FlatLake, warehouse: Warehouse, product: Product, days: Collection[date], replace: bool = False
-) -> DayReport:
-    """Append days of one product from the lake to its fact table, all in one job. Absent days are skipped.
+    lake: Lake | FlatLake,
+    warehouse: Warehouse,
+    products: Sequence[Product],
+    days: Collection[date],
+    replace: bool = False,
+) -> dict[Product, DayReport]:
+    """Append days from the lake to the fact tables, in one job per product. Absent days are skipped.
+
+    If any file of these days lacks a measure, nothing at all is loaded. With `replace`, each day takes the place of
+    what the table holds for it.
+    """
+
+    def checked(product: Product) -> tuple[DataFrame, list[date]]:
+        rows = lake.read(product, days)
+        return rows, _checked_days(product, rows)
+
+    found = dict(zip(products, concurrently(lake.spark, *(partial(checked, p) for p in products)), strict=True))
+    store = replace_facts if replace else append_facts
+    concurrently(lake.spark, *(partial(store, warehouse, product, rows) for product, (rows, _) in found.items()))
+    return {p: DayReport.of(p, days, present, "it is not in the lake") for p, (_, present) in found.items()}
+
+
+def _checked_days(product: Product, rows: DataFrame) -> list[date]:
+    """The days that lake rows hold, once it is sure that each of their files has every measure.
 
-    If the source file of any of the days lacked a measure, nothing is loaded. With `replace`, each day takes the
-    place of what the table holds for it. That needs a table partitioned by day too, which the first such load creates.
+    Files are read with the union of their schemas, so one that lacks a column shows only nulls there. Just the
+    files that do are opened on their own.
     """
-    rows = lake.read(product, days)
-    found = rows.select(*{"file_date", LACKED_MEASURES}.intersection(rows.columns)).distinct().collect()
-    for day in found:
-        if lacked := day.asDict().get(LACKED_MEASURES):
-            raise SchemaMismatch(f"A {product.name} file of {day.file_date} lacks the measures {lacked}")
-    if replace:
-        warehouse.replace_partitions(product.fact_table, spread(fact_rows_by_day(product, rows), "day"), BY_DAY)
-    else:
-        append_facts(warehouse, product, rows)
-    return DayReport.of(product, days, [day.file_date for day in found], "it is not in the lake")
+    fact_rows(product, rows)
+    lacked = F.col(LACKED_MEASURES) if LACKED_MEASURES in rows.columns else F.lit(None).cast("string")
+    files = rows.select("*", F.input_file_name().alias("_file")).groupBy("_file", "file_date")
+    files = files.agg(F.max(lacked).alias("lacked"), *(F.count(name).alias(name) for name in product.measures))
+    files = files.groupBy("_file").agg(
+        F.collect_set("file_date").alias("days"),
+        F.max("lacked").alias("lacked"),
+        F.least(*map(F.sum, product.measures)).alias("values"),
+    )
+    doubt = F.when(F.col("values") == 0, F.col("_file"))
+    files = files.select(F.explode("days").alias("day"), "lacked", doubt.alias("doubt"))
+    days, lacked, doubtful = files.agg(F.collect_set("day"), F.max("lacked"), F.collect_set("doubt")).first()
+    if lacked:
+        raise SchemaMismatch(f"A {product.name} source file lacks the measures {lacked}")
+    for path in doubtful:
+        try:
+            fact_rows(product, rows.sparkSession.read.parquet(unquote(path)))
+        except SchemaMismatch as mismatch:
+            raise SchemaMismatch(f"{mismatch} in {path}") from None
+    return days
 
 
 def load_range(
@@ -111,8 +181,7 @@ def load_range(
     replace: bool = False,
 ) -> dict[Product, DayReport]:
     """Load every day from `start` to `end` inclusive."""
-    loads = (partial(load_days, lake, warehouse, product, day_range(start, end), replace) for product in products)
-    return dict(zip(products, concurrently(warehouse.spark, *loads), strict=True))
+    return load_days(lake, warehouse, products, day_range(start, end), replace)
 
 
 def load_day(

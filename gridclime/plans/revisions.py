@@ -5,24 +5,23 @@ All take grid rows with a `landed_at`. A delivery is the rows that share a UTC d
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import all_present, without_nan
-from gridclime.operators.evaluation import spread
+from gridclime.operators.evaluation import clustered
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
 from gridclime.plans.cities import PRODUCTION_RADIUS_M
 from gridclime.plans.load import BY_DAY, fact_rows, fact_rows_by_day
-from gridclime.plans.models import city_geos_model
+from gridclime.plans.models import FLUX_MODEL, GEOS_MODEL, city_geos_model, rebuild_monthly_model
 from gridclime.products import GRID_KEY, Product
-from gridclime.session import checkpointed, concurrently, local_table
+from gridclime.session import checkpointed, concurrently, local_table, stored
 from gridclime.storage.warehouse import Warehouse
 
-REFRESHED_MODEL = "city_geos_model_incremental"
 APPLIED_DELIVERIES_TABLE = "city_geos_model_deliveries"
 FINISHED_REFRESHES_TABLE = "city_geos_model_refreshes"
 
@@ -49,8 +48,8 @@ def replace_days(warehouse: Warehouse, product: Product, deliveries: DataFrame)
         .where(F.isnull("stored_at") | (F.col("landed_at") > F.col("stored_at")))
         .drop("stored_at")
     )
-    latest = balanced_join(spread(rows, "day"), checkpointed(newer), newer.columns, "left_semi")
-    warehouse.replace_partitions(table, latest, BY_DAY)
+    latest = balanced_join(rows, checkpointed(newer), newer.columns, "left_semi")
+    warehouse.replace_partitions(table, clustered(latest, "day"), BY_DAY)
 
 
 def current_table(product: Product) -> str:
@@ -79,7 +78,7 @@ def upsert_readings(warehouse: Warehouse, product: Product, deliveries: DataFram
             rows = rows.unionByName(warehouse.read_months(table, months))
         latest_first = [F.desc_nulls_last(name) for name in ("landed_at", *product.measures)]
         winners = first_per_group(rows, ["time", "lat", "lon"], latest_first)
-        warehouse.replace_partitions(table, winners.hint("rebalance", "dt"), ["dt"])
+        warehouse.replace_partitions(table, clustered(winners, "dt"), ["dt"])
 
     def keep_aside() -> None:
         table, rows = keyless_table(product), deliveries.where(~has_key)
@@ -100,10 +99,15 @@ def refresh_city_model(
     The model and its list of deliveries are partitioned by `refresh`, the number that this function returns; the
     first build is 0. Finished refreshes are never rewritten. A refresh counts as finished once a single row says
     so, so one that was interrupted gets the same number next time and replaces what it had written.
+
+    A model that `build_models` made does not know its deliveries, so it is built anew. If the solar model is there,
+    the monthly model is rebuilt too.
     """
     delivery = ["delivery_day", "landed_at"]
     geos = geos.withColumn("delivery_day", F.coalesce(F.to_date("time"), F.lit(_DAY_OF_UNDATED_ROWS)))
-    refresh = warehouse.read(FINISHED_REFRESHES_TABLE).count() if warehouse.exists(FINISHED_REFRESHES_TABLE) else 0
+    if not (warehouse.exists(GEOS_MODEL) and "refresh" in warehouse.read(GEOS_MODEL).columns):
+        warehouse.rebuild(FINISHED_REFRESHES_TABLE, local_table(warehouse.spark, [], "refresh int"))
+    refresh = warehouse.read(FINISHED_REFRESHES_TABLE).count()
     pending = geos.select(delivery).distinct()
     if refresh:
         applied = warehouse.read(APPLIED_DELIVERIES_TABLE).where(F.col("refresh") < refresh)
@@ -116,11 +120,26 @@ def refresh_city_model(
     new_rows = balanced_join(recent, pending, delivery, "left_semi")
     added = city_geos_model(cities, new_rows, join_radius, is_test_run=False).withColumn("dt", month_start())
 
-    number = {"refresh": F.lit(refresh)}
+    number, write = {"refresh": F.lit(refresh)}, warehouse.replace_partitions if refresh else warehouse.rebuild
     concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(REFRESHED_MODEL, added.withColumns(number), ["dt", "refresh"]),
-        lambda: warehouse.replace_partitions(APPLIED_DELIVERIES_TABLE, pending.withColumns(number), ["refresh"]),
+        lambda: write(GEOS_MODEL, added.withColumns(number), ["dt", "refresh"]),
+        lambda: write(APPLIED_DELIVERIES_TABLE, pending.withColumns(number), ["refresh"]),
     )
     warehouse.append(FINISHED_REFRESHES_TABLE, local_table(warehouse.spark, [(refresh,)], "refresh int"))
+    if warehouse.exists(FLUX_MODEL):
+        rebuild_monthly_model(warehouse)
     return refresh
+
+
+def readings_as_of(product: Product, deliveries: DataFrame, instant: datetime) -> DataFrame:
+    """Every row that had landed by `instant`. `is_current` marks the one that `upsert_readings` would have kept.
+
+    Rows get a number, and the winners are joined back by that, so a reading with very many copies stays spread out.
+    """
+    known = fact_rows(product, deliveries.where(F.col("landed_at") <= instant), "landed_at").drop("dt")
+    known = stored(known.withColumn("row", F.monotonically_increasing_id()))
+    latest_first = [F.desc_nulls_last(name) for name in ("landed_at", *product.measures, "row")]
+    current = first_per_group(known.where(all_present(GRID_KEY)), GRID_KEY, latest_first)
+    marked = known.join(current.select("row", F.lit(True).alias("is_current")), "row", "left")
+    return marked.drop("row").fillna({"is_current": False})

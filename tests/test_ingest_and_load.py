@@ -75,6 +75,9 @@ def test_a_replacing_load_takes_all_tiles_of_its_day_and_leaves_the_rest_of_the_
     spark, downloads, lake, warehouse
 ):
     ingest.ingest_range(downloads, lake, warehouse, *SPAN)
+    load.initialize_tables(warehouse)
+    for _ in range(2):
+        load.load_range(lake, warehouse, *SPAN)
     load.load_range(lake, warehouse, *SPAN, replace=True)
     second_tile = table(spark, "source_files", download(20, GEOS, "2022-02-01", fetched="2025-06-01", tile="east"))
     ingest.ingest_day(downloads.union(second_tile), lake, warehouse, "2022-02-01")
@@ -123,6 +126,48 @@ def test_a_missing_measure_fails_the_load(spark, downloads, lake, warehouse):
     assert warehouse.read(GEOS.fact_table).isEmpty()
 
 
+def test_one_short_tile_among_good_ones_fails_the_backfill_before_any_write(spark, downloads, lake, warehouse):
+    short = download(20, GEOS, DELIVERED[0], tile="east", content=grid_file(DELIVERED[0], 1.0, GEOS.measures[1:]))
+    with pytest.raises(load.SchemaMismatch, match="t2m"):
+        backfill.backfill(downloads.union(table(spark, "source_files", short)), lake, warehouse, *SPAN)
+    assert not data_files(lake.root) and warehouse.read(GEOS.fact_table).isEmpty()
+
+
+def test_a_load_opens_only_its_days_files_and_one_short_file_fails_it(spark, warehouse, tmp_path):
+    (folder := tmp_path / "day files").mkdir()
+    for day, measures in ((1, FLUX.measures), (2, FLUX.measures[1:])):
+        columns = {"time": pd.Timestamp(2022, 1, day).as_unit("us"), "lat": 0.5, "lon": [0.5]}
+        rows = pd.DataFrame(columns | dict.fromkeys(map(str.upper, measures), np.nan))
+        rows.to_parquet(folder / f"flux_2022_01_0{day}.parquet")
+    # A deliberately corrupted file, which fails whatever opens it.
+    (folder / "flux_2022_01_03.parquet").write_bytes(b"not Parquet")
+
+    flat = FlatLake(spark, f"{folder}/{{product}}_*.parquet")
+    with pytest.raises(load.SchemaMismatch, match="toa_sw_dwn in .*flux_2022_01_02"):
+        load.load_range(flat, warehouse, "2022-01-01", "2022-01-02")
+    assert not data_files(warehouse.root)
+    load.load_day(flat, warehouse, "2022-01-01")
+    assert _rows_per_day(warehouse, FLUX) == {"2022-01-01": 1}
+
+
+def test_unordered_rows_in_many_splits_give_one_file_per_day_and_month(spark, lake, warehouse):
+    values = (f"double(id) AS {name}" for name in ("lon", "lat", *FLUX.measures))
+    rows = spark.range(0, 5_000, 1, 40).selectExpr("timestamp_seconds(id % 40 * 86400) AS time", *values)
+    lake.write_by_time(FLUX, rows)
+    load.append_facts(warehouse, FLUX, rows)
+    assert (len(data_files(lake.root)), len(data_files(warehouse.root))) == (40, 2)
+
+
+def test_catching_up_one_product_leaves_the_other_alone_and_is_done_once(downloads, lake, warehouse, caplog):
+    backfill.backfill(downloads.where("product = 'geos'"), lake, warehouse, *SPAN)
+    weather = data_files(lake.location(GEOS)), data_files(warehouse.location(GEOS.fact_table))
+    caplog.clear()
+    done = [backfill.catch_up(downloads, lake, warehouse, *SPAN, [FLUX])[FLUX].done for _ in range(2)]
+    assert done == [[on("2022-02-01")], []] and _rows_per_day(warehouse, FLUX) == {"2022-02-01": 12}
+    assert (data_files(lake.location(GEOS)), data_files(warehouse.location(GEOS.fact_table))) == weather
+    assert caplog.text.count("Skipped flux of") == 6 and "Skipped geos" not in caplog.text
+
+
 def test_a_measure_of_the_wrong_type_fails_the_load(spark):
     with pytest.raises(load.SchemaMismatch, match="rh2m as string"):
         load.fact_rows(GEOS, table(spark, "geos_daily", reading("2022-01-01")).withColumn("rh2m", F.lit("damp")))

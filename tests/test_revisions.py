@@ -3,7 +3,8 @@
 import pytest
 
 from gridclime.plans import load, models, quality, revisions
-from gridclime.products import GEOS
+from gridclime.plans.cities import CITIES_TABLE
+from gridclime.products import FLUX, GEOS
 from tests.builders import NAN, at, city, data_files, reading, table
 from tests.compare import assert_same_rows
 
@@ -66,19 +67,30 @@ def deliveries(spark):
 
 
 def _assert_equals_a_rebuild(warehouse, cities, geos):
-    refreshed = warehouse.read(revisions.REFRESHED_MODEL).drop("dt", "refresh")
+    refreshed = warehouse.read(models.GEOS_MODEL).drop("dt", "refresh")
     assert_same_rows(refreshed, models.city_geos_model(cities, geos, 70_000, is_test_run=False))
 
 
 def test_a_refresh_adds_only_what_is_new(warehouse, cities, deliveries):
     assert revisions.refresh_city_model(warehouse, cities, deliveries[0]) == 0
-    built = data_files(warehouse.location(revisions.REFRESHED_MODEL))
+    built = data_files(warehouse.location(models.GEOS_MODEL))
     for _ in range(2):
         revisions.refresh_city_model(warehouse, cities, deliveries[1])
-    assert built < data_files(warehouse.location(revisions.REFRESHED_MODEL))
+    assert built < data_files(warehouse.location(models.GEOS_MODEL))
     _assert_equals_a_rebuild(warehouse, cities, deliveries[1])
 
 
+def test_a_refresh_takes_over_from_a_full_build_and_reaches_the_monthly_model(spark, warehouse, cities, deliveries):
+    warehouse.append(CITIES_TABLE, cities)
+    load.append_facts(warehouse, GEOS, deliveries[0])
+    load.append_facts(warehouse, FLUX, table(spark, "flux_daily", reading("2022-02-06")))
+    models.build_models(warehouse, 70_000, is_test_run=False)
+    assert warehouse.read(models.MONTHLY_MODEL).isEmpty()
+    assert [revisions.refresh_city_model(warehouse, cities, geos) for geos in deliveries] == [0, 1]
+    _assert_equals_a_rebuild(warehouse, cities, deliveries[1])
+    assert warehouse.read(models.MONTHLY_MODEL).select("month_name").collect() == [("February",)]
+
+
 def test_a_refresh_that_stopped_before_recording_itself_is_not_doubled(warehouse, cities, deliveries, monkeypatch):
     def crash(*_):
         raise InterruptedError
