@@ -61,7 +61,7 @@ def stream_city_flux_model(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     job = partial(loads.extend_city_flux_model, warehouse, read_table(spark, data_dir, "cities"))
     _replay_deliveries(job, spark, data_dir, "flux_daily")
-    return warehouse.read(loads.LIVE_FLUX_MODEL)
+    return warehouse.read(loads.LIVE_FLUX_MODEL).drop("dt", "batch")
 
 
 STREAM_CITY_FLUX_MODEL_SQL = f"""

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclime.functions.dates import is_among
-from gridclime.functions.text import reading_key
+from gridclime.functions.dates import is_among, month_start
 from gridclime.functions.values import all_present
-from gridclime.operators.evaluation import once_per_row
+from gridclime.operators.evaluation import clustered
 from gridclime.periods import end_of, start_of
-from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings
+from gridclime.plans.cities import PRODUCTION_RADIUS_M, keyed_readings
 from gridclime.plans.ingest import merge_downloads
 from gridclime.plans.load import fact_rows, load_days
 from gridclime.products import FLUX, GRID_KEY, Product
@@ -41,7 +40,7 @@ def follow_lake(lake: Lake, warehouse: Warehouse, product: Product, every: str |
 
     def reload_days(batch: DataFrame, _batch_id: int) -> None:
         days = batch.distinct().select(day_of_file("file_path")).distinct().collect()
-        load_days(lake, warehouse, product, [day for (day,) in days], replace=True)
+        load_days(lake, warehouse, [product], [day for (day,) in days], replace=True)
 
     # A file may be replaced between being listed and being read. Its successor then comes with a later batch.
     rows = read_landing(lake.spark, lake.location(product), "time timestamp", ignoreMissingFiles="true")
@@ -68,10 +67,18 @@ def extend_city_flux_model(
     join_radius: float = PRODUCTION_RADIUS_M,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Join a stream of solar rows to the cities by distance, and append the pairs to a table."""
-    pairs = city_readings(cities, flux.withColumn("geo_id", once_per_row(reading_key())), join_radius)
-    model = pairs.select("city_id", "city_name", "country", "geo_id", *GRID_KEY, *FLUX.measures)
-    return start(warehouse.stream_writer(LIVE_FLUX_MODEL, model), warehouse, LIVE_FLUX_MODEL, every)
+    """Join a stream of solar rows to the cities by distance, and append the pairs to a table, by month and batch.
+
+    Each batch is joined as a table, so that its hot readings are found and split.
+    """
+
+    def append_pairs(batch: DataFrame, batch_id: int) -> None:
+        pairs = keyed_readings(cities, batch, join_radius)
+        model = pairs.select("city_id", "city_name", "country", "geo_id", *GRID_KEY, *FLUX.measures)
+        stamp = {"dt": month_start(), "batch": F.lit(batch_id)}
+        warehouse.replace_partitions(LIVE_FLUX_MODEL, clustered(model.withColumns(stamp), "dt"), list(stamp))
+
+    return start(flux.writeStream.foreachBatch(append_pairs), warehouse, LIVE_FLUX_MODEL, every)
 
 
 def distinct_table(product: Product) -> str:
@@ -98,7 +105,7 @@ def keep_distinct_readings(
             same_days = stored.withColumn("day", F.to_date("time")).where(is_among("day", days))
             is_same = [unseen[name].eqNullSafe(same_days[name]) for name in batch.columns]
             unseen = unseen.join(same_days, is_same, "left_anti")
-        stamped = unseen.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
+        stamped = clustered(unseen, "dt").withColumn("batch", F.lit(batch_id))
         warehouse.replace_partitions(table, stamped, ["dt", "batch"])
 
     readings = fact_rows(product, rows).where(all_present(GRID_KEY))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclime.functions.dates import month_name
+from gridclime.functions.dates import is_among, month_name, month_start
 from gridclime.functions.values import all_present, kelvin_to_celsius, without_nan
+from gridclime.operators.evaluation import clustered
 from gridclime.operators.totals import merged_totals
 from gridclime.plans.cities import PRODUCTION_RADIUS_M
 from gridclime.plans.models import (
     CLIMATE_MEASURES,
     climate_readings,
     climate_totals,
-    monthly_from_totals,
+    matched_totals,
+    monthly_from_matched,
     stacked_grids,
 )
 from gridclime.products import FLUX, GEOS, GRID_KEY
@@ -25,6 +27,7 @@ from gridclime.streaming.runner import start
 
 LIVE_MONTHLY_MODEL = "city_monthly_agg_live"
 CITY_TOTALS_TABLE = "city_climate_totals"
+MONTH_TOTALS_TABLE = "city_month_totals"
 LATEST_MAP_TABLE = "latest_temperature_map"
 READINESS_TABLE = "day_readiness"
 
@@ -40,25 +43,30 @@ def maintain_monthly_climate(
     """Keep the monthly city climate current while the two products arrive separately.
 
     A stream-to-stream join without a watermark would hold every pair as state. Instead each batch stores its
-    totals per city and time, and the calendar months that it touches are recomputed from the stored totals.
+    totals per city and time. Only the months of the years that it touches are summed again from those; the other
+    years of a calendar month count by their stored sums.
     """
     attributes = ["city_name", "country"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stamp = {"month_name": month_name(), "batch": F.lit(batch_id)}
+        stamp = {"dt": month_start(), "batch": F.lit(batch_id)}
         totals = climate_totals(climate_readings(cities, batch, join_radius), attributes).withColumns(stamp)
-        warehouse.replace_partitions(CITY_TOTALS_TABLE, totals.hint("rebalance", "month_name"), list(stamp))
+        warehouse.replace_partitions(CITY_TOTALS_TABLE, clustered(totals, "dt"), list(stamp))
 
         stored = warehouse.read(CITY_TOTALS_TABLE)
-        touched = [row[0] for row in stored.where(F.col("batch") == batch_id).select("month_name").distinct().collect()]
+        touched = [row.dt for row in stored.where(F.col("batch") == batch_id).select("dt").distinct().collect()]
         row_counts = (F.sum(name).alias(name) for name in ("weather_rows", "solar_rows"))
         merged = (
-            stored.where(F.col("month_name").isin(touched))
-            .groupBy("city_id", *attributes, "time")
+            stored.where(is_among("dt", touched))
+            .groupBy("city_id", *attributes, "time", "dt")
             .agg(*row_counts, *merged_totals(CLIMATE_MEASURES))
         )
-        months = monthly_from_totals(merged).hint("rebalance", "month_name")
-        warehouse.replace_partitions(LIVE_MONTHLY_MODEL, months, ["month_name"])
+        sums = matched_totals(merged, ["city_name", "dt"])
+        warehouse.replace_partitions(MONTH_TOTALS_TABLE, clustered(sums, "dt"), ["dt"])
+
+        all_years = warehouse.read(MONTH_TOTALS_TABLE).where(F.month("dt").isin([month.month for month in touched]))
+        months = monthly_from_matched(all_years.withColumn("month_name", month_name("dt")))
+        warehouse.replace_partitions(LIVE_MONTHLY_MODEL, clustered(months, "month_name"), ["month_name"])
 
     return start(stacked_grids(geos, flux).writeStream.foreachBatch(update), warehouse, LIVE_MONTHLY_MODEL, every)
 
