@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclime.periods import period_bounds
+from gridclime.plans import cubes
 from gridclime.queries import sql_parts as sql
 from gridclime.sources import manifest, netcdf, point_service, zarr
 from gridclime.sources.download import OK
@@ -40,14 +44,27 @@ def netcdf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return netcdf.scan_values(files)
 
 
+def _scan_cubes(spark: SparkSession, data_dir: str, variables: Sequence[str], period: str | None = None) -> DataFrame:
+    report = partial(Warehouse.temporary(spark).report, cubes.PROBLEMS_TABLE)
+    objects = read_table(spark, data_dir, "cube_objects")
+    return zarr.scan_stores(objects, variables, period and period_bounds(period), report=report)
+
+
 def zarr_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every cube store."""
-    return zarr.scan_stores(read_table(spark, data_dir, "cube_objects"), CUBE_VARIABLES)
+    """Every cell of every cube store. Dropped stores and damaged chunks are reported."""
+    return _scan_cubes(spark, data_dir, CUBE_VARIABLES)
 
 
 def time_period_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air mass in January 2001, decoding only the chunks that reach into that month."""
-    return zarr.scan_stores(read_table(spark, data_dir, "cube_objects"), ["AIRMASS"], period_bounds("2001-01"))
+    return _scan_cubes(spark, data_dir, ["AIRMASS"], "2001-01")
+
+
+def fetch_cube_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every cube store by asking for the keys that its metadata implies, and list what became of each chunk."""
+    objects = read_table(spark, data_dir, "cube_objects")
+    stores = objects.where(F.col("object_key").rlike(r"\A[^/]*/\.zmetadata\z")).select(zarr.store_of("object_key"))
+    return cubes.fetch_stores(Warehouse.temporary(spark), stores, partial(cubes.look_up, objects))
 
 
 def json_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:

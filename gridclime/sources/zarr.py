@@ -4,17 +4,19 @@ The input is a table of objects: `object_key` (`STORE/.zmetadata` or `STORE/ARRA
 store is divided into blocks of bounded size. Chunks are joined to their metadata, decoded where they lie and
 cut along the block edges; one shuffle then brings each block's pieces and axis values together. So a store of
 any size spreads over the cluster, its arrays may be chunked differently, and single cells are never shuffled.
+
+The objects are read twice: first metadata and axes, then the data chunks of the stores and arrays that are wanted.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from itertools import product
-from operator import and_
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridclime.functions.values import quoted
 from gridclime.operators.joins import balanced_join
-from gridclime.session import checkpointed, configure, local_table, ship_with_tasks
+from gridclime.session import checkpointed, configure, local_table, ship_with_tasks, stored
 from gridclime.sources.formats.cells import ROWS_PER_BATCH, Block, cell_batches
 from gridclime.sources.formats.cf import AXES, MissingDecoder, UnreadableGrid, epoch_micros, unpack
 from gridclime.sources.formats.compression import decompress
@@ -33,14 +35,17 @@ from gridclime.storage.files import read_small_file
 # Cells of a block along time, lat and lon: at most 2 MB per variable.
 BLOCK_SHAPE = (64, 64, 64)
 
+_ALL_TIME = [-math.inf, math.inf]
 _BLOCK_KEY = ["store", *(f"{axis}_block" for axis in AXES)]
 
 # The fields of `.zarray` and `.zattrs` documents that decoding needs.
 _METADATA = """_damaged string, metadata map<string, struct<
     shape: array<long>, chunks: array<long>, dtype: string, order: string, compressor: string, filters: string,
-    fill_value: string, _ARRAY_DIMENSIONS: array<string>, units: string, scale_factor: double, add_offset: double>>"""
+    fill_value: string, dimension_separator: string, _ARRAY_DIMENSIONS: array<string>, units: string,
+    scale_factor: double, add_offset: double>>"""
 
 # The part of one chunk that lies in one block. A piece of an axis has a block number on its own axis only.
+# A damaged chunk is a piece without cells, but with its `problem`.
 _PIECES = pa.schema(
     {
         "store": pa.string(),
@@ -50,6 +55,7 @@ _PIECES = pa.schema(
         "start": pa.list_(pa.int64()),
         "shape": pa.list_(pa.int64()),
         "cells": pa.list_(pa.float64()),
+        "problem": pa.string(),
     }
 )
 
@@ -72,51 +78,54 @@ def scan_stores(
     period: tuple[datetime, datetime] | None = None,
     strict: bool = False,
     block_shape: tuple[int, int, int] = BLOCK_SHAPE,
+    report: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """One row per `store`, `time`, `lat` and `lon`, with a lower-case column for each array in `variables`.
 
     A value is null where its chunk is absent or holds NaN or the fill value; otherwise it is scaled and offset.
-    A store whose metadata or axes cannot be read gives no rows. A damaged chunk is logged and counts as absent,
-    or with `strict` fails the job. `period` is a half-open time range; chunks outside it are not decoded.
+    A store whose metadata or axes cannot be read gives no rows. A damaged chunk counts as absent, or with `strict`
+    fails the job. `report` is given the `store` and `problem` of each such store and chunk. `period` is a half-open
+    time range; chunks outside it are not decoded.
     """
-    ship_with_tasks()
-    bounds = [instant.timestamp() * 1e6 for instant in period] if period else [-math.inf, math.inf]
-    cut = partial(_cut_chunks, dict(zip(AXES, block_shape, strict=True)), strict)
-
-    axis_chunks = balanced_join(_chunks(objects, AXES), _arrays(objects, AXES), ["store", "array"])
-    axis_pieces = checkpointed(axis_chunks.mapInArrow(cut, from_arrow_schema(_PIECES)))
-    stores = _readable_stores(axis_pieces, bounds, block_shape[0])
-
-    arrays = _arrays(objects, variables).join(stores.select("store", "first_step", "last_step"), "store")
-    data_chunks = balanced_join(_chunks(objects, variables), arrays, ["store", "array"]).where(_overlaps_period())
-    data_pieces = data_chunks.mapInArrow(cut, from_arrow_schema(_PIECES))
-
-    pieces = data_pieces.unionByName(_for_every_block(axis_pieces, stores))
+    headers = checkpointed(objects.where(_is_metadata() | _may_belong_to(AXES)))
+    arrays = describe_arrays(headers)
+    axis_pieces = _axis_pieces(headers, arrays, block_shape, strict)
+    bounds = [instant.timestamp() * 1e6 for instant in period] if period else _ALL_TIME
+    whole = checkpointed(_readable_stores(axis_pieces, bounds, block_shape[0]))
+    stores = whole.where(F.isnotnull("first_step"))
+
+    # Keys sort by store, so this lets a scan skip the row groups of the others. "0" is the character after "/".
+    first, last = stores.agg(F.min(F.concat("store", F.lit("/"))), F.max(F.concat("store", F.lit("0")))).first()
+    chunks = _chunks(objects.where(F.col("object_key").between(first, last)), variables)
+    wanted = arrays.where(F.col("array").isin(list(variables)))
+    wanted = wanted.join(stores.select("store", "first_step", "last_step"), "store")
+    chunks = balanced_join(chunks, checkpointed(wanted), ["store", "array"]).where(_overlaps_period())
+    data_pieces = _cut(chunks, block_shape, strict)
+    if report:
+        data_pieces = stored(data_pieces)
+        damaged = data_pieces.where(F.isnotnull("problem")).select("store", "problem")
+        report(dropped_stores(headers.select(store_of("object_key")), arrays, whole).union(damaged))
+
+    pieces = data_pieces.where(F.isnull("problem")).unionByName(_for_every_block(axis_pieces, stores))
     values = [f"{quoted(name.lower())} double" for name in variables]
     schema = ", ".join(["store string", "time timestamp", "lat double", "lon double", *values])
     return pieces.groupBy(*_BLOCK_KEY).applyInArrow(_assembler(list(variables), bounds, block_shape), schema)
 
 
-def _chunks(objects: DataFrame, arrays: Sequence[str]) -> DataFrame:
-    """The chunks of the named arrays, each with its `index` in the chunk grid."""
-    parts = F.split("object_key", "/", 3)
-    chunk = F.get(parts, 2)
-    return objects.where(F.get(parts, 1).isin(*arrays) & chunk.rlike(r"\A\d{1,15}([./]\d{1,15})*\z")).select(
-        parts[0].alias("store"),
-        F.get(parts, 1).alias("array"),
-        F.split(chunk, "[./]").try_cast("array<long>").alias("index"),
-        "content",
-    )
+def store_of(key: str) -> Column:
+    """The `store` of an object key."""
+    return F.substring_index(key, "/", 1).alias("store")
 
 
-def _arrays(objects: DataFrame, arrays: Sequence[str]) -> DataFrame:
-    """The metadata of the named arrays, for each store whose consolidated document is complete JSON."""
-    documents = objects.where(F.col("object_key").endswith("/.zmetadata") & F.expr("object_key NOT LIKE '%/%/%'"))
+def describe_arrays(objects: DataFrame) -> DataFrame:
+    """One row per `store` and `array` with its metadata, for each consolidated document that is complete JSON."""
+    documents = objects.where(_is_metadata() & F.expr("object_key NOT LIKE '%/%/%'"))
     parsed = F.from_json(F.col("content").cast("string"), _METADATA, {"columnNameOfCorruptRecord": "_damaged"})
     named = (
-        documents.select(F.substring_index("object_key", "/", 1).alias("store"), F.inline(F.array(parsed)))
+        documents.select(store_of("object_key"), F.inline(F.array(parsed)))
         .where(F.isnull("_damaged"))
-        .select("*", F.explode(F.lit(list(arrays))).alias("array"))
+        .select("*", F.explode(F.map_keys("metadata")).alias("document"))
+        .withColumn("array", F.regexp_extract("document", r"\A([^/]+)/\.zarray\z", 1))
     )
     return (
         named.selectExpr("store", "array", "metadata[array || '/.zarray'] z", "metadata[array || '/.zattrs'] a")
@@ -126,13 +135,68 @@ def _arrays(objects: DataFrame, arrays: Sequence[str]) -> DataFrame:
             "array",
             *(f"z.{field}" for field in ("shape", "chunks", "dtype", "order", "compressor", "filters", "fill_value")),
             *(f"a.{field}" for field in ("units", "scale_factor", "add_offset")),
+            F.coalesce("z.dimension_separator", F.lit(".")).alias("separator"),
             F.col("a._ARRAY_DIMENSIONS").alias("dimensions"),
         )
     )
 
 
+def is_variable() -> Column:
+    """True for the rows of `describe_arrays` that span time, latitude and longitude."""
+    return F.array_sort("dimensions") == F.lit(sorted(AXES))
+
+
+def time_steps(headers: DataFrame) -> DataFrame:
+    """The `time` of each `step` of each `store` whose axes are whole, from stored metadata and axis chunks."""
+    pieces = _axis_pieces(headers, describe_arrays(headers), BLOCK_SHAPE, strict=False)
+    whole = _readable_stores(pieces, _ALL_TIME, BLOCK_SHAPE[0])
+    times = pieces.where(F.col("array") == "time").join(whole, "store", "left_semi").select("*", F.posexplode("cells"))
+    step = F.col("time_block") * BLOCK_SHAPE[0] + F.col("start")[0] + F.col("pos")
+    return times.select("store", step.alias("step"), F.timestamp_micros(F.col("col").cast("long")).alias("time"))
+
+
+def dropped_stores(known: DataFrame, arrays: DataFrame, readable: DataFrame) -> DataFrame:
+    """Each `store` that is known but not readable, with its `problem`."""
+    described = arrays.select("store", F.lit("an axis is missing or damaged").alias("problem")).distinct()
+    dropped = known.select("store").distinct().join(readable, "store", "left_anti")
+    return dropped.join(described, "store", "left").fillna({"problem": "the metadata is missing or unreadable"})
+
+
+def _is_metadata() -> Column:
+    return F.col("object_key").endswith("/.zmetadata")
+
+
+def _may_belong_to(arrays: Sequence[str]) -> Column:
+    """A test on the key that is plain enough to be pushed into a Parquet scan."""
+    return reduce(or_, (F.col("object_key").contains(f"/{name}/") for name in arrays), F.lit(False))
+
+
+def _chunks(objects: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    """The chunks of the named arrays, each with its `index` in the chunk grid."""
+    parts = F.split("object_key", "/", 3)
+    chunk = F.get(parts, 2)
+    is_chunk = F.get(parts, 1).isin(list(arrays)) & chunk.rlike(r"\A\d{1,15}([./]\d{1,15})*\z")
+    return objects.where(_may_belong_to(arrays) & is_chunk).select(
+        parts[0].alias("store"),
+        F.get(parts, 1).alias("array"),
+        F.split(chunk, "[./]").try_cast("array<long>").alias("index"),
+        "content",
+    )
+
+
+def _axis_pieces(headers: DataFrame, arrays: DataFrame, block_shape: tuple[int, int, int], strict: bool) -> DataFrame:
+    chunks = _chunks(headers, AXES).join(arrays, ["store", "array"])
+    return checkpointed(_cut(chunks, block_shape, strict).where(F.isnull("problem")))
+
+
+def _cut(chunks: DataFrame, block_shape: tuple[int, int, int], strict: bool) -> DataFrame:
+    ship_with_tasks()
+    edges = dict(zip(AXES, block_shape, strict=True))
+    return chunks.mapInArrow(partial(_cut_chunks, edges, strict), from_arrow_schema(_PIECES))
+
+
 def _readable_stores(axis_pieces: DataFrame, bounds: list[float], steps_per_block: int) -> DataFrame:
-    """Stores with three whole axes and a time in the period, with the time steps and blocks that it spans."""
+    """Stores with three whole axes, with the time steps and blocks that the period spans in them, if any."""
 
     def is_whole(axis: str) -> Column:
         own = F.col("array") == axis
@@ -155,7 +219,7 @@ def _readable_stores(axis_pieces: DataFrame, bounds: list[float], steps_per_bloc
             F.max("lat_block").alias("last_lat_block"),
             F.max("lon_block").alias("last_lon_block"),
         )
-        .where(F.col("is_whole") & F.isnotnull("first_step"))
+        .where("is_whole")
     )
 
 
@@ -188,6 +252,7 @@ def _cut_chunks(edges: dict[str, int], strict: bool, batches: Iterator[pa.Record
             if strict:
                 raise UnreadableGrid(message) from problem
             logging.getLogger(__name__).warning(message)
+            pieces.append({"store": chunk["store"], "problem": message})
             continue
         for piece in _pieces(chunk, values, edges):
             pieces.append(piece)
@@ -214,8 +279,8 @@ def _decode(chunk: dict) -> np.ndarray:
     except (TypeError, ValueError) as error:
         raise UnreadableGrid(f"unusable metadata: {error}") from error
     plain = decompress(chunk["content"], chunk["compressor"], dtype.itemsize * math.prod(chunk["chunks"]))
-    stored = np.frombuffer(plain, dtype).reshape(chunk["chunks"], order="F" if chunk["order"] == "F" else "C")
-    values = unpack(stored[inside], fills, chunk["scale_factor"], chunk["add_offset"])
+    numbers = np.frombuffer(plain, dtype).reshape(chunk["chunks"], order="F" if chunk["order"] == "F" else "C")
+    values = unpack(numbers[inside], fills, chunk["scale_factor"], chunk["add_offset"])
     return epoch_micros(values, chunk["units"]).astype(np.float64) if chunk["array"] == "time" else values
 
 

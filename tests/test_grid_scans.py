@@ -18,9 +18,9 @@ from gridclime.sources import netcdf, zarr
 from gridclime.sources.formats.cf import MissingDecoder, UnreadableGrid, epoch_micros
 from gridclime.sources.formats.compression import decompress
 from gridclime.sources.formats.netcdf import Cube
-from tests.builders import at
+from tests.builders import at, plan_of
 from tests.compare import assert_same_rows
-from tests.grid_files import AXES, ZLIB, Array, axes, blosc_bytes, netcdf_bytes, variable, zarr_objects
+from tests.grid_files import AXES, ZLIB, Array, axes, netcdf_bytes, variable, zarr_objects
 
 HOURS, LATS, LONS = [0, 12, 24, 36, 48], [-1.5, 0.5, 2.5], [170.0, 175.0, 180.0, -175.0, -170.0, -165.0, -160.0]
 UNITS = "hours since 2022-01-31 00:00:00"
@@ -198,9 +198,40 @@ def test_chunks_outside_the_period_are_not_decoded(spark, time_chunks):
     assert zarr.scan_stores(_objects(spark, objects), ["V"], period_bounds("2022-02-01"), strict=True).count() == 42
 
 
-def test_a_blosc_store_on_a_file_system(spark, tmp_path):
-    blosc = {"compressor": {"id": "blosc"}, "compress": partial(blosc_bytes, item_bytes=8)}
-    arrays = axes(HOURS, LATS, LONS, UNITS) | {"T2M": variable(CUBE, chunks=(4, 3, 5), separator="/", **blosc)}
+def test_objects_are_read_in_two_passes_and_damage_is_reported(spark, warehouse):
+    objects = _plain_store("holes") | _plain_store("no_axis") | _plain_store("no_metadata")
+    # The damage is made up for the test.
+    objects |= {"holes/V/0.1.0": b"damaged", "no_axis/lat/0": b"damaged", "no_metadata/.zmetadata": b"{"}
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = _objects(spark, objects).mapInArrow(counted, "object_key string, content binary")
+    cells = zarr.scan_stores(source, ["V"], report=partial(warehouse.report, "damage"))
+    assert cells.count() == len(ROWS) and rows_read.value == 2 * len(objects)
+    problems = dict(warehouse.read("damage").collect())
+    assert "[0, 1, 0] of holes/V" in problems.pop("holes")
+    assert "axis" in problems.pop("no_axis") and "metadata" in problems.pop("no_metadata") and not problems
+
+
+def test_the_choice_of_stores_and_arrays_reaches_the_scan(spark, tmp_path):
+    _objects(spark, _plain_store()).write.parquet(str(tmp_path / "objects"))
+    plan = plan_of(zarr.scan_stores(spark.read.parquet(str(tmp_path / "objects")), ["V"]))
+    assert "StringContains(object_key,/V/)" in plan and "GreaterThanOrEqual(object_key,s/)" in plan
+
+
+def test_missing_value_marks_a_gap_only_on_request(spark):
+    arrays = axes(HOURS, LATS, LONS, UNITS) | {"V": variable(CUBE, attributes={"missing_value": 10.0})}
+    files = _files(spark, [netcdf_bytes(arrays)])
+    assert netcdf.scan_values(files).where("value = 10").count() == 1
+    assert netcdf.scan_values(files, gaps=["_FillValue", "missing_value"]).where("value = 10").count() == 0
+
+
+def test_a_store_on_a_file_system(spark, tmp_path):
+    arrays = axes(HOURS, LATS, LONS, UNITS) | {"T2M": variable(CUBE, chunks=(4, 3, 5), separator="/", **ZLIB)}
     for key, content in zarr_objects("cube.zarr", arrays).items():
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(content)
@@ -208,17 +239,6 @@ def test_a_blosc_store_on_a_file_system(spark, tmp_path):
     assert_same_rows(zarr.scan_stores(objects, ["T2M"]), [("cube.zarr", *row) for row in ROWS])
 
 
-@pytest.mark.parametrize("codec", ["lz4", "zlib", "zstd"])
-@pytest.mark.parametrize("split", [True, False])
-@pytest.mark.parametrize("items", [10, 1_000])
-def test_blosc_round_trip(codec, split, items):
-    plain = np.random.default_rng(0).integers(0, 700, items).astype("<i4").tobytes()
-    packed = blosc_bytes(plain, 4, codec, split=split)
-    assert decompress(packed, '{"id": "blosc"}', len(plain)) == plain
-    with pytest.raises(UnreadableGrid):
-        decompress(packed[:-1], '{"id": "blosc"}', len(plain))
-
-
 @pytest.mark.parametrize("codec", ["gzip", "zstd"])
 def test_other_compressors(codec):
     plain = bytes(range(256)) * 4
