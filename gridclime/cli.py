@@ -7,15 +7,16 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclime.periods import parse_day
-from gridclime.plans import backfill, cities, fetch, ingest, load, models
+from gridclime.periods import day_range, parse_day, period_bounds
+from gridclime.plans import backfill, cities, cubes, fetch, ingest, load, maintenance, models, radiation
 from gridclime.products import PRODUCTS, Product, product_named
-from gridclime.session import build_session
-from gridclime.sources.manifest import date_range
+from gridclime.session import build_session, local_table
+from gridclime.sources.netcdf import read_files
 from gridclime.storage.lake import Lake
 from gridclime.storage.warehouse import Warehouse
 from gridclime.streaming.loads import follow_lake, load_facts
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "date" in args:
         args.days = _days(parser, args)
+    if getattr(args, "address", None) and not {product.name for product in args.products} <= dict(args.address).keys():
+        parser.error("give an --address for each of --products")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridclime").setLevel(logging.INFO)
     args.command(build_session(master=args.master), args)
@@ -42,7 +45,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten the grid files of some days into the lake."""
-    ingest.ingest_range(_downloads(spark, args), _lake(spark, args), _warehouse(spark, args), *args.days, args.products)
+    days = dict.fromkeys(args.products, day_range(*args.days))
+    ingest.ingest_days(_downloads(spark, args, days), _lake(spark, args), _warehouse(spark, args), days)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,11 +56,39 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest and load in one go: the daily run, or with a range a backfill."""
-    inputs = _downloads(spark, args), _lake(spark, args), _warehouse(spark, args)
+    inputs = partial(_downloads, spark, args), _lake(spark, args), _warehouse(spark, args)
     if args.resumable:
-        backfill.ResumableBackfill(*inputs).run(*args.days)
+        backfill.ResumableBackfill(*inputs).run(*args.days, args.products)
     else:
-        backfill.backfill(*inputs, *args.days)
+        (backfill.catch_up if args.catch_up else backfill.backfill)(*inputs, *args.days, args.products)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the fact tables, and print the files and rows per month."""
+    for product in args.products:
+        report = maintenance.compact(_warehouse(spark, args), product.fact_table, args.months, args.rows_per_file)
+        report.orderBy("dt").show(report.count())
+
+
+def _add_measures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Widen a fact table by variables from the lake."""
+    maintenance.add_measures(_lake(spark, args), _warehouse(spark, args), args.product, args.variables)
+
+
+def _fetch_cubes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download cube stores that are known only by their address."""
+    stores = local_table(spark, [(store,) for store in args.stores], "store string")
+    ask = partial(cubes.request, args.base_address)
+    cubes.fetch_stores(_warehouse(spark, args), stores, ask, args.variables, args.period)
+
+
+def _load_radiation(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the fetched cube stores, or NetCDF files, into the hourly or the monthly radiation table."""
+    warehouse = _warehouse(spark, args)
+    if args.files:
+        radiation.load_files(warehouse, args.cadence, read_files(spark, args.files), args.period)
+    else:
+        radiation.load_stores(warehouse, args.cadence, warehouse.read(cubes.OBJECTS_TABLE), args.period)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,10 +132,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, f"{args.root}/warehouse", args.database)
 
 
-def _downloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _downloads(spark: SparkSession, args: argparse.Namespace, days: backfill.ProductDays) -> DataFrame:
     if args.downloads:
         return spark.read.parquet(args.downloads)
-    return fetch.download_days(_warehouse(spark, args), date_range(spark, *args.days), dict(args.address))
+    return fetch.download_days(_warehouse(spark, args), days, dict(args.address))
 
 
 def _days(parser: argparse.ArgumentParser, args: argparse.Namespace) -> tuple[date, date]:
@@ -139,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     products.add_argument("--products", type=product_named, nargs="+", default=PRODUCTS, help="flux, geos or both")
 
     mode = argparse.ArgumentParser(add_help=False)
-    mode.add_argument("--replace", action="store_true", help="replace days, in tables that are always loaded this way")
+    mode.add_argument("--replace", action="store_true", help="replace the days instead of appending them")
+
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--period", type=period_bounds, help="like 2022, 2022-10 or 2022-10-01 (default: everything)")
 
     source = argparse.ArgumentParser(add_help=False)
     origin = source.add_mutually_exclusive_group(required=True)
@@ -160,8 +195,22 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init, storage)
     add("ingest", _ingest, storage, source, days, products)
     add("load", _load, storage, days, products, mode)
-    run = add("run", _run, storage, source, days)
-    run.add_argument("--resumable", action="store_true", help="record progress, and skip what is done")
+    skipping = add("run", _run, storage, source, days, products).add_mutually_exclusive_group()
+    skipping.add_argument("--resumable", action="store_true", help="record progress, and skip what is done")
+    skipping.add_argument("--catch-up", action="store_true", help="take only the days that the lake lacks")
+    compact = add("compact", _compact, storage, products)
+    compact.add_argument("--months", type=parse_day, nargs="+", help="a day of each month (default: all)")
+    compact.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
+    widen = add("add-measures", _add_measures, storage)
+    widen.add_argument("product", type=product_named, help="flux or geos")
+    widen.add_argument("variables", nargs="+", help="like t2mdew")
+    fetching = add("fetch-cubes", _fetch_cubes, storage, period)
+    fetching.add_argument("base_address", help="the address below which the stores lie")
+    fetching.add_argument("stores", nargs="+", help="their names")
+    fetching.add_argument("--variables", nargs="+", help="arrays to fetch (default: all)")
+    cube_load = add("load-radiation", _load_radiation, storage, period)
+    cube_load.add_argument("cadence", choices=radiation.CADENCES)
+    cube_load.add_argument("--files", help="NetCDF file, folder or glob")
     stream = add("stream", _stream, storage, products, mode)
     stream.add_argument("--every", help="keep running at an interval like '10 minutes'")
     add("load-cities", _load_cities, storage).add_argument("csv", help="file, folder or glob")

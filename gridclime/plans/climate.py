@@ -7,23 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridclime.functions.dates import month_start
-from gridclime.functions.values import kelvin_to_celsius
+from gridclime.functions.values import all_present, kelvin_to_celsius
+from gridclime.operators.neighbours import nearest_in_other_groups
 from gridclime.operators.ordering import consecutive_runs, top_per_group
 from gridclime.operators.totals import mean_of, merged_mean_of
 from gridclime.plans.cities import PRODUCTION_RADIUS_M, city_readings, city_totals, nearby_totals
 from gridclime.plans.dashboard import RANKING_DECIMALS
 from gridclime.plans.explore import SKETCH_ACCURACY, is_above
 from gridclime.plans.grids import WET_DAY_MM
+from gridclime.session import checkpointed
 
 IRRADIANCE = "allsky_sfc_sw_dwn"
 
 # Cities above this population count as larger ones.
 LARGER_CITY = 10_000
 
+# Means of a constant measure still differ by this much.
+_ROUNDING_NOISE = 1e-9
+
 
 def daily_means(
     cities: DataFrame, grid: DataFrame, measures: Sequence[str], radius_m: float = PRODUCTION_RADIUS_M
@@ -118,3 +123,61 @@ def dry_spells(cities: DataFrame, geos: DataFrame, radius_m: float = PRODUCTION_
         longest["start_date"].alias("longest_start"),
         longest["end_date"].alias("longest_end"),
     )
+
+
+def typical_year(
+    cities: DataFrame, geos: DataFrame, flux: DataFrame, radius_m: float = PRODUCTION_RADIUS_M
+) -> DataFrame:
+    """Each city's typical year: for every calendar month, the days of the year that is most like all years together.
+
+    The `score` is the Finkelstein-Schafer statistic, the mean distance between the year's and the pool's cumulative
+    distributions of daily temperature and irradiance. Ties go to the earliest year.
+    """
+    measures, pool = ["t2m", IRRADIANCE], ["city_id", "month"]
+    both = geos.select("lon", "lat", "time", "t2m").unionByName(flux.select("lon", "lat", "time", IRRADIANCE), True)
+    days = daily_means(cities, both, measures, radius_m).where(all_present(measures))
+    days = days.withColumns({"month": F.month("obs_date"), "year": F.year("obs_date")})
+    values = F.array(*(F.round(name, RANKING_DECIMALS) for name in measures))
+    compared = (
+        days.withColumn("years", F.collect_set("year").over(Window.partitionBy(*pool)))
+        .withColumn("candidate", F.explode("years"))
+        .select("*", F.posexplode(values).alias("kind", "value"))
+    )
+    is_own = F.col("year") == F.col("candidate")
+    whole = Window.partitionBy(*pool, "candidate", "kind")
+    own_share, pool_share = (
+        count.over(whole.orderBy("value")) / count.over(whole) for count in (F.count_if(is_own), F.count("*"))
+    )
+    best_first = Window.partitionBy(*pool).orderBy(F.round("score", 9), "year")
+    return (
+        compared.withColumn("gap", F.abs(own_share - pool_share))
+        .withColumn("score", F.avg("gap").over(Window.partitionBy(*pool, "candidate")))
+        .where(is_own & (F.col("kind") == 0))
+        .withColumn("place", F.rank().over(best_first))
+        .where("place = 1")
+        .select("city_id", "obs_date", *measures, "score")
+    )
+
+
+def similar_cities(cities: DataFrame, geos: DataFrame, k: int = 5, radius_m: float = PRODUCTION_RADIUS_M) -> DataFrame:
+    """For each city, the `k` cities abroad whose temperature and rain through the year are most alike.
+
+    A profile is the twelve monthly means of both, each measure in units of its spread over all cities and months.
+    Cities without a country or a whole profile take no part.
+    """
+    measures, city = ["t2m", "prectotcorr"], ["city_id", "country"]
+    dated = geos.where(F.isnotnull("time")).withColumn("month", F.month("time"))
+    totals = city_totals(cities.where(F.isnotnull("country")), dated, city, ["month"], measures, radius_m)
+    means = totals.select(*city, "month", *(mean_of(name).alias(name) for name in measures)).dropna()
+    years = means.groupBy(city).agg(F.sort_array(F.collect_list(F.struct("month", *measures))).alias("year"))
+    years = checkpointed(years.where(F.size("year") == 12))
+
+    spreads = years.select(F.inline("year")).agg(*(F.stddev_pop(name).alias(name) for name in measures)).first()
+
+    def scaled(measure: str) -> Column:
+        factor = 1 / spreads[measure] if (spreads[measure] or 0) > _ROUNDING_NOISE else 0.0
+        return F.transform(f"year.{measure}", lambda mean: mean * factor)
+
+    profiles = years.select(*city, F.concat(*map(scaled, measures))).toDF("id", "group", "vector")
+    nearest = nearest_in_other_groups(profiles, k, RANKING_DECIMALS)
+    return nearest.toDF("city_id", "position", "similar_id", "similar_country", "distance")

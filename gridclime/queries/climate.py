@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridclime.plans import climate, grids
+from gridclime.plans import climate, grids, interpolation
+from gridclime.products import FLUX, GEOS
 from gridclime.queries import sql_parts as sql
-from gridclime.sources.tables import read_table, read_tables
+from gridclime.sources.tables import read_deliveries, read_table, read_tables
 
 
 def city_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +161,102 @@ RAIN_AREAS_SQL = f"""
     reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
     SELECT time, arg_min(lon, id) AS anchor_lon, min(lat) AS anchor_lat, count(*) AS points, max(peak) AS peak
     FROM wet JOIN (SELECT a AS id, min(b) AS area FROM reach GROUP BY 1) USING (id) GROUP BY time, area"""
+
+
+def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series of every grid point of both products, with gaps of up to three days bridged."""
+    geos, flux = (
+        interpolation.fill_missing_days(read_deliveries(spark, data_dir, product), product.measures).withColumn(
+            "product", F.lit(product.name)
+        )
+        for product in (GEOS, FLUX)
+    )
+    columns = ["product", "lon", "lat", "obs_date", *GEOS.measures, *FLUX.measures, "readings", "filled_values"]
+    return geos.unionByName(flux, allowMissingColumns=True).select(*columns, "is_filled")
+
+
+_DAILY_VALUES_SQL = " UNION ALL ".join(
+    f"""SELECT '{product.name}' AS product, lon, lat, time::DATE AS obs_date, measure, count(*) AS readings,
+               avg(nullif(value, -999)) AS value
+        FROM {sql.clean(f"{product.name}_daily")}
+        UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(product.measures)}))
+        WHERE lon IS NOT NULL AND lat IS NOT NULL AND time IS NOT NULL GROUP BY ALL"""
+    for product in (GEOS, FLUX)
+)
+FILL_MISSING_DAYS_SQL = f"""
+    WITH daily AS MATERIALIZED ({_DAILY_VALUES_SQL}), spans AS (
+        SELECT *, lead(obs_date) OVER series - obs_date AS days, lead(value) OVER series - value AS rise FROM daily
+        WHERE value IS NOT NULL WINDOW series AS (PARTITION BY product, lon, lat, measure ORDER BY obs_date)
+    ), bridged AS (
+        SELECT product, lon, lat, obs_date + step::INT AS obs_date, measure, 0 AS readings,
+               value + rise * step / days AS value
+        FROM spans JOIN range(1, 4) AS t(step) ON step < days AND days <= 4)
+    SELECT product, lon, lat, obs_date,
+           {", ".join(f"max(value) FILTER (measure = '{name}') AS {name}" for name in GEOS.measures + FLUX.measures)},
+           max(readings) AS readings, count(*) FILTER (readings = 0) AS filled_values, filled_values > 0 AS is_filled
+    FROM (FROM daily UNION ALL FROM bridged) GROUP BY 1, 2, 3, 4"""
+
+
+def city_interpolated_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's weather per time, in which near grid points count for more than far ones."""
+    return interpolation.city_weather(*read_tables(spark, data_dir, "cities", "geos_daily"))
+
+
+CITY_INTERPOLATED_WEATHER_SQL = f"""
+    SELECT city_id, time, count(*) AS grid_points, weighted_avg(t2m, weight) - 273.15 AS t2m_celcius,
+           weighted_avg(t10m, weight) - 273.15 AS t10m_celcius, weighted_avg(ws2m, weight) AS ws2m,
+           weighted_avg(ws10m, weight) AS ws10m, weighted_avg(prectotcorr, weight) AS prectotcorr
+    FROM (SELECT city_id, time, lon, lat, 1 / greatest(1, {sql.metres("city_lon", "city_lat", "lon", "lat")}) AS weight,
+                 {", ".join(f"avg(nullif({name}, -999)) AS {name}" for name in GEOS.measures[:5])}
+          FROM {sql.WEATHER_PAIRS} WHERE time IS NOT NULL GROUP BY ALL)
+    GROUP BY 1, 2"""
+
+
+def city_typical_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's typical year of daily temperature and irradiance, put together from real months."""
+    return climate.typical_year(*read_tables(spark, data_dir, "cities", "geos_daily", "flux_daily"))
+
+
+CITY_TYPICAL_YEAR_SQL = f"""
+    WITH days AS MATERIALIZED (
+        SELECT *, month(obs_date) AS month, year(obs_date) AS year
+        FROM (SELECT city_id, time::DATE AS obs_date, avg(t2m) AS t2m FROM {sql.WEATHER_PAIRS} GROUP BY ALL)
+        JOIN (SELECT city_id, time::DATE AS obs_date, avg(allsky_sfc_sw_dwn) AS sun FROM {sql.SOLAR_PAIRS} GROUP BY ALL)
+        USING (city_id, obs_date) WHERE t2m + sun IS NOT NULL
+    ), ranks AS (
+        SELECT city_id, month, a.obs_date, b.year, count(*) AS days,
+               count(*) FILTER (round(b.t2m, 6) <= round(a.t2m, 6)) AS colder,
+               count(*) FILTER (round(b.sun, 6) <= round(a.sun, 6)) AS darker
+        FROM days a JOIN days b USING (city_id, month) GROUP BY 1, 2, 3, 4
+    ), gaps AS (
+        SELECT *, abs(colder / days - sum(colder) OVER pool / sum(days) OVER pool)
+                + abs(darker / days - sum(darker) OVER pool / sum(days) OVER pool) AS gap
+        FROM ranks WINDOW pool AS (PARTITION BY city_id, obs_date)
+    ), winners AS (
+        SELECT city_id, month, year, avg(gap) / 2 AS score FROM gaps GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY city_id, month ORDER BY round(score, 9), year) = 1)
+    SELECT city_id, obs_date, t2m, sun AS allsky_sfc_sw_dwn, score
+    FROM days JOIN winners USING (city_id, month, year)"""
+
+
+def similar_climate_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every city, the five cities abroad with the most similar course of temperature and rain."""
+    return climate.similar_cities(*read_tables(spark, data_dir, "cities", "geos_daily"))
+
+
+SIMILAR_CLIMATE_CITIES_SQL = f"""
+    WITH means AS (
+        SELECT city_id, country, month(time) AS month, avg(t2m) AS heat, avg(prectotcorr) AS rain
+        FROM {sql.WEATHER_PAIRS} WHERE time IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2, 3
+        QUALIFY count(heat + rain) OVER (PARTITION BY city_id) = 12
+    ), profiles AS MATERIALIZED (
+        SELECT city_id, country, list(heat ORDER BY month) || list(rain ORDER BY month) AS profile
+        FROM (SELECT * REPLACE (coalesce(heat / nullif(stddev_pop(heat) OVER (), 0), 0) AS heat,
+                                coalesce(rain / nullif(stddev_pop(rain) OVER (), 0), 0) AS rain) FROM means)
+        GROUP BY 1, 2)
+    SELECT city_id, row_number() OVER (PARTITION BY city_id ORDER BY round(distance, 6), similar_id) AS position,
+           similar_id, similar_country, distance
+    FROM (SELECT a.city_id, b.city_id AS similar_id, b.country AS similar_country,
+                 list_distance(a.profile, b.profile) AS distance
+          FROM profiles a JOIN profiles b ON a.country <> b.country)
+    QUALIFY position <= 5"""

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridclime.operators.totals import mean_of, totals_of
 from gridclime.periods import end_of, parse_day, start_of
-from gridclime.plans import backfill, cities, export, fetch, ingest, load, revisions
+from gridclime.plans import backfill, cities, export, fetch, ingest, load, maintenance, radiation, revisions
 from gridclime.products import FLUX, GEOS, GRID_KEY, PRODUCTS, Product
 from gridclime.queries import sql_parts as sql
-from gridclime.queries.parameters import HISTORY, REPORTING_PERIOD, RUN_DAY, two_loads
-from gridclime.session import concurrently, local_table
+from gridclime.queries.parameters import AUDIT_INSTANT, HISTORY, MORNING_LOAD, REPORTING_PERIOD, RUN_DAY, two_loads
+from gridclime.session import checkpointed, concurrently, local_table
 from gridclime.sources.city_csv import EXPORT_HEADER
 from gridclime.sources.tables import read_deliveries, read_table, table_path
 from gridclime.storage.lake import FlatLake, Lake
@@ -145,11 +145,94 @@ def backfill_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a backfill as far as one day's lake write, start it again, and compare the lake with the fact tables."""
     downloads, lake, warehouse = _downloads_and_storage(spark, data_dir)
-    backfill.ResumableBackfill(downloads, lake, warehouse).run(*HISTORY, pause_at=RUN_DAY)
-    backfill.ResumableBackfill(downloads, lake, warehouse).run(*HISTORY)
+    backfill.ResumableBackfill(downloads, lake, warehouse).run(*HISTORY, days_per_step=366, pause_at=RUN_DAY)
+    backfill.ResumableBackfill(downloads, lake, warehouse).run(*HISTORY, days_per_step=366)
     return backfill.reconciliation(lake, warehouse)
 
 
+def catch_up_solar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what had been downloaded by one morning, then catch up the solar days alone. Returns rows per day."""
+    downloads, lake, warehouse = _downloads_and_storage(spark, data_dir)
+
+    def rows_per_day(product: Product) -> DataFrame:
+        day = F.lit(product.name).alias("product"), F.to_date("time").alias("obs_date")
+        facts = warehouse.read(product.fact_table).groupBy(*day)
+        return facts.agg(F.count("*").alias("fact_rows"), F.avg(product.lead_measure).alias("lead_mean"))
+
+    backfill.backfill(downloads.where(F.col("fetched_at") < MORNING_LOAD), lake, warehouse, *HISTORY)
+    before = reduce(DataFrame.union, map(rows_per_day, PRODUCTS))
+    before = checkpointed(before.select("product", "obs_date", F.col("fact_rows").alias("rows_before")))
+    backfill.catch_up(downloads, lake, warehouse, *HISTORY, [FLUX])
+    after = reduce(DataFrame.union, map(rows_per_day, PRODUCTS))
+    return before.join(after, ["product", "obs_date"], "right").fillna({"rows_before": 0})
+
+
+def add_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all downloads, then widen each fact table by one more variable from the lake. Returns both tables."""
+    downloads, lake, warehouse = _downloads_and_storage(spark, data_dir)
+    backfill.backfill_all(downloads, lake, warehouse)
+
+    def widened(product: Product, variable: str) -> DataFrame:
+        maintenance.add_measures(lake, warehouse, product, [variable])
+        return warehouse.read(product.fact_table).select(
+            F.lit(product.name).alias("product"),
+            *GRID_KEY,
+            F.col(product.lead_measure).alias("lead_value"),
+            F.lit(variable).alias("added_measure"),
+            F.col(variable).alias("added_value"),
+        )
+
+    return DataFrame.union(*concurrently(spark, partial(widened, FLUX, "allsky_kt"), partial(widened, GEOS, "t2mdew")))
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weather with a file per day, as daily loads do, and compact it. Rows show their month's files."""
+    warehouse = Warehouse.temporary(spark)
+    load.append_day_by_day(warehouse, GEOS, read_deliveries(spark, data_dir, GEOS))
+    report = maintenance.compact(warehouse, GEOS.fact_table)
+    # One row per month of the calendar.
+    files = F.broadcast(report.selectExpr("dt AS month", "files_after AS month_files"))
+    return warehouse.read(GEOS.fact_table).join(files, F.expr("dt <=> month")).drop("month")
+
+
+COMPACT_FACT_TABLE_SQL = f"""
+    SELECT *, ceil(count(*) OVER (PARTITION BY dt) / 500000)::BIGINT AS month_files FROM ({sql.facts(GEOS)})"""
+
+
+def load_radiation_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hourly and the monthly cube stores into their tables, and summarise those per point and month."""
+    objects, warehouse = read_table(spark, data_dir, "cube_objects"), Warehouse.temporary(spark)
+
+    def loaded(cadence: str) -> DataFrame:
+        radiation.load_stores(warehouse, cadence, objects)
+        return warehouse.read(radiation.table_of(cadence)).withColumn("cadence", F.lit(cadence))
+
+    hourly, monthly = concurrently(spark, *(partial(loaded, cadence) for cadence in radiation.CADENCES))
+    return (
+        hourly.unionByName(monthly, allowMissingColumns=True)
+        .groupBy("cadence", "lon", "lat", "dt")
+        .agg(
+            F.count("*").alias("table_rows"),
+            F.count("airmass").alias("airmass_values"),
+            F.avg("airmass").alias("airmass_mean"),
+            F.count("allsky_sfc_par_tot").alias("par_values"),
+            F.avg("allsky_sfc_par_tot").alias("par_mean"),
+        )
+    )
+
+
+def readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather table as it was known on an earlier morning, with the readings that were current then."""
+    return revisions.readings_as_of(GEOS, read_deliveries(spark, data_dir, GEOS), AUDIT_INSTANT)
+
+
+READINGS_AS_OF_SQL = f"""
+    SELECT lon, lat, time, {", ".join(GEOS.measures)}, landed_at,
+           lon IS NOT NULL AND lat IS NOT NULL AND time IS NOT NULL AND 1 = row_number() OVER (
+               PARTITION BY lon, lat, time ORDER BY landed_at DESC, {" DESC, ".join(GEOS.measures)} DESC) AS is_current
+    FROM {sql.GEOS_ROWS} WHERE landed_at <= '{AUDIT_INSTANT:%F %T}'"""
+
+
 def replace_days_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather fact table after two loads in which each day's latest delivery replaces that day."""
     warehouse = Warehouse.temporary(spark)

@@ -12,6 +12,9 @@ REPORTING_PERIOD = ("2022-03-01", "2023-04-01")
 RUN_DAY = "2023-04-12"
 MORNING_LOAD = datetime(2023, 4, 13, 7, tzinfo=UTC)
 
+# The morning whose dashboard is reproduced from the history.
+AUDIT_INSTANT = datetime(2024, 7, 1, 7, tzinfo=UTC)
+
 # Models learn from the dates before this one.
 HOLD_OUT_FROM = "2024-01-01"
 

@@ -1,13 +1,16 @@
 """The commands, from a mirror of made-up grid files to the monthly table."""
 
+import numpy as np
 import pytest
 
 from gridclime.cli import main
+from gridclime.plans.fetch import DOWNLOADS_TABLE
 from gridclime.plans.models import MONTHLY_MODEL
 from gridclime.products import GEOS, PRODUCTS
 from gridclime.storage.warehouse import Warehouse
 from tests.builders import grid_file
 from tests.compare import assert_same_rows
+from tests.grid_files import axes, variable, zarr_objects
 
 
 @pytest.fixture
@@ -34,6 +37,30 @@ def test_from_downloads_to_the_monthly_table(spark, tmp_path, addresses, capsys)
     assert "pass" in capsys.readouterr().out
 
 
+def test_a_run_takes_only_its_products_and_a_finished_one_downloads_nothing(spark, tmp_path, addresses):
+    run = ["run", f"--root={tmp_path}/store", *addresses, "--start=2022-01-31", "--end=2022-02-01", "--resumable"]
+    warehouse = Warehouse(spark, f"{tmp_path}/store/warehouse")
+    main([*run, "--products", "flux"])
+    assert warehouse.read(DOWNLOADS_TABLE).count() == 2 and not warehouse.exists(GEOS.fact_table)
+    for arguments in (run, run, [*run[:-1], "--catch-up"]):
+        main(arguments)
+        assert warehouse.read(DOWNLOADS_TABLE).count() == 4
+    main(["load", run[1], "--date=2022-02-01", "--replace"])
+    main(["add-measures", run[1], "geos", "T2MDEW"])
+    main(["compact", run[1]])
+    assert [warehouse.read(product.fact_table).count() for product in PRODUCTS] == [24, 24]
+
+
+def test_from_a_cube_store_address_to_the_hourly_table(spark, tmp_path):
+    arrays = axes([0, 1], [0.5], [0.5], "hours since 2022-10-01") | {"AIRMASS": variable(np.ones((2, 1, 1)))}
+    for key, content in zarr_objects("hourly.zarr", arrays).items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(content)
+    main(["fetch-cubes", f"--root={tmp_path}/store", tmp_path.as_uri(), "hourly.zarr"])
+    main(["load-radiation", f"--root={tmp_path}/store", "hourly", "--period=2022-10"])
+    assert Warehouse(spark, f"{tmp_path}/store/warehouse").read("radiation_hourly").where("airmass = 1").count() == 2
+
+
 def test_the_stream_command_loads_new_lake_days_once(spark, tmp_path, addresses):
     root = f"--root={tmp_path}/store"
     for day in ("2022-02-01", "2022-01-31"):

@@ -1,5 +1,8 @@
 """The queries over binary files, against a brute-force decoding of the same files."""
 
+from collections import defaultdict
+from statistics import fmean
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +85,32 @@ def test_resume_backfill(spark, data_dir, decoded):
     assert_matches_sql(loading.resume_backfill(spark, data_dir), decoded, expected)
 
 
+def test_catch_up_solar(spark, data_dir, decoded):
+    expected = f"""
+        WITH early AS (
+            SELECT file_id, product, file_date FROM source_files
+            WHERE product IN ('flux', 'geos') AND file_id IN (SELECT file_id FROM file_values)
+              AND fetched_at < TIMESTAMPTZ '2023-04-13 07:00:00+00'
+            QUALIFY row_number() OVER (PARTITION BY product, file_date, tile ORDER BY fetched_at DESC, file_id DESC) = 1
+        ), loaded AS (
+            SELECT product, time, variable, value, true AS is_early FROM file_values JOIN early USING (file_id)
+            UNION ALL SELECT product, time, variable, value, false FROM taken ANTI JOIN early USING (product, file_date)
+            WHERE product = 'flux')
+        SELECT product, time::DATE AS obs_date, count(*) FILTER (is_early) AS rows_before, count(*) AS fact_rows,
+               avg(value) AS lead_mean
+        FROM loaded WHERE {LEAD} GROUP BY 1, 2"""
+    assert_matches_sql(loading.catch_up_solar(spark, data_dir), decoded, expected)
+
+
+def test_add_measures(spark, data_dir, decoded):
+    expected = f"""
+        SELECT product, lon, lat, time, max(value) FILTER ({LEAD}) AS lead_value,
+               if(product = 'flux', 'allsky_kt', 't2mdew') AS added_measure,
+               max(value) FILTER (variable IN ('ALLSKY_KT', 'T2MDEW')) AS added_value
+        FROM taken GROUP BY product, file_id, lon, lat, time"""
+    assert_matches_sql(loading.add_measures(spark, data_dir), decoded, expected)
+
+
 def test_stream_ingest_files(spark, data_dir, decoded):
     expected = f"""
         SELECT product, file_date, tile, file_id, count(*) AS lake_rows, avg(value) AS lead_mean
@@ -106,3 +135,20 @@ def test_zarr_scan_and_period_select(spark, data_dir):
     assert_same_rows(scans.zarr_scan(spark, data_dir), expected)
     first_month = [row[:-1] for row in expected if (row[1].year, row[1].month) == (2001, 1)]
     assert_same_rows(scans.time_period_select(spark, data_dir), first_month)
+
+
+def test_fetch_cube_stores_and_load_radiation_tables(spark, data_dir):
+    objects = dict(zip(*pq.read_table(table_path(data_dir, "cube_objects")).to_pydict().values(), strict=True))
+    chunks = scans.fetch_cube_stores(spark, data_dir).where("outcome <> 'absent'")
+    served = [(key, "fetched", len(objects[key])) for key in objects if key.split("/")[1] in scans.CUBE_VARIABLES]
+    assert_same_rows(chunks.select("object_key", "outcome", "size_bytes"), served)
+
+    cells = defaultdict(list)
+    for store, time, lat, lon, *values in brute_force.zarr_rows(objects, list(scans.CUBE_VARIABLES)):
+        cadence = "hourly" if store.startswith("hourly") else "monthly"
+        cells[cadence, lon, lat, time.date().replace(day=1)].append(values)
+    expected = []
+    for key, rows in cells.items():
+        known = ([value for value in column if value is not None] for column in zip(*rows, strict=True))
+        expected.append((*key, len(rows), *(part for v in known for part in (len(v), fmean(v) if v else None))))
+    assert_same_rows(loading.load_radiation_tables(spark, data_dir), expected)
