@@ -140,7 +140,7 @@ def _record_batches(schema: pa.Schema, payloads: bool, batches: Iterator[pa.Reco
 def _opened(path: str, content: pa.Scalar) -> pa.NativeFile:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
-    file_system, name = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    file_system, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), "/:@"))
     return file_system.open_input_stream(name, compression=None)
 
 
