@@ -8,7 +8,7 @@ would change the groups:
    copies of any size.
 3. Buckets that still span several groups are cut into tiles, in which members of different groups are compared.
    In a crowded bucket, such as that of a common licence text, a member first has to show that other groups hold
-   enough of its shingles at all. That bound is exact, and it leaves few.
+   enough of its shingles at all. That bound is exact, as is the one from the sets' parity bitmaps.
 
 No bucket, candidate or partner is capped. Texts are shuffled only for documents that share a bucket.
 """
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     """
     sketcher = sketcher or Sketcher()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset="id")
-    sketches = with_fields(texts, sketcher.sketch("text"), "n_shingles", "digest", "bands", "odd_sketch")
+    sketches = with_fields(texts, sketcher.sketch("text"), "n_shingles", "digest", "bands", "odd_sketch", "parity")
     sketches = stored(sketches.drop("text"))
 
     filled = sketches.where("n_shingles > 0")
@@ -60,7 +60,7 @@ def near_duplicate_groups(
     links = copies
     if not members.isEmpty():
         ids = stored(members.select("id").distinct())
-        candidates = stored(balanced_join(filled.select("id", "n_shingles", "odd_sketch"), ids, ["id"], "left_semi"))
+        candidates = stored(balanced_join(filled.drop("digest", "bands"), ids, ["id"], "left_semi"))
         texts = stored(balanced_join(texts, ids, ["id"], "left_semi"))
         first_links = stored(_confirmed(_pairs_with_centres(members, candidates, sketcher), texts, sketcher))
         candidates = with_component(candidates, "id", first_links, "group")
@@ -140,12 +140,12 @@ def _pairs_across_groups(members: DataFrame, candidates: DataFrame, texts: DataF
 
     is_crowded = F.col("size") > _CROWDED_BUCKET
     shared = _shingles_held_by_others(members.where(is_crowded).select("id", "group").distinct(), texts, sketcher)
-    described = candidates.drop("group").join(shared, "id", "left")
+    sizes = candidates.select("id", "n_shingles").join(shared, "id", "left")
     reach = F.when(is_crowded, F.coalesce("held_by_others", F.lit(0))).otherwise(F.col("n_shingles"))
-    members = members.join(described, "id").withColumn("reach", reach)
+    members = members.join(sizes, "id").withColumn("reach", reach)
     members = members.where(sketcher.is_similar(F.col("reach"), F.col("reach") + F.col("n_shingles")))
 
-    tiles = _tiles(stored(members.select("bucket", "id", "group", "n_shingles", "reach", "odd_sketch")))
+    tiles = _tiles(stored(members.select("bucket", "id", "group", "reach")), candidates.drop("group"))
     return tiles.mapInArrow(partial(_screen_tiles, sketcher), "a long, b long").distinct()
 
 
@@ -160,7 +160,7 @@ def _shingles_held_by_others(crowd: DataFrame, texts: DataFrame, sketcher: Sketc
     return _join_back(shingles, shared, "shingle").groupBy("id").agg(F.count("*").alias("held_by_others"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """One row for each pair of blocks of a bucket that has to be compared, with the `members` of both.
 
     The bucket's largest group has blocks of its own, which come last and are never compared with each other.
@@ -176,9 +176,10 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.col("group") == F.col("largest"), F.col("other_blocks") + F.pmod(F.xxhash64("id"), F.col("own_blocks"))
     ).otherwise(F.pmod(F.xxhash64("id"), F.col("other_blocks")))
     partners = F.col("other_blocks") + F.when(F.col("group") != F.col("largest"), F.col("own_blocks")).otherwise(0)
-    placed = _join_back(members, layouts.where("other_blocks > 0"), "bucket").select(
+    members = _join_back(members, layouts.where("other_blocks > 0"), "bucket").join(sketches, "id")
+    placed = members.select(
         "bucket",
-        F.struct(block.alias("block"), "id", "group", "n_shingles", "reach", "odd_sketch").alias("member"),
+        F.struct(block.alias("block"), "id", "group", "n_shingles", "reach", "odd_sketch", "parity").alias("member"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
     tile = {"low": F.least("member.block", "partner"), "high": F.greatest("member.block", "partner")}
@@ -192,7 +193,6 @@ def _screen_tiles(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iter
     for tiles in batches:
         members, offsets = tiles["members"].flatten(), tiles["members"].offsets.to_numpy()
         block, ids, group, size, reach = (members.field(index).to_numpy() for index in range(5))
-        bitmaps = members.field("odd_sketch").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
         tile, low, high = owners_of(offsets), tiles["low"].to_numpy(), tiles["high"].to_numpy()
         ends, is_low = offsets[1:][tile], block == low[tile]
         higher = offsets[:-1] + np.bincount(tile[is_low], minlength=len(low))
@@ -203,6 +203,13 @@ def _screen_tiles(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iter
             a, b = np.repeat(some, counts[some]), ranges(firsts[some], counts[some])
             may_link = (group[a] != group[b]) & sketcher.is_similar(np.minimum(reach[a], reach[b]), size[a] + size[b])
             a, b = a[may_link], b[may_link]
-            is_close = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1) <= most_odd_bits
+            sizes = size[a] + size[b]
+            is_close = _odd_bits(members.field("odd_sketch"), a, b) <= most_odd_bits
+            is_close &= sketcher.is_similar((sizes - _odd_bits(members.field("parity"), a, b)) // 2, sizes)
             a, b = ids[a[is_close]], ids[b[is_close]]
             yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _odd_bits(bitmaps: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    words = bitmaps.flatten().to_numpy().view(np.uint64).reshape(len(bitmaps), -1)
+    return np.bitwise_count(words[a] ^ words[b]).sum(axis=1, dtype=np.int64)

@@ -3,6 +3,9 @@
 Every MinHash sample of a set flips one bit of a bitmap. Samples that two sets share cancel in the XOR of their
 bitmaps, so its population count measures only where they differ. For similar sets that is nearly as precise as
 comparing the samples themselves, in a sixteenth of the space.
+
+A second bitmap takes the parity of all shingles instead of samples. Two of those never differ in more bits than
+their sets do in shingles, which rules out most pairs just below the threshold without any risk.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridclime.functions.values import as_column
 from gridclime.llm.frames import batched_function
-from gridclime.llm.words import HASH_BASE, as_lists, scrambled, shingle_sets
+from gridclime.llm.words import HASH_BASE, as_lists, owners_of, scrambled, shingle_sets
 
 _SHINGLES_AT_ONCE = 256
 
@@ -67,8 +70,8 @@ class Sketcher:
         return int(np.searchsorted(np.cumsum(chances), 1 - self.miss_rate))
 
     def sketch(self, text: Column | str) -> Column:
-        """A struct of the set's size, a 128-bit `digest` of it, its `bands` and its `odd_sketch`."""
-        fields = "n_shingles long, digest binary, bands array<long>, odd_sketch array<long>"
+        """A struct of the set's size, a 128-bit `digest` of it, its `bands`, its `odd_sketch` and its `parity`."""
+        fields = "n_shingles long, digest binary, bands array<long>, odd_sketch array<long>, parity array<long>"
         return batched_function(self.sketch_batch, f"struct<{fields}>")(text)
 
     def shingles(self, text: Column | str) -> Column:
@@ -94,13 +97,12 @@ class Sketcher:
         hashes, offsets = shingle_sets(texts, self.width)
         marks = scrambled(self._minima(hashes, offsets) + np.arange(self.samples, dtype=np.uint64) * HASH_BASE)
         bands = marks[:, : self.bands * self.band_rows].reshape(len(texts), self.bands, -1).sum(axis=2)
-        places = (marks % np.uint64(self.bits)).astype(np.int64) + self.bits * np.arange(len(texts))[:, None]
-        parities = np.packbits(np.bincount(places.ravel(), minlength=self.bits * len(texts)).astype(np.uint8) & 1)
         fields = {
             "n_shingles": pa.array(np.diff(offsets)),
             "digest": pa.array([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)]),
             "bands": as_lists(bands.ravel().view(np.int64), self.bands * np.arange(len(offsets))),
-            "odd_sketch": as_lists(parities.view(np.int64), self.bits // 64 * np.arange(len(offsets))),
+            "odd_sketch": _parity_bitmaps(marks.ravel(), self.samples * np.arange(len(offsets)), self.bits),
+            "parity": _parity_bitmaps(hashes, offsets, 2 * self.bits),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -119,3 +121,11 @@ class Sketcher:
     def _shingle_lists(self, texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sets(texts, self.width)
         return as_lists(hashes.view(np.int64), offsets)
+
+
+def _parity_bitmaps(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> pa.Array:
+    """One bitmap for each run of hashes, in which every hash flips one bit."""
+    words, places = bits // 64, (hashes % np.uint64(bits)).view(np.int64)
+    bitmaps = np.zeros((len(offsets) - 1) * words, np.int64)
+    np.bitwise_xor.at(bitmaps, owners_of(offsets) * words + (places >> 6), 1 << (places & 63))
+    return as_lists(bitmaps, words * np.arange(len(offsets)))
