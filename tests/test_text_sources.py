@@ -118,7 +118,8 @@ def test_only_complete_bodies_give_hourly_values(spark):
     assert_same_rows(values.select("request_id", "time", "value"), expected)
     problems = point_service.failed_requests(replies).groupBy("problem").count()
     assert_same_rows(problems, [("refused", 1), ("unreadable_body", len(broken))])
-    assert plan_of(values).count("from_json(") == 4, "once each for completeness, body, header and hours"
+    plan = plan_of(point_service.hourly_values(replies.coalesce(1)))
+    assert plan.count("from_json(") == 4, "once each for completeness, body, header and hours"
 
 
 def test_a_part_of_another_shape_does_not_spoil_its_reply(spark):
