@@ -39,6 +39,11 @@ def decode(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     return batched_function(PieceCodec(vocabulary).decode, "string")(ids)
 
 
+def encode_checked(text: Column | str, vocabulary: PieceVocabulary) -> Column:
+    """A struct of a text's `token_ids` and whether decoding them gives it back, its `round_trip`, in one pass."""
+    return batched_function(PieceCodec(vocabulary).round_trip, "struct<token_ids array<int>, round_trip boolean>")(text)
+
+
 class PieceCodec:
     """Encodes and decodes Arrow arrays. Each task has its own, with bounded memories of words and transitions."""
 
@@ -72,6 +77,12 @@ class PieceCodec:
         texts = [text.removeprefix(added_space).decode(errors="replace") for text in encoded]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, and whether they decode to it."""
+        ids = self.encode(texts)
+        is_same = pc.equal(self.decode(ids), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+
     def _words(self, normalized: pa.Array) -> Words:
         """Cut before each space mark that no piece joins to the character before it."""
         characters, offsets = code_points(normalized)

@@ -60,14 +60,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    vocabulary = default_vocabulary()
-    encoded = read_corpus_table(spark, data_dir).withColumn("token_ids", pieces.encode("text", vocabulary))
-    return encoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "token_ids",
-        pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = pieces.encode_checked("text", default_vocabulary()).alias("encoded")
+    rows = read_corpus_table(spark, data_dir).select("doc_id", encoded).select("doc_id", "encoded.*")
+    return rows.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
