@@ -19,7 +19,9 @@ from gridclime.session import ship_with_tasks
 SLICE_SIZE = 2 << 20
 
 
-def batched_function(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
+def batched_function(
+    kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_size: int = SLICE_SIZE
+) -> Callable[[Column | str], Column]:
     """A column function that hands `kernel` the strings or lists of a column in slices of bounded size.
 
     A value is never cut, so a task's memory follows the larger of the slice size and the longest value.
@@ -28,7 +30,7 @@ def batched_function(kernel: Callable[[pa.Array], pa.Array], return_type: str) -
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, bounded_slices(batch))
+            yield from map(kernel, bounded_slices(batch, slice_size))
 
     return F.arrow_udf(apply, return_type)
 
@@ -41,6 +43,14 @@ def bounded_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Arra
     return (values[start:end] for start, end in pairwise(cuts))
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """The batches, cut like the `bounded_slices` of one of their columns."""
+    for batch in batches:
+        for values in bounded_slices(batch[column], size):
+            yield batch[: len(values)]
+            batch = batch[len(values) :]
+
+
 def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns of the same names. Spark computes the struct once."""
     return rows.withColumns({name: result[name] for name in names})

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridclime.functions.values import quoted
-from gridclime.llm.frames import joined_on, with_fields
+from gridclime.llm.frames import bounded_batches, joined_on, with_fields
 from gridclime.llm.odd_sketch import Sketcher
-from gridclime.llm.words import owners_of, ranges
+from gridclime.llm.words import as_lists, offsets_of, owners_of, ranges, shingle_sets
 from gridclime.operators.components import with_component
 from gridclime.operators.joins import balanced_join
 from gridclime.operators.ordering import first_per_group
@@ -53,15 +53,15 @@ def near_duplicate_groups(
     sketches = stored(sketches.drop("text"))
 
     filled = sketches.where("n_shingles > 0")
-    originals = filled.groupBy("digest").agg(F.min("id").alias("a"), F.first("bands").alias("bands"))
-    copies = originals.select("digest", "a").join(filled, "digest").select("a", F.col("id").alias("b"))
+    originals = filled.groupBy("digest").agg(
+        F.min("id").alias("a"), F.max("id").alias("last"), F.first("bands").alias("bands")
+    )
+    copied = originals.where("a < last").select("digest", "a")
+    links = copies = _join_back(filled, copied, "digest").select("a", F.col("id").alias("b"))
     members = stored(_shared_buckets(originals.select(F.col("a").alias("id"), "bands")))
 
-    links = copies
     if not members.isEmpty():
-        ids = stored(members.select("id").distinct())
-        candidates = stored(balanced_join(filled.drop("digest", "bands"), ids, ["id"], "left_semi"))
-        texts = stored(balanced_join(texts, ids, ["id"], "left_semi"))
+        candidates, texts = _of_members(members, filled.drop("digest", "bands"), texts)
         first_links = stored(_confirmed(_pairs_with_centres(members, candidates, sketcher), texts, sketcher))
         candidates = with_component(candidates, "id", first_links, "group")
         rest = _pairs_across_groups(members, candidates, texts, sketcher)
@@ -104,6 +104,15 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return _join_back(members, members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
 
+def _of_members(members: DataFrame, *tables: DataFrame) -> Iterator[DataFrame]:
+    """From each table, the distinct rows of the documents that share a bucket."""
+    ids = stored(members.select("id").distinct())
+    count = ids.count()
+    for table in tables:
+        rows = stored(balanced_join(table, ids, ["id"], "left_semi"))
+        yield rows if rows.count() == count else stored(rows.distinct())
+
+
 def _pairs_with_centres(members: DataFrame, candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Each member with its buckets' centres, if their odd sketches are close.
 
@@ -139,9 +148,11 @@ def _pairs_across_groups(members: DataFrame, candidates: DataFrame, texts: DataF
     members = stored(_join_back(members, mixed, "bucket"))
 
     is_crowded = F.col("size") > _CROWDED_BUCKET
-    shared = _shingles_held_by_others(members.where(is_crowded).select("id", "group").distinct(), texts, sketcher)
-    sizes = candidates.select("id", "n_shingles").join(shared, "id", "left")
-    reach = F.when(is_crowded, F.coalesce("held_by_others", F.lit(0))).otherwise(F.col("n_shingles"))
+    private = _private_shingles(members.where(is_crowded).select("id", "group").distinct(), texts, sketcher.width)
+    has_one_text = F.count("*").over(Window.partitionBy("id")) == 1
+    sizes = candidates.join(private, "id", "left")
+    sizes = sizes.select("id", "n_shingles", F.when(has_one_text, F.col("private")).alias("private"))
+    reach = F.col("n_shingles") - F.zeroifnull(F.when(is_crowded, F.col("private")))
     members = members.join(sizes, "id").withColumn("reach", reach)
     members = members.where(sketcher.is_similar(F.col("reach"), F.col("reach") + F.col("n_shingles")))
 
@@ -149,15 +160,29 @@ def _pairs_across_groups(members: DataFrame, candidates: DataFrame, texts: DataF
     return tiles.mapInArrow(partial(_screen_tiles, sketcher), "a long, b long").distinct()
 
 
-def _shingles_held_by_others(crowd: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """For each document of the crowd, how many of its shingles occur in another group of the crowd.
+def _private_shingles(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """For each document of the crowd, how many of its shingles occur in no other group of the crowd.
 
-    Its intersection with any document of another group there can be no larger.
+    Only the rest, its reach, can be in its intersection with a document of another group there.
     """
-    shingles = texts.join(crowd, "id").select("id", "group", F.explode(sketcher.shingles("text")).alias("shingle"))
-    is_shared = F.min("group") != F.max("group")
-    shared = shingles.groupBy("shingle").agg(is_shared.alias("is_shared")).where("is_shared").select("shingle")
-    return _join_back(shingles, shared, "shingle").groupBy("id").agg(F.count("*").alias("held_by_others"))
+    schema = "shingle long, low long, high long, holders array<long>"
+    held = stored(texts.join(crowd, "id").mapInArrow(partial(_combined_shingles, width), schema))
+    spans = held.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    private = _join_back(held.where("low = high"), spans.where("low = high").select("shingle"), "shingle")
+    return private.select(F.explode("holders").alias("id")).groupBy("id").agg(F.count("*").alias("private"))
+
+
+def _combined_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle once per batch, with its lowest and highest group, and its holders if those are the same."""
+    for rows in bounded_batches(batches, "text"):
+        hashes, offsets = shingle_sets(rows["text"], width)
+        owners = owners_of(offsets)[np.argsort(hashes)]
+        shingles, counts = np.unique(hashes, return_counts=True)
+        starts, groups = offsets_of(counts)[:-1], rows["group"].to_numpy()[owners]
+        low, high = np.minimum.reduceat(groups, starts), np.maximum.reduceat(groups, starts)
+        listed = counts * (low == high)
+        holders = as_lists(rows["id"].take(owners[ranges(starts, listed)]), offsets_of(listed))
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "low": low, "high": high, "holders": holders})
 
 
 def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -203,13 +228,14 @@ def _screen_tiles(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iter
             a, b = np.repeat(some, counts[some]), ranges(firsts[some], counts[some])
             may_link = (group[a] != group[b]) & sketcher.is_similar(np.minimum(reach[a], reach[b]), size[a] + size[b])
             a, b = a[may_link], b[may_link]
-            sizes = size[a] + size[b]
             is_close = _odd_bits(members.field("odd_sketch"), a, b) <= most_odd_bits
-            is_close &= sketcher.is_similar((sizes - _odd_bits(members.field("parity"), a, b)) // 2, sizes)
-            a, b = ids[a[is_close]], ids[b[is_close]]
+            a, b = a[is_close], b[is_close]
+            sizes = size[a] + size[b]
+            may_link = sketcher.is_similar((sizes - _odd_bits(members.field("parity"), a, b)) // 2, sizes)
+            a, b = ids[a[may_link]], ids[b[may_link]]
             yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _odd_bits(bitmaps: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     words = bitmaps.flatten().to_numpy().view(np.uint64).reshape(len(bitmaps), -1)
-    return np.bitwise_count(words[a] ^ words[b]).sum(axis=1, dtype=np.int64)
+    return np.bitwise_count(words.take(a, axis=0) ^ words.take(b, axis=0)).sum(axis=1, dtype=np.int64)

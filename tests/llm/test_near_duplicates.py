@@ -75,6 +75,15 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_same_rows(kept, [(*row, *["mine"] * (len(docs.columns) - 2)) for row in expected])
 
 
+def test_repeated_rows_and_second_texts_of_an_id_cost_no_link_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BUCKET", 1)
+    monkeypatch.setattr(near_duplicates, "_pairs_with_centres", lambda *_: local_table(spark, [], "a long, b long"))
+    text = prose(100, 8)
+    rows = [(1, text), *[(2, edited(text, 1, 1))] * 9, (3, edited(text, 1, 2)), (3, prose(100, 9))]
+    groups = near_duplicate_groups(local_table(spark, rows, "doc_id long, text string"))
+    assert_same_rows(groups.select("doc_id", "component_id", "n_rows"), [(1, 1, 1), (2, 1, 9), (3, 1, 2)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
