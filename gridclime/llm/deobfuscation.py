@@ -71,6 +71,7 @@ _NOT_LETTERS = r"[^\pL\pM]+"
 # A stretch of letters without repeats, a repeated letter, or a run of one sign.
 _PARTS = regex.compile(r"(?s)(?P<plain>(?:([\pL\pM])(?!\2))++)|(?P<repeat>([\pL\pM])\4++)|(?P<signs>(.)\6*+)")
 _REMEMBERED_TOKENS = 200_000
+_LONGEST_REMEMBERED = 40
 
 # One step of a lattice: the texts that may have been meant, with their costs. A space ends a word.
 _Step = list[tuple[str, float]]
@@ -127,7 +128,9 @@ class CharacterModel:
         if (reading := self._decoded.get(token)) is None:
             if len(self._decoded) >= _REMEMBERED_TOKENS:
                 self._decoded.clear()
-            reading = self._decoded[token] = self.decode(token)[0]
+            reading = self.decode(token)[0]
+            if len(token) <= _LONGEST_REMEMBERED:
+                self._decoded[token] = reading
         return reading
 
 

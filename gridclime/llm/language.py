@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridclime.llm.crf import forward_backward
-from gridclime.llm.frames import batched_function, with_fields
+from gridclime.llm.frames import SLICE_SIZE, batched_function, with_fields
 from gridclime.llm.sampling import labelled_sample
 from gridclime.llm.words import (
     HASH_BASE,
@@ -51,6 +51,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def slice_size(self) -> int:
+        """A word takes memory for each language, so with more languages less text is labelled at once."""
+        return 4 * SLICE_SIZE // max(len(self.languages), 4)
+
     def identify(self, texts: pa.Array) -> pa.Array:
         """Each text's main language and the expected share of its words that are in it."""
         words, marginals = self._marginals(texts)
@@ -72,8 +77,7 @@ class LanguageModel:
 
     def _marginals(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         lines, first_lines = _lines(texts)
-        features, offsets = _features(lines.distinct)
-        emissions = run_sums(self.weights.take(features, axis=0).sum(axis=0), offsets)
+        emissions = _emissions(self.weights, *_features(lines.distinct))
         marginals, _ = forward_backward(emissions.take(lines.codes, axis=0), lines.offsets, self.transitions)
         return Words(lines.distinct, lines.codes, lines.offsets[first_lines]), marginals
 
@@ -108,16 +112,16 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
     A null text, or one without a letter, is `und` with a share of 0. Nothing is shuffled.
     """
-    identified = batched_function(model.identify, "struct<language string, language_share double>")(text_col)
-    return with_fields(docs, identified, "language", "language_share")
+    identify = batched_function(model.identify, "struct<language string, language_share double>", model.slice_size)
+    return with_fields(docs, identify(text_col), "language", "language_share")
 
 
 def with_word_languages(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "words"
 ) -> DataFrame:
     """Add a list of `(word, language, probability)`. Words are in lower case and keep only their letters."""
-    labelled = batched_function(model.label_words, "array<struct<word string, language string, probability float>>")
-    return docs.withColumn(name, labelled(text_col))
+    labels = "array<struct<word string, language string, probability float>>"
+    return docs.withColumn(name, batched_function(model.label_words, labels, model.slice_size)(text_col))
 
 
 def _lines(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -150,6 +154,10 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features, slots
 
 
+def _emissions(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return run_sums(sum(weights.take(row, axis=0) for row in features), offsets)
+
+
 def _train(model: LanguageModel, texts: Words, labels: np.ndarray) -> None:
     """Maximise the conditional likelihood of spliced chains. The gradient is observed minus expected counts."""
     random, count = np.random.default_rng(0), len(model.languages)
@@ -165,8 +173,7 @@ def _train(model: LanguageModel, texts: Words, labels: np.ndarray) -> None:
         truth, chains = np.repeat(labels[drawn], lengths), offsets_of(lengths)[::_STRETCHES_PER_CHAIN]
         features, offsets = _features(texts.distinct.take(texts.codes[ranges(starts, lengths)]))
 
-        emissions = run_sums(model.weights.take(features, axis=0).sum(axis=0), offsets)
-        marginals, expected = forward_backward(emissions, chains, model.transitions)
+        marginals, expected = forward_backward(_emissions(model.weights, features, offsets), chains, model.transitions)
         errors = (np.eye(count)[truth] - marginals)[np.tile(owners_of(offsets), _LONGEST_GRAM)]
         used, index = np.unique(features.ravel(), return_inverse=True)
         gradient = np.column_stack([np.bincount(index, column) for column in errors.T]) * (used > 0)[:, None]

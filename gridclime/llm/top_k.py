@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridclime.llm import bit_slices
-from gridclime.llm.frames import bounded_slices
+from gridclime.llm.frames import bounded_batches
 from gridclime.operators.ordering import top_per_group
 from gridclime.session import ship_with_tasks, stored, task_count
 
@@ -91,16 +91,12 @@ def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
 
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows are in the order of their ids. Each component is stored as its excess over the block's `lowest`."""
-    for batch in batches:
-        done = 0
-        for vectors in bounded_slices(batch["vector"], _COMPONENTS_PER_BLOCK):
-            ids = batch["id"].to_numpy()[done : done + len(vectors)]
-            done += len(vectors)
-            order = np.argsort(ids)
-            matrix = _matrix(vectors)[order]
-            lowest = matrix.min(axis=0)
-            slices = bit_slices.to_slices((matrix - lowest).T)
-            yield pa.record_batch({"ids": [ids[order]], "lowest": [lowest], "slices": [slices.tobytes()]})
+    for rows in bounded_batches(batches, "vector", _COMPONENTS_PER_BLOCK):
+        rows = rows.sort_by("id")
+        matrix = _matrix(rows["vector"])
+        lowest = matrix.min(axis=0)
+        slices = bit_slices.to_slices((matrix - lowest).T)
+        yield pa.record_batch({"ids": [rows["id"].to_numpy()], "lowest": [lowest], "slices": [slices.tobytes()]})
 
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

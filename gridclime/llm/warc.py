@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridclime.llm.frames import SLICE_SIZE, bounded_slices
+from gridclime.llm.frames import SLICE_SIZE, bounded_batches
 from gridclime.llm.warc_records import Record, compressed_record, digest_of, gzip_member, read_records, whole_number
 from gridclime.operators.joins import balanced_join
 from gridclime.session import ship_with_tasks, stored
@@ -81,12 +81,9 @@ def read_archives(
 
 
 def _archive_lines(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for payloads in bounded_slices(batch["payload"]):
-            members = (_page_record(date, **page) for page in batch.slice(done, len(payloads)).to_pylist())
-            yield pa.record_batch({"value": pa.array(map(_without_last_zero, members), pa.binary())})
-            done += len(payloads)
+    for pages in bounded_batches(batches, "payload"):
+        members = (_page_record(date, **page) for page in pages.to_pylist())
+        yield pa.record_batch({"value": pa.array(map(_without_last_zero, members), pa.binary())})
 
 
 def _without_last_zero(member: bytes) -> bytes:
