@@ -3,7 +3,8 @@
 Zstandard dictionaries are built for both labels, from the text and from its shape, in which all letters of a case
 are one. The shape shows layout whatever the language. A text is compressed in short windows, so that it is the
 dictionary that helps and not the text's own earlier part. A logistic regression on other examples than those of
-the dictionaries turns the size differences per byte into a probability.
+the dictionaries turns the size differences per byte into log odds. Each third of the examples gives the dictionaries
+once, and the three log odds are averaged, which evens out the luck of what a dictionary happens to hold.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ _DICTIONARY_BYTES = 16 << 10
 _LEVEL = 3
 _FRAME_HEADER_BYTES = 9
 _FEATURES = 5
+_FOLDS = 3
 
 # Byte translations: the text as it is, and its shape. Bytes of non-ASCII characters count as lower-case letters.
 _VIEWS = (
@@ -37,18 +40,32 @@ _VIEWS = (
 )
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A good and a bad dictionary for each view, and the calibration: a weight per feature, then the intercept."""
+class _Windows(NamedTuple):
+    """Texts cut into equal windows, in each view; where each text starts among them; and its length, at least 1."""
+
+    views: list[list[bytes]]
+    offsets: np.ndarray
+    lengths: np.ndarray
+
+
+class Fold(NamedTuple):
+    """A good and a bad dictionary for each view, and their calibration: a weight per feature, then the intercept."""
 
     dictionaries: list[tuple[bytes, bytes]]
     calibration: np.ndarray
 
+
+@dataclass(frozen=True)
+class QualityModel:
+    """Some hundred kilobytes of dictionaries, which travel with the tasks."""
+
+    folds: list[Fold]
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good."""
-        encoded = _encoded(texts)
-        probability = _logistic(_features(encoded, self.dictionaries) @ self.calibration[:-1] + self.calibration[-1])
-        return pa.array(np.where([bool(text.strip()) for text in encoded], probability, 0.0))
+        windows = _windows(encoded := _encoded(texts))
+        log_odds = [_features(windows, dictionaries) @ fit[:-1] + fit[-1] for dictionaries, fit in self.folds]
+        return pa.array(np.where([bool(text.strip()) for text in encoded], _logistic(np.mean(log_odds, axis=0)), 0.0))
 
 
 def fit_quality(
@@ -66,11 +83,15 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, label_col, max_rows, max_bytes, id_col, text_col)
     texts, is_good = np.array(_encoded(sample.texts), object), sample.labels == 1
-    good, bad = np.flatnonzero(is_good)[1::3], np.flatnonzero(~is_good)[1::3]
-    dictionaries = _dictionaries(_windows(texts[good])[0], _windows(texts[bad])[0])
-    rest = np.setdiff1d(np.arange(len(texts)), [*good, *bad])
-    features = _features(texts[rest], dictionaries)
-    return QualityModel(dictionaries, _fit_logistic(features, is_good[rest], sample.weights[rest]))
+
+    def fold(number: int) -> Fold:
+        good, bad = (np.flatnonzero(has_label)[number::_FOLDS] for has_label in (is_good, ~is_good))
+        dictionaries = list(map(_dictionaries, _windows(texts[good]).views, _windows(texts[bad]).views))
+        rest = np.setdiff1d(np.arange(len(texts)), [*good, *bad])
+        features = _features(_windows(texts[rest]), dictionaries)
+        return Fold(dictionaries, _fit_logistic(features, is_good[rest], sample.weights[rest]))
+
+    return QualityModel([fold(number) for number in range(_FOLDS)])
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "quality") -> DataFrame:
@@ -87,22 +108,22 @@ def _encoded(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
-def _windows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """Every text cut into equal windows, and where each text starts among them."""
+def _windows(texts: list[bytes]) -> _Windows:
     counts = [max(-(-len(text) // _WINDOW_BYTES), 1) for text in texts]
     windows = [
         text[start:end]
         for text, count in zip(texts, counts, strict=True)
         for start, end in pairwise(len(text) * index // count for index in range(count + 1))
     ]
-    return windows, offsets_of(counts)
+    views = [[window.translate(view) for window in windows] for view in _VIEWS]
+    return _Windows(views, offsets_of(counts), np.maximum([len(text) for text in texts], 1))
 
 
-def _dictionaries(good: list[bytes], bad: list[bytes]) -> list[tuple[bytes, bytes]]:
+def _dictionaries(good: list[bytes], bad: list[bytes]) -> tuple[bytes, bytes]:
     """Both labels get equally many windows, or the better-fed dictionary would win on every text."""
     random, count = np.random.default_rng(0), min(len(good), len(bad))
     drawn = [[windows[index] for index in random.permutation(len(windows))[:count]] for windows in (good, bad)]
-    return [tuple(_dictionary([window.translate(view) for window in windows]) for windows in drawn) for view in _VIEWS]
+    return _dictionary(drawn[0]), _dictionary(drawn[1])
 
 
 def _dictionary(windows: list[bytes]) -> bytes:
@@ -112,18 +133,15 @@ def _dictionary(windows: list[bytes]) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, windows, k=64, d=6, level=_LEVEL).as_bytes()
 
 
-def _features(texts: list[bytes], dictionaries: list[tuple[bytes, bytes]]) -> np.ndarray:
+def _features(windows: _Windows, dictionaries: list[tuple[bytes, bytes]]) -> np.ndarray:
     """Per view and byte of text: the bytes that the good dictionary saves over the bad one, and those it needs.
 
     The latter and the first feature, which marks texts shorter than a window, say what a difference is worth.
     """
-    windows, offsets = _windows(texts)
-    length = np.maximum([len(text) for text in texts], 1)
-    features = [np.sqrt(np.diff(offsets) / length)]
-    for view, pair in zip(_VIEWS, dictionaries, strict=True):
-        viewed = [window.translate(view) for window in windows]
-        good, bad = (run_sums(_compressed_sizes(viewed, dictionary), offsets) for dictionary in pair)
-        features += [(bad - good) / length, good / length]
+    features = [np.sqrt(np.diff(windows.offsets) / windows.lengths)]
+    for viewed, pair in zip(windows.views, dictionaries, strict=True):
+        good, bad = (run_sums(_compressed_sizes(viewed, dictionary), windows.offsets) for dictionary in pair)
+        features += [(bad - good) / windows.lengths, good / windows.lengths]
     return np.column_stack(features)
 
 
