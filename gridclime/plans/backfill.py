@@ -62,7 +62,10 @@ def backfill_all(downloads: DataFrame, lake: Lake, warehouse: Warehouse) -> dict
 def catch_up(
     downloads: Downloads, lake: Lake, warehouse: Warehouse, start: Day, end: Day, products: Sequence[Product] = PRODUCTS
 ) -> dict[Product, DayReport]:
-    """`backfill` only the days that the lake lacks altogether, as for solar data, which comes some days late."""
+    """`backfill` only the days that the lake lacks altogether, as for solar data, which comes some days late.
+
+    A run that stops between the lake and the table leaves its days to `load_range` with `replace`.
+    """
     absent = {product: set(day_range(start, end)) - lake.days(product) for product in products}
     return _ingest_and_append(downloads, lake, warehouse, absent)
 

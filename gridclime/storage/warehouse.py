@@ -151,13 +151,11 @@ class Warehouse:
 
     def rebuild(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table, schema and partitions included, and return it read back."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.location(name), partitionBy=list(partition_by))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
-        self._register(name, rows.schema, partition_by)
+        table, options = self.identifier(name), {"path": self.location(name), "partitionOverwriteMode": "static"}
+        rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None, **options)
         if partition_by:
-            self.recover_partitions(name)
-        return self.spark.table(self.identifier(name))
+            self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        return self.spark.table(table)
 
     def stream_writer(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
         """A writer that appends a stream to a table exactly once.

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridclime.products import PRODUCTS
-from gridclime.queries import loading, models, scans, streams
+from gridclime.queries import loading, models, scans, sql_parts, streams
+from gridclime.session import TABLES_DIR
 from gridclime.sources.tables import SCHEMAS, table_path
 from tests import brute_force
+from tests.builders import session_settings
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
 LEAD = "variable IN ('T2M', 'ALLSKY_SFC_SW_DWN')"
@@ -152,3 +154,42 @@ def test_fetch_cube_stores_and_load_radiation_tables(spark, data_dir):
         known = ([value for value in column if value is not None] for column in zip(*rows, strict=True))
         expected.append((*key, len(rows), *(part for v in known for part in (len(v), fmean(v) if v else None))))
     assert_same_rows(loading.load_radiation_tables(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "report", "columns", "expected"),
+    [
+        (
+            scans.netcdf_scan,
+            "unreadable_files",
+            ["file_id"],
+            "source_files ANTI JOIN file_values USING (file_id) WHERE status = 200",
+        ),
+        (
+            scans.json_api_scan,
+            "failed_requests",
+            ["request_id"],
+            "point_replies WHERE status <> 200 OR json_valid(body) IS NOT true",
+        ),
+        (
+            scans.source_manifest,
+            "refused_requests",
+            ["run_id"],
+            f"run_requests ANTI JOIN {sql_parts.REQUESTED_DAYS} USING (run_id)",
+        ),
+        (
+            loading.fetch_files,
+            "skipped_files",
+            ["uri", "tile", "status"],
+            f"({loading.FETCH_FILES_SQL}) WHERE outcome = 'skipped'",
+        ),
+    ],
+    ids=["files", "replies", "requests", "addresses"],
+)
+def test_what_a_run_leaves_out_is_in_its_stored_report(
+    spark, data_dir, decoded, tmp_path, query, report, columns, expected
+):
+    with session_settings(spark, {TABLES_DIR: str(tmp_path)}):
+        query(spark, data_dir)
+    stored = spark.read.parquet(f"{tmp_path}/*/{report}").select(columns)
+    assert_matches_sql(stored, decoded, f"SELECT {', '.join(columns)} FROM {expected}")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridclime.periods import day_range
@@ -110,6 +111,14 @@ def test_a_rebuild_replaces_rows_and_schema_and_a_report_keeps_every_finding(spa
     assert "findings: 25 in all" in caplog.text
 
 
+def test_a_rebuild_drops_old_partitions_but_never_the_table_it_reads(spark, warehouse):
+    warehouse.rebuild("numbers", spark.range(4).selectExpr("id", "id % 2 AS part"), ["part"])
+    rebuilt = warehouse.rebuild("numbers", spark.range(1).selectExpr("id", "id AS part"), ["part"])
+    with pytest.raises(AnalysisException, match="also being read"):
+        warehouse.rebuild("numbers", rebuilt, ["part"])
+    assert rebuilt.collect() == [(0, 0)] and len(data_files(warehouse.location("numbers"))) == 1
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {CHECKPOINT_DIR: "hdfs://shared/scratch/"}):

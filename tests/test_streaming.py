@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridclime.plans import ingest, load, models
 from gridclime.products import FLUX, GEOS
@@ -78,6 +79,17 @@ def test_the_solar_model_grows_by_the_pairs_of_each_batch(spark, warehouse, run_
     assert_same_rows(warehouse.read(loads.LIVE_FLUX_MODEL).select("city_id", "lon"), [(1, 0.5), (2, 0.5), (1, 0.0)])
 
 
+def test_copies_of_one_reading_in_a_stream_meet_the_cities_in_many_tasks(
+    spark, warehouse, tmp_path, monkeypatch, no_broadcast
+):
+    monkeypatch.setattr(loads, "clustered", lambda pairs, _: pairs.withColumn("task", F.spark_partition_id()))
+    table(spark, "flux_daily", *[reading("2022-01-02")] * 2_000).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    landed = read_landing(spark, str(tmp_path / "landed"), SCHEMAS["flux_daily"])
+    loads.extend_city_flux_model(warehouse, table(spark, "cities", *map(city, range(5))), landed).awaitTermination()
+    pairs = [row["count"] for row in warehouse.read(loads.LIVE_FLUX_MODEL).groupBy("task").count().collect()]
+    assert sum(pairs) == 10_000 and max(pairs) < 2_500
+
+
 def test_the_monthly_climate_equals_the_batch_model(spark, warehouse, run_waves):
     cities = table(spark, "cities", city(1, country="BB"), city(2, lng=0.3, country="AA"), city(3, None, lng=-0.6))
     days = ["2022-01-02", "2022-02-01", "2022-01-02"]
