@@ -142,19 +142,18 @@ def _with_both(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame
 
 def _pairs_across_groups(members: DataFrame, candidates: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The pairs that share a bucket, are not yet in one group, and have close odd sketches."""
-    members = stored(members.join(candidates.select("id", "group").distinct(), "id"))
-    is_mixed = F.min("group") != F.max("group")
-    mixed = members.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("bucket")
-    members = stored(_join_back(members, mixed, "bucket"))
+    has_one_text = (F.count("*").over(Window.partitionBy("id")) == 1).alias("has_one_text")
+    members = stored(members.join(candidates.select("id", "group", "n_shingles", has_one_text), "id"))
+    is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
+    buckets = members.groupBy("bucket").agg(is_mixed, F.min("n_shingles").alias("smallest"))
+    members = stored(_join_back(members, buckets.where("is_mixed"), "bucket"))
 
     is_crowded = F.col("size") > _CROWDED_BUCKET
     private = _private_shingles(members.where(is_crowded).select("id", "group").distinct(), texts, sketcher.width)
-    has_one_text = F.count("*").over(Window.partitionBy("id")) == 1
-    sizes = candidates.join(private, "id", "left")
-    sizes = sizes.select("id", "n_shingles", F.when(has_one_text, F.col("private")).alias("private"))
-    reach = F.col("n_shingles") - F.zeroifnull(F.when(is_crowded, F.col("private")))
-    members = members.join(sizes, "id").withColumn("reach", reach)
-    members = members.where(sketcher.is_similar(F.col("reach"), F.col("reach") + F.col("n_shingles")))
+    reach = F.col("n_shingles") - F.zeroifnull(F.when(is_crowded & F.col("has_one_text"), F.col("private")))
+    members = members.join(private, "id", "left").withColumn("reach", reach)
+    # A member's best possible partner holds all of its reach, and as little else as the bucket's sizes allow.
+    members = members.where(sketcher.is_similar(F.col("reach"), F.col("n_shingles") + F.greatest("reach", "smallest")))
 
     tiles = _tiles(stored(members.select("bucket", "id", "group", "reach")), candidates.drop("group"))
     return tiles.mapInArrow(partial(_screen_tiles, sketcher), "a long, b long").distinct()

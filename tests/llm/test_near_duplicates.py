@@ -64,6 +64,14 @@ def test_a_large_group_of_near_copies_is_confirmed_with_few_pairs(spark, monkeyp
     assert sum(pairs) < 4 * len(texts)
 
 
+def test_a_crowd_of_filled_in_templates_just_short_of_the_threshold_is_not_compared(spark, monkeypatch):
+    tiles, members = near_duplicates._tiles, []
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *args: members.append(args[0].count()) or tiles(*args))
+    texts = [f"{prose(200, 10)} {_numbered(0, 26, f'form{number}x')}" for number in range(2_000)]
+    assert near_duplicate_groups(documents(spark, texts)).where("NOT kept").isEmpty()
+    assert members[0] < len(texts) / 100, "only members of small buckets that arise by chance"
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other = prose(100, 4), prose(100, 5)
     rows = [(3, text), (3, text), (7, text + " end"), (1, other), (None, other)]
