@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
 
 from gridclime.functions.dates import falls_on, month_start
-from gridclime.functions.values import long_array, quoted, without_nan
+from gridclime.functions.values import quoted, without_nan
 from gridclime.operators.evaluation import clustered
 from gridclime.periods import Day, day_range, parse_day
 from gridclime.products import PRODUCTS, Product
-from gridclime.session import concurrently
+from gridclime.session import concurrently, local_table
 from gridclime.storage.lake import FlatLake, Lake
 from gridclime.storage.warehouse import Warehouse
 
@@ -91,12 +93,19 @@ def append_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> Non
     warehouse.append(product.fact_table, clustered(rows_to_store(warehouse, product, rows), "dt"), ["dt"])
 
 
-def append_day_by_day(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:
-    """Like `append_facts`, but with one file for each day, as if every day had been loaded on its own."""
-    facts, day = rows_to_store(warehouse, product, rows), F.unix_date(F.to_date("time"))
-    days = facts.agg(F.collect_set(day)).first()[0]
-    task = F.coalesce(F.array_position(long_array(days).cast("array<int>"), day), F.lit(0)).cast("int")
-    warehouse.append(product.fact_table, facts.repartitionById(len(days) + 1, task), ["dt"])
+def append_day_by_day(warehouse: Warehouse, product: Product, rows: DataFrame, rows_per_task: int = 500_000) -> None:
+    """Like `append_facts`, but no file holds two days, as if every day had been loaded on its own.
+
+    Each day gets tasks of its own, and a large one as many as its rows call for.
+    """
+    facts = rows_to_store(warehouse, product, rows).withColumn("_day", F.coalesce(F.to_date("time"), F.lit(date.max)))
+    tasks = {day: math.ceil(count / rows_per_task) for day, count in facts.groupBy("_day").count().collect()}
+    *firsts, total = accumulate(tasks.values(), initial=0)
+    days = list(zip(tasks, tasks.values(), firsts, strict=True))
+    dealt = facts.join(F.broadcast(local_table(warehouse.spark, days, "_day date, _tasks int, _task int")), "_day")
+    dealt = dealt.withColumn("_task", F.col("_task") + F.spark_partition_id() % F.col("_tasks"))
+    by_day = dealt.repartitionById(total or 1, "_task").drop("_day", "_tasks", "_task")
+    warehouse.append(product.fact_table, by_day, ["dt"])
 
 
 def replace_facts(warehouse: Warehouse, product: Product, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from gridclime.operators.evaluation import clustered
 from gridclime.operators.joins import balanced_join
 from gridclime.plans.load import fact_rows
 from gridclime.products import Product
-from gridclime.session import checkpointed, local_table
+from gridclime.session import checkpointed, local_table, stored
 from gridclime.storage.lake import Lake
 from gridclime.storage.warehouse import Warehouse
 
@@ -69,20 +69,32 @@ def add_measures(lake: Lake, warehouse: Warehouse, product: Product, variables:
     for name in names:
         schema.add(name, "double")
     reading, added = F.struct(*product.grid_schema.names).alias("reading"), list(map(quoted, names))
-    sources = fact_rows(product, lake.read(product, schema=schema), *added).groupBy(reading)
-    sources = sources.agg(F.sort_array(F.collect_list(F.struct(*added))).alias("sources"))
+    in_lake = fact_rows(product, lake.read(product, schema=schema), *added)
 
     warehouse.add_columns(table, names)
-    facts = warehouse.read(table).drop(*names).select("*", reading).join(sources, "reading", "left")
-    turn = F.row_number().over(Window.partitionBy("reading").orderBy("dt"))
-    facts = facts.withColumn("source", F.get("sources", turn % F.array_size("sources"))).select("*", "source.*")
-    warehouse.replace_partitions(table, clustered(facts.drop("reading", "sources", "source"), "dt"), ["dt"])
+    facts = warehouse.read(table).drop(*names)
+    widened = _paired_off(facts.select("*", reading), in_lake.select(reading, F.struct(*added).alias("source")))
+    widened = widened.select(*map(quoted, facts.columns), "source.*")
+    warehouse.replace_partitions(table, clustered(widened, "dt"), ["dt"])
 
     values = warehouse.read(table).unpivot(F.to_date("time").alias("obs_date"), added, "variable", "value")
     days = values.groupBy("obs_date", "variable").agg(F.count("value").alias("values"))
     return warehouse.report(f"{table}_days_without_values", days.where("values = 0").drop("values"))
 
 
+def _paired_off(facts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give each fact row the `source` of an equal `reading`. Only where those differ do equal rows have to meet."""
+    versions = sources.groupBy("reading", "source").agg(F.count("*").cast("int").alias("copies")).groupBy("reading")
+    versions = stored(versions.agg(F.sort_array(F.collect_list(F.struct("source", "copies"))).alias("versions")))
+    is_plain = F.zeroifnull(F.array_size("versions")) <= 1
+    plain = balanced_join(facts, versions, ["reading"], "left").where(is_plain)
+    contested = balanced_join(facts, versions.where(~is_plain), ["reading"])
+
+    in_turn = F.flatten(F.transform("versions", lambda version: F.array_repeat(version.source, version.copies)))
+    turn = F.row_number().over(Window.partitionBy("reading").orderBy("dt")) % F.array_size(in_turn)
+    return plain.withColumn("source", F.get("versions", 0).source).union(contested.withColumn("source", in_turn[turn]))
+
+
 def _is_in(months: Collection[date | None]) -> Column:
     return F.col("dt").isin([month for month in months if month]) | (F.isnull("dt") & F.lit(None in months))
 

@@ -67,3 +67,11 @@ def test_an_added_measure_keeps_the_rows_and_is_filled_by_later_loads(spark, lak
     load.load_day(lake, warehouse, "2022-01-01", replace=True)
     values = warehouse.read(GEOS.fact_table).where("t2m IS NOT NULL").groupBy("t2m", "extra").count()
     assert_same_rows(values, [(1.0, None, 11), (2.0, 2.0, 22), (3.0, 3.0, 11)])
+
+
+def test_equal_rows_share_out_the_differing_values_of_their_lake_rows(spark, lake, warehouse, either_join_path):
+    rows = table(spark, "geos_daily", *(reading("2022-01-01", lon=None, ps=value) for value in (1.0, 1.0, 2.0, None)))
+    lake.write_by_time(GEOS, rows)
+    load.append_facts(warehouse, GEOS, rows.union(table(spark, "geos_daily", reading("2022-01-02"))))
+    maintenance.add_measures(lake, warehouse, GEOS, ["ps"])
+    assert_same_rows(warehouse.read(GEOS.fact_table).select("ps"), [(1.0,), (1.0,), (2.0,), (None,), (None,)])
