@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -178,7 +179,7 @@ def lattice(token: str) -> list[_Step]:
 def _sign_readings(run: str, is_inside: bool, is_trailing: bool, is_spelled_out: bool) -> _Step:
     """A run of signs may end a word, be padding, or stand for one or two letters."""
     sign = run[0]
-    if is_trailing or sign not in _LOOKALIKES and sign not in _SEPARATORS:
+    if is_trailing or (sign not in _LOOKALIKES and sign not in _SEPARATORS):
         return [(" ", 0.0)]
     if sign in _SEPARATORS and is_inside and is_spelled_out:
         return [(" ", _WORD_BREAK_COST), ("", _SPACING_COST)]
@@ -196,8 +197,10 @@ def _sign_readings(run: str, is_inside: bool, is_trailing: bool, is_spelled_out:
 
 def _tokens(texts: pa.Array) -> Words:
     """Lower-case words without invisible characters, where a run of single characters is one token with spaces."""
-    words = Words.split(texts)
-    plain = pc.utf8_lower(pc.replace_substring_regex(pc.utf8_normalize(words.distinct, "NFKC"), r"\p{Cf}", ""))
+    # Arrow's own normalisation leaves accented letters decomposed.
+    composed = [unicodedata.normalize("NFKC", text or "") for text in texts.to_pylist()]
+    words = Words.split(pa.array(composed, pa.string()))
+    plain = pc.utf8_lower(pc.replace_substring_regex(words.distinct, r"\p{Cf}", ""))
     is_single, may_end = (
         pc.match_substring_regex(plain, pattern).to_numpy(zero_copy_only=False)[words.codes]
         for pattern in (r"^[\"'(]?[\pL0-9@$€!]$", r"^[\pL0-9@$€!]\pP*$")

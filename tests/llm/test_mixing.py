@@ -26,7 +26,7 @@ def _plan(docs, weights=None, **options):
 
 
 def test_words_are_runs_between_ascii_white_space(spark):
-    docs = documents(spark, [*ODD_TEXTS, "a b\x0bc"]).withColumn("words", mixing.word_count("text"))
+    docs = documents(spark, [*ODD_TEXTS, "a\u00a0b\x0bc"]).withColumn("words", mixing.word_count("text"))
     assert in_order(docs, "words") == [0, 0, 0, 2, 1, 1, 3, 2, 2, 450_000, 2]
 
 

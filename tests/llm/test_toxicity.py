@@ -14,12 +14,12 @@ from gridclime.llm.toxicity import fit_toxicity, with_toxicity
 from gridclime.session import local_table
 from tests.llm.corpus import added_to_odd_documents, documents, in_order, odd_documents, prose
 
-INSULTS = ["idiot", "stupid", "loser", "worthless"]
+INSULTS = ["idiot", "stupid", "loser", "worthless", "crétin"]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [f"{prose(30, n)} {INSULTS[n % 4] if n < 80 else 'friend'} {prose(30, -n)}" for n in range(400)]
+    texts = [f"{prose(30, n)} {INSULTS[n % 5] if n < 80 else 'friend'} {prose(30, -n)}" for n in range(400)]
     labels = [(n, int(n < 80)) for n in range(400)] + [(0, None), (None, 1)]
     return fit_toxicity(documents(spark, texts), local_table(spark, labels, "doc_id long, toxic int"))
 
@@ -50,7 +50,8 @@ def test_leetspeak_spacing_and_repetition_are_undone(spark, model):
         "w0rthle$$": "worthless",
         "iiiidiooooot": "idiot",
         "st*pid": "stupid",
-        "ｌｏ​ser": "loser",
+        "c r é t 1 n": "crétin",
+        "ｌｏ\u200bser": "loser",
         "Plain words, 2024.": "plain words",
     }
     restored = deobfuscation.with_restored_text(documents(spark, list(disguises)), model.characters)
