@@ -241,8 +241,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell interpolation over damped counts: it is the rare words that get disguised, not the common ones."""
-    counts, probability = np.log1p(counts), np.full((1, _SYMBOLS), 1 / _SYMBOLS)
+    """Witten-Bell interpolation: the more kinds of symbol follow a context, the more its shorter form counts."""
+    probability = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
     for order in range(1, _ORDER + 1):
         seen = counts.reshape(-1, _SYMBOLS ** (order - 1), _SYMBOLS).sum(axis=0)
         kinds = np.maximum(np.count_nonzero(seen, axis=1), 1)[:, None]
