@@ -1,6 +1,6 @@
 """Prepare text corpora for training language models: filter, deduplicate, redact, mix, tokenise and archive.
 
-Operators are functions from DataFrames to a DataFrame. Those that add columns keep every row and every other
-column of their input; a column that already has the name of a result is replaced. Nothing else in gridclime
-depends on this package.
+Operators are functions from DataFrames to a DataFrame. Those that add columns keep every row, repeats and nulls
+included, and every other column of their input; a column that already has the name of a result is replaced. An
+empty table gives an empty result. Nothing else in gridclime depends on this package.
 """

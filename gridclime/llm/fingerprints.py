@@ -28,7 +28,8 @@ _HASH_RANGE = 2.0**63
 def fingerprint(text: Column | str, k: int = SKETCH_SIZE, width: int = 5) -> Column:
     """The fingerprint of a whole text, over runs of `width` words with A to Z in lower case.
 
-    A text of fewer words is one shingle. A null, empty or blank text has the empty fingerprint.
+    A text of fewer words is one shingle. A null, empty or blank text has the empty fingerprint. Equal texts have
+    equal fingerprints, and a text of any length has at most `k` hashes.
     """
     return batched_function(partial(_bottom_hashes, k, width), "array<long>")(text)
 

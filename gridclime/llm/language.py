@@ -110,7 +110,8 @@ def fit_languages(
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add each whole text's main `language`, the first in order on a tie, and its `language_share` of the words.
 
-    A null text, or one without a letter, is `und` with a share of 0. Nothing is shuffled.
+    A null text, or one without a letter, is `und` with a share of 0. All rows stay, repeats too, and all columns of
+    other names. No rows give none. Nothing is shuffled.
     """
     identify = batched_function(model.identify, "struct<language string, language_share double>", model.slice_size)
     return with_fields(docs, identify(text_col), "language", "language_share")

@@ -32,7 +32,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def measure(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """Store each row's `id`, `source` and `size`, in words or tokens. It is all that planning a mix has to read."""
+    """Store each row's `id`, `source` and `size`, in words or tokens. A null or negative size counts as 0."""
     size = F.greatest(size.cast("long"), F.lit(0))
     return stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")))
 
@@ -54,7 +54,7 @@ def plan_mix(
     others, by weight. Null is a source like any other, and a source without a positive weight gets nothing.
 
     Documents are taken whole, so a source misses its target by at most half of one document. Rows with equal id
-    and source count as one document.
+    and source count as one document, as do a source's rows with a null id. No sizes give an empty plan.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("key", _key("source"))
     weights = weights.groupBy(_key("source").alias("key")).agg(F.max("weight").cast("double").alias("weight"))
@@ -87,7 +87,7 @@ def with_copies(rows: DataFrame, plan: DataFrame, id_col: str = "doc_id", source
 
 
 def mix(rows: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """Each row, unchanged, as often as the mix takes it."""
+    """Each row, with all its columns whatever their names, as often as the mix takes it."""
     packed = rows.select(
         F.struct(*map(quoted, rows.columns)).alias("doc"), F.col(id_col).alias("id"), F.col(source_col).alias("source")
     )

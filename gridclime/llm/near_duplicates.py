@@ -45,7 +45,7 @@ def near_duplicate_groups(
     Similar documents are linked, by default from a Jaccard similarity of 0.8 on five-word shingles. `component_id`
     is the smallest id that a chain of links reaches, and only that document is `kept`. A null or blank text is
     linked with nothing. Rows with a null id take no part; rows with equal id are one document, linked through any
-    of their texts.
+    of their texts. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     sketcher = sketcher or Sketcher()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset="id")

@@ -162,7 +162,8 @@ KINDS = tuple(_PARSERS)
 def with_personal_data(docs: DataFrame, text_col: str = "text", name: str = "spans") -> DataFrame:
     """Add every finding in the whole text as a list of `(kind, start, end)`, by kind as in `KINDS`, then by start.
 
-    Findings of different kinds may overlap. A null or empty text gives an empty list. Nothing is shuffled.
+    Findings of different kinds may overlap. A null or empty text gives an empty list. All rows stay, repeats too,
+    and all columns but one that is called `name`. No rows give none. Nothing is shuffled.
     """
     return docs.withColumn(name, batched_function(_span_lists, SPANS_TYPE)(text_col))
 

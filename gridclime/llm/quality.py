@@ -95,12 +95,15 @@ def fit_quality(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "quality") -> DataFrame:
-    """Add the probability that each whole text is good. A null, empty or blank text scores 0. Nothing is shuffled."""
+    """Add the probability that each whole text, however long, is good. Nothing is shuffled.
+
+    A null, empty or blank text scores 0. All rows stay, repeats too, and all columns but one that is called `name`.
+    """
     return docs.withColumn(name, batched_function(model.scores, "double")(text_col))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows that score at least `threshold`, unchanged."""
+    """The rows that score `threshold` or more, unchanged and with their repeats. No rows give none."""
     return docs.where(batched_function(model.scores, "double")(text_col) >= threshold)
 
 

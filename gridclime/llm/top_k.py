@@ -41,7 +41,7 @@ def quantised(
     """`id` and `vector`, with each component `x` as the integer `floor(scale * x)`.
 
     Left out are rows with a null id or vector, with a null or non-finite component, or so long that the score with
-    themselves would not fit 64 bits.
+    themselves would not fit 64 bits. Other columns are ignored.
     """
     scaled = F.transform(vector_col, lambda component: component.cast("double") * scale)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), scaled.alias("vector"))
@@ -61,7 +61,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, queries_per_block:
 
     `queries` comes from `quantised`. A query never finds its own id, and ties go to the smaller id. A shorter vector
     counts as padded with zeros. A row that is indexed twice is found twice; queries with equal id are asked once,
-    with the least of their vectors.
+    with the least of their vectors. An empty index, or no queries, give no rows.
     """
     ship_with_tasks()
     tasks = task_count(index.sparkSession)

@@ -82,7 +82,11 @@ def fit_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add the probability that each whole text is toxic. A null or empty text gets the leak. Nothing is shuffled."""
+    """Add the probability that each whole text, however long, is toxic. Nothing is shuffled.
+
+    A null or empty text gets the model's leak. All rows stay, repeats too, and all columns but one that is called
+    `name`. No rows give none.
+    """
     return docs.withColumn(name, batched_function(model.scores, "double")(text_col))
 
 

@@ -44,7 +44,7 @@ def write_archives(
 
     The payload is the html in UTF-8, empty for null. Of the pages with equal payloads, the one with the largest id
     is a response, as are its repeated rows; the others are revisits of it. A page with a null id is a response, and
-    a null URL is written as `about:blank`.
+    a null URL is written as `about:blank`. Other columns are ignored, and no rows give an archive without records.
     """
     ship_with_tasks()
     html = F.coalesce("html", F.lit(""))
