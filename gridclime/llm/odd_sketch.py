@@ -10,7 +10,6 @@ their sets do in shingles, which rules out most pairs just below the threshold w
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from gridclime.llm.deobfuscation import CharacterModel, fit_character_model
 from gridclime.llm.frames import batched_function, bounded_slices
 from gridclime.llm.sampling import labelled_sample
-from gridclime.llm.words import Words, offsets_of, owners_of, ranges
+from gridclime.llm.words import Words, owners_of, ranges
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 
