@@ -29,8 +29,10 @@ def batched_function(
     ship_with_tasks()
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(kernel, bounded_slices(batch, slice_size))
+        for values in (values for batch in batches for values in bounded_slices(batch, slice_size)):
+            yield kernel(values)
+            # NumPy cannot reuse what Arrow's pool has freed, and workers live on from task to task.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

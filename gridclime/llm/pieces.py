@@ -85,20 +85,17 @@ class PieceCodec:
 
     def _words(self, normalized: pa.Array) -> Words:
         """Cut before each space mark that no piece joins to the character before it."""
-        characters, offsets = code_points(normalized)
-        marks = np.flatnonzero(characters[1:] == ord(SPACE_MARK)) + 1
-        before = np.flatnonzero(np.bincount(characters[marks - 1]))
-        with_mark = character_hashes(before) * HASH_BASE + character_hashes(np.array([ord(SPACE_MARK)]))
-        starts_word = np.zeros(len(characters) + 1, bool)
-        starts_word[marks] = ~np.isin(characters[marks - 1], before[self._is_inner(with_mark)])
-        starts_word[offsets] = True
-
-        data = normalized.buffers()[2]
-        size = pc.sum(pc.binary_length(normalized)).as_py()
-        character_starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8, size) >> 6 != 0b10), size)
-        bounds = np.flatnonzero(starts_word)
-        byte_bounds = pa.py_buffer(character_starts[bounds].astype(np.int32))
-        words = pa.StringArray.from_buffers(len(bounds) - 1, byte_bounds, data)
+        characters, _ = code_points(normalized)
+        before = characters[np.flatnonzero(characters == ord(SPACE_MARK)) - 1]
+        is_joined = self._is_inner(character_hashes(before) * HASH_BASE + character_hashes(np.array([ord(SPACE_MARK)])))
+
+        offsets, data = offsets_of(pc.binary_length(normalized).to_numpy()), normalized.buffers()[2]
+        encoded, (first, second, third) = np.frombuffer(data, np.uint8, offsets[-1]), SPACE_MARK.encode()
+        marks = np.flatnonzero((encoded[:-2] == first) & (encoded[1:-1] == second) & (encoded[2:] == third))
+        starts_word = np.zeros(len(encoded) + 1, bool)
+        starts_word[marks[~is_joined]] = starts_word[offsets] = True
+        bounds = np.flatnonzero(starts_word).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), data)
         return Words.encode(words, np.searchsorted(bounds, offsets))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
