@@ -60,8 +60,8 @@ class PieceVocabulary:
     def load(cls, path: str | Path) -> PieceVocabulary:
         """Read a `.model` file on the submitting machine. Tasks get the arrays, so executors need no copy of it.
 
-        A BPE model is told from a unigram one by its scores, which are whole ranks. User-defined symbols get no
-        special treatment.
+        A BPE model is told from a unigram one by its scores, which are whole ranks. Models with user-defined
+        symbols are not supported.
         """
         model = SentencePieceProcessor(model_proto=(serialized := Path(path).read_bytes()))
         ids = list(range(model.get_piece_size()))

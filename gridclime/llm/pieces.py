@@ -27,7 +27,10 @@ _REMEMBERED_WORD_BYTES = 6 << 20
 
 
 def encode(text: Column | str, vocabulary: PieceVocabulary) -> Column:
-    """The piece ids of a whole text, without start or end marks. Null gives null, and an empty text no ids."""
+    """The piece ids of a whole text of any length, without start or end marks.
+
+    Null gives null, and an empty text no ids. Of tied merges, the leftmost comes first.
+    """
     return batched_function(PieceCodec(vocabulary).encode, "array<int>")(text)
 
 
