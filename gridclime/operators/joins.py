@@ -115,7 +115,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
             .otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
         )
         return (
-            marked.sortWithinPartitions(F.when(is_cut, F.xxhash64(*columns, *map(F.isnull, columns))))
+            marked.sortWithinPartitions(F.when(is_cut, _row_hash(rows)))
             .withColumn("_own_part", F.pmod(turn, F.col("_parts")).cast("int"))
             .select(*columns, F.explode(salts).alias("_salt"))
             .repartition(tasks, *keys, "_salt")
@@ -125,6 +125,12 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salted(left, cut_left).join(_never_broadcast(salted(right, ~cut_left)), [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark's hash skips nulls and refuses maps, so both are spelt out."""
+    values = [F.to_json(quoted(name)) if "map<" in kind else F.col(quoted(name)) for name, kind in rows.dtypes]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
 def _never_broadcast(rows: DataFrame) -> DataFrame:
     """Spark goes by compressed file sizes, and might still broadcast a side that was measured to be too large."""
     return rows.hint("merge")

@@ -39,7 +39,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_copies_of_one_row_in_one_partition_are_joined_by_many_tasks(spark):
-    copies = spark.range(0, 3_000, 1, 1).selectExpr("id DIV 3000 AS key")
+    copies = spark.range(0, 3_000, 1, 1).selectExpr("id DIV 3000 AS key", "map(1, 2) AS unhashable")
     partners = spark.range(10).selectExpr("id DIV 10 AS key", "id")
     per_task = balanced_join(copies, partners, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 30_000
