@@ -62,6 +62,8 @@ def _preferred_settings(spark: SparkSession) -> dict[str, Any]:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # By default a row group is first measured after 100 rows, which for file bodies may be gigabytes.
         "parquet.page.size.row.check.min": 1,
+        # The JVM and the Python worker each hold a few batches at a time, which by default are of up to 64 MB.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
         # HotSpot interprets a longer method, which is several times slower than not fusing the operators at all.
         "spark.sql.codegen.hugeMethodLimit": 8_000,
         # Grids compress so well that a megabyte of shuffle can be hundreds of days to write.
