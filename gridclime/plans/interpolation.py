@@ -2,48 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridclime.functions.values import UNDECODED_FILL, all_present, kelvin_to_celsius, without_nan
+from gridclime.functions.values import UNDECODED_FILL, all_present, kelvin_to_celsius, quoted, without_nan
 from gridclime.operators.radius import radius_join
+from gridclime.operators.totals import hot_days, merged_mean_of, totals_merged_on
 from gridclime.plans.cities import CITY_COORDS, PRODUCTION_RADIUS_M, city_attributes
 from gridclime.products import GRID_KEY
+from gridclime.session import task_count
 
 _TEMPERATURES = ("t2m", "t10m")
 _WIND_AND_RAIN = ("ws2m", "ws10m", "prectotcorr")
 
 
-def fill_missing_days(grid: DataFrame, measures: Sequence[str], longest_gap: int = 3) -> DataFrame:
+def fill_missing_days(
+    grid: DataFrame, measures: Sequence[str], longest_gap: int = 3, rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Each point's daily means, with every run of at most `longest_gap` days without a value put on a straight line.
 
     Measures are bridged separately, and nothing is extrapolated. `filled_values` counts a row's bridged measures and
-    `readings` its input rows. Windows hold one row per day, so the calendar bounds them.
+    `readings` its input rows. Windows hold one row per day, so the calendar bounds them. Both ends of every gap are
+    found in one sort, before the missing days are added. `rows_per_task` only decides how the work is divided.
     """
-    daily = without_nan(grid).where(all_present(GRID_KEY)).groupBy("lon", "lat", F.to_date("time").alias("day"))
-    daily = daily.agg(F.count("*").alias("readings"), *_means(measures))
-
-    forwards = Window.partitionBy("lon", "lat").orderBy("day")
-    days_to_next = F.datediff(F.lead("day").over(forwards), "day")
+    forwards = Window.partitionBy("point_hash", "lon", "lat").orderBy("day")
+    so_far = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known_days = {f"{name}_day": F.when(F.isnotnull(name), F.col("day")) for name in measures}
+    ends = {"next_day": F.lead("day").over(forwards)}
+    for name in (*measures, *known_days):
+        ends[f"{name}_before"] = F.last(name, ignorenulls=True).over(so_far)
+        ends[f"{name}_after"] = F.expr(f"lead({quoted(name)}) IGNORE NULLS").over(forwards)
+    daily = _daily_means(grid, measures, rows_per_task).withColumns(known_days).withColumns(ends)
+
+    days_to_next = F.datediff("next_day", "day")
     last = F.date_add("day", F.when(days_to_next <= longest_gap + 1, days_to_next - 1).otherwise(0))
     is_observed = F.col("obs_date") == F.col("day")
-    series = daily.withColumn("last", last).withColumn("obs_date", F.explode(F.sequence("day", "last")))
+    series = daily.withColumn("obs_date", F.explode(F.sequence("day", last)))
     series = series.withColumns({name: F.when(is_observed, F.col(name)) for name in ("readings", *measures)})
 
-    def nearest(name: str, order: Column) -> Column:
-        known = F.when(F.isnotnull(name), F.struct("obs_date", F.col(name).alias("value")))
-        return F.last(known, ignorenulls=True).over(Window.partitionBy("lon", "lat").orderBy(order))
-
     def bridged(name: str) -> Column:
         before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        span = F.datediff(after.obs_date, before.obs_date)
-        on_line = before.value + (after.value - before.value) * F.datediff("obs_date", before.obs_date) / span
+        span = F.datediff(f"{name}_day_after", f"{name}_day_before")
+        on_line = before + (after - before) * F.datediff("obs_date", f"{name}_day_before") / span
         return F.when(F.isnull(name) & (span <= longest_gap + 1), on_line)
 
-    for side, order in (("before", F.asc("obs_date")), ("after", F.desc("obs_date"))):
-        series = series.withColumns({f"{name}_{side}": nearest(name, order) for name in measures})
     filled = series.select(
         "lon",
         "lat",
@@ -78,5 +84,26 @@ def city_weather(cities: DataFrame, geos: DataFrame, join_radius: float = PRODUC
     )
 
 
+def _daily_means(grid: DataFrame, measures: Sequence[str], rows_per_task: int) -> DataFrame:
+    """`readings` and means per point and `day`, in partitions by `point_hash` that average `rows_per_task` at most.
+
+    Adaptive execution would size the tasks by compressed bytes, a small part of what a grid takes in memory. Only
+    days with a hot reading are grouped before the shuffle: the others would fill a hash table and hardly shrink.
+    """
+    values = (F.nullif(name, F.lit(UNDECODED_FILL)).alias(name) for name in measures)
+    rows = without_nan(grid).where(all_present(GRID_KEY)).select("lon", "lat", F.to_date("time").alias("day"), *values)
+    tasks = max(math.ceil(grid.count() / rows_per_task), task_count(grid.sparkSession))
+    # Hot days become Python dates. Rows at or beyond the end of that calendar are grouped after the shuffle.
+    days = hot_days(rows.where(F.year("day").between(MINYEAR, MAXYEAR - 1)), "day", ["lon", "lat"])
+    # A window can reuse partitions made by an integer key. For floating-point keys Spark would shuffle again.
+    return (
+        totals_merged_on(days, rows, "day", ["lon", "lat"], measures)
+        .withColumn("point_hash", F.xxhash64("lon", "lat"))
+        .repartition(tasks, "point_hash")
+        .groupBy("point_hash", "lon", "lat", "day")
+        .agg(F.sum("readings").alias("readings"), *(merged_mean_of(name).alias(name) for name in measures))
+    )
+
+
 def _means(measures: Sequence[str]) -> list[Column]:
     return [F.avg(F.nullif(name, F.lit(UNDECODED_FILL))).alias(name) for name in measures]

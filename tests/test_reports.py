@@ -1,5 +1,7 @@
 """Reports on a few rows whose answers were worked out by hand: ties, gaps and the antimeridian."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from gridclime.products import FLUX, GEOS
 from gridclime.queries import loading, steps
 from gridclime.session import TABLES_DIR, local_table
 from gridclime.sources.tables import read_table
-from tests.builders import NAN, at, city, on, reading, session_settings, table
+from tests.builders import NAN, at, city, on, plan_of, reading, session_settings, table
 from tests.compare import assert_same_rows
 
 
@@ -93,6 +95,37 @@ def test_short_gaps_are_bridged_for_each_measure_and_long_ones_not_at_all(spark)
     assert interpolation.fill_missing_days(geos, ["t2m"], longest_gap=4).count() == 10
 
 
+def test_gaps_are_bridged_in_one_shuffle_and_one_sort(spark):
+    geos = table(spark, "geos_daily", reading(_january(1), t2m=1.0), reading(_january(3), t2m=3.0))
+    plan = plan_of(interpolation.fill_missing_days(geos, GEOS.measures))
+    costly = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate|Sort|Window|Generate)\b", plan, re.MULTILINE)
+    assert costly == ["Exchange", "HashAggregate", "HashAggregate", "Sort", "Window", "Generate"]
+
+
+@pytest.mark.parametrize("points", [600, 1_800])
+def test_more_points_to_bridge_make_more_tasks_and_not_larger_ones(spark, points):
+    rows = (reading(_january(day), point / 10, t2m=float(day)) for point in range(points) for day in (1, 3))
+    filled = interpolation.fill_missing_days(table(spark, "geos_daily", *rows), ["t2m"], rows_per_task=100)
+    tasks, errors = zip(*filled.selectExpr("spark_partition_id()", "t2m - day(obs_date)").collect(), strict=True)
+    assert errors == (0.0,) * 3 * points
+    assert len(set(tasks)) == points / 50
+    assert np.bincount(tasks).max() < 250
+
+
+def test_every_copy_of_a_hot_reading_counts_and_zero_is_one_place_whatever_its_sign(spark):
+    copies = table(spark, "geos_daily", reading(_january(1), t2m=1.0)).crossJoin(spark.range(29_999)).drop("id")
+    others = [reading(_january(1), -0.0, t2m=30_001.0), reading(_january(1), t2m=-999.0)]
+    others += [reading(_january(3), 0.0, -0.0, t2m=6.0), reading(_january(1), 5.0, t2m=NAN)]
+    filled = interpolation.fill_missing_days(copies.union(table(spark, "geos_daily", *others)), ["t2m"])
+    expected = [(0.0, 1, 2.0, 30_001), (0.0, 2, 4.0, 0), (0.0, 3, 6.0, 1), (5.0, 1, None, 1)]
+    assert_same_rows(filled.selectExpr("lon", "day(obs_date)", "t2m", "readings"), expected)
+
+
+def test_a_hot_reading_on_the_last_day_of_the_calendar_keeps_its_row(spark):
+    copies = table(spark, "geos_daily", reading("9999-12-31", t2m=1.0)).crossJoin(spark.range(30_000))
+    assert interpolation.fill_missing_days(copies, ["t2m"]).collect() == [(0, 0, on("9999-12-31"), 1, 30_000, 0, False)]
+
+
 def test_a_point_three_times_as_far_weighs_a_third_however_often_it_came(spark):
     points = [(179.9, 4.0), (179.9, 6.0), (179.9, -999.0), (-179.7, 1.0), (-179.6, None)]
     geos = table(spark, "geos_daily", *(reading(_january(1), lon, ws2m=wind) for lon, wind in points))
